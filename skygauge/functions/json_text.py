@@ -4,6 +4,9 @@
 a missing key, a null and a quoted number all as null. So values are decoded to *tokens*: the
 token of a string is its content behind :data:`TEXT_MARK`, and that of any other value is its
 JSON text. Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers.
+
+The parser's guards against hostile input stay in force: text nested about 1,000 deep, or with
+a key of 50,000 or a number of 100,000 characters, counts as not being JSON.
 """
 
 from collections.abc import Sequence
@@ -21,7 +24,7 @@ _ONLY_JSON_WORDS = (
     rf'\A(?:[ \t\r\n{{}}\[\]:,]++|"{STRING_CONTENT}"|{NUMBER}|true|false|null|NaN|-?Infinity)*+\z'
 )
 _ENVELOPE = "items array<map<string, string>>, damage string"
-_ENVELOPE_OPTIONS = "map('columnNameOfCorruptRecord', 'damage')"
+_ENVELOPE_OPTIONS = "map('columnNameOfCorruptRecord', 'damage', 'maxNumLen', '100000')"
 
 
 def plain_tokens(text: str, fields: Sequence[str]) -> str:
@@ -105,9 +108,9 @@ def text_of(token: str) -> str:
 
 
 def display_text(token: str) -> str:
-    """The content of a string, or the JSON text of any other value."""
+    """The content of a string, null for a null, or the JSON text of any other value."""
     unmarked = f"""regexp_replace({token}, r'"{TEXT_MARK}?({STRING_CONTENT})"', '"$1"')"""
-    return f"coalesce({text_of(token)}, {unmarked})"
+    return f"IF({token} = 'null', NULL, coalesce({text_of(token)}, {unmarked}))"
 
 
 def number_of(token: str) -> str:

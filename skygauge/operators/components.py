@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from skygauge.functions.columns import exprs
-from skygauge.session import checkpointed
+from skygauge.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes takes about log n passes, each smaller than the one before.
     """
     passes: list[DataFrame] = []
-    edges = checkpointed(_simplified(edges))
+    edges = written(_simplified(edges))
     while not passes or not edges.isEmpty():
-        leaders = checkpointed(_choose_leaders(edges, seed=len(passes)))
+        leaders = written(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = checkpointed(_simplified(_between_leaders(edges, leaders)))
+        edges = written(_simplified(_between_leaders(edges, leaders)))
 
     labels = passes.pop().selectExpr("node", "leader AS component")
     for leaders in reversed(passes):

@@ -14,11 +14,17 @@ from pyspark.sql.types import StructType
 from skygauge.schema import DOCUMENT, RECORD_FIELDS, Schema, casts, ddl
 from skygauge.session import work_folder
 from skygauge.sources.files import Location
-from skygauge.sources.tables import SCHEMAS, table_path
+from skygauge.sources.tables import SCHEMAS, no_rows, table_path
 
 # What an index mapping calls the Spark types.
 _MAPPED_TYPES = {"timestamp_ntz": "date", "int": "integer", "bigint": "long", "string": "text"}
 
+_STORE_LISTING = {
+    "store": "string",
+    "present": "boolean",
+    "row_count": "bigint",
+    "column_count": "int",
+}
 _STORE_TABLES = {
     "documents_store": "weather_docs",
     "table_store": "weather_rows",
@@ -57,10 +63,12 @@ def drop_store(spark: SparkSession, name: str) -> None:
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
 
-def describe_stores(spark: SparkSession, namespace: str, names: Sequence[str]) -> DataFrame:
-    """Whether the namespace lists each of the names, and if so the store's rows and columns."""
+def describe_stores(
+    spark: SparkSession, namespace: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The stores of a namespace with their rows and columns; or given ``names``, present or not."""
     listing = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", args={"name": namespace})
-    listed = {row.tableName for row in listing.collect() if not row.isTemporary}
+    listed = [row.tableName for row in listing.collect() if not row.isTemporary]
 
     def describe(name: str) -> DataFrame:
         if name.lower() in listed:
@@ -68,9 +76,9 @@ def describe_stores(spark: SparkSession, namespace: str, names: Sequence[str]) -
             sizes = store.selectExpr("true", "count(*)", str(len(store.columns)))
         else:
             sizes = spark.sql("SELECT false, bigint(NULL), int(NULL)")
-        return sizes.select(F.lit(name), "*").toDF("store", "present", "row_count", "column_count")
+        return sizes.select(F.lit(name), "*")
 
-    return reduce(DataFrame.union, map(describe, names))
+    return reduce(DataFrame.union, map(describe, names or listed), no_rows(spark, _STORE_LISTING))
 
 
 def create_stores(

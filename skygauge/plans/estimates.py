@@ -16,8 +16,6 @@ _DISTINCT_LOG_REGISTERS = 14
 # 3,000 tracked senders fill a table of 4,096, which overcounts by at most 3.5/4096 of all
 # messages, and never undercounts.
 _TRACKED_SENDERS = 3000
-# The tasks' sketches of senders are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +62,12 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busiest_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that sent about one percent of all messages or more, with estimated counts."""
-    sketch = f"approx_top_k_accumulate(station_id, {_TRACKED_SENDERS}) AS senders"
-    merged = f"approx_top_k_combine(senders, {_TRACKED_SENDERS})"
+    # No more than a hundred stations can have one percent each; the rest is room for overcounts.
+    busiest = f"approx_top_k(station_id, 200, {_TRACKED_SENDERS}) AS senders"
     return (
         read_table(spark, data_dir, "weather_messages")
         .where("station_id IS NOT NULL")
-        .selectExpr("station_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-        .groupBy("merge_group")
-        .agg(*exprs(sketch, "count(*) AS messages"))
-        .selectExpr(
-            f"approx_top_k_estimate({merged}, {_TRACKED_SENDERS}) AS senders",
-            "sum(messages) AS total_messages",
-        )
+        .selectExpr(busiest, "count(*) AS total_messages")
         .selectExpr("inline(senders) AS (station_id, messages)", "total_messages")
         .where("messages * 100 >= total_messages")
     )

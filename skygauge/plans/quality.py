@@ -50,12 +50,14 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = list(combinations(QUANTITIES, 2))
     values = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
     varying = "min(a) < max(a) AND min(b) < max(b)"
+    # Unlike ``corr``, this doesn't raise on a constant measure.
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     correlations = (
         distinct_readings(read_table(spark, data_dir, "weather_rows"), *QUANTITIES)
         .selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
         .where(f"{is_finite('a')} AND {is_finite('b')}")
         .groupBy("pair")
-        .agg(*exprs("count(*) AS pairs", f"IF({varying}, corr(a, b), NULL) AS correlation"))
+        .agg(*exprs("count(*) AS pairs", f"IF({varying}, {pearson}, NULL) AS correlation"))
     )
     names = spark.sql(
         f"SELECT posexplode(array({', '.join(map(name_array, pairs))})) AS (pair, names)"
@@ -73,8 +75,11 @@ def temperature_anomalies(
     The norm is put together from each day's moments, and joined back by station and day: a busy
     station is spread over its days, and only days whose extremes stand out take part at all.
     """
-    readings = temperature_readings(read_table(spark, data_dir, "weather_rows")).selectExpr(
-        "*", "date(date) AS day"
+    # The join would imply this filter for one side only. With it, both share one scan and shuffle.
+    readings = (
+        temperature_readings(read_table(spark, data_dir, "weather_rows"))
+        .selectExpr("*", "date(date) AS day")
+        .where("day IS NOT NULL")
     )
     moments = exprs(
         "count(*) AS n",

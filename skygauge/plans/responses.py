@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2024, 1, 1)
 
+# What a published message carries beside its station and value.
+CARRIED = {"response_id": "bigint"}
+
 _FETCH = {"fetched_at": "timestamp_ntz", "response_id": "bigint"}
 
 # A record's columns are typed already, so a null is the only way to break the record schema.
@@ -68,7 +71,7 @@ def publish(responses: DataFrame, first_day: date, last_day: date, topic: Topic)
 
 
 def _new_topic_of_responses(spark: SparkSession, data_dir: str) -> FolderTopic:
-    topic = FolderTopic(spark, work_folder(spark, "topic"), carried={"response_id": "bigint"})
+    topic = FolderTopic(spark, work_folder(spark, "topic"), CARRIED)
     publish(read_table(spark, data_dir, "api_responses"), FIRST_DAY, LAST_DAY, topic)
     return topic
 

@@ -63,6 +63,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as a Parquet table: for large results and for long loops.
+
+    Later steps read only the columns they need and know the real size, whereas a checkpoint
+    passes on an estimate that grows with every join.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a ``with`` block that reads it more than once."""

@@ -29,7 +29,7 @@ def credentials_from_environment() -> dict[str, str]:
 
 
 def create_database(
-    spark: SparkSession, admin_url: str, name: str, properties: Mapping[str, str]
+    spark: SparkSession, name: str, admin_url: str, properties: Mapping[str, str]
 ) -> None:
     """Create a database unless it exists, connected to another one of the same server."""
     with _connection(spark, admin_url, properties) as connection:

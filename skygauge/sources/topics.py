@@ -162,6 +162,19 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    carried: Schema | None = None,
+    max_disorder: timedelta | None = None,
+) -> Topic:
+    """The topic at ``kafka://SERVERS/NAME``, or in the folder at any other address."""
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(spark, servers, name, max_disorder=max_disorder)
+    return FolderTopic(spark, address, carried or {}, max_disorder=max_disorder)
+
+
 def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The ``weather_messages`` of a data folder, as a topic."""
     return FolderTopic(spark, table_path(data_dir, "weather_messages"))

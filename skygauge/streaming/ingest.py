@@ -4,7 +4,7 @@ Each store has a query and a checkpoint of its own, so each sees every message a
 restart alone. None of them shuffles a message.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,14 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import finite
 from skygauge.operators.messages import decode_for_archive
-from skygauge.schema import RECORD_FIELDS
+from skygauge.schema import DEAD_LETTER, RECORD_FIELDS
 from skygauge.session import work_folder
 from skygauge.sources.csv_archive import archive_writer, read_archive
 from skygauge.sources.files import Location
+from skygauge.sources.tables import no_rows
 from skygauge.sources.topics import Topic, message_topic
 from skygauge.streaming.runner import BatchHandler, run_to_end, start, start_batches
 from skygauge.streaming.sinks import OUTCOMES, IndexSink, TableSink
 
+SINKS = ("csv", "index", "table")
+
 
 def start_ingest(
     topic: Topic, sink: BatchHandler, checkpoint: str, every: str | None = None
@@ -67,8 +70,8 @@ class FanOut:
     def archive(self) -> str:
         return f"{self.folder}/archive"
 
-    def start(self, *sinks: str, every: str | None = None) -> list[StreamingQuery]:
-        """Start the named sinks out of 'csv', 'index' and 'table', by default all."""
+    def start(self, sinks: Sequence[str] = SINKS, every: str | None = None) -> list[StreamingQuery]:
+        """Start the named sinks. If one can't be started, none is left running."""
         starts: dict[str, Callable[[str], StreamingQuery]] = {
             "index": lambda checkpoint: start_ingest(self.topic, self.index, checkpoint, every),
             "table": lambda checkpoint: start_ingest(self.topic, self.table, checkpoint, every),
@@ -76,7 +79,7 @@ class FanOut:
         }
         started: list[StreamingQuery] = []
         try:
-            for sink in sinks or starts:
+            for sink in sinks:
                 started.append(starts[sink](f"{self.folder}/checkpoints/{sink}"))
         except BaseException:
             for query in started:
@@ -86,24 +89,24 @@ class FanOut:
 
     def summary(self) -> DataFrame:
         """What each ``sink`` has stored and refused, with its stations and mean temperature."""
-        stored = {
-            "csv": read_archive(self.topic.spark, self.archive),
-            "index": self.index.documents.read(),
-            "table": self.table.rows.read(),
+        spark = self.topic.spark
+        stores = {
+            "csv": (read_archive(spark, self.archive), no_rows(spark, DEAD_LETTER)),
+            "index": (self.index.documents.read(), self.index.dead_letters.read()),
+            "table": (self.table.rows.read(), self.table.dead_letters.read()),
         }
-        refused = {"index": self.index.dead_letters.read(), "table": self.table.dead_letters.read()}
-        temperature = f"double({finite('temperature_2m')}) AS temperature"
-        records = [
-            rows.selectExpr(f"'{sink}' AS sink", "true AS kept", "station_id", temperature)
-            for sink, rows in stored.items()
-        ] + [rows.selectExpr(f"'{sink}'", "false", "NULL", "NULL") for sink, rows in refused.items()]
-        totals = exprs(
-            "count_if(kept) AS stored",
-            "count_if(NOT kept) AS refused",
-            "count(DISTINCT station_id) AS stations",
-            "avg(temperature) AS avg_temperature",
-        )
-        return reduce(DataFrame.union, records).groupBy("sink").agg(*totals)
+        return reduce(DataFrame.union, (_sink_summary(sink, *rows) for sink, rows in stores.items()))
+
+
+def _sink_summary(sink: str, stored: DataFrame, refused: DataFrame) -> DataFrame:
+    records = stored.selectExpr("true AS kept", "station_id", "temperature_2m")
+    return records.union(refused.selectExpr("false", "NULL", "NULL")).selectExpr(
+        f"'{sink}' AS sink",
+        "count_if(kept) AS stored",
+        "count_if(NOT kept) AS refused",
+        "count(DISTINCT station_id) AS stations",
+        f"avg({finite('temperature_2m')}) AS avg_temperature",
+    )
 
 
 def partition_ledger(index: IndexSink) -> DataFrame:

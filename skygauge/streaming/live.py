@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,9 +51,14 @@ class LiveView(ABC):
         return self.table.read()
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, *lookups: DataFrame) -> DataFrame:
+    def at(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> Self:
+        """The view in ``folder``. One that joins lookup tables reads them from ``data_dir``."""
+        return cls(spark, folder)
+
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream a data folder's messages into a new view, and return its final rows."""
-        view = cls(spark, work_folder(spark, cls.__name__), *lookups)
+        view = cls.at(spark, work_folder(spark, cls.__name__), data_dir)
         run_to_end(view.start(message_topic(spark, data_dir)))
         return view.read()
 

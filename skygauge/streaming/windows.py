@@ -1,5 +1,7 @@
 """Live figures over windows of event time: sliding rainfall, and the hourly map of regions."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skygauge.functions.columns import exprs
@@ -81,6 +83,13 @@ class RegionHourly(LiveView):
             spark, f"{folder}/station_totals", key | totals, list(key), self.period
         )
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> Self:
+        if data_dir is None:
+            raise ValueError("this view needs a data folder with stations and weather_codes")
+        stations = read_table(spark, data_dir, "stations")
+        return cls(spark, folder, stations, read_table(spark, data_dir, "weather_codes"))
+
     def changes(self, topic: Topic) -> DataFrame:
         readings = timely_readings(topic).selectExpr(
             "station_id",
@@ -125,6 +134,4 @@ def stream_sliding_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_region_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly figures of the live map, after all messages of a data folder."""
-    stations = read_table(spark, data_dir, "stations")
-    codes = read_table(spark, data_dir, "weather_codes")
-    return RegionHourly.over(spark, data_dir, stations, codes)
+    return RegionHourly.over(spark, data_dir)

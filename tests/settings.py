@@ -1,0 +1,18 @@
+"""Changing the shared session's settings for one test."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
