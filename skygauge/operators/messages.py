@@ -136,10 +136,10 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 def _tokenize(messages: DataFrame) -> DataFrame:
     """Add ``tokens``, one per record field, for objects, and ``failure`` for anything else."""
-    tokens = (
-        f"IF({json_text.is_plain('plain')}, {json_text.split_tokens('plain')}, "
-        f"{json_text.member_tokens('members', RECORD_FIELDS)})"
-    )
+    # Naming ``members`` twice keeps Catalyst from inlining it, and building it once per field.
+    tokens = f"""
+        CASE WHEN {json_text.is_plain("plain")} THEN {json_text.split_tokens("plain")}
+             WHEN members IS NOT NULL THEN {json_text.member_tokens("members", RECORD_FIELDS)} END"""
     return _parse(messages).selectExpr(*messages.columns, "failure", f"{tokens} AS tokens")
 
 
