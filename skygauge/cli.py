@@ -13,11 +13,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skygauge.models import forecasts, imputation, outlook, regimes
+from skygauge.operators.responses import FIRST_DAY, LAST_DAY
 from skygauge.plans import (
     archive,
     catalog,
     dashboard,
+    diagnosis,
     estimates,
+    fetching,
     maintenance,
     quality,
     rain_systems,
@@ -27,10 +30,11 @@ from skygauge.plans import (
     trends,
     warehouse,
 )
+from skygauge.schema import ROW
 from skygauge.session import build_session
-from skygauge.sources.jdbc import JdbcTable, create_database, credentials_from_environment
+from skygauge.sources import jdbc
 from skygauge.sources.stores import Snapshots
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_table, read_tables
 from skygauge.sources.topics import open_topic
 from skygauge.streaming import frost, ingest, monitors, relay, sessions, windows
 from skygauge.streaming.runner import run_to_end
@@ -54,12 +58,16 @@ REPORTS = {
         search.temperature_by_weather_code,
         search.top_rain_readings,
         dashboard.search_dashboard_refresh,
-        responses.audit_api_responses,
-        responses.missing_request_days,
+        fetching.audit_api_responses,
+        fetching.missing_request_days,
+        fetching.pending_requests,
+        fetching.refetch_revisions,
         archive.read_csv_archive,
+        archive.archive_coverage,
         catalog.list_stores,
-        maintenance.validate_messages,
-        maintenance.infer_payload_fields,
+        diagnosis.validate_messages,
+        diagnosis.sender_error_report,
+        diagnosis.infer_payload_fields,
         maintenance.reconcile_index_and_table,
         reports.region_month_rollup,
         reports.top_rain_days,
@@ -76,6 +84,7 @@ REPORTS = {
         quality.measure_correlations,
         quality.temperature_anomalies,
         quality.sensor_fault_flags,
+        quality.station_coverage,
         estimates.approx_temperature_percentiles,
         estimates.approx_distinct_readings,
         estimates.approx_busiest_senders,
@@ -110,7 +119,7 @@ _OPTIONS = {
     "first_day": {"type": date.fromisoformat, "help": "the first request day"},
     "last_day": {"type": date.fromisoformat, "help": "the last request day, included"},
     "from_latest": {"action": "store_true", "help": "skip the backlog on the very first start"},
-    "jdbc_url": {"help": "load a database, as SKYGAUGE_DB_USER with SKYGAUGE_DB_PASSWORD"},
+    "jdbc_url": {"help": "a database, opened as SKYGAUGE_DB_USER with SKYGAUGE_DB_PASSWORD"},
     "table": {"help": "the table's name"},
     "create_db": {"nargs": 2, "metavar": ("NAME", "ADMIN_URL"), "help": "create it if missing"},
     "sinks": {"nargs": "+", "choices": ingest.SINKS, "help": "start only these"},
@@ -133,16 +142,18 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def publish(spark, data_dir, topic, first_day=responses.FIRST_DAY, last_day=responses.LAST_DAY):
+def publish(spark, data_dir, topic, first_day=FIRST_DAY, last_day=LAST_DAY):
     """Publish landed service responses to a topic, one validated message per record."""
     target = open_topic(spark, topic, carried=responses.CARRIED)
-    print(responses.publish(read_table(spark, data_dir, "api_responses"), first_day, last_day, target))
+    landed = read_table(spark, data_dir, "api_responses")
+    print(responses.publish(landed, first_day, last_day, target))
 
 
 @_command
 def archive_topic(spark, topic, folder, checkpoint, every=None, from_latest=False):
     """Stream every message into a CSV archive."""
-    run_to_end(ingest.start_archive(open_topic(spark, topic), folder, checkpoint, every, from_latest))
+    source = open_topic(spark, topic)
+    run_to_end(ingest.start_archive(source, folder, checkpoint, every, from_latest))
 
 
 @_command
@@ -158,10 +169,10 @@ def load_topic(
     spark, topic, folder, checkpoint, every=None, jdbc_url=None, table="readings", create_db=None
 ):
     """Stream messages into the relational table, kept in Parquet or in a database."""
-    credentials = credentials_from_environment()
+    credentials = jdbc.credentials_from_environment()
     if create_db:
-        create_database(spark, *create_db, credentials)
-    rows = JdbcTable(spark, jdbc_url, table, LOADED_ROW, credentials) if jdbc_url else None
+        jdbc.create_database(spark, *create_db, credentials)
+    rows = jdbc.JdbcTable(spark, jdbc_url, table, LOADED_ROW, credentials) if jdbc_url else None
     sink = TableSink.at(spark, folder, rows)
     run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every))
 
@@ -219,7 +230,7 @@ def backfill(spark, data_dir, folder):
 @_command
 def recover(spark, folder):
     """Repair an index's dead letters, and index those that then pass."""
-    recovered = maintenance.recover_dead_letters(IndexSink.at(spark, folder))
+    recovered = diagnosis.recover_dead_letters(IndexSink.at(spark, folder))
     print(f"{recovered.count()} documents recovered")
 
 
@@ -250,16 +261,36 @@ def stores(spark, namespace):
     _deliver(catalog.describe_stores(spark, namespace))
 
 
+@_command
+def mapping(spark, table):
+    """Show the type in which a catalog table stores each record field, and how often it is set."""
+    _deliver(catalog.describe_mapping(spark.table(table)))
+
+
+@_command
+def drop_store(spark, table):
+    """Remove a store from the catalog, if it is there. Its files stay."""
+    catalog.drop_store(spark, table)
+
+
 @_command
 def extract(spark, data_dir, folder):
     """Copy the relational table to staging files, replacing the previous extract."""
     warehouse.extract(read_table(spark, data_dir, "weather_rows"), Snapshots(spark, folder))
 
 
+@_command
+def extract_database(spark, jdbc_url, folder, table="readings"):
+    """Like extract, for a relational table that is kept in a database."""
+    credentials = jdbc.credentials_from_environment()
+    rows = jdbc.read_database_table(spark, jdbc_url, table, ROW, credentials)
+    warehouse.extract(rows, Snapshots(spark, folder))
+
+
 @_command
 def load_star(spark, data_dir, folder):
     """Load the relational table into the warehouse's star schema."""
-    tables = (read_table(spark, data_dir, t) for t in ("weather_rows", "stations", "weather_codes"))
+    tables = read_tables(spark, data_dir, "weather_rows", "stations", "weather_codes")
     warehouse.StarSchema(spark, folder).load(*tables)
 
 

@@ -1 +1 @@
-"""Builders of Spark SQL expressions. Each takes and returns expression text."""
+"""Column functions for measures, times and JSON text, made of Spark's built-in expressions."""

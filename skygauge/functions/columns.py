@@ -1,28 +1,45 @@
-"""General helpers for writing DataFrame steps as expression text."""
+"""General helpers for building columns."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The window frame of everything before the current row.
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ColumnOrName = Column | str
 
 
-def exprs(*expressions: str) -> list[Column]:
-    """Columns for ``groupBy`` and ``agg``, written the way ``selectExpr`` takes them."""
-    return [F.expr(expression) for expression in expressions]
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
-def name_array(names: Iterable[str]) -> str:
-    """An array literal of column names."""
-    return "array({})".format(", ".join(f"'{name}'" for name in names))
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
 
 
-def evaluated_once(*expressions: str) -> str:
-    """One select expression that yields the given named columns, computing each once per row.
+def sum_of(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def name_array(names: Iterable[str]) -> Column:
+    """A constant array of column names."""
+    return F.split(F.lit(",".join(names)), ",")
+
+
+def first_match(cases: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds; null if none does, unless given ``otherwise``."""
+    (name, condition), *others = cases.items()
+    chain = F.when(condition, name)
+    for name, condition in others:
+        chain = chain.when(condition, name)
+    return chain
+
+
+def evaluated_once(*columns: ColumnOrName) -> Column:
+    """Select the given columns, computing each once per row whatever filters follow.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so
     a filter on parsed columns would parse every row many times over. It stops at a generator.
     """
-    return f"inline(array(struct({', '.join(expressions)})))"
+    return F.inline(F.array(F.struct(*columns)))

@@ -1,153 +1,185 @@
-"""Strict JSON decoding that keeps the type of every value, from built-in expressions only.
-
-``from_json`` with a typed schema can't validate a message: it ignores trailing text, and reads
-a missing key, a null and a quoted number all as null. So values are decoded to *tokens*: the
-token of a string is its content behind :data:`TEXT_MARK`, and that of any other value is its
-JSON text. Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers.
-
-The parser's guards against hostile input stay in force: text nested about 1,000 deep, or with
-a key of 50,000 or a number of 100,000 characters, counts as not being JSON.
+"""Strict JSON decoding that keeps the type of every value, on top of ``from_json``.
+
+With a typed schema ``from_json`` can't validate a message: it ignores trailing text, and reads a
+missing key, a null and a quoted number all as null. So values are decoded to *tokens*:
+
+==========  =====================================  ===========
+value       token                                  example
+==========  =====================================  ===========
+string      its content behind :data:`TEXT_MARK`   ``~12.5``
+any other   its JSON text                          ``12.5``
+absent      :data:`ABSENT`
+==========  =====================================  ===========
+
+Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers, and the last of a repeated key
+wins. The parser's guards against hostile input stay in force: text nested about 1,000 deep, or
+with a key of 50,000 characters, counts as not being JSON.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from skygauge.functions.columns import name_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 TEXT_MARK = "~"
-
-# The JSON grammar of a number and of the inside of a string. Possessive quantifiers keep
-# matching linear, and off the stack, however long the text is.
-NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-
-_ONLY_JSON_WORDS = (
-    rf'\A(?:[ \t\r\n{{}}\[\]:,]++|"{STRING_CONTENT}"|{NUMBER}|true|false|null|NaN|-?Infinity)*+\z'
-)
-_ENVELOPE = "items array<map<string, string>>, damage string"
-_ENVELOPE_OPTIONS = "map('columnNameOfCorruptRecord', 'damage', 'maxNumLen', '100000')"
-
-
-def plain_tokens(text: str, fields: Sequence[str]) -> str:
+ABSENT = ""
+NULL = "null"
+
+# Pieces of the JSON grammar. Possessive quantifiers keep matching linear, and off the stack,
+# however long the text is.
+_SPACE = r"[ \t\r\n]*+"
+_PUNCTUATION = r"[ \t\r\n{}\[\]:,]*+"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BARE_VALUE = rf"(?:{_NUMBER}|true|false|null|NaN|-?Infinity)(?!{_SPACE}:)"
+_NUMBER_BELOW_A_BILLION = r"-?+(?:0|[1-9][0-9]{0,8}+)(?:\.[0-9]++)?+"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+
+
+def plain_tokens(text: Column, fields: Sequence[str], required: Collection[str]) -> Column:
     """The tokens of ``fields`` joined by commas, if the text has the layout most senders use.
 
-    That layout is a flat object with a date-like string in the first field, then ordinary
-    numbers in any of the others, in order. One regular expression both checks and splits it,
-    several times faster than :func:`parsed`. Any other text gives nothing but commas.
+    That layout is a flat object with the fields in order: a date-like string, then numbers below
+    a billion, of which all but the ``required`` ones may be left out. One regular expression
+    checks and splits it, far faster than :func:`parsed`. Use the result only if :func:`is_plain`.
     """
     first, *others = fields
-    members = "".join(f'(?:, ?+"{name}": ?+({NUMBER}))?+' for name in others)
+    members = "".join(
+        f'(?:, ?+"{name}": ?+({_NUMBER_BELOW_A_BILLION})){"" if name in required else "?+"}'
+        for name in others
+    )
     pattern = rf'\A(?:\{{"{first}": ?+"([-0-9 :]++)"{members}\}}\z|(?s:.*+))'
     groups = ",".join(f"${number}" for number in range(1, len(fields) + 1))
-    return f"regexp_replace({text}, r'{pattern}', '{TEXT_MARK}{groups}')"
+    return F.regexp_replace(text, pattern, TEXT_MARK + groups)
 
 
-def is_plain(joined_tokens: str) -> str:
+def is_plain(joined_tokens: Column) -> Column:
     """Whether :func:`plain_tokens` recognised the text."""
-    return f"(NOT startswith({joined_tokens}, '{TEXT_MARK},'))"
+    return ~joined_tokens.startswith(f"{TEXT_MARK},")
+
 
+def parsed(text: Column, fields: Sequence[str] | None = None) -> Column:
+    """Parse any text, keeping the given ``fields`` of an object or else all its members.
+
+    First every string is marked at its start, and every bare value is quoted and marked at its
+    end. The text then goes into a list, followed by a null. It has no bare null of its own left,
+    so finding one in second place proves that the text was one complete value.
+    """
+    next_value = rf'\G({_PUNCTUATION})(?:({_BARE_VALUE})|"({_STRING_CONTENT})")'
+    marked = F.regexp_replace(text, next_value, f'$1"$2{TEXT_MARK}$3"')
+    opening = F.when(text.rlike(rf"\A{_SPACE}\{{"), '{"object":[').otherwise('{"other":[')
+    members = "map<string, string>"
+    if fields:
+        members = "struct<{}>".format(", ".join(f"`{TEXT_MARK}{name}`: string" for name in fields))
+    envelope = f"object array<{members}>, other array<string>, damage string"
+    return F.from_json(F.concat(opening, marked, F.lit(",null]}")), envelope, _STRICT)
+
+
+def is_object(parse: Column) -> Column:
+    """Whether the :func:`parsed` text was exactly one JSON object."""
+    return _is_one_value(parse, "object")
 
-def split_tokens(joined_tokens: str) -> str:
-    """The result of :func:`plain_tokens` as an array, with null for absent fields."""
-    return f"transform(split({joined_tokens}, ','), token -> IF(token = '', NULL, token))"
 
+def is_other_value(parse: Column) -> Column:
+    """Whether the :func:`parsed` text was exactly one JSON value, but not an object."""
+    return _is_one_value(parse, "other")
 
-def starts_as_object(text: str) -> str:
-    return rf"({text} RLIKE r'\A[ \t\r\n]*+\{{')"
 
+def field_tokens(parse: Column, fields: Sequence[str]) -> Column:
+    """The tokens of an object that was :func:`parsed` for these ``fields``."""
+    members = F.get(parse["object"], 0)
+    return F.transform(F.array(*(members[TEXT_MARK + name] for name in fields)), _token)
 
-def parsed(text: str) -> str:
-    """Parse any text, for :func:`is_one_value` and :func:`members` to look at.
 
-    Every string is marked first. The text then goes into a list, followed by an object with an
-    unmarked key. No text can forge that key, so finding it in second place proves that the text
-    was one complete value.
+def member_types(parse: Column) -> Column:
+    """``field``, ``position`` and ``json_type`` of all members of a :func:`parsed` object.
+
+    They are sorted, and a repeated key appears as often as it does in the text.
     """
-    marked = f"""regexp_replace({text}, r'"({STRING_CONTENT})"', '"{TEXT_MARK}$1"')"""
-    item = f"""IF({starts_as_object(text)}, {marked}, concat('{{"":', {marked}, '}}'))"""
-    envelope = f"""concat('{{"items":[', {item}, ',{{"end":0}}]}}')"""
-    return (
-        f"IF({text} RLIKE r'{_ONLY_JSON_WORDS}', "
-        f"from_json({envelope}, '{_ENVELOPE}', {_ENVELOPE_OPTIONS}), NULL)"
-    )
 
+    def describe(member: Column, position: Column) -> Column:
+        return F.struct(
+            text_of(member["key"]).alias("field"),
+            position.alias("position"),
+            type_of(member["value"]).alias("json_type"),
+        )
 
-def is_one_value(parse: str) -> str:
-    """Whether the :func:`parsed` text was exactly one JSON value."""
-    item, end = f"get({parse}.items, 0)", f"get({parse}.items, 1)"
-    return (
-        f"coalesce({parse}.damage IS NULL AND map_contains_key({end}, 'end') "
-        f"AND (size({item}) = 1 OR NOT map_contains_key({item}, '')), false)"
-    )
+    return F.sort_array(F.transform(F.map_entries(F.get(parse["object"], 0)), describe))
 
 
-def members(parse: str) -> str:
-    """The (key, token) pairs of a :func:`parsed` object, in order and with repeated keys."""
-    # The parser puts quotes around the non-finite numbers when it hands them back as text.
-    token = """IF(startswith(m.value, '"'), btrim(m.value, '"'), coalesce(m.value, 'null'))"""
-    return (
-        f"transform(map_entries(get({parse}.items, 0)), "
-        f"m -> named_struct('key', substr(m.key, 2), 'token', {token}))"
-    )
+def is_text(token: Column) -> Column:
+    return token.startswith(TEXT_MARK)
 
 
-def member_tokens(pairs: str, fields: Sequence[str]) -> str:
-    """The token of each of ``fields`` among the :func:`members`: the last one, or null."""
-    return (
-        f"transform({name_array(fields)}, "
-        f"name -> try_element_at(filter({pairs}, m -> m.key = name), -1).token)"
-    )
+def is_number(token: Column) -> Column:
+    return token.rlike(r"\A[-0-9NI]")
 
 
-def is_text(token: str) -> str:
-    return f"startswith({token}, '{TEXT_MARK}')"
+def type_of(token: Column) -> Column:
+    """The name of the value's JSON type; null if it is absent."""
+    return (
+        F.when(is_text(token), "string")
+        .when(is_number(token), "number")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.startswith(NULL), "null")
+        .when(token != ABSENT, "boolean")
+    )
 
 
-def text_of(token: str) -> str:
+def text_of(token: Column) -> Column:
     """The content of a string; null for other values."""
-    return f"IF({is_text(token)}, substr({token}, 2), NULL)"
+    return F.when(is_text(token), F.substr(token, F.lit(2)))
 
 
-def display_text(token: str) -> str:
+def display_text(token: Column) -> Column:
     """The content of a string, null for a null, or the JSON text of any other value."""
-    unmarked = f"""regexp_replace({token}, r'"{TEXT_MARK}?({STRING_CONTENT})"', '"$1"')"""
-    return f"IF({token} = 'null', NULL, coalesce({text_of(token)}, {unmarked}))"
+    marked_value = f'("){TEXT_MARK}({_STRING_CONTENT}")|"([^"{TEXT_MARK}]++){TEXT_MARK}"'
+    unmarked = F.regexp_replace(token, marked_value, "$1$2$3")
+    return F.when(token != NULL, F.coalesce(text_of(token), unmarked))
 
 
-def number_of(token: str) -> str:
+def number_of(token: Column) -> Column:
     """The value of a number as a double; null for other values."""
-    return f"try_cast({token} AS double)"
+    # A cast that fails is slow, and absent values are common.
+    return F.when(token != ABSENT, token.try_cast("double"))
 
 
-def whole_number_of(token: str, number: str) -> str:
+def whole_number_of(token: Column, number: Column) -> Column:
     """A whole number within 64 bits as a ``bigint``, else null. ``number`` is its double."""
     return (
-        f"CASE WHEN {number} != rint({number}) THEN NULL "
-        f"WHEN abs({number}) < {2**53}D THEN bigint({number}) "
-        f"WHEN abs({number}) <= {2**63}D "
-        f"THEN try_cast(try_cast({token} AS decimal(20)) AS bigint) END"
+        F.when(number != F.rint(number), None)
+        .when(F.abs(number) < 2.0**53, number.cast("bigint"))
+        .when(F.abs(number) <= 2.0**63, token.try_cast("decimal(20)").try_cast("bigint"))
     )
 
 
-def unquoted_number(token: str) -> str:
+def unquoted_number(token: Column) -> Column:
     """The token, with a string that spells exactly a decimal number turned into that number."""
-    spells_number = rf"{is_text(token)} AND {token} RLIKE r'\A{TEXT_MARK}{NUMBER}\z'"
-    return f"IF({spells_number}, substr({token}, 2), {token})"
-
+    return F.when(token.rlike(rf"\A{TEXT_MARK}{_NUMBER}\z"), text_of(token)).otherwise(token)
 
-def type_of(token: str) -> str:
-    return (
-        f"CASE substr({token}, 1, 1) WHEN '{TEXT_MARK}' THEN 'string' WHEN '{{' THEN 'object' "
-        "WHEN '[' THEN 'array' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' "
-        "WHEN 'f' THEN 'boolean' ELSE 'number' END"
-    )
 
-
-def object_text(text_field: str, number_fields: Sequence[str]) -> str:
-    """A JSON object of the named columns; the text column must need no escaping.
+def object_text(text_field: str, number_fields: Sequence[str]) -> Column:
+    """A JSON object of the named columns, which must not be null or need escaping.
 
     Unlike ``to_json`` this leaves NaN and infinities unquoted, so they stay numbers.
     """
-    numbers = ", ".join(
-        f"""',"{name}":', coalesce(string({name}), 'null')""" for name in number_fields
-    )
-    return f"""concat('{{"{text_field}":"', string({text_field}), '"', {numbers}, '}}')"""
+    pieces = [F.lit(f'{{"{text_field}":"'), F.col(text_field).cast("string"), F.lit('"')]
+    for name in number_fields:
+        pieces += [F.lit(f',"{name}":'), F.col(name).cast("string")]
+    return F.concat(*pieces, F.lit("}"))
+
+
+def _is_one_value(parse: Column, kind: str) -> Column:
+    values = parse[kind]
+    return parse["damage"].isNull() & (F.array_size(values) == 2) & F.get(values, 1).isNull()
+
+
+def _token(marked: Column) -> Column:
+    unmarked = F.coalesce(F.rtrim(marked, F.lit(TEXT_MARK)), F.lit(ABSENT))
+    return F.when(is_text(marked), marked).otherwise(unmarked)

@@ -1,43 +1,57 @@
 """Tests and conversions of measures, which may be null, NaN, infinite or out of range."""
 
+from math import inf
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skygauge.functions.columns import ColumnOrName, as_column
+
 # The coldest and warmest temperatures, in degrees Celsius, that a working sensor reports.
 PLAUSIBLE_TEMPERATURES = (-90, 60)
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above them. Reaches Parquet scans."""
-    return f"({value} > float('-inf') AND {value} < float('inf'))"
+    value = as_column(value)
+    return (value > -inf) & (value < inf)
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value, or null in place of NaN and infinities."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    value = as_column(value)
+    return F.when(is_finite(value), value)
 
 
-def is_positive(value: str) -> str:
+def is_positive(value: ColumnOrName) -> Column:
     """True for a finite value above zero."""
-    return f"({value} > 0 AND {value} < float('inf'))"
+    value = as_column(value)
+    return (value > 0) & (value < inf)
 
 
-def is_plausible_temperature(value: str) -> str:
-    lowest, highest = PLAUSIBLE_TEMPERATURES
-    return f"({value} >= {lowest} AND {value} <= {highest})"
+def is_plausible_temperature(value: ColumnOrName) -> Column:
+    return as_column(value).between(*PLAUSIBLE_TEMPERATURES)
 
 
-def narrowed(value: str, sql_type: str) -> str:
-    """A double as the nearest ``float``, or cut toward zero to ``int``; null if it doesn't fit."""
-    if sql_type == "float":
-        return finite(f"float({value})")
-    return f"IF({fits(value, sql_type)}, int({value}), NULL)"
+def is_percentage(value: ColumnOrName) -> Column:
+    return as_column(value).between(0, 100)
 
 
-def fits(value: str, sql_type: str) -> str:
+def fits(value: Column, sql_type: str) -> Column:
     """Whether a double stays finite as a ``float``, or within range when cut to an ``int``."""
     if sql_type == "float":
-        return is_finite(f"float({value})")
-    return f"({value} > {-(2**31) - 1}D AND {value} < {2**31}D)"
+        return is_finite(value.cast("float"))
+    return (value > -(2.0**31) - 1) & (value < 2.0**31)
+
+
+def narrowed(value: ColumnOrName, sql_type: str) -> Column:
+    """A double as the nearest ``float``, or cut toward zero to ``int``; null if it doesn't fit."""
+    value = as_column(value)
+    return F.when(fits(value, sql_type), value.cast(sql_type))
 
 
-def nearest_int(value: str) -> str:
+def nearest_int(value: ColumnOrName) -> Column:
     """A double as the nearest ``int``, halves going away from zero; null if it doesn't fit."""
-    return f"try_cast(IF({value} = rint({value}), {value}, round({value})) AS int)"
+    value = as_column(value)
+    # Rounding goes through a decimal, which whole numbers can be spared.
+    return F.when(value == F.rint(value), value).otherwise(F.round(value)).try_cast("int")

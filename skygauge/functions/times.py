@@ -1,11 +1,17 @@
 """Calendar arithmetic on ``timestamp_ntz`` values that hold UTC.
 
-Nothing here passes through a zoned timestamp, so results don't depend on the session time zone.
+Nothing here reads such a value as local time, so results don't depend on the session time zone.
 """
 
 from datetime import UTC, date, datetime, timedelta
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skygauge.functions.columns import ColumnOrName, as_column
+
+EPOCH = date(1970, 1, 1)
+HOUR = timedelta(hours=1)
 
 # The form of a record's date: a four-digit year, with zero padding optional elsewhere.
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9][0-9]?-[0-9][0-9]? [0-9][0-9]?:[0-9][0-9]?:[0-9][0-9]?\z"
@@ -15,50 +21,61 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: ColumnOrName) -> Column:
     """The time that a record's date names; null unless it is well-formed and real."""
-    return f"try_cast(IF({text} RLIKE r'{DATE_PATTERN}', {text}, NULL) AS timestamp_ntz)"
+    text = as_column(text)
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("timestamp_ntz"))
+
 
+def midnight(day: date | Column) -> Column:
+    """The beginning of a day."""
+    return F.lit(day).cast("timestamp_ntz")
 
-def from_epoch_seconds(seconds: str) -> str:
+
+def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds as a UTC time; null outside the years 1 to 9999."""
-    in_range = f"{seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}"
-    return f"IF({in_range}, {EPOCH} + INTERVAL 1 SECOND * ({seconds}), NULL)"
+    in_range = seconds.between(FIRST_SECOND, LAST_SECOND)
+    return F.when(in_range, _after_epoch(seconds, timedelta(seconds=1)))
 
 
-def utc_time(instant: str) -> str:
+def utc_time(instant: ColumnOrName) -> Column:
     """A zoned ``timestamp`` as the ``timestamp_ntz`` that holds its UTC time."""
-    return f"({EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({instant}))"
+    return _after_epoch(F.unix_micros(instant), timedelta(microseconds=1))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds, with fractions."""
-    return f"double(CAST({end} - {start} AS decimal(19, 6)))"
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
+
+
+def day_of(time: ColumnOrName) -> Column:
+    return as_column(time).cast("date")
 
 
-def day_number(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of the month."""
+    return F.trunc(day_of(time), "month")
+
+
+def day_number(time: ColumnOrName) -> Column:
     """Whole days since the epoch."""
-    return f"unix_date(date({time}))"
+    return F.unix_date(day_of(time))
 
 
-def hour_number(time: str) -> str:
+def hour_number(time: ColumnOrName) -> Column:
     """Whole hours since the epoch, so that consecutive hours are consecutive numbers."""
-    return f"({day_number(time)} * 24L + hour({time}))"
+    return day_number(time).cast("bigint") * 24 + F.hour(time)
 
 
-def hour_start(number: str) -> str:
+def hour_start(number: ColumnOrName) -> Column:
     """The beginning of the hour with the given :func:`hour_number`."""
-    return f"({EPOCH} + INTERVAL 1 HOUR * ({number}))"
-
+    return _after_epoch(as_column(number), HOUR)
 
-def month_start(time: str) -> str:
-    return f"trunc(date({time}), 'month')"
 
-
-def within_days(time: str, first: date, last: date) -> str:
+def within_days(time: ColumnOrName, first: date, last: date) -> Column:
     """Whether a time falls on the days ``first`` to ``last``. Reaches Parquet scans."""
-    end = last + timedelta(days=1)
-    return f"({time} >= TIMESTAMP_NTZ '{first}' AND {time} < TIMESTAMP_NTZ '{end}')"
+    time = as_column(time)
+    return (time >= midnight(first)) & (time < midnight(last + timedelta(days=1)))
 
 
 def recent_days(as_of: datetime | None = None, days_back: int = 30) -> tuple[date, date]:
@@ -66,3 +83,7 @@ def recent_days(as_of: datetime | None = None, days_back: int = 30) -> tuple[dat
     as_of = as_of or datetime.now(UTC)
     today = (as_of.astimezone(UTC) if as_of.tzinfo else as_of).date()
     return today - timedelta(days=days_back), today
+
+
+def _after_epoch(count: Column, unit: timedelta) -> Column:
+    return midnight(EPOCH) + F.lit(unit) * count

@@ -1,144 +1,153 @@
 """Short-range forecasts per station: temperature in six hours, and rain in the next hour.
 
-Both are ridge regressions over a station's hourly series, solved from the normal equations,
-so training doesn't iterate over the data. A row's features look only backward in time, and it
-is trained on only if the hour it predicts also lies before the cut.
+Both are linear models over a station's hourly series, whose features look only backward in time.
+Training reads only the documents before the cut, and scoring only those from the day before it.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skygauge.functions.numbers import finite, is_finite, is_plausible_temperature
-from skygauge.functions.times import hour_start
+from skygauge.functions.columns import ColumnOrName, as_column
+from skygauge.functions.numbers import finite, is_plausible_temperature
+from skygauge.functions.times import hour_start, midnight
+from skygauge.models.linear import LinearModel
 from skygauge.operators.readings import hourly_readings
-from skygauge.session import cached
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_table, read_tables
 
 # Models learn from the days before this one, and are applied to the days from it on.
 TRAINING_CUT = date(2023, 12, 29)
 
 HORIZON_HOURS = 6
 
+# How many hours back the temperature model looks. No feature goes back further than a day.
+_LAGS = (1, 3, 6, 12, 18, 24)
 # Changes beyond this many degrees are sensor faults, and are damped to it.
 _LARGEST_CHANGE = 20
-_PENALTY = 0.001
-# Weights are cut to this many decimals, which hides the order in which tasks were summed.
-_WEIGHT_DECIMALS = 6
 
+_RAIN_MEASURES = ("rain", "snowfall", "relative_humidity_2m", "cloud_cover", "surface_pressure")
 
-def forecast_temperature(spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT) -> DataFrame:
+
+def temperature_forecasts(documents: DataFrame, stations: DataFrame, cut: date) -> DataFrame:
     """Each station-hour from the cut on, with its ``actual`` and ``predicted`` later temperature.
 
     The model predicts the change from the local solar time and the station's past day. Where
     the longitude is unknown, that day has weights of its own and stands in for the sun.
     """
-    documents = read_table(spark, data_dir, "weather_docs")
-    longitudes = read_table(spark, data_dir, "stations").selectExpr(
-        "station_id", f"{finite('longitude')} AS longitude"
-    )
-    lags = (1, 3, 6, 12, 18, 24)
-    hours = (
-        hourly_readings(documents, "doc_id", "temperature_2m")
-        .where(is_plausible_temperature("temperature_2m"))
-        .selectExpr("station_id", "hour", "double(temperature_2m) AS temperature")
-        .selectExpr(
-            "*",
-            f"{_at_offset('temperature', HORIZON_HOURS)} AS actual",
-            *(f"{_at_offset('temperature', -lag)} - temperature AS lag_{lag}" for lag in lags),
-        )
-        .join(longitudes, "station_id", "left")
-        .selectExpr("*", "radians(pmod(hour, 24) * 15 + longitude) AS sun")
-    )
-    past_day = [_clamped(f"lag_{lag}", -_LARGEST_CHANGE, _LARGEST_CHANGE) for lag in lags]
-    features = [
-        *(f"{wave}({cycles} * sun)" for cycles in (1, 2) for wave in ("sin", "cos")),
-        *past_day,
-        *(f"IF(sun IS NULL, {change}, 0)" for change in past_day),
-    ]
-    change = _clamped("actual - temperature", -_LARGEST_CHANGE, _LARGEST_CHANGE)
-    predicted_change = _fit(_before(hours, cut, HORIZON_HOURS), features, change)
-    return _from(hours, cut).selectExpr(
-        "station_id",
-        f"{hour_start('hour')} AS hour_start",
-        "temperature",
-        "actual",
-        f"temperature + {predicted_change} AS predicted",
-    )
+    sun, temperature = F.col("sun"), F.col("temperature")
+    features = {
+        f"{wave.__name__}_{cycles}": wave(sun * cycles)
+        for cycles in (1, 2)
+        for wave in (F.sin, F.cos)
+    }
+    for lag in _LAGS:
+        change = _damped(F.col(f"lag_{lag}") - temperature)
+        features |= {f"change_{lag}": change, f"sunless_{lag}": F.when(sun.isNull(), change)}
+    to_hours = partial(_temperature_hours, stations=stations)
+    scored = _backtest(documents, cut, to_hours, features, _damped(F.col("actual") - temperature))
+    predicted = (temperature + F.col("prediction")).alias("predicted")
+    return scored.select("station_id", "hour_start", temperature, "actual", predicted)
+
+
+def rain_chances(documents: DataFrame, cut: date) -> DataFrame:
+    """Each station-hour from the cut on, with ``rained_next`` and its forecast ``probability``.
+
+    Rain stops for other reasons than it starts, so wet and dry hours weigh the signs separately.
+    """
+    is_wet = F.col("rain") > 0
+    signs = {
+        "was_wet": (F.col("rain_before") > 0).cast("int"),
+        "earlier_amount": F.log1p("rain_before"),
+        "snowing": (F.col("snowfall") > 0).cast("int"),
+        "humidity": _clamped("relative_humidity_2m", 0, 100),
+        "cloud": _clamped("cloud_cover", 0, 100),
+        "overcast": _clamped("cloud_cover", 70, 100),
+        "clouding": _clamped("cloud_change", -50, 50),
+        "pressure_trend": _clamped("pressure_change", -3, 3),
+    }
+    features = {
+        "wet": is_wet.cast("int"),
+        "amount": F.log1p("rain"),
+        "first_millimetre": _clamped("rain", 0, 1),
+        **signs,
+        **{f"wet_{name}": F.when(is_wet, sign) for name, sign in signs.items()},
+    }
+    scored = _backtest(documents, cut, _rain_hours, features, F.col("rained_next"))
+    probability = _clamped("prediction", 0, 1).alias("probability")
+    return scored.select("station_id", "hour_start", "rained_next", probability)
+
+
+def forecast_temperature(spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT) -> DataFrame:
+    """Learn to forecast each station's temperature six hours ahead, and try it after the cut."""
+    return temperature_forecasts(*read_tables(spark, data_dir, "weather_docs", "stations"), cut)
 
 
 def predict_rain_next_hour(
     spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT
 ) -> DataFrame:
-    """Each station-hour from the cut on, with ``rained_next`` and its forecast ``probability``.
+    """Learn the chance of rain in a station's next hour, and try it after the cut."""
+    return rain_chances(read_table(spark, data_dir, "weather_docs"), cut)
 
-    Rain stops for other reasons than it starts, so wet and dry hours weigh the signs separately.
-    """
-    measures = ("rain", "snowfall", "relative_humidity_2m", "cloud_cover", "surface_pressure")
-    hours = (
-        hourly_readings(read_table(spark, data_dir, "weather_docs"), "doc_id", *measures)
-        .where(f"rain >= 0 AND {is_finite('rain')}")
-        .selectExpr("station_id", "hour", *(f"double({finite(m)}) AS {m}" for m in measures))
-        .selectExpr(
-            "*",
-            f"{_at_offset('rain', 1)} > 0 AS rained_next",
-            f"{_at_offset('rain', -1)} AS rain_before",
-            f"cloud_cover - {_at_offset('cloud_cover', -1)} AS clouding",
-            f"surface_pressure - {_at_offset('surface_pressure', -1)} AS pressure_change",
-        )
-    )
-    signs = [
-        "int(rain_before > 0)",
-        "log1p(rain_before)",
-        "int(snowfall > 0)",
-        _clamped("relative_humidity_2m", 0, 100),
-        _clamped("cloud_cover", 0, 100),
-        _clamped("cloud_cover", 70, 100),
-        _clamped("clouding", -50, 50),
-        _clamped("pressure_change", -3, 3),
-    ]
-    features = ["int(rain > 0)", "log1p(rain)", "least(rain, 1)", *signs]
-    features += [f"IF(rain > 0, {sign}, 0)" for sign in signs]
-    chance = _fit(_before(hours, cut, 1), features, "int(rained_next)")
-    return _from(hours, cut).selectExpr(
-        "station_id",
-        f"{hour_start('hour')} AS hour_start",
-        "rained_next",
-        f"least(greatest({chance}, 0D), 1D) AS probability",
+
+def _backtest(
+    documents: DataFrame,
+    cut: date,
+    to_hours: Callable[[DataFrame], DataFrame],
+    features: Mapping[str, Column],
+    label: Column,
+) -> DataFrame:
+    """Train before the cut, and give the hours from it on an ``hour_start`` and ``prediction``."""
+    time = F.col("date")
+    past = to_hours(documents.where(time < midnight(cut)))
+    model = LinearModel.fit(past.withColumns(features), features, label)
+    recent = to_hours(documents.where(time >= midnight(cut - timedelta(days=1))))
+    return (
+        recent.where(time >= midnight(cut))
+        .withColumns(features)
+        .withColumns({"hour_start": hour_start("hour"), "prediction": model.prediction()})
     )
 
 
-def _at_offset(value: str, hours: int) -> str:
-    """The station's value that many hours later (or earlier); null if that hour is missing."""
-    bound = f"{abs(hours)} {'FOLLOWING' if hours > 0 else 'PRECEDING'}"
-    frame = f"PARTITION BY station_id ORDER BY hour RANGE BETWEEN {bound} AND {bound}"
-    return f"max({value}) OVER ({frame})"
+def _temperature_hours(documents: DataFrame, stations: DataFrame) -> DataFrame:
+    earlier = {f"lag_{lag}": _at_offset("temperature", -lag) for lag in _LAGS}
+    return (
+        hourly_readings(documents, "doc_id", "temperature_2m")
+        .where(is_plausible_temperature("temperature_2m"))
+        .withColumn("temperature", F.col("temperature_2m").cast("double"))
+        .withColumns({"actual": _at_offset("temperature", HORIZON_HOURS), **earlier})
+        .join(stations.select("station_id", "longitude"), "station_id", "left")
+        .withColumn("sun", F.radians(F.pmod("hour", 24) * 15 + finite("longitude")))
+    )
 
 
-def _clamped(value: str, low: float, high: float) -> str:
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def _rain_hours(documents: DataFrame) -> DataFrame:
+    neighbours = {
+        "rained_next": _at_offset("rain", 1) > 0,
+        "rain_before": _at_offset("rain", -1),
+        "cloud_change": F.col("cloud_cover") - _at_offset("cloud_cover", -1),
+        "pressure_change": F.col("surface_pressure") - _at_offset("surface_pressure", -1),
+    }
+    return (
+        hourly_readings(documents, "doc_id", *_RAIN_MEASURES)
+        .withColumns({name: finite(name).cast("double") for name in _RAIN_MEASURES})
+        .where(F.col("rain") >= 0)
+        .withColumns(neighbours)
+    )
 
 
-def _before(hours: DataFrame, cut: date, horizon: int) -> DataFrame:
-    return hours.where(f"hour + {horizon} < unix_date(DATE '{cut}') * 24")
+def _at_offset(value: str, hours: int) -> Column:
+    """The station's value that many hours later (or earlier); null if that hour is missing."""
+    series = Window.partitionBy("station_id").orderBy("hour")
+    return F.max(value).over(series.rangeBetween(hours, hours))
 
 
-def _from(hours: DataFrame, cut: date) -> DataFrame:
-    return hours.where(f"hour >= unix_date(DATE '{cut}') * 24")
+def _clamped(value: ColumnOrName, low: float, high: float) -> Column:
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _fit(training: DataFrame, features: Sequence[str], label: str) -> str:
-    """Fit a linear model and return it as an expression. A null feature counts as zero."""
-    inputs = [f"coalesce(double({feature}), 0D)" for feature in features]
-    examples = training.selectExpr(f"array({', '.join(inputs)}) AS inputs", f"double({label}) AS label")
-    with cached(examples.where("label IS NOT NULL")) as examples:
-        lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            return f"{lowest or 0}D"
-        regression = LinearRegression(solver="normal", regParam=_PENALTY)
-        model = regression.fit(examples.select(array_to_vector("inputs").alias("features"), "label"))
-    terms = zip([model.intercept, *model.coefficients], ["1", *inputs])
-    return "({})".format(" + ".join(f"{w:.{_WEIGHT_DECIMALS}f}D * {term}" for w, term in terms))
+def _damped(change: Column) -> Column:
+    return _clamped(change, -_LARGEST_CHANGE, _LARGEST_CHANGE)

@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import finite, is_plausible_temperature
+from skygauge.functions.times import day_of, midnight
 from skygauge.models.forecasts import TRAINING_CUT
+from skygauge.operators.buckets import top_terms
 from skygauge.operators.readings import distinct_readings, with_region
 from skygauge.schema import MEASURES
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_table, read_tables
 
 # The standard has a hundred weather codes. Anything rarer than the hundred commonest is noise,
 # which the tree learns as the commonest code.
@@ -20,66 +21,71 @@ _CLASSES = 100
 # Stands for a missing measure. It lies below all real ones, so a tree can split it off.
 _MISSING = -1e6
 
+_AIR = "temperature_2m"
 _SOIL = "soil_temperature_28_to_100cm"
 
 
-def fill_missing_weather_codes(
-    spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT
-) -> DataFrame:
-    """A ``predicted_code`` for every uncoded document and, as a check, those from the cut on.
+def predict_codes(training: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add a ``predicted_code`` to documents, learnt from the other measures of coded ones.
 
     Codes are defined by thresholds on rain, snow and cloud, which a decision tree finds again.
     """
-    inputs = ", ".join(
-        f"coalesce(double({finite(name)}), {_MISSING}D)" for name in MEASURES if name != "weather_code"
-    )
-    documents = read_table(spark, data_dir, "weather_docs").withColumn(
-        "features", array_to_vector(F.expr(f"array({inputs})"))
-    )
-    is_training = f"weather_code IS NOT NULL AND date < TIMESTAMP_NTZ '{cut}'"
-    training, others = documents.where(is_training), documents.where(f"NOT ({is_training})")
-
-    by_frequency = training.groupBy("weather_code").count().orderBy(F.desc("count"), "weather_code")
-    classes = [code for code, _ in by_frequency.take(_CLASSES)]
+    commonest = top_terms(training, "weather_code", _CLASSES).take(_CLASSES)
+    classes = [row.weather_code for row in sorted(commonest)]
     if len(classes) < 2:
-        only_code = classes[0] if classes else "NULL"
-        return others.selectExpr("doc_id", "weather_code", f"int({only_code}) AS predicted_code")
+        only_code = F.lit(classes[0] if classes else None).cast("int")
+        return documents.withColumn("predicted_code", only_code)
 
-    codes = f"array({', '.join(map(str, classes))})"
-    label = F.expr(f"double(greatest(array_position({codes}, weather_code) - 1, 0))")
+    missing = F.lit(_MISSING)
+    inputs = (F.coalesce(finite(name), missing) for name in MEASURES if name != "weather_code")
+    features, codes = array_to_vector(F.array(*inputs)).alias("features"), F.lit(classes)
+    label = F.greatest(F.array_position(codes, F.col("weather_code")) - 1, F.lit(0.0))
     # Declaring the number of classes saves the tree a scan to find it.
-    classes_declared = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, impurity="entropy", seed=0).fit(
-        training.select("features", label.alias("label", metadata=classes_declared))
-    )
-    return tree.transform(others).selectExpr(
-        "doc_id", "weather_code", f"{codes}[int(prediction)] AS predicted_code"
-    )
+    declared = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    learner = DecisionTreeClassifier(maxDepth=8, maxBins=128, impurity="entropy", seed=0)
+    tree = learner.fit(training.select(features, label.alias("label", metadata=declared)))
+    predicted = F.get(codes, F.col("prediction").cast("int")).alias("predicted_code")
+    return tree.transform(documents.select("*", features)).select(*documents.columns, predicted)
 
 
-def soil_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def soil_lines(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Per region, the least-squares line of daily mean soil temperature on air temperature.
 
     Every station-day is one point, so a station that reports often doesn't outweigh the others.
     """
     points = (
-        distinct_readings(read_table(spark, data_dir, "weather_rows"), "temperature_2m", _SOIL)
-        .where(f"{is_plausible_temperature('temperature_2m')} AND {is_plausible_temperature(_SOIL)}")
-        .groupBy(*exprs("station_id", "date(date) AS day"))
-        .agg(*exprs("avg(temperature_2m) AS air", f"avg({_SOIL}) AS soil"))
-    )
-    unexplained = "var_pop(soil) - regr_slope(soil, air) * covar_pop(soil, air)"
-    line = exprs(
-        "count(*) AS station_days",
-        "regr_slope(soil, air) AS slope",
-        "regr_intercept(soil, air) AS intercept",
-        f"sqrt(greatest({unexplained}, 0)) AS rmse",
-        "min(air) < max(air) AS varies",
+        distinct_readings(rows, _AIR, _SOIL)
+        .where(is_plausible_temperature(_AIR) & is_plausible_temperature(_SOIL))
+        .groupBy("station_id", day_of("date").alias("day"))
+        .agg(F.avg(_AIR).alias("air"), F.avg(_SOIL).alias("soil"))
     )
+    slope = F.regr_slope("soil", "air")
+    unexplained = F.var_pop("soil") - slope * F.covar_pop("soil", "air")
     return (
-        with_region(points, read_table(spark, data_dir, "stations"))
+        with_region(points, stations)
         .groupBy("region")
-        .agg(*line)
-        .where("station_days >= 3 AND varies")
+        .agg(
+            F.count("*").alias("station_days"),
+            slope.alias("slope"),
+            F.regr_intercept("soil", "air").alias("intercept"),
+            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse"),
+            (F.min("air") < F.max("air")).alias("varies"),
+        )
+        .where((F.col("station_days") >= 3) & F.col("varies"))
         .drop("varies")
     )
+
+
+def fill_missing_weather_codes(
+    spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT
+) -> DataFrame:
+    """A ``predicted_code`` for every uncoded document and, as a check, those from the cut on."""
+    documents = read_table(spark, data_dir, "weather_docs")
+    is_training = F.isnotnull("weather_code") & (F.col("date") < midnight(cut))
+    scored = predict_codes(documents.where(is_training), documents.where(~is_training))
+    return scored.select("doc_id", "weather_code", "predicted_code")
+
+
+def soil_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soil follows air temperature in each region, for stations without a soil probe."""
+    return soil_lines(*read_tables(spark, data_dir, "weather_rows", "stations"))

@@ -1,29 +1,28 @@
 """The outlook for the weather code, as a Markov chain of hour-to-hour changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.operators.buckets import fill_gaps
 from skygauge.operators.readings import hourly_readings
 from skygauge.session import checkpointed
 from skygauge.sources.tables import read_table
 
 
-def weather_code_outlook(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+def outlook(documents: DataFrame, hours: int = 24) -> DataFrame:
     """The chance of each code, from each code, for 1 to ``hours`` hours ahead, zeros included."""
-    one_hour = checkpointed(transition_chances(read_table(spark, data_dir, "weather_docs")))
+    one_hour = checkpointed(transition_chances(documents))
     states = (
-        one_hour.selectExpr("from_code AS to_code")
+        one_hour.select(F.col("from_code").alias("to_code"))
         .distinct()
-        .selectExpr("to_code", "row_number() OVER (ORDER BY to_code) AS state")
+        .withColumn("state", F.row_number().over(Window.orderBy("to_code")))
     )
     possible = chances_ahead(one_hour, hours).join(states, "to_code").drop("to_code")
     every_state = fill_gaps(
         possible, "state", ["probability"], ["from_code", "hours_ahead"], (1, states.count())
     )
-    return every_state.join(states, "state").select(
-        "from_code", "to_code", "hours_ahead", "probability"
-    )
+    named = every_state.join(states, "state")
+    return named.select("from_code", "to_code", "hours_ahead", "probability")
 
 
 def transition_chances(documents: DataFrame) -> DataFrame:
@@ -31,21 +30,22 @@ def transition_chances(documents: DataFrame) -> DataFrame:
 
     A code that was never seen with a following hour stays as it is.
     """
-    in_order = "OVER (PARTITION BY station_id ORDER BY hour)"
-    next_code = f"IF(lead(hour) {in_order} = hour + 1, lead(weather_code) {in_order}, NULL)"
-    outgoing = "sum(IF(to_code IS NULL, 0, hours)) OVER (PARTITION BY from_code)"
+    in_order = Window.partitionBy("station_id").orderBy("hour")
+    has_next_hour = F.lead("hour").over(in_order) == F.col("hour") + 1
+    next_code = F.when(has_next_hour, F.lead("weather_code").over(in_order))
+    moves, outgoing = F.col("moves"), F.col("outgoing")
     return (
         hourly_readings(documents, "doc_id", "weather_code")
-        .where("weather_code IS NOT NULL")
-        .selectExpr("weather_code AS from_code", f"{next_code} AS to_code")
+        .where(F.isnotnull("weather_code"))
+        .select(F.col("weather_code").alias("from_code"), next_code.alias("to_code"))
         .groupBy("from_code", "to_code")
-        .agg(*exprs("count(*) AS hours"))
-        .selectExpr("*", f"{outgoing} AS outgoing")
-        .where("to_code IS NOT NULL OR outgoing = 0")
-        .selectExpr(
+        .agg(F.count("to_code").alias("moves"))
+        .withColumn("outgoing", F.sum(moves).over(Window.partitionBy("from_code")))
+        .where((moves > 0) | (outgoing == 0))
+        .select(
             "from_code",
-            "coalesce(to_code, from_code) AS to_code",
-            "IF(outgoing = 0, 1D, hours / outgoing) AS probability",
+            F.coalesce("to_code", "from_code").alias("to_code"),
+            F.coalesce(F.try_divide(moves, outgoing), F.lit(1.0)).alias("probability"),
         )
     )
 
@@ -55,17 +55,21 @@ def chances_ahead(one_hour: DataFrame, hours: int) -> DataFrame:
 
     Each step multiplies all powers so far by the highest, so 24 hours take five steps.
     """
-    powers, reached = one_hour.selectExpr("*", "1 AS hours_ahead"), 1
+    ahead = F.col("hours_ahead")
+    powers, reached = one_hour.withColumn("hours_ahead", F.lit(1)), 1
     while reached < hours:
-        highest = powers.where(f"hours_ahead = {reached}").selectExpr(
-            "from_code AS via", "to_code", "probability AS onward"
-        )
+        highest = powers.where(ahead == reached).select("from_code", "to_code", "probability")
         further = (
-            powers.where(f"hours_ahead <= {hours - reached}")
+            powers.where(ahead <= hours - reached)
             .withColumnRenamed("to_code", "via")
-            .join(highest, "via")
-            .groupBy(*exprs("from_code", "to_code", f"hours_ahead + {reached} AS hours_ahead"))
-            .agg(*exprs("sum(probability * onward) AS probability"))
+            .join(highest.toDF("via", "to_code", "onward"), "via")
+            .groupBy("from_code", "to_code", (ahead + reached).alias("hours_ahead"))
+            .agg(F.sum(F.col("probability") * F.col("onward")).alias("probability"))
         )
         powers, reached = checkpointed(powers.unionByName(further)), 2 * reached
     return powers
+
+
+def weather_code_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the changes seen in the index, the chance of each code up to 24 hours ahead."""
+    return outlook(read_table(spark, data_dir, "weather_docs"))

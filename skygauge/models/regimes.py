@@ -1,15 +1,20 @@
 """Typical kinds of weather, found by k-means over temperature, humidity and cloud cover.
 
-A good k-means result takes many starts of many steps each, and each step would be a scan of
-the index. So Spark first reduces the readings to a grid of bounded size, on which the starts are
-tried. Steps over all readings then finish the best one, usually in two scans.
+A good k-means result takes several starts of many steps each, and each step would be a scan of
+the index. So the readings are first reduced to a weighted grid of bounded size, on which the
+starts are tried. Steps over all readings then finish the best one, usually in two scans.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
 
-from skygauge.functions.columns import exprs
-from skygauge.functions.numbers import is_plausible_temperature
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skygauge.functions.numbers import is_percentage, is_plausible_temperature
+from skygauge.session import run_together, written
 from skygauge.sources.tables import read_table
 
 FEATURES = ("temperature_2m", "relative_humidity_2m", "cloud_cover")
@@ -17,125 +22,106 @@ FEATURES = ("temperature_2m", "relative_humidity_2m", "cloud_cover")
 # Four cells per standard deviation, out to four on either side: at most 33^3 cells.
 _CELLS_PER_DEVIATION = 4
 _OUTERMOST_CELL = 16
-_STARTS = 16
-_STEPS_PER_START = 60
+_STARTS = 6
+# A start has converged once no centre moves by more than this many standard deviations.
+_START_TOLERANCE = 0.01
 # The steps over all readings end once no more than this share of them would change regime.
 _SETTLED_SHARE = 0.01
 
+_Point = Sequence[float]
+
 
-def weather_regimes(spark: SparkSession, data_dir: str, regimes: int = 6) -> DataFrame:
+def find_regimes(documents: DataFrame, count: int = 6) -> DataFrame:
     """Each plausible document's ``regime``, and its ``distance`` from that regime's mean.
 
     Distances are in standard deviations of the three measures.
     """
-    points = _standardised(
-        read_table(spark, data_dir, "weather_docs").where(
-            f"{is_plausible_temperature('temperature_2m')} "
-            "AND relative_humidity_2m BETWEEN 0 AND 100 AND cloud_cover BETWEEN 0 AND 100"
-        )
-    )
-    centres = _first_centres(points, regimes)
-    if not len(centres):
-        return points.selectExpr("doc_id", "0 AS regime", "0D AS distance")
+    temperature, humidity, cloud = FEATURES
+    is_sound = is_plausible_temperature(temperature) & is_percentage(humidity)
+    points = _standardised(documents.where(is_sound & is_percentage(cloud)))
+    centres = _first_centres(points, count)
+    if not centres:
+        return points.select("doc_id", F.lit(0).alias("regime"), F.lit(0.0).alias("distance"))
     centres, means = _settle(points, centres)
-    return _assigned(points, centres, "regime").selectExpr(
-        "doc_id", "regime", f"sqrt({_squared_distances(means)}[regime]) AS distance"
-    )
+    distance = F.sqrt(F.get(_squared_distances(means), "regime")).alias("distance")
+    return _assigned(points, centres).select("doc_id", "regime", distance)
+
+
+def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of the index, grouped into six typical kinds of weather."""
+    return find_regimes(read_table(spark, data_dir, "weather_docs"))
 
 
 def _standardised(documents: DataFrame) -> DataFrame:
-    scales = documents.selectExpr(
-        *(f"struct(avg({f}), IF(min({f}) < max({f}), stddev_pop({f}), NULL))" for f in FEATURES)
-    ).first()
-    return documents.selectExpr(
-        "doc_id",
-        *(
-            f"({name} - {mean}D) / {deviation}D AS {name}" if deviation else f"0D AS {name}"
-            for name, (mean, deviation) in zip(FEATURES, scales)
-        ),
-    )
+    def scale(name: str) -> Column:
+        return F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+
+    scales = documents.agg(*map(scale, FEATURES)).first()
+    standardised = {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(FEATURES, scales)
+    }
+    return documents.select("doc_id", *FEATURES).withColumns(standardised)
 
 
-def _first_centres(points: DataFrame, count: int) -> np.ndarray:
+def _first_centres(points: DataFrame, count: int) -> list[_Point]:
     """``count`` distinct centres, or all distinct points if there are fewer."""
+    lowest, highest = F.lit(-_OUTERMOST_CELL), F.lit(_OUTERMOST_CELL)
     cell = (
-        f"least(greatest(floor({name} * {_CELLS_PER_DEVIATION}), -{_OUTERMOST_CELL}), {_OUTERMOST_CELL})"
+        F.least(F.greatest(F.floor(F.col(name) * _CELLS_PER_DEVIATION), lowest), highest)
         for name in FEATURES
     )
-    cells = _weights_and_means(points, *cell)
-    if len(cells) < count:
-        return np.array(points.select(*FEATURES).distinct().orderBy(*FEATURES).take(count))
-    weights, means = cells[:, len(FEATURES)], cells[:, -len(FEATURES) :]
-    random = np.random.default_rng(0)
-    runs = (_weighted_kmeans(means, weights, count, random) for _ in range(_STARTS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one run from a k-means++ start."""
-    centres = np.empty((count, points.shape[1]))
-    nearest = np.full(len(points), np.inf)
-    for index in range(count):
-        odds = weights * nearest if index else weights
-        centres[index] = points[random.choice(len(points), p=odds / odds.sum())]
-        nearest = np.minimum(nearest, ((points - centres[index]) ** 2).sum(axis=1))
-    labels = None
-    for _ in range(_STEPS_PER_START):
-        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        centres = _group_means(labels, weights, points, fallback=centres)
-    return weights @ ((points - centres[labels]) ** 2).sum(axis=1), centres
-
-
-def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    grid = points.groupBy(*cell).agg(_mean_point().alias("mean"), F.count("*").alias("weight"))
+    cells = written(grid.select(array_to_vector("mean").alias("features"), "weight"))
+    if cells.count() >= count:
+        starts = (
+            KMeans(k=count, weightCol="weight", tol=_START_TOLERANCE, seed=seed)
+            for seed in range(_STARTS)
+        )
+        models = run_together(points.sparkSession, *(partial(start.fit, cells) for start in starts))
+        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+        if len(centres) == count:
+            return [centre.tolist() for centre in centres]
+    return points.select(*FEATURES).distinct().orderBy(*FEATURES).take(count)
+
+
+def _settle(points: DataFrame, centres: list[_Point]) -> tuple[list[_Point], list[_Point]]:
     """Take k-means steps over all points; returns centres and the means of their regimes."""
-    previous = None
+    count = len(centres)
     while True:
-        before = centres if previous is None else previous
-        both = _assigned(_assigned(points, before, "before"), centres, "regime")
-        moves = _weights_and_means(both, "before", "regime")
-        regime, weights = moves[:, 1].astype(int), moves[:, 2]
-        moved = weights[moves[:, 0] != regime].sum()
-        if previous is not None and moved <= _SETTLED_SHARE * weights.sum():
-            return previous, centres
-        previous, centres = centres, _group_means(regime, weights, moves[:, 3:], fallback=centres)
-        empty = np.setdiff1d(np.arange(len(centres)), regime)
-        if len(empty):
-            previous, centres[empty[0]] = None, _farthest_point(points, centres)
-
-
-def _farthest_point(points: DataFrame, centres: np.ndarray) -> list[float]:
-    farthest = f"max_by(array({', '.join(FEATURES)}), array_min({_squared_distances(centres)}))"
-    return points.selectExpr(farthest).first()[0]
-
-
-def _weights_and_means(points: DataFrame, *keys: str) -> np.ndarray:
-    """One row per group of a bounded grouping: its keys, its size and its mean point."""
-    figures = exprs("count(*)", *(f"avg({name})" for name in FEATURES))
-    return np.array(sorted(points.groupBy(*exprs(*keys)).agg(*figures).collect()), dtype=float)
-
-
-def _group_means(
-    labels: np.ndarray, weights: np.ndarray, points: np.ndarray, fallback: np.ndarray
-) -> np.ndarray:
-    count = len(fallback)
-    sizes = np.bincount(labels, weights, count)[:, None]
-    sums = np.column_stack([np.bincount(labels, weights * axis, count) for axis in points.T])
-    return np.divide(sums, sizes, out=fallback.copy(), where=sizes > 0)
-
-
-def _assigned(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    return points.selectExpr("*", f"{_squared_distances(centres)} AS distances").selectExpr(
-        *points.columns, f"int(array_position(distances, array_min(distances))) - 1 AS {name}"
-    )
+        assigned = _assigned(points, centres)
+        regimes = assigned.groupBy("regime").agg(_mean_point())
+        means = [mean for _, mean in sorted(regimes.take(count))]
+        if len(means) < count:
+            centres = [*means, _farthest_point(points, means)]
+        elif _share_that_would_move(assigned, means) > _SETTLED_SHARE:
+            centres = means
+        else:
+            return centres, means
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    distances = (
-        " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(FEATURES, centre))
-        for centre in centres.tolist()
-    )
-    return f"array({', '.join(distances)})"
+def _share_that_would_move(assigned: DataFrame, centres: list[_Point]) -> float:
+    again = _assigned(assigned.withColumnRenamed("regime", "before"), centres)
+    return again.agg(F.avg((F.col("regime") != F.col("before")).cast("int"))).first()[0]
+
+
+def _farthest_point(points: DataFrame, centres: list[_Point]) -> _Point:
+    distance = F.array_min(_squared_distances(centres))
+    return points.agg(F.max_by(F.array(*FEATURES), distance)).first()[0]
+
+
+def _assigned(points: DataFrame, centres: list[_Point]) -> DataFrame:
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    measured = points.withColumn("distances", _squared_distances(centres))
+    return measured.withColumn("regime", nearest)
+
+
+def _mean_point() -> Column:
+    return F.array(*map(F.avg, FEATURES))
+
+
+def _squared_distances(centres: list[_Point]) -> Column:
+    def to(centre: _Point) -> Column:
+        return F.expr(" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(FEATURES, centre)))
+
+    return F.array(*map(to, centres))

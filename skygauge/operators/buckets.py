@@ -5,14 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
-from skygauge.functions.numbers import is_finite
+from skygauge.functions.numbers import finite, is_finite
 from skygauge.functions.times import day_number
 
 # A gap is expanded this many buckets at a time, so that an outlier can't force one huge array.
 _GAP_CHUNK = 10_000
 
 
+def doc_count() -> Column:
+    return F.count("*").alias("doc_count")
+
+
+def bucket_number(field: str, width: float) -> Column:
+    """Which bucket of ``width`` a value falls into, counted from zero; null unless finite."""
+    return F.floor(finite(field).cast("double") / width)
+
+
+def histogram(rows: DataFrame, field: str, width: float, by: Sequence[str] = ()) -> DataFrame:
+    """``doc_count`` per ``bucket`` (its lower edge) of a field's finite values, without gaps."""
+    bucket = bucket_number(field, width).alias("bucket")
+    occupied = rows.where(is_finite(field)).groupBy(*by, bucket).agg(doc_count())
+    return fill_gaps(occupied, "bucket", by=by).withColumn("bucket", F.col("bucket") * width)
+
+
+def daily_histogram(rows: DataFrame, field: str, *metrics: Column) -> DataFrame:
+    """``doc_count`` and the given aggregates for every ``day`` from the first to the last."""
+    occupied = rows.groupBy(day_number(field).alias("day")).agg(doc_count(), *metrics)
+    return fill_gaps(occupied, "day").withColumn("day", F.date_from_unix_date("day"))
+
+
 def fill_gaps(
     buckets: DataFrame,
     key: str,
@@ -25,54 +46,26 @@ def fill_gaps(
     Keys run between the group's own extremes, or over ``bounds``. Each occupied bucket emits the
     empty ones that follow it, so the table behind ``buckets`` is scanned only once.
     """
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    over = f"OVER ({partition} ORDER BY {key})"
-    first, last = bounds or (key, key)
-
-    def filled(name: str) -> str:
-        if name == key:
-            return f"slot AS {key}"
-        if name in by:
-            return name
-        return f"IF(slot = {key}, {name}, {0 if name in counts else 'NULL'}) AS {name}"
-
+    own, slot, chunk = F.col(key), F.col("slot"), F.col("chunk")
+    first, last = map(F.lit, bounds or (own, own))
+    in_order = Window.partitionBy(*by).orderBy(key)
+    span = {
+        "first_slot": F.when(F.lag(key).over(in_order).isNull(), first).otherwise(own),
+        "last_slot": F.coalesce(F.lead(key).over(in_order) - 1, last),
+    }
+    chunk_end = F.least(chunk + (_GAP_CHUNK - 1), "last_slot")
+    values = {
+        name: F.when(slot == own, F.col(name)).otherwise(0 if name in counts else None)
+        for name in buckets.columns
+        if name not in (key, *by)
+    }
     return (
-        buckets.selectExpr(
-            "*",
-            f"IF(lag({key}) {over} IS NULL, {first}, {key}) AS first_slot",
-            f"coalesce(lead({key}) {over} - 1, {last}) AS last_slot",
-        )
-        .selectExpr("*", f"explode(sequence(first_slot, last_slot, {_GAP_CHUNK})) AS chunk")
-        .selectExpr(
-            "*", f"explode(sequence(chunk, least(chunk + {_GAP_CHUNK - 1}, last_slot))) AS slot"
-        )
-        .selectExpr(*map(filled, buckets.columns))
-    )
-
-
-def bucket_number(field: str, width: int) -> str:
-    """Which bucket of ``width`` a value falls into, counted from zero; null unless finite."""
-    return f"IF({is_finite(field)}, floor(double({field}) / {width}), NULL)"
-
-
-def histogram(rows: DataFrame, field: str, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """``doc_count`` per ``bucket`` (its lower edge) of a field's finite values, without gaps."""
-    occupied = (
-        rows.where(is_finite(field))
-        .groupBy(*exprs(*by, f"{bucket_number(field, width)} AS bucket"))
-        .agg(*exprs("count(*) AS doc_count"))
-    )
-    filled = fill_gaps(occupied, "bucket", by=by)
-    return filled.selectExpr(*by, f"bucket * {width} AS bucket", "doc_count")
-
-
-def daily_histogram(rows: DataFrame, field: str, *metrics: str) -> DataFrame:
-    """``doc_count`` and the named aggregates for every ``day`` from the first to the last."""
-    occupied = rows.groupBy(*exprs(f"{day_number(field)} AS day")).agg(
-        *exprs("count(*) AS doc_count", *metrics)
+        buckets.withColumns(span)
+        .withColumn("chunk", F.explode(F.sequence("first_slot", "last_slot", F.lit(_GAP_CHUNK))))
+        .withColumn("slot", F.explode(F.sequence(chunk, chunk_end)))
+        .withColumns({key: slot, **values})
+        .drop(*span, "chunk", "slot")
     )
-    filled = fill_gaps(occupied, "day")
-    return filled.selectExpr("date_from_unix_date(day) AS day", "* EXCEPT (day)")
 
 
 def top_rows(rows: DataFrame, size: int, *order: Column) -> DataFrame:
@@ -81,25 +74,26 @@ def top_rows(rows: DataFrame, size: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(size).select(position.alias("position"), "*")
 
 
-def top_terms(rows: DataFrame, field: str, size: int, *metrics: str) -> DataFrame:
+def top_terms(rows: DataFrame, field: str, size: int, *metrics: Column) -> DataFrame:
     """The commonest non-null values of a field, ties going to the lower value.
 
-    Each has its ``position``, exact ``doc_count``, the named aggregates, and
-    ``other_doc_count``: the number of rows with a value that is not listed.
+    Each has its ``position``, its exact ``doc_count`` and the given aggregates.
     """
-    counts = (
-        rows.where(f"{field} IS NOT NULL")
-        .groupBy(field)
-        .agg(*exprs("count(*) AS doc_count", *metrics))
-    )
-    values = counts.columns[2:]
+    return top_rows(_terms(rows, field, *metrics), size, F.desc("doc_count"), F.asc(field))
+
+
+def top_terms_and_rest(rows: DataFrame, field: str, size: int) -> DataFrame:
+    """The :func:`top_terms`, with ``other_doc_count``: the rows whose value is not listed."""
     # The grand total travels through the ranking as an extra row, and always comes first.
-    with_total = counts.rollup(field).agg(
-        *exprs("sum(doc_count) AS doc_count", *(f"any_value({name}) AS {name}" for name in values))
-    )
-    others = f"sum(IF({field} IS NULL, doc_count, -doc_count)) OVER () AS other_doc_count"
+    with_total = _terms(rows, field).rollup(field).agg(F.sum("doc_count").alias("doc_count"))
+    count, position = F.col("doc_count"), F.col("position")
+    unlisted = F.sum(F.when(position == 1, count).otherwise(-count)).over(Window.partitionBy())
     return (
-        top_rows(with_total, size + 1, F.desc("doc_count"), F.asc_nulls_first(field))
-        .selectExpr("position - 1 AS position", *counts.columns, others)
-        .where("position > 0")
+        top_rows(with_total, size + 1, count.desc(), F.asc_nulls_first(field))
+        .withColumns({"position": position - 1, "other_doc_count": unlisted})
+        .where(position > 0)
     )
+
+
+def _terms(rows: DataFrame, field: str, *metrics: Column) -> DataFrame:
+    return rows.where(F.isnotnull(field)).groupBy(field).agg(doc_count(), *metrics)

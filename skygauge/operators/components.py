@@ -1,8 +1,8 @@
 """Connected components of a graph that is too large for one machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.session import written
 
 
@@ -21,31 +21,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         edges = written(_simplified(_between_leaders(edges, leaders)))
 
-    labels = passes.pop().selectExpr("node", "leader AS component")
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        later = labels.selectExpr("node AS leader", "component")
-        labels = leaders.join(later, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
+        followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", lower_end)
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
         .groupBy("node")
-        .agg(*exprs(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"))
+        .agg(F.min_by("candidate", rank("candidate")).alias("leader"))
     )
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
-        edges.join(leaders.selectExpr("node AS a", "leader AS leader_a"), "a")
-        .join(leaders.selectExpr("node AS b", "leader AS leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
+        edges.toDF("one_end", "other_end")
+        .join(leaders.toDF("one_end", "a"), "one_end")
+        .join(leaders.toDF("other_end", "b"), "other_end")
     )

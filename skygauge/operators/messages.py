@@ -13,23 +13,29 @@ input, and all work alike on tables and streams. A message's ``status`` is one o
     It is no object, or ``bad_field`` is missing though required, or wrongly typed.
 ``index_error``, ``table_error``
     It is a valid record, but that store can't hold ``bad_field``.
+
+Most messages have the plain layout, which by itself proves that their measures suit every store.
+Only the others are checked field by field, and a measure is converted only if a job reads it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skygauge.functions import json_text
 from skygauge.functions.columns import evaluated_once, name_array
 from skygauge.functions.numbers import fits, nearest_int
 from skygauge.functions.times import parse_date
-from skygauge.schema import INDEX_TYPES, MEASURES, RECORD_FIELDS, REQUIRED_FIELDS
+from skygauge.schema import MEASURES, RECORD_FIELDS, REQUIRED_FIELDS, WHOLE_MEASURES
+
+# Takes the name of a record field and its token.
+FieldRule = Callable[[Column, Column], Column]
 
-ACCEPTED = "status = 'ok'"
-REFUSED = "status != 'ok'"
 
-_TEXT = "string(value)"
-_TOKENS = {name: f"get(tokens, {position})" for position, name in enumerate(RECORD_FIELDS)}
+def is_accepted() -> Column:
+    return F.col("status") == "ok"
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -37,17 +43,17 @@ def validate(messages: DataFrame) -> DataFrame:
 
     Adds ``status``, ``bad_field``, the parsed ``date`` and the measures as doubles.
     """
-    return _check_types(_tokenize(messages), messages.columns)
+    return _judge(messages, _has_schema_type)
 
 
 def validate_for_index(messages: DataFrame) -> DataFrame:
     """Like :func:`validate`, also demanding a real date and measures that fit the index."""
-    return _check_index_limits(validate(messages))
+    return _judge(messages, _has_schema_type, _INDEX)
 
 
 def good_readings(messages: DataFrame) -> DataFrame:
     """Only the messages that the index would accept, with their measures still as doubles."""
-    return validate_for_index(messages).where(ACCEPTED)
+    return validate_for_index(messages).where(is_accepted())
 
 
 def validate_for_table(messages: DataFrame) -> DataFrame:
@@ -56,13 +62,7 @@ def validate_for_table(messages: DataFrame) -> DataFrame:
     The table takes nulls, quoted decimals, NaN and infinities. It needs a real date, and a
     ``weather_code`` whose nearest whole number fits 32 bits.
     """
-    tokenized = _rewrite_tokens(_tokenize(messages), measure=json_text.unquoted_number("token"))
-    limits = {
-        "date": "date IS NULL",
-        "weather_code": f"weather_code IS NOT NULL AND {nearest_int('weather_code')} IS NULL",
-    }
-    checked = _check_types(tokenized, messages.columns, allow_null=True)
-    return _refuse(checked, "table_error", limits)
+    return _judge(messages, _has_table_type, _TABLE, mend=_without_quotes)
 
 
 def repair_for_index(messages: DataFrame) -> DataFrame:
@@ -70,13 +70,7 @@ def repair_for_index(messages: DataFrame) -> DataFrame:
 
     These are a null in place of an absent measure, a number in quotes, and an ISO 8601 date.
     """
-    spaced_date = "regexp_replace(token, r'(?<=[0-9])T(?=[0-9])', ' ')"
-    repaired = _rewrite_tokens(
-        _tokenize(messages),
-        date=rf"regexp_replace({spaced_date}, r'Z\z', '')",
-        measure=f"IF(token = 'null', NULL, {json_text.unquoted_number('token')})",
-    )
-    return _check_index_limits(_check_types(repaired, messages.columns))
+    return _judge(messages, _has_schema_type, _INDEX, mend=_without_common_mistakes)
 
 
 def decode_for_archive(messages: DataFrame) -> DataFrame:
@@ -84,113 +78,133 @@ def decode_for_archive(messages: DataFrame) -> DataFrame:
 
     ``date`` stays text, trimmed. ``weather_code`` is kept only if it is a whole number.
     """
-    date = rf"btrim({json_text.display_text(_TOKENS['date'])}, ' \t\r\n')"
-    fields = {"date": f"nullif({date}, '')"}
-    fields |= {name: json_text.number_of(_TOKENS[name]) for name in MEASURES}
-    fields["weather_code"] = json_text.whole_number_of(_TOKENS["weather_code"], "code")
+    date = F.btrim(json_text.display_text(_token("date")), F.lit(" \t\r\n"))
+    code = json_text.whole_number_of(_token("weather_code"), F.col("weather_code"))
     return (
         _tokenize(messages)
-        .selectExpr("*", f"{json_text.number_of(_TOKENS['weather_code'])} AS code")
-        .selectExpr(*messages.columns, *(f"{value} AS {name}" for name, value in fields.items()))
+        .withColumns({"date": F.nullif(date, F.lit("")), **_measures()})
+        .withColumn("weather_code", code)
+        .select(*messages.columns, *RECORD_FIELDS)
     )
 
 
-def payload_fields(messages: DataFrame) -> DataFrame:
-    """One row for each top-level key of each JSON object, as ``field`` and ``json_type``."""
-    numbered = "transform(members, (m, i) -> struct(m.key AS key, i, m.token AS token))"
-    last_of_each_key = "filter(by_key, (m, i) -> NOT m.key <=> get(by_key, i + 1).key)"
-    plain_members = (
-        f"zip_with({name_array(RECORD_FIELDS)}, {json_text.split_tokens('plain')}, "
-        "(name, token) -> struct(name AS key, 0 AS i, token AS token))"
-    )
+def with_parse(messages: DataFrame, all_members: bool = False) -> DataFrame:
+    """Add the ``plain`` tokens of each value and, for UTF-8 in another layout, its ``parse``."""
+    text = F.col("value").cast("string")
+    plain = json_text.plain_tokens(text, RECORD_FIELDS, REQUIRED_FIELDS)
+    is_unusual = ~json_text.is_plain(F.col("plain")) & F.is_valid_utf8(text)
+    parse = json_text.parsed(text, None if all_members else RECORD_FIELDS)
+    return messages.withColumn("plain", plain).withColumn("parse", F.when(is_unusual, parse))
+
+
+def _has_schema_type(name: Column, token: Column) -> Column:
     return (
-        _parse(messages)
-        .selectExpr("*", f"sort_array({numbered}) AS by_key")
-        .selectExpr(
-            *messages.columns,
-            f"explode(IF({json_text.is_plain('plain')}, {plain_members}, {last_of_each_key})) AS m",
-        )
-        .where("m.token IS NOT NULL")
-        .selectExpr(
-            *messages.columns, "m.key AS field", f"{json_text.type_of('m.token')} AS json_type"
-        )
+        F.when(name == "date", json_text.is_text(token))
+        .when(token == json_text.ABSENT, ~name.isin(*REQUIRED_FIELDS))
+        .otherwise(json_text.is_number(token))
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Add ``plain`` for the usual layout, ``members`` for other objects, else ``failure``."""
-    is_plain = json_text.is_plain("plain")
-    is_utf8 = f"coalesce(is_valid_utf8({_TEXT}), false)"
-    failure = f"""
-        CASE WHEN {is_plain} THEN NULL
-             WHEN NOT {is_utf8} THEN 'processing_error'
-             WHEN NOT {json_text.is_one_value("parse")} THEN 'decode_error'
-             WHEN NOT {json_text.starts_as_object(_TEXT)} THEN 'validation_error' END"""
+def _has_table_type(name: Column, token: Column) -> Column:
+    return _has_schema_type(name, token) | ((name != "date") & (token == json_text.NULL))
+
+
+def _fits_index(name: Column, token: Column) -> Column:
+    number = json_text.number_of(token)
+    return F.when(name.isin(*WHOLE_MEASURES), fits(number, "int")).otherwise(fits(number, "float"))
+
+
+def _fits_table(name: Column, token: Column) -> Column:
+    return (name != "weather_code") | nearest_int(json_text.number_of(token)).isNotNull()
+
+
+def _without_quotes(name: Column, token: Column) -> Column:
+    return F.when(name == "date", token).otherwise(json_text.unquoted_number(token))
+
+
+def _without_common_mistakes(name: Column, token: Column) -> Column:
+    spaced_date = F.regexp_replace(token, "(?<=[0-9])T(?=[0-9])", " ")
     return (
-        messages.selectExpr("*", f"{json_text.plain_tokens(_TEXT, RECORD_FIELDS)} AS plain")
-        .selectExpr("*", f"IF({is_plain}, NULL, {json_text.parsed(_TEXT)}) AS parse")
-        .selectExpr("*", f"{failure} AS failure")
-        .selectExpr("*", f"IF(failure IS NULL, {json_text.members('parse')}, NULL) AS members")
+        F.when(name == "date", F.regexp_replace(spaced_date, r"Z\z", ""))
+        .when(token == json_text.NULL, json_text.ABSENT)
+        .otherwise(json_text.unquoted_number(token))
     )
 
 
-def _tokenize(messages: DataFrame) -> DataFrame:
-    """Add ``tokens``, one per record field, for objects, and ``failure`` for anything else."""
-    # Naming ``members`` twice keeps Catalyst from inlining it, and building it once per field.
-    tokens = f"""
-        CASE WHEN {json_text.is_plain("plain")} THEN {json_text.split_tokens("plain")}
-             WHEN members IS NOT NULL THEN {json_text.member_tokens("members", RECORD_FIELDS)} END"""
-    return _parse(messages).selectExpr(*messages.columns, "failure", f"{tokens} AS tokens")
+@dataclass(frozen=True)
+class _Store:
+    """Which numbers a store can hold, and the status it gives for others or for a bad date."""
+
+    holds: FieldRule
+    refusal: str
+
+    def first_misfit(self) -> Column:
+        def is_held(name: Column, token: Column) -> Column:
+            return ~json_text.is_number(token) | self.holds(name, token)
 
+        return F.when(F.col("date").isNull(), "date").otherwise(_first_failing(is_held))
 
-def _rewrite_tokens(tokenized: DataFrame, measure: str, date: str = "token") -> DataFrame:
-    rewritten = f"transform(tokens, (token, i) -> IF(i = 0, {date}, {measure}))"
-    return tokenized.selectExpr("* EXCEPT (tokens)", f"{rewritten} AS tokens")
 
+_INDEX = _Store(_fits_index, "index_error")
+_TABLE = _Store(_fits_table, "table_error")
 
-def _check_types(tokenized: DataFrame, kept: list[str], allow_null: bool = False) -> DataFrame:
-    faults = {"date": f"NOT coalesce({json_text.is_text(_TOKENS['date'])}, false)"}
-    for name in MEASURES:
-        conditions = [f"{name} IS NULL"]
-        if name not in REQUIRED_FIELDS:
-            conditions.append(f"{_TOKENS[name]} IS NOT NULL")
-        if allow_null:
-            conditions.append(f"NOT {_TOKENS[name]} <=> 'null'")
-        faults[name] = " AND ".join(conditions)
-    status = "coalesce(failure, IF(bad_field IS NULL, 'ok', 'validation_error'))"
+
+def _judge(
+    messages: DataFrame,
+    has_type: FieldRule,
+    store: _Store | None = None,
+    mend: FieldRule | None = None,
+) -> DataFrame:
+    faults = {"validation_error": _first_failing(has_type)}
+    if store:
+        faults[store.refusal] = store.first_misfit()
+    refusals = (F.when(F.col(refusal).isNotNull(), refusal) for refusal in faults)
+    status = F.coalesce("failure", *refusals, F.lit("ok"))
+    bad_field = F.when(F.col("failure").isNull(), F.coalesce(*faults))
+    verdict = evaluated_once("tokens", "date", status.alias("status"), bad_field.alias("bad_field"))
     return (
-        tokenized.selectExpr(
-            "*",
-            f"{json_text.text_of(_TOKENS['date'])} AS date_text",
-            *(f"{json_text.number_of(_TOKENS[name])} AS {name}" for name in MEASURES),
-        )
-        .selectExpr("*", f"IF(failure IS NULL, {_first_fault(faults)}, NULL) AS bad_field")
-        .selectExpr(
-            *kept,
-            evaluated_once(
-                f"{parse_date('date_text')} AS date", *MEASURES, f"{status} AS status", "bad_field"
-            ),
-        )
+        _tokenize(messages, mend)
+        .withColumn("date", parse_date(json_text.text_of(_token("date"))))
+        .withColumns(faults)
+        .select(*messages.columns, verdict)
+        .withColumns(_measures())
+        .drop("tokens")
     )
 
 
-def _check_index_limits(checked: DataFrame) -> DataFrame:
-    limits = {"date": "date IS NULL"}
-    limits |= {name: f"NOT {fits(name, sql_type)}" for name, sql_type in INDEX_TYPES.items()}
-    return _refuse(checked, "index_error", limits)
-
+def _tokenize(messages: DataFrame, mend: FieldRule | None = None) -> DataFrame:
+    """Add ``tokens``, one per record field, and the ``failure`` of values that are no object.
 
-def _refuse(checked: DataFrame, status: str, faults: Mapping[str, str]) -> DataFrame:
-    """Give ``status`` to the messages accepted so far that meet one of the conditions."""
-    return checked.selectExpr(
-        "*", f"IF({ACCEPTED}, {_first_fault(faults)}, NULL) AS fault"
-    ).selectExpr(
-        "* EXCEPT (status, bad_field, fault)",
-        f"IF(fault IS NULL, status, '{status}') AS status",
-        "coalesce(fault, bad_field) AS bad_field",
+    ``unchecked`` holds the same tokens for the objects that don't have the plain layout.
+    """
+    plain, parse = F.col("plain"), F.col("parse")
+    is_plain, is_object = json_text.is_plain(plain), json_text.is_object(parse)
+    unchecked = json_text.field_tokens(parse, RECORD_FIELDS)
+    if mend:
+        unchecked = F.zip_with(name_array(RECORD_FIELDS), unchecked, mend)
+    failure = (
+        F.when(is_plain | is_object, None)
+        .when(parse.isNull(), "processing_error")
+        .when(json_text.is_other_value(parse), "validation_error")
+        .otherwise("decode_error")
     )
+    return (
+        with_parse(messages)
+        .withColumns({"unchecked": F.when(is_object, unchecked), "failure": failure})
+        .withColumn("tokens", F.when(is_plain, F.split(plain, ",")).otherwise(F.col("unchecked")))
+    )
+
+
+def _first_failing(rule: FieldRule) -> Column:
+    """The first field of an ``unchecked`` object that breaks the rule; else null."""
+    names = name_array(RECORD_FIELDS)
+    position = F.array_position(F.zip_with(names, "unchecked", rule), False)
+    return F.get(names, position.cast("int") - 1)
+
+
+def _token(name: str) -> Column:
+    return F.col("tokens")[RECORD_FIELDS.index(name)]
 
 
-def _first_fault(faults: Mapping[str, str]) -> str:
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-    return f"CASE {cases} END"
+def _measures() -> dict[str, Column]:
+    return {name: json_text.number_of(_token(name)) for name in MEASURES}

@@ -1,20 +1,28 @@
 """Choosing among repeated and revised readings, and placing stations in regions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import is_finite, is_positive
 from skygauge.functions.times import hour_number
 
 UNKNOWN = "unknown"
 
-# The register spells a region in several ways, and leaves it out for some stations.
-REGION = f"coalesce(nullif(lower(trim(region)), ''), '{UNKNOWN}')"
 
+def has_station() -> Column:
+    return F.isnotnull("station_id")
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def require_station(checked: DataFrame) -> DataFrame:
+    """Turn the ``status`` 'ok' into 'no_station' for records that don't name their station."""
+    status = F.col("status")
+    is_orphan = (status == "ok") & ~has_station()
+    return checked.withColumn("status", F.when(is_orphan, "no_station").otherwise(status))
+
+
+def latest_per_key(rows: DataFrame, keys: Collection[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in the ``order`` columns.
 
     This is an aggregation rather than a ranking window, so each task reduces its own rows before
@@ -25,16 +33,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     grouped = rows.groupBy(*keys)
     if len(order) == 1:
         # Flat aggregates let Spark hash where a struct would make it sort.
-        winners = (f"max_by({name}, {order[0]}) AS {name}" for name in values)
-        latest = grouped.agg(*exprs(f"max({order[0]}) AS {order[0]}", *winners))
-        return latest.selectExpr(*rows.columns)
-    latest = grouped.agg(*exprs(f"max(struct({', '.join([*order, *values])})) AS winner"))
-    return latest.selectExpr(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+        (rank,) = order
+        winners = (F.max_by(name, rank).alias(name) for name in values)
+        return grouped.agg(F.max(rank).alias(rank), *winners).select(*rows.columns)
+    latest = grouped.agg(F.max(F.struct(*order, *values)).alias("winner"))
+    return latest.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
 def distinct_readings(rows: DataFrame, *measures: str) -> DataFrame:
     """The table row inserted last for each station and date, with the given measures."""
-    known = rows.where("station_id IS NOT NULL").selectExpr("station_id", "date", "id", *measures)
+    known = rows.where(has_station()).select("station_id", "date", "id", *measures)
     return latest_per_key(known, ["station_id", "date"], ["id"])
 
 
@@ -49,9 +57,8 @@ def hourly_readings(records: DataFrame, id_column: str, *measures: str) -> DataF
     However often a station reports, at most 8,784 rows a year remain of it. That is what makes
     a window over one station safe afterwards.
     """
-    known = records.where("station_id IS NOT NULL").selectExpr(
-        "station_id", f"{hour_number('date')} AS hour", "date", id_column, *measures
-    )
+    hour = hour_number("date").alias("hour")
+    known = records.where(has_station()).select("station_id", hour, "date", id_column, *measures)
     return latest_per_key(known, ["station_id", "hour"], ["date", id_column])
 
 
@@ -60,11 +67,17 @@ def wet_hours(documents: DataFrame) -> DataFrame:
     return hourly_readings(documents, "doc_id", "rain").where(is_positive("rain")).drop("doc_id")
 
 
+def region_name() -> Column:
+    """The ``region`` column in one spelling; the register has several, and leaves some out."""
+    spelled = F.lower(F.trim("region"))
+    return F.when(spelled != "", spelled).otherwise(UNKNOWN)
+
+
 def with_region(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each station's ``region``, which is 'unknown' for stations without one or unlisted.
 
     The register grows with the data, so Spark broadcasts it only while it measures it as small.
     Aggregate by station first, and a busy station can't skew the join beyond that.
     """
-    joined = rows.join(stations.selectExpr("station_id", "region"), "station_id", "left")
-    return joined.selectExpr(*rows.columns, f"{REGION} AS region")
+    joined = rows.join(stations.select("station_id", "region"), "station_id", "left")
+    return joined.withColumn("region", region_name())

@@ -11,7 +11,8 @@ def hourly_sql(table: str, id_column: str) -> str:
     return f"""(
     SELECT *, date_trunc('hour', date) AS hour FROM {table} WHERE station_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY station_id, date_trunc('hour', date) ORDER BY date DESC, {id_column} DESC) = 1)"""
+        PARTITION BY station_id, date_trunc('hour', date)
+        ORDER BY date DESC, {id_column} DESC) = 1)"""
 
 
 WET_HOURS_SQL = f"""(

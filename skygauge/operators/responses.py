@@ -1,35 +1,50 @@
 """Responses of the weather service: a time axis, and one array of values per measure."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from math import inf, nan
 
-from skygauge.functions.numbers import is_finite
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skygauge.functions.columns import first_match
+from skygauge.functions.numbers import finite
 from skygauge.functions.times import from_epoch_seconds
 from skygauge.schema import MEASURES
 
-# The number of times from time_start, in steps of interval_s, that stay below time_end; null
-# without a usable axis. Decimals keep absurd bounds from overflowing.
-POINTS = """
-    CASE WHEN interval_s > 0 AND time_end <= time_start THEN 0L
-         WHEN interval_s > 0
-         THEN (CAST(time_end AS decimal(20)) - time_start + interval_s - 1) DIV interval_s END"""
-
-# Whether there is an axis, and every array has one element for each of its times.
-IS_ALIGNED = "coalesce({}, false)".format(
-    " AND ".join(
-        [f"array_size({MEASURES[0]}) = {POINTS}"]
-        + [f"array_size({name}) = array_size({MEASURES[0]})" for name in MEASURES[1:]]
-    )
-)
+# The service is asked for one calendar day of this zone at a time.
+REQUEST_ZONE = "America/New_York"
+
+# The days of history that every service-fed station should have, both included.
+FIRST_DAY = date(2020, 1, 1)
+LAST_DAY = date(2024, 1, 1)
+
+
+def axis_points() -> Column:
+    """How many times from ``time_start``, in steps of ``interval_s``, stay below ``time_end``.
+
+    Null without a usable axis.
+    """
+    step = F.col("interval_s")
+    # A decimal keeps absurd bounds from overflowing.
+    span = F.col("time_end").cast("decimal(20)") - F.col("time_start")
+    steps = F.call_function("div", span + step - 1, step)
+    return F.when(step > 0, F.when(span <= 0, 0).otherwise(steps))
+
+
+def is_aligned() -> Column:
+    """Whether there is an axis, and every array has one element for each of its times."""
+    lengths = F.array_distinct(F.array(*map(F.array_size, MEASURES)))
+    return ((F.array_size(lengths) == 1) & (lengths[0] == axis_points())).eqNullSafe(True)
 
 
 def to_records(responses: DataFrame, *kept: str) -> DataFrame:
     """One row per time of each aligned response: the ``kept`` columns, ``date`` and measures."""
-    elements = f"posexplode(arrays_zip({', '.join(MEASURES)})) AS (step, element)"
+    elements = F.posexplode(F.arrays_zip(*MEASURES)).alias("step", "element")
+    second = F.col("time_start") + F.col("step").cast("bigint") * F.col("interval_s")
     return (
-        responses.where(IS_ALIGNED)
-        .selectExpr(*kept, "time_start", "interval_s", elements)
-        .selectExpr(*kept, "time_start + bigint(step) * interval_s AS second", "element")
-        .selectExpr(*kept, f"{from_epoch_seconds('second')} AS date", "element.*")
+        responses.where(is_aligned())
+        .select(*kept, "time_start", "interval_s", elements)
+        .select(*kept, from_epoch_seconds(second).alias("date"), "element.*")
     )
 
 
@@ -39,22 +54,23 @@ def audit(responses: DataFrame) -> DataFrame:
     The status is the first that applies of 'no_axis', 'empty', 'ragged' (an array doesn't match
     the axis), 'holes' (null or non-finite elements) and 'ok'.
     """
-    is_missing = f"NOT coalesce({is_finite('element')}, false)"
-    missing = " + ".join(
-        f"coalesce(array_size(filter({name}, element -> {is_missing})), 0L)" for name in MEASURES
-    )
-    status = """
-        CASE WHEN points IS NULL THEN 'no_axis' WHEN points = 0 THEN 'empty'
-             WHEN NOT aligned THEN 'ragged' WHEN missing_values > 0 THEN 'holes' ELSE 'ok' END"""
+    missing = F.aggregate(F.array(*MEASURES), F.lit(0).cast("bigint"), _add_missing)
+    faults = {
+        "no_axis": F.isnull("points"),
+        "empty": F.col("points") == 0,
+        "ragged": ~is_aligned(),
+        "holes": F.col("missing_values") > 0,
+    }
+    status = first_match(faults).otherwise("ok").alias("status")
     return (
-        responses.selectExpr(
-            "response_id",
-            "station_id",
-            "request_date",
-            f"{POINTS} AS points",
-            f"{missing} AS missing_values",
-            f"{IS_ALIGNED} AS aligned",
-        )
-        .selectExpr("* EXCEPT (aligned)", f"{status} AS status")
+        responses.withColumns({"points": axis_points(), "missing_values": missing})
+        .select("response_id", "station_id", "request_date", "points", "missing_values", status)
         .distinct()
     )
+
+
+def _add_missing(count: Column, values: Column) -> Column:
+    # Null for an array with nulls. Most arrays are whole, and are spared the slow lambda.
+    is_whole = ~F.arrays_overlap(values, F.lit([nan, inf, -inf]))
+    missing = F.array_size(F.filter(values, lambda value: finite(value).isNull()))
+    return F.when(values.isNull() | is_whole, count).otherwise(count + missing)

@@ -6,31 +6,46 @@ in one task. They work on hourly rows, or cut the series into blocks of time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from skygauge.functions.times import day_number, hour_number
+from skygauge.functions.times import day_number, day_of, hour_number, midnight
+
+
+def rows_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows that come before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def rows_so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to the current one, itself included."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_runs(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``run``, which within a ``by`` group is equal exactly for consecutive ``hour`` rows."""
-    in_order = f"PARTITION BY {', '.join(by)} ORDER BY hour"
-    return hourly.selectExpr("*", f"hour - row_number() OVER ({in_order}) AS run")
+    position = F.row_number().over(Window.partitionBy(*by).orderBy("hour"))
+    return hourly.withColumn("run", F.col("hour") - position)
 
 
 def interpolate_gaps(hourly: DataFrame, value: str, max_gap: int) -> DataFrame:
     """Bridge up to ``max_gap`` missing hours of a station by a straight line, as ``filled``."""
-    in_order = "OVER (PARTITION BY station_id ORDER BY hour)"
-    on_line = f"{value} + (next_value - {value}) * step / distance"
+    own, hour, step, distance = map(F.col, (value, "hour", "step", "distance"))
+    in_order = Window.partitionBy("station_id").orderBy("hour")
+    following = {
+        "distance": F.lead(hour).over(in_order) - hour,
+        "next_value": F.lead(own).over(in_order),
+    }
+    missing_hours = F.when(distance <= max_gap + 1, distance - 1).otherwise(0)
+    on_line = own + (F.col("next_value") - own) * step / distance
     return (
-        hourly.selectExpr(
-            "*", f"lead(hour) {in_order} - hour AS distance", f"lead({value}) {in_order} AS next_value"
-        )
-        .selectExpr("*", f"explode(sequence(0, IF(distance <= {max_gap + 1}, distance - 1, 0))) AS step")
-        .selectExpr(
+        hourly.withColumns(following)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), missing_hours)))
+        .select(
             "station_id",
-            "hour + step AS hour",
-            f"IF(step = 0, {value}, {on_line}) AS {value}",
-            "step > 0 AS filled",
+            (hour + step).alias("hour"),
+            F.when(step == 0, own).otherwise(on_line).alias(value),
+            (step > 0).alias("filled"),
         )
     )
 
@@ -44,36 +59,37 @@ def trailing_day(readings: DataFrame, value: str) -> DataFrame:
     that reports every second. But these 24 hours are the start of the reading's own day plus the
     end of the day before, and both are running aggregates.
     """
-    both_days = readings.selectExpr("*", "explode(array(0, 1)) AS days_ago").selectExpr(
-        "station_id",
-        "date",
-        "days_ago",
-        f"{day_number('date')} + days_ago AS day",
-        "date - CAST(date(date) AS timestamp_ntz) AS time_of_day",
-        f"IF(days_ago = 0, {value}, NULL) AS today",
-        f"IF(days_ago = 1, {value}, NULL) AS yesterday",
+    days_ago = F.col("days_ago")
+    both_days = readings.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "day": day_number("date") + days_ago,
+            "time_of_day": F.col("date") - midnight(day_of("date")),
+            "today": F.when(days_ago == 0, F.col(value)),
+            "yesterday": F.when(days_ago == 1, F.col(value)),
+        }
     )
-    running = "OVER (PARTITION BY station_id, day ORDER BY {} ROWS UNBOUNDED PRECEDING)"
+    station_day = Window.partitionBy("station_id", "day")
     frames = {
-        "today": running.format("time_of_day"),
-        "yesterday": running.format("time_of_day DESC, days_ago"),
+        "today": rows_so_far(station_day.orderBy("time_of_day")),
+        "yesterday": rows_so_far(station_day.orderBy(F.desc("time_of_day"), days_ago)),
     }
-    parts = (
-        f"{function}({day}) {frame} AS {function}_{day}"
+    parts = {
+        f"{function.__name__}_{day}": function(day).over(frame)
         for day, frame in frames.items()
-        for function in ("count", "sum", "min", "max")
-    )
-    total = "coalesce(sum_today, 0) + coalesce(sum_yesterday, 0)"
+        for function in (F.count, F.sum, F.min, F.max)
+    }
+    count = F.col("count_today") + F.col("count_yesterday")
+    total = F.col("sum_today") + F.zeroifnull("sum_yesterday")
     return (
-        both_days.selectExpr("station_id", "date", "days_ago", *parts)
-        .where("days_ago = 0")
-        .selectExpr(
+        both_days.withColumns(parts)
+        .where(days_ago == 0)
+        .select(
             "station_id",
             "date",
-            "count_today + count_yesterday AS readings",
-            f"({total}) / (count_today + count_yesterday) AS mean",
-            "least(min_today, min_yesterday) AS lowest",
-            "greatest(max_today, max_yesterday) AS highest",
+            count.alias("readings"),
+            (total / count).alias("mean"),
+            F.least("min_today", "min_yesterday").alias("lowest"),
+            F.greatest("max_today", "max_yesterday").alias("highest"),
         )
     )
 
@@ -84,9 +100,12 @@ def in_overlapping_blocks(readings: DataFrame, block_hours: int, margin_hours: i
     A window over a station and block then sees everything within ``margin_hours`` of the rows
     that are ``at_home`` there. Keep only those rows afterwards.
     """
-    hour = hour_number("date")
     first, home, last = (
-        f"floor(({hour} + {shift}) / {block_hours})" for shift in (-margin_hours, 0, margin_hours)
+        F.floor((F.col("hour") + shift) / block_hours) for shift in (-margin_hours, 0, margin_hours)
+    )
+    return (
+        readings.withColumn("hour", hour_number("date"))
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("at_home", F.col("block") == home)
+        .drop("hour")
     )
-    blocks = readings.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-    return blocks.selectExpr("*", f"block = {home} AS at_home")

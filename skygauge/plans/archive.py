@@ -1,8 +1,11 @@
 """Jobs over old CSV archive files: reading them back, and restoring lost readings from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.operators.readings import latest_per_key
+from skygauge.functions.times import month_of
+from skygauge.operators.messages import is_accepted
+from skygauge.operators.readings import has_station, latest_per_key, require_station
 from skygauge.schema import ARCHIVE_LINE, READING_KEY, ROW
 from skygauge.session import cached, work_folder
 from skygauge.sources.csv_archive import parse_lines
@@ -12,11 +15,6 @@ from skygauge.sources.tables import read_for_parsing, read_table
 UNUSABLE_LINE = ARCHIVE_LINE | {"status": "string"}
 
 
-def read_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive line as a typed record, with a status that tells damaged from sound."""
-    return parse_lines(read_for_parsing(spark, data_dir, "archive_lines")).drop("line")
-
-
 def restore(lines: DataFrame, table: SerialTable, unusable: Snapshots) -> DataFrame:
     """Insert the archived readings that the table lacks, and return the inserted rows.
 
@@ -24,19 +22,53 @@ def restore(lines: DataFrame, table: SerialTable, unusable: Snapshots) -> DataFr
     never change, so a second run inserts nothing. Lines that can't be used go to ``unusable``.
     """
     key, commit = list(READING_KEY), new_commit("restore")
-    status = "IF(status = 'ok' AND station_id IS NULL, 'no_station', status) AS status"
-    with cached(parse_lines(lines).selectExpr("* EXCEPT (status)", status)) as parsed:
-        unusable.replace(parsed.where("status != 'ok'").selectExpr(*UNUSABLE_LINE))
-        usable = parsed.where("status = 'ok'").selectExpr(
-            "* EXCEPT (line, status, weather_code)", "try_cast(weather_code AS int) AS weather_code"
+    not_archived = {name: F.lit(None) for name in table.schema if name not in ROW}
+    with cached(require_station(parse_lines(lines))) as parsed:
+        unusable.replace(parsed.where(~is_accepted()).select(*UNUSABLE_LINE))
+        usable = parsed.where(is_accepted()).drop("line", "status")
+        lost = (
+            latest_per_key(usable, key, ["file_id", "line_no"])
+            .join(table.read().select(*key).distinct(), key, "left_anti")
+            .withColumns({"weather_code": F.col("weather_code").try_cast("int"), **not_archived})
         )
-        stored = table.read().select(*key).distinct()
-        lost = latest_per_key(usable, key, ["file_id", "line_no"]).join(stored, key, "left_anti")
-        unknown = (f"NULL AS {name}" for name in table.schema if name not in ROW)
-        table.insert(lost.selectExpr("*", *unknown), commit)
+        table.append(lost, commit)
     return table.read(commit)
 
 
+def coverage(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per station and ``month``, the distinct readings in the table, the archive or both.
+
+    ``unprotected`` readings have no sound line in the archive, and would be gone with the table.
+    ``restorable`` ones are in the archive only: :func:`restore` would insert them.
+    """
+    archived = parse_lines(lines).where(is_accepted()).select(*READING_KEY, F.lit(False))
+    in_table, in_archive = F.col("in_table"), F.col("in_archive")
+    return (
+        rows.select(*READING_KEY, F.lit(True).alias("in_table"))
+        .union(archived)
+        .where(has_station())
+        .groupBy(*READING_KEY)
+        .agg(F.bool_or(in_table).alias("in_table"), F.bool_or(~in_table).alias("in_archive"))
+        .groupBy("station_id", month_of("date").alias("month"))
+        .agg(
+            F.count_if(in_table & in_archive).alias("protected"),
+            F.count_if(~in_archive).alias("unprotected"),
+            F.count_if(~in_table).alias("restorable"),
+        )
+    )
+
+
+def read_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive line as a typed record, with a status that tells damaged from sound."""
+    return parse_lines(read_for_parsing(spark, data_dir, "archive_lines")).drop("line")
+
+
+def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the relational table the archive could restore, and how much it could add."""
+    lines = read_for_parsing(spark, data_dir, "archive_lines")
+    return coverage(lines, read_table(spark, data_dir, "weather_rows"))
+
+
 def restore_from_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a copy of a data folder's table from its archive, and return the inserted rows."""
     folder = work_folder(spark, "restore")

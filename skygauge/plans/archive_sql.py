@@ -10,7 +10,8 @@ _FIRST_FIELD = '^("([^"]|"")*"|[^",][^,]*|),'
 def _value(position: int, name: str) -> str:
     form, sql_type = (_INTEGER, "BIGINT") if name == "weather_code" else (_NUMBER, "DOUBLE")
     field = f"fields[{position}]"
-    return f"CASE WHEN regexp_full_match({field}, '{form}') THEN try_cast({field} AS {sql_type}) END"
+    has_form = f"regexp_full_match({field}, '{form}')"
+    return f"CASE WHEN {has_form} THEN try_cast({field} AS {sql_type}) END"
 
 
 _VALUES = {name: _value(position, name) for position, name in enumerate(MEASURES, start=1)}
@@ -29,7 +30,8 @@ WITH split AS (
                 THEN try_strptime(first, '%Y-%m-%d %H:%M:%S') END AS date
     FROM archive_lines)
 SELECT file_id, line_no, station_id,
-       CASE WHEN NOT sound THEN 'malformed' WHEN date IS NULL THEN 'no_date' ELSE 'ok' END AS status,
+       CASE WHEN NOT sound THEN 'malformed' WHEN date IS NULL THEN 'no_date'
+            ELSE 'ok' END AS status,
        date, {", ".join(f"CASE WHEN sound THEN {v} END AS {name}" for name, v in _VALUES.items())}
 FROM split
 """
@@ -41,3 +43,15 @@ FROM ({ARCHIVE_RECORDS_SQL}) ANTI JOIN weather_rows USING (station_id, date)
 WHERE status = 'ok' AND station_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY file_id DESC, line_no DESC) = 1
 """
+
+ARCHIVE_COVERAGE_SQL = f"""
+WITH archived AS (
+    SELECT DISTINCT station_id, date, true AS in_archive
+    FROM ({ARCHIVE_RECORDS_SQL}) WHERE status = 'ok'
+), stored AS (SELECT DISTINCT station_id, date, true AS in_table FROM weather_rows)
+SELECT station_id, date_trunc('month', date)::DATE AS month,
+       count(*) FILTER (in_table AND in_archive) AS protected,
+       count(*) FILTER (in_archive IS NULL) AS unprotected,
+       count(*) FILTER (in_table IS NULL) AS restorable
+FROM stored FULL JOIN archived USING (station_id, date) WHERE station_id IS NOT NULL GROUP BY ALL
+"""

@@ -7,11 +7,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skygauge.schema import DOCUMENT, RECORD_FIELDS, Schema, casts, ddl
+from skygauge.schema import DOCUMENT, RECORD_FIELDS, Schema, conform, ddl
 from skygauge.session import work_folder
 from skygauge.sources.files import Location
 from skygauge.sources.tables import SCHEMAS, no_rows, table_path
@@ -73,10 +73,8 @@ def describe_stores(
     def describe(name: str) -> DataFrame:
         if name.lower() in listed:
             store = spark.table(f"{namespace}.{name}")
-            sizes = store.selectExpr("true", "count(*)", str(len(store.columns)))
-        else:
-            sizes = spark.sql("SELECT false, bigint(NULL), int(NULL)")
-        return sizes.select(F.lit(name), "*")
+            return store.agg(F.lit(name), F.lit(True), F.count("*"), F.lit(len(store.columns)))
+        return spark.sql("SELECT :name, false, NULL, NULL", args={"name": name})
 
     return reduce(DataFrame.union, map(describe, names or listed), no_rows(spark, _STORE_LISTING))
 
@@ -107,16 +105,17 @@ def recreate_index(documents: DataFrame, name: str, folder: str) -> None:
     location.make_folder()
     drop_store(spark, name)
     create_store(spark, name, DOCUMENT, location.qualified())
-    documents.selectExpr(*casts(DOCUMENT)).write.insertInto(name)
+    conform(documents, DOCUMENT).write.insertInto(name)
 
 
 def describe_mapping(index: DataFrame) -> DataFrame:
     """Each record field's type as the index stores it, and how many documents have the field."""
     stored = dict(index.dtypes)
-    fields = ", ".join(
-        f"struct('{name}' AS field, {position} AS position, "
-        f"'{_MAPPED_TYPES.get(stored[name], stored[name])}' AS mapped_type, "
-        f"count({name}) AS doc_count)"
-        for position, name in enumerate(RECORD_FIELDS, start=1)
-    )
-    return index.selectExpr(f"array({fields}) AS fields").selectExpr("inline(fields)")
+
+    def describe(position: int, name: str) -> Column:
+        mapped_type = _MAPPED_TYPES.get(stored[name], stored[name])
+        return F.struct(F.lit(name), F.lit(position), F.lit(mapped_type), F.count(name))
+
+    fields = F.array(*(describe(*field) for field in enumerate(RECORD_FIELDS, start=1)))
+    described = index.agg(fields.alias("fields")).select(F.inline("fields"))
+    return described.toDF("field", "position", "mapped_type", "doc_count")

@@ -3,10 +3,9 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import finite, is_positive
 from skygauge.functions.times import day_number, recent_days, within_days
 from skygauge.operators.buckets import bucket_number, fill_gaps
@@ -14,19 +13,6 @@ from skygauge.plans.search import BUCKET_DEGREES, PAGE_SIZE, REPORT_TIME, WARM_R
 from skygauge.session import checkpointed
 from skygauge.sources.tables import read_table
 
-_MEAN_TEMPERATURE = "try_divide(sum(temperature_sum), sum(temperatures))"
-
-# The panels that show a single figure: what they count, and their value if they have one.
-_FIGURES = {
-    "total": ("documents", "NULL"),
-    "warm": ("warm", "NULL"),
-    "rainy": ("rainy", "NULL"),
-    "recent": ("recent", "NULL"),
-    "avg_temperature": ("temperatures", _MEAN_TEMPERATURE),
-    "max_humidity": ("humidities", "max(max_humidity)"),
-    "min_humidity": ("humidities", "min(min_humidity)"),
-}
-
 
 def dashboard(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per ``panel`` and ``bucket``, with its ``doc_count`` and ``value``.
@@ -35,19 +21,16 @@ def dashboard(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
     is drawn from these stored cells, so all agree even while documents keep arriving.
     """
     cells = checkpointed(_cells(documents, as_of))
-    histogram = fill_gaps(_chart(cells, "bucket"), "bucket").selectExpr(
-        "'histogram'", f"string(bucket * {BUCKET_DEGREES})", "doc_count", "NULL"
-    )
-    daily = fill_gaps(_chart(cells, "day"), "day").selectExpr(
-        "'daily'", "string(date_from_unix_date(day))", "doc_count", "value"
-    )
-    codes = (
-        _chart(cells, "weather_code")
-        .orderBy(F.desc("doc_count"), "weather_code")
-        .limit(PAGE_SIZE)
-        .selectExpr("'codes'", "string(weather_code)", "doc_count", "value")
-    )
-    return reduce(DataFrame.union, [_figures(cells), histogram, daily, codes])
+    histogram = fill_gaps(_chart(cells, "bucket"), "bucket").withColumn("value", F.lit(None))
+    days = fill_gaps(_chart(cells, "day"), "day")
+    codes = _chart(cells, "weather_code").orderBy(F.desc("doc_count"), "weather_code")
+    panels = [
+        _single_figures(cells),
+        _panel("histogram", histogram, F.col("bucket") * BUCKET_DEGREES),
+        _panel("daily", days, F.date_from_unix_date("day")),
+        _panel("codes", codes.limit(PAGE_SIZE), F.col("weather_code")),
+    ]
+    return reduce(DataFrame.union, panels)
 
 
 def search_dashboard_refresh(
@@ -59,38 +42,55 @@ def search_dashboard_refresh(
 
 def _cells(documents: DataFrame, as_of: datetime | None) -> DataFrame:
     temperature, humidity = finite("temperature_2m"), finite("relative_humidity_2m")
-    coolest, warmest = WARM_RANGE
-    cell = exprs(
-        f"{day_number('date')} AS day",
-        f"{bucket_number('temperature_2m', BUCKET_DEGREES)} AS bucket",
+    return documents.groupBy(
+        day_number("date").alias("day"),
+        bucket_number("temperature_2m", BUCKET_DEGREES).alias("bucket"),
         "weather_code",
+    ).agg(
+        F.count("*").alias("documents"),
+        F.count_if(F.col("temperature_2m").between(*WARM_RANGE)).alias("warm"),
+        F.count_if(is_positive("rain")).alias("rainy"),
+        F.count_if(within_days("date", *recent_days(as_of))).alias("recent"),
+        F.count(temperature).alias("temperatures"),
+        F.sum(temperature).alias("temperature_sum"),
+        F.count(humidity).alias("humidities"),
+        F.max(humidity).alias("max_humidity"),
+        F.min(humidity).alias("min_humidity"),
     )
-    totals = exprs(
-        "count(*) AS documents",
-        f"count_if(temperature_2m >= {coolest} AND temperature_2m <= {warmest}) AS warm",
-        f"count_if({is_positive('rain')}) AS rainy",
-        f"count_if({within_days('date', *recent_days(as_of))}) AS recent",
-        f"count({temperature}) AS temperatures",
-        f"sum({temperature}) AS temperature_sum",
-        f"count({humidity}) AS humidities",
-        f"max({humidity}) AS max_humidity",
-        f"min({humidity}) AS min_humidity",
-    )
-    return documents.groupBy(*cell).agg(*totals)
 
 
-def _figures(cells: DataFrame) -> DataFrame:
-    panels = ", ".join(
-        f"struct('{panel}' AS panel, 'all' AS bucket, "
-        f"coalesce(sum({counted}), 0) AS doc_count, double({value}) AS value)"
-        for panel, (counted, value) in _FIGURES.items()
+def _single_figures(cells: DataFrame) -> DataFrame:
+    def figure(panel: str, counted: str, value: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(panel).alias("panel"),
+            F.lit("all").alias("bucket"),
+            F.zeroifnull(F.sum(counted)).alias("doc_count"),
+            F.lit(value).cast("double").alias("value"),
+        )
+
+    figures = F.array(
+        figure("total", "documents"),
+        figure("warm", "warm"),
+        figure("rainy", "rainy"),
+        figure("recent", "recent"),
+        figure("avg_temperature", "temperatures", _mean_temperature()),
+        figure("max_humidity", "humidities", F.max("max_humidity")),
+        figure("min_humidity", "humidities", F.min("min_humidity")),
     )
-    return cells.selectExpr(f"array({panels}) AS panels").selectExpr("inline(panels)")
+    return cells.agg(figures.alias("figures")).select(F.inline("figures"))
 
 
 def _chart(cells: DataFrame, key: str) -> DataFrame:
     return (
-        cells.where(f"{key} IS NOT NULL")
+        cells.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(*exprs("sum(documents) AS doc_count", f"{_MEAN_TEMPERATURE} AS value"))
+        .agg(F.sum("documents").alias("doc_count"), _mean_temperature().alias("value"))
     )
+
+
+def _panel(name: str, chart: DataFrame, label: Column) -> DataFrame:
+    return chart.select(F.lit(name), label.cast("string"), "doc_count", "value")
+
+
+def _mean_temperature() -> Column:
+    return F.try_divide(F.sum("temperature_sum"), F.sum("temperatures"))

@@ -1,10 +1,14 @@
 """Estimates from mergeable sketches: one scan each, and a shuffle that doesn't grow with it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import is_finite
-from skygauge.functions.times import month_start
+from skygauge.functions.times import month_of
+from skygauge.operators.buckets import doc_count
+from skygauge.operators.readings import has_station
 from skygauge.sources.tables import read_table
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -16,58 +20,75 @@ _DISTINCT_LOG_REGISTERS = 14
 # 3,000 tracked senders fill a table of 4,096, which overcounts by at most 3.5/4096 of all
 # messages, and never undercounts.
 _TRACKED_SENDERS = 3000
+# No more than a hundred stations can have one percent each; the rest is room for overcounts.
+_LISTED_SENDERS = 200
 
 
-def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of temperature for each month, for the bands of a trend chart."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
-    estimate = f"percentile_approx(temperature_2m, array({fractions}), {_PERCENTILE_ACCURACY})"
-    bands = f"inline(arrays_zip(array{PERCENTS}, estimates)) AS (percent, temperature)"
+def monthly_percentiles(documents: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """The ``temperature`` at each ``percent`` of each ``month``, with the month's exact count."""
+    fractions = [percent / 100 for percent in percents]
+    temperature = F.col("temperature_2m").cast("double")
+    estimates = F.percentile_approx(temperature, fractions, _PERCENTILE_ACCURACY)
+    bands = F.inline(F.arrays_zip(F.lit(list(percents)), "estimates"))
     return (
-        read_table(spark, data_dir, "weather_docs")
-        .where(is_finite("temperature_2m"))
-        .groupBy(*exprs(f"{month_start('date')} AS month"))
-        .agg(*exprs("count(*) AS doc_count", f"{estimate} AS estimates"))
-        .selectExpr("month", "doc_count", bands)
-        .selectExpr("month", "percent", "doc_count", "double(temperature) AS temperature")
+        documents.where(is_finite("temperature_2m"))
+        .groupBy(month_of("date").alias("month"))
+        .agg(doc_count(), estimates.alias("estimates"))
+        .select("month", "doc_count", bands.alias("percent", "temperature"))
+        .select("month", "percent", "doc_count", "temperature")
     )
 
 
-def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting stations and distinct readings per month, per year and overall.
+def distinct_counts(documents: DataFrame) -> DataFrame:
+    """Distinct ``stations`` and ``readings`` per ``period``: each month, each year and 'all'.
 
     Documents are sketched once, by month. The longer periods merge those sketches.
     """
-    sketches = exprs(
-        "count(*) AS doc_count",
-        f"hll_sketch_agg(station_id, {_DISTINCT_LOG_REGISTERS}) AS stations",
-        f"hll_sketch_agg(xxhash64(station_id, date), {_DISTINCT_LOG_REGISTERS}) AS readings",
+    months = (
+        documents.where(has_station())
+        .withColumn("reading", F.xxhash64("station_id", "date"))
+        .groupBy(month_of("date").alias("month"))
+        .agg(
+            doc_count(),
+            F.hll_sketch_agg("station_id", _DISTINCT_LOG_REGISTERS).alias("stations"),
+            F.hll_sketch_agg("reading", _DISTINCT_LOG_REGISTERS).alias("readings"),
+        )
     )
-    estimates = exprs(
-        "sum(doc_count) AS doc_count",
-        "hll_sketch_estimate(hll_union_agg(stations)) AS stations",
-        "least(hll_sketch_estimate(hll_union_agg(readings)), sum(doc_count)) AS readings",
-    )
-    periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    readings = F.hll_sketch_estimate(F.hll_union_agg("readings"))
     return (
-        read_table(spark, data_dir, "weather_docs")
-        .where("station_id IS NOT NULL")
-        .groupBy(*exprs(f"{month_start('date')} AS month"))
-        .agg(*sketches)
-        .selectExpr("*", f"explode({periods}) AS period")
+        months.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period")
-        .agg(*estimates)
+        .agg(
+            F.sum("doc_count").alias("doc_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("stations"),
+            F.least(readings, F.sum("doc_count")).alias("readings"),
+        )
     )
 
 
-def approx_busiest_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_senders(messages: DataFrame) -> DataFrame:
     """The stations that sent about one percent of all messages or more, with estimated counts."""
-    # No more than a hundred stations can have one percent each; the rest is room for overcounts.
-    busiest = f"approx_top_k(station_id, 200, {_TRACKED_SENDERS}) AS senders"
+    sizes = map(F.lit, (_LISTED_SENDERS, _TRACKED_SENDERS))
+    busiest = F.call_function("approx_top_k", F.col("station_id"), *sizes)
     return (
-        read_table(spark, data_dir, "weather_messages")
-        .where("station_id IS NOT NULL")
-        .selectExpr(busiest, "count(*) AS total_messages")
-        .selectExpr("inline(senders) AS (station_id, messages)", "total_messages")
-        .where("messages * 100 >= total_messages")
+        messages.where(has_station())
+        .agg(busiest.alias("senders"), F.count("*").alias("total_messages"))
+        .select(F.inline("senders").alias("station_id", "messages"), "total_messages")
+        .where(F.col("messages") * 100 >= F.col("total_messages"))
     )
+
+
+def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of temperature for each month, for the bands of a trend chart."""
+    return monthly_percentiles(read_table(spark, data_dir, "weather_docs"))
+
+
+def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting stations and distinct readings per period, to watch coverage and duplication."""
+    return distinct_counts(read_table(spark, data_dir, "weather_docs"))
+
+
+def approx_busiest_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that flood the topic."""
+    return busiest_senders(read_table(spark, data_dir, "weather_messages"))

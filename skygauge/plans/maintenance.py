@@ -1,145 +1,79 @@
-"""Keeping the stores healthy: diagnosing messages, recovering them, compacting and reconciling."""
+"""Keeping the stores healthy: compacting the index, and reconciling it with the table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs, name_array
+from skygauge.functions.columns import first_match
 from skygauge.functions.numbers import narrowed
-from skygauge.operators.messages import (
-    ACCEPTED,
-    REFUSED,
-    payload_fields,
-    repair_for_index,
-    validate,
-)
-from skygauge.schema import DEAD_LETTER, DOCUMENT, INDEX_TYPES, MEASURES, MESSAGE, RECORD_FIELDS
+from skygauge.operators.readings import has_station
+from skygauge.schema import DOCUMENT, INDEX_TYPES, MEASURES, READING_KEY
 from skygauge.session import work_folder
-from skygauge.sources.stores import Snapshots, new_commit
-from skygauge.sources.tables import read_for_parsing, read_parquet, read_table
-from skygauge.sources.topics import message_topic
-from skygauge.streaming.ingest import new_index_of
-from skygauge.streaming.sinks import IndexSink, without_accepted_bytes
+from skygauge.sources.tables import read_parquet, read_table, read_tables
 
 COMPACTED_DOCUMENT = DOCUMENT | {"copies": "bigint", "revised": "boolean"}
 
 
-def write_verdicts(messages: DataFrame, folder: str) -> DataFrame:
-    """Check every message against the record schema, store the verdicts and read them back.
-
-    One pass fills two tables in the new ``folder``. ``verdict=dead_letter`` holds the failed
-    messages with raw bytes, status and the field at fault; ``verdict=valid`` lists the others.
-    """
-    verdict = f"IF({REFUSED}, 'dead_letter', 'valid') AS verdict"
-    verdicts = without_accepted_bytes(validate(messages)).selectExpr(*DEAD_LETTER, verdict)
-    verdicts.write.partitionBy("verdict").parquet(folder)
-    return read_parquet(messages.sparkSession, DEAD_LETTER, folder)
-
-
-def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's status under the record schema, and the first field at fault."""
-    messages = read_for_parsing(spark, data_dir, "weather_messages")
-    verdicts = write_verdicts(messages, work_folder(spark, "verdicts"))
-    return verdicts.select("message_id", "status", "bad_field")
-
-
-def infer_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which top-level fields and JSON types senders really use, how often, and since when."""
-    messages = read_for_parsing(spark, data_dir, "weather_messages").select("received_at", "value")
-    declared = f"array_contains({name_array(RECORD_FIELDS)}, field) AS declared"
-    figures = exprs(
-        declared,
-        "count(*) AS messages",
-        "min(received_at) AS first_seen",
-        "max(received_at) AS last_seen",
-    )
-    return payload_fields(messages).groupBy("field", "json_type").agg(*figures)
-
-
-def open_dead_letters(index: IndexSink) -> DataFrame:
-    """The dead letters of an index that have not been recovered, with their original bytes."""
-    recovered = index.documents.read().where("repaired").select("message_id")
-    return index.dead_letters.read().join(recovered, "message_id", "left_anti")
-
-
-def recover_dead_letters(index: IndexSink) -> DataFrame:
-    """Index the open dead letters that pass once repaired, and return their documents."""
-    commit = new_commit("recovery")
-    repaired = repair_for_index(open_dead_letters(index).selectExpr(*MESSAGE))
-    index.documents.insert(repaired.where(ACCEPTED).selectExpr("*", "true AS repaired"), commit)
-    return index.documents.read(commit)
-
-
-def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index a data folder's messages, then recover what can be of those that were refused."""
-    recovered = recover_dead_letters(new_index_of(message_topic(spark, data_dir)))
-    return recovered.selectExpr("message_id", "station_id", *RECORD_FIELDS)
-
-
 def compact(documents: DataFrame, target: str) -> DataFrame:
     """Write the last document of each station and date to the new ``target``, and read it back.
 
     ``copies`` counts the documents it stands for, and ``revised`` says whether they differed.
     Documents without a station can't be told to be copies, so all of them stay.
     """
-    measures = f"struct({', '.join(MEASURES)})"
+    own_group = F.when(~has_station(), F.col("doc_id"))
     compacted = (
-        documents.groupBy(*exprs("station_id", "date", "IF(station_id IS NULL, doc_id, NULL)"))
+        documents.withColumn("measures", F.struct(*MEASURES))
+        .groupBy(*READING_KEY, own_group)
         .agg(
-            *exprs(
-                "max(doc_id) AS doc_id",
-                f"max_by({measures}, doc_id) AS kept",
-                "count(*) AS copies",
-                f"min({measures}) != max({measures}) AS revised",
-            )
+            F.max("doc_id").alias("doc_id"),
+            F.max_by("measures", "doc_id").alias("kept"),
+            F.count("*").alias("copies"),
+            (F.min("measures") != F.max("measures")).alias("revised"),
         )
-        .selectExpr("doc_id", "station_id", "date", "kept.*", "copies", "revised")
+        .select("doc_id", *READING_KEY, "kept.*", "copies", "revised")
     )
     compacted.write.parquet(target)
     return read_parquet(documents.sparkSession, COMPACTED_DOCUMENT, target)
 
 
-def compact_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's index, rewritten without what replays and revisions left behind."""
-    return compact(read_table(spark, data_dir, "weather_docs"), work_folder(spark, "compacted"))
-
-
 def reconcile(documents: DataFrame, rows: DataFrame) -> DataFrame:
     """The readings that only one store has, or on whose latest version the two disagree.
 
     Both are compared in index types. One aggregation over both stores picks and pairs their
     latest versions, so there is a single shuffle and no join.
     """
-    measures = ", ".join(f"{narrowed(name, kind)} AS {name}" for name, kind in INDEX_TYPES.items())
-    reading = ("station_id", "date", f"struct({measures}) AS measures")
-    both = documents.selectExpr(*reading, "doc_id", "NULL AS row_id").union(
-        rows.selectExpr(*reading, "NULL", "id")
-    )
-    latest = exprs(
-        "max(doc_id) AS doc_id",
-        "max(row_id) AS row_id",
-        "max_by(measures, doc_id) AS indexed",
-        "max_by(measures, row_id) AS tabled",
+    measures = F.struct(*(narrowed(name, kind).alias(name) for name, kind in INDEX_TYPES.items()))
+    reading = (*READING_KEY, measures.alias("measures"))
+    both = documents.select(*reading, "doc_id").unionByName(
+        rows.select(*reading, F.col("id").alias("row_id")), allowMissingColumns=True
     )
-    unequal = ", ".join(f"IF(indexed.{m} <=> tabled.{m}, NULL, '{m}')" for m in MEASURES)
-    finding = """
-        CASE WHEN row_id IS NULL THEN 'only_index' WHEN doc_id IS NULL THEN 'only_table'
-             ELSE 'differs' END"""
+    indexed, tabled = F.col("indexed"), F.col("tabled")
+    finding = first_match({"only_index": tabled.isNull(), "only_table": indexed.isNull()})
+    unequal = (F.when(~indexed[name].eqNullSafe(tabled[name]), name) for name in MEASURES)
     return (
-        both.where("station_id IS NOT NULL")
-        .groupBy("station_id", "date")
-        .agg(*latest)
-        .where("NOT indexed <=> tabled")
-        .selectExpr(
-            "station_id",
-            "date",
-            f"{finding} AS finding",
+        both.where(has_station())
+        .groupBy(*READING_KEY)
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("row_id").alias("row_id"),
+            F.max_by("measures", "doc_id").alias("indexed"),
+            F.max_by("measures", "row_id").alias("tabled"),
+        )
+        .where(~indexed.eqNullSafe(tabled))
+        .select(
+            *READING_KEY,
+            finding.otherwise("differs").alias("finding"),
             "doc_id",
             "row_id",
-            f"IF({finding} = 'differs', concat_ws(',', {unequal}), NULL) AS fields",
+            F.when(finding.isNull(), F.concat_ws(",", *unequal)).alias("fields"),
         )
     )
 
 
+def compact_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's index, rewritten without what replays and revisions left behind."""
+    return compact(read_table(spark, data_dir, "weather_docs"), work_folder(spark, "compacted"))
+
+
 def reconcile_index_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a data folder's index and relational table have drifted apart."""
-    documents = read_table(spark, data_dir, "weather_docs")
-    return reconcile(documents, read_table(spark, data_dir, "weather_rows"))
+    return reconcile(*read_tables(spark, data_dir, "weather_docs", "weather_rows"))

@@ -1,15 +1,20 @@
 """The quality of the stored readings: profiles, correlations, outliers and sensor faults."""
 
+from collections.abc import Callable, Sequence
 from itertools import combinations
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs, name_array
-from skygauge.functions.numbers import finite, is_finite, is_plausible_temperature
-from skygauge.operators.readings import distinct_readings, temperature_readings
+from skygauge.functions.columns import name_array
+from skygauge.functions.numbers import finite, is_finite, is_percentage, is_plausible_temperature
+from skygauge.functions.times import HOUR, day_of, hour_number, hour_start
+from skygauge.operators.buckets import doc_count
+from skygauge.operators.readings import distinct_readings, has_station, temperature_readings
 from skygauge.operators.series import in_overlapping_blocks
-from skygauge.schema import MEASURES, WHOLE_MEASURES
-from skygauge.sources.tables import read_table
+from skygauge.schema import MEASURES, READING_KEY, WHOLE_MEASURES
+from skygauge.sources.tables import read_table, read_tables
 
 QUANTITIES = tuple(name for name in MEASURES if name not in WHOLE_MEASURES)
 
@@ -22,142 +27,212 @@ STUCK_HOURS = 5
 _FAULT_BLOCK_HOURS = 72
 
 
-def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each measure of the table is missing or not finite, and its range and spread."""
-    profiles = ", ".join(
-        f"""struct(
-            '{name}' AS measure,
-            count(*) - count({name}) AS null_count,
-            count_if(isnan({name})) AS nan_count,
-            count({name}) - count_if(isnan({name})) - count(finite_{name}) AS infinite_count,
-            count(finite_{name}) AS finite_count,
-            min(finite_{name}) AS min_value,
-            max(finite_{name}) AS max_value,
-            avg(finite_{name}) AS mean_value,
-            stddev_samp(finite_{name}) AS stddev_value)"""
-        for name in MEASURES
+def profile(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per ``measure``: its values counted by kind, and statistics of the finite ones."""
+    value, usable = F.col("value"), F.col("usable")
+    counts = {
+        "null_count": F.count_if(value.isNull()),
+        "nan_count": F.count_if(value.isNaN()),
+        "infinite_count": F.count_if(F.abs(value) == inf),
+        "finite_count": F.count(usable),
+    }
+    statistics = {
+        "min_value": F.min(usable),
+        "max_value": F.max(usable),
+        "mean_value": F.avg(usable),
+        "stddev_value": F.stddev_samp(usable),
+    }
+    profiles = (
+        rows.select(F.posexplode(F.array(*measures)).alias("position", "value"))
+        .withColumn("usable", finite(value))
+        .groupBy("position")
+        .agg(*(figure.alias(name) for name, figure in (counts | statistics).items()))
     )
+    names = _constant_rows(rows, F.posexplode(name_array(measures)).alias("position", "measure"))
+    return names.join(profiles, "position", "left").drop("position").fillna(0, list(counts))
+
+
+def correlations(rows: DataFrame, measures: Sequence[str] = QUANTITIES) -> DataFrame:
+    """The Pearson ``correlation`` of each two measures, over the readings with both finite."""
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    coefficients = (
+        distinct_readings(rows, *measures)
+        .select(F.array(*measures).alias("values"))
+        .select("values", F.posexplode("values").alias("first", "a"))
+        .select("first", "a", F.posexplode("values").alias("second", "b"))
+        .where((F.col("first") < F.col("second")) & is_finite("a") & is_finite("b"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("pairs"), F.when(varies, _pearson("a", "b")).alias("correlation"))
+    )
+    firsts, seconds = zip(*combinations(range(len(measures)), 2))
+    positions = F.inline(F.arrays_zip(F.lit(list(firsts)), F.lit(list(seconds))))
+    names = name_array(measures)
     return (
-        read_table(spark, data_dir, "weather_rows")
-        .selectExpr("*", *(f"double({finite(name)}) AS finite_{name}" for name in MEASURES))
-        .selectExpr(f"array({profiles}) AS profiles")
-        .selectExpr("inline(profiles)")
+        _constant_rows(rows, positions.alias("first", "second"))
+        .join(coefficients, ["first", "second"], "left")
+        .select(
+            F.get(names, "first").alias("measure_a"),
+            F.get(names, "second").alias("measure_b"),
+            F.zeroifnull("pairs").alias("pairs"),
+            "correlation",
+        )
     )
 
 
-def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of each two quantities, over the readings where both are finite."""
-    pairs = list(combinations(QUANTITIES, 2))
-    values = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    varying = "min(a) < max(a) AND min(b) < max(b)"
-    # Unlike ``corr``, this doesn't raise on a constant measure.
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    correlations = (
-        distinct_readings(read_table(spark, data_dir, "weather_rows"), *QUANTITIES)
-        .selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-        .where(f"{is_finite('a')} AND {is_finite('b')}")
-        .groupBy("pair")
-        .agg(*exprs("count(*) AS pairs", f"IF({varying}, {pearson}, NULL) AS correlation"))
-    )
-    names = spark.sql(
-        f"SELECT posexplode(array({', '.join(map(name_array, pairs))})) AS (pair, names)"
+def anomalies(rows: DataFrame, z_limit: float = 3, min_readings: int = 24) -> DataFrame:
+    """The readings far from their station's ``usual_temperature`` in that month of the year.
+
+    The norm is joined back by station and day: a busy station is spread over its days, and only
+    days whose extremes stand out take part at all.
+    """
+    readings = temperature_readings(rows).withColumn("day", day_of("date"))
+    # The join would imply this filter for one side only. With it, both share a scan and shuffle.
+    readings = readings.where(F.isnotnull("day"))
+    usual, spread, z_score = F.col("usual_temperature"), F.col("spread"), F.col("z_score")
+    furthest = F.greatest(F.col("highest") - usual, usual - F.col("lowest"))
+    unusual_days = _with_monthly_norms(readings, min_readings).where(
+        F.try_divide(furthest, spread) > z_limit
     )
-    return names.join(correlations, "pair", "left").selectExpr(
-        "names[0] AS measure_a", "names[1] AS measure_b", "coalesce(pairs, 0) AS pairs", "correlation"
+    return (
+        readings.join(unusual_days, ["station_id", "day"])
+        .withColumn("z_score", (F.col("temperature_2m") - usual) / spread)
+        .where((F.abs(z_score) > z_limit) & ~z_score.isNaN())
+        .select(*READING_KEY, "temperature_2m", usual, z_score)
     )
 
 
-def temperature_anomalies(
-    spark: SparkSession, data_dir: str, z_limit: float = 3, min_readings: int = 24
-) -> DataFrame:
-    """The readings far from what is usual for their station in that month of the year.
+def sensor_faults(rows: DataFrame) -> DataFrame:
+    """One row per reading and ``fault``: 'range' (impossible value), 'spike' or 'stuck'.
 
-    The norm is put together from each day's moments, and joined back by station and day: a busy
-    station is spread over its days, and only days whose extremes stand out take part at all.
+    A chain of any length shows that it is stuck within ``STUCK_HOURS + NEIGHBOUR_HOURS`` of each
+    of its readings, so blocks of time with that margin decide it exactly.
     """
-    # The join would imply this filter for one side only. With it, both share one scan and shuffle.
-    readings = (
-        temperature_readings(read_table(spark, data_dir, "weather_rows"))
-        .selectExpr("*", "date(date) AS day")
-        .where("day IS NOT NULL")
+    is_impossible = (
+        ~is_plausible_temperature(finite("temperature_2m"))
+        | ~is_percentage(finite("relative_humidity_2m"))
+        | (finite("rain") < 0)
     )
-    moments = exprs(
-        "count(*) AS n",
-        "avg(temperature_2m) AS mean",
-        "var_pop(temperature_2m) AS variance",
-        "min(temperature_2m) AS lowest",
-        "max(temperature_2m) AS highest",
-    )
-    season = "OVER (PARTITION BY station_id, month)"
-    unusual_days = (
-        readings.groupBy(*exprs("station_id", "day", "month(day) AS month"))
-        .agg(*moments)
-        .selectExpr(
-            "*",
-            f"sum(n) {season} AS readings",
-            f"sum(n * mean) {season} / sum(n) {season} AS usual",
-            f"min(lowest) {season} < max(highest) {season} AS varies",
-        )
-        .where(f"varies AND readings >= {min_readings}")
-        .selectExpr(
-            "*",
-            f"sqrt(sum(n * (variance + pow(mean - usual, 2))) {season} / (readings - 1)) AS spread",
-        )
-        .where(f"try_divide(greatest(highest - usual, usual - lowest), spread) > {z_limit}")
+    readings = distinct_readings(rows, "temperature_2m", "relative_humidity_2m", "rain").select(
+        *READING_KEY, finite("temperature_2m").alias("temperature"), is_impossible.alias("range")
     )
+    blocks = in_overlapping_blocks(readings, _FAULT_BLOCK_HOURS, STUCK_HOURS + NEIGHBOUR_HOURS)
     return (
-        readings.join(unusual_days, ["station_id", "day"])
-        .selectExpr(
-            "station_id",
-            "date",
-            "temperature_2m",
-            "usual AS usual_temperature",
-            "(temperature_2m - usual) / spread AS z_score",
+        _with_thermometer_faults(blocks)
+        .where("at_home")
+        .unpivot(list(READING_KEY), ["range", "spike", "stuck"], "fault", "found")
+        .where("found")
+        .drop("found")
+    )
+
+
+def reporting_gaps(documents: DataFrame, stations: DataFrame) -> DataFrame:
+    """For every station that is ``listed`` or has documents: when and how steadily it reported.
+
+    ``completeness`` is the share of the hours from its first to its last that have a document,
+    and ``longest_gap_hours`` the longest run of those without.
+    """
+    hour = F.col("hour")
+    gap = hour - F.lag(hour).over(Window.partitionBy("station_id").orderBy(hour)) - 1
+    reporting = (
+        documents.where(has_station())
+        .groupBy("station_id", hour_number("date").alias("hour"))
+        .agg(doc_count())
+        .withColumn("gap", F.zeroifnull(gap))
+        .groupBy("station_id")
+        .agg(
+            F.sum("doc_count").alias("doc_count"),
+            F.count("*").alias("hours"),
+            hour_start(F.min(hour)).alias("first_hour"),
+            hour_start(F.max(hour)).alias("last_hour"),
+            (F.count("*") / (F.max(hour) - F.min(hour) + 1)).alias("completeness"),
+            F.max("gap").alias("longest_gap_hours"),
         )
-        .where(f"abs(z_score) > {z_limit} AND NOT isnan(z_score)")
     )
+    register = stations.select("station_id", F.lit(True).alias("listed"))
+    everyone = register.join(reporting, "station_id", "full")
+    return everyone.fillna({"listed": False, "doc_count": 0, "hours": 0})
+
+
+def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each measure of the table is missing or not finite, and its range and spread."""
+    return profile(read_table(spark, data_dir, "weather_rows"))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the measures move together, pair by pair."""
+    return correlations(read_table(spark, data_dir, "weather_rows"))
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings over three standard deviations from what is usual for station and month."""
+    return anomalies(read_table(spark, data_dir, "weather_rows"))
 
 
 def sensor_fault_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reading and ``fault``: 'range' (impossible value), 'spike' or 'stuck'.
+    """The readings that pass the schema but show impossible values, spikes or a stuck sensor."""
+    return sensor_faults(read_table(spark, data_dir, "weather_rows"))
 
-    A chain of any length shows that it is stuck within ``STUCK_HOURS + NEIGHBOUR_HOURS`` of each
-    of its readings, so blocks of time with that margin decide it exactly.
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations are silent, patchy or missing from the register."""
+    return reporting_gaps(*read_tables(spark, data_dir, "weather_docs", "stations"))
+
+
+def _constant_rows(like: DataFrame, generator: Column) -> DataFrame:
+    return like.sparkSession.range(1, numPartitions=1).select(generator)
+
+
+def _pearson(a: str, b: str) -> Column:
+    """Unlike ``corr``, this doesn't raise on a constant measure."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
+def _with_monthly_norms(readings: DataFrame, min_readings: int) -> DataFrame:
+    """Each station-day's extremes, with the mean and ``spread`` of its month of the year.
+
+    These are put together from the days' moments, so no task sees a whole month of readings.
     """
-    rows = read_table(spark, data_dir, "weather_rows")
-    temperature = finite("temperature_2m")
-    impossible = (
-        f"NOT {is_plausible_temperature(temperature)} "
-        f"OR {finite('relative_humidity_2m')} NOT BETWEEN 0 AND 100 OR {finite('rain')} < 0"
+    days = readings.groupBy("station_id", "day").agg(
+        F.count("*").alias("n"),
+        F.avg("temperature_2m").alias("mean"),
+        F.var_pop("temperature_2m").alias("variance"),
+        F.min("temperature_2m").alias("lowest"),
+        F.max("temperature_2m").alias("highest"),
     )
-    readings = distinct_readings(rows, "temperature_2m", "relative_humidity_2m", "rain").selectExpr(
-        "station_id",
-        "date",
-        f"{temperature} AS temperature",
-        f"{temperature} IS NOT NULL AS measured",
-        f"{impossible} AS impossible",
+    month = Window.partitionBy("station_id", "month")
+    n, mean = F.col("n"), F.col("mean")
+    norm = {
+        "readings": F.sum(n).over(month),
+        "usual_temperature": F.sum(n * mean).over(month) / F.sum(n).over(month),
+        "varies": F.min("lowest").over(month) < F.max("highest").over(month),
+    }
+    squares = n * (F.col("variance") + (mean - F.col("usual_temperature")) ** 2)
+    return (
+        days.withColumn("month", F.month("day"))
+        .withColumns(norm)
+        .where(F.col("varies") & (F.col("readings") >= min_readings))
+        .withColumn("spread", F.sqrt(F.sum(squares).over(month) / (F.col("readings") - 1)))
     )
-    series = "PARTITION BY station_id, block, measured"
-    in_order = f"OVER ({series} ORDER BY date)"
-    in_chain = f"OVER ({series}, chain)"
 
-    def above(neighbour: str) -> str:
-        is_near = f"abs(date - {neighbour}(date) {in_order}) <= INTERVAL {NEIGHBOUR_HOURS} HOURS"
-        return f"IF({is_near}, temperature - {neighbour}(temperature) {in_order}, NULL)"
 
-    is_spike = (
-        f"above_previous > {SPIKE_DEGREES} AND above_next > {SPIKE_DEGREES} "
-        f"OR above_previous < -{SPIKE_DEGREES} AND above_next < -{SPIKE_DEGREES}"
-    )
-    is_stuck = f"max(date) {in_chain} - min(date) {in_chain} >= INTERVAL {STUCK_HOURS} HOURS"
-    faults = f"stack(3, 'range', impossible, 'spike', {is_spike}, 'stuck', stuck) AS (fault, found)"
+def _with_thermometer_faults(blocks: DataFrame) -> DataFrame:
+    """Add ``spike`` and ``stuck``. Readings without a temperature are nobody's neighbours."""
+    date, temperature = F.col("date"), F.col("temperature")
+    series = ("station_id", "block", "measured")
+    in_order = Window.partitionBy(*series).orderBy(date)
+    in_chain = Window.partitionBy(*series, "chain")
+
+    def above(neighbour: Callable[[Column], Column]) -> Column:
+        is_near = F.abs(date - neighbour(date).over(in_order)) <= NEIGHBOUR_HOURS * HOUR
+        return F.when(is_near, temperature - neighbour(temperature).over(in_order))
+
+    rise, fall = F.col("rise"), F.col("fall")
+    is_peak = (rise > SPIKE_DEGREES) & (fall > SPIKE_DEGREES)
+    is_dip = (rise < -SPIKE_DEGREES) & (fall < -SPIKE_DEGREES)
+    chain_length = F.max(date).over(in_chain) - F.min(date).over(in_chain)
     return (
-        in_overlapping_blocks(readings, _FAULT_BLOCK_HOURS, STUCK_HOURS + NEIGHBOUR_HOURS)
-        .selectExpr("*", f"{above('lag')} AS above_previous", f"{above('lead')} AS above_next")
-        .selectExpr("*", f"count_if(NOT above_previous <=> 0) {in_order} AS chain")
-        .selectExpr("*", f"{is_stuck} AS stuck")
-        .where("at_home")
-        .selectExpr("station_id", "date", faults)
-        .where("found")
-        .drop("found")
+        blocks.withColumn("measured", temperature.isNotNull())
+        .withColumns({"rise": above(F.lag), "fall": above(F.lead)})
+        .withColumn("chain", F.count_if(~rise.eqNullSafe(0)).over(in_order))
+        .withColumns({"spike": is_peak | is_dip, "stuck": chain_length >= STUCK_HOURS * HOUR})
     )

@@ -56,3 +56,17 @@ UNION ALL
 SELECT station_id, date, 'stuck' FROM chains WINDOW whole AS (PARTITION BY station_id, chain)
 QUALIFY max(date) OVER whole - min(date) OVER whole >= INTERVAL 5 HOURS
 """
+
+STATION_COVERAGE_SQL = """
+WITH docs AS (
+    SELECT station_id, date_trunc('hour', date) AS hour,
+           date_diff('hour', hour, lead(hour) OVER (PARTITION BY station_id ORDER BY date)) AS step
+    FROM weather_docs WHERE station_id IS NOT NULL)
+SELECT station_id, station_id IN (SELECT station_id FROM stations) AS listed,
+       count(hour) AS doc_count, count(DISTINCT hour) AS hours,
+       min(hour) AS first_hour, max(hour) AS last_hour,
+       hours / (date_diff('hour', first_hour, last_hour) + 1) AS completeness,
+       CASE WHEN hours > 0 THEN greatest(max(step) - 1, 0) END AS longest_gap_hours
+FROM (SELECT station_id, hour, step FROM docs FULL JOIN stations USING (station_id))
+GROUP BY station_id
+"""

@@ -4,190 +4,206 @@ Each aggregates by station before it looks up the region, so the join with the r
 and a busy station weighs no more in it than any other.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
+from skygauge.functions.columns import first_match
 from skygauge.functions.numbers import finite, is_finite, is_positive
-from skygauge.functions.times import day_number, month_start, recent_days, within_days
-from skygauge.operators.buckets import fill_gaps, histogram, top_rows
+from skygauge.functions.times import EPOCH, day_number, day_of, month_of, recent_days, within_days
+from skygauge.operators.buckets import doc_count, fill_gaps, histogram, top_rows
 from skygauge.operators.readings import (
+    has_station,
     hourly_readings,
     temperature_readings,
     wet_hours,
     with_region,
 )
-from skygauge.plans.search import BUCKET_DEGREES, MEAN_TEMPERATURE, REPORT_TIME
-from skygauge.sources.tables import read_table
-
-# The zone in whose calendar days data is requested from the weather service.
-REQUEST_ZONE = "America/New_York"
+from skygauge.operators.responses import REQUEST_ZONE
+from skygauge.plans.search import BUCKET_DEGREES, REPORT_TIME, mean_temperature
+from skygauge.sources.tables import read_table, read_tables
 
 WIND_SECTORS = 16
 
+# The column of the wind direction at each measured height, in metres.
+_WIND_HEIGHTS = {10: "wind_direction_10m", 100: "wind_direction_100m"}
 
-def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and rain by region and month, with totals per year, region and overall.
+
+def regional_rollup(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Temperature and rain at each ``level``: a region's month, its year, the region, the total.
 
     Every station counts once an hour, however often it reports.
     """
-    rows = read_table(spark, data_dir, "weather_rows")
+    temperature = finite("temperature_2m")
     station_months = (
         hourly_readings(rows, "id", "temperature_2m", "rain")
-        .groupBy(*exprs("station_id", f"{month_start('date')} AS month"))
+        .groupBy("station_id", month_of("date").alias("month"))
         .agg(
-            *exprs(
-                "count(*) AS hours",
-                f"count({finite('temperature_2m')}) AS temperatures",
-                f"sum({finite('temperature_2m')}) AS temperature_sum",
-                f"count_if({is_finite('rain')}) AS gauged_hours",
-                f"count_if({is_positive('rain')}) AS rainy_hours",
-            )
+            F.count("*").alias("hours"),
+            F.count(temperature).alias("temperatures"),
+            F.sum(temperature).alias("temperature_sum"),
+            F.count_if(is_finite("rain")).alias("gauged_hours"),
+            F.count_if(is_positive("rain")).alias("rainy_hours"),
         )
     )
-    levels = """
-        stack(4, 'month', home, date_format(month, 'yyyy-MM'),
-                 'year', home, date_format(month, 'yyyy'),
-                 'region', home, 'all',
-                 'total', 'all', 'all') AS (level, region, period)"""
-    figures = exprs(
-        "sum(hours) AS hours",
-        "count(DISTINCT station_id) AS stations",
-        "try_divide(sum(temperature_sum), sum(temperatures)) AS avg_temperature",
-        "try_divide(sum(rainy_hours), sum(gauged_hours)) AS rainy_share",
-    )
+    periods = {"year": F.date_format("month", "yyyy"), "month": F.date_format("month", "yyyy-MM")}
+    figures = {
+        "hours": F.sum("hours"),
+        "stations": F.count_distinct("station_id"),
+        "avg_temperature": F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")),
+        "rainy_share": F.try_divide(F.sum("rainy_hours"), F.sum("gauged_hours")),
+    }
+    level = first_match({name: F.isnotnull(name) for name in ("month", "year", "region")})
     return (
-        with_region(station_months, read_table(spark, data_dir, "stations"))
-        .withColumnRenamed("region", "home")
-        .selectExpr("*", levels)
-        .groupBy("level", "region", "period")
-        .agg(*figures)
+        with_region(station_months.withColumns(periods), stations)
+        .rollup("region", "year", "month")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(
+            level.otherwise("total").alias("level"),
+            F.coalesce("region", F.lit("all")).alias("region"),
+            F.coalesce("month", "year", F.lit("all")).alias("period"),
+            *figures,
+        )
     )
 
 
-def top_rain_days(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def rainiest_days(documents: DataFrame, size: int = 5) -> DataFrame:
     """The station-days with the most rain. An hour counts once, so repeats don't add up."""
-    days = (
-        wet_hours(read_table(spark, data_dir, "weather_docs"))
-        .groupBy(*exprs("station_id", "date(date) AS day"))
-        .agg(*exprs("round(sum(rain), 2) AS total_rain", "int(count(*)) AS rainy_hours"))
+    days = wet_hours(documents).groupBy("station_id", day_of("date").alias("day"))
+    totals = days.agg(
+        F.round(F.sum("rain"), 2).alias("total_rain"),
+        F.count("*").cast("int").alias("rainy_hours"),
     )
-    return top_rows(days, size, F.desc("total_rain"), F.asc("day"), F.asc("station_id"))
+    return top_rows(totals, size, F.desc("total_rain"), F.asc("day"), F.asc("station_id"))
 
 
-def daily_temperature_extremes(
-    spark: SparkSession, data_dir: str, zone: str = REQUEST_ZONE
-) -> DataFrame:
+def daily_extremes(rows: DataFrame, zone: str = REQUEST_ZONE) -> DataFrame:
     """Each station's highest and lowest temperature per day of ``zone``, and when first seen."""
-    local_day = F.convert_timezone(F.lit("UTC"), F.lit(zone), "date").cast("date")
-    extremes = exprs(
-        "count(*) AS readings",
-        "max(temperature_2m) AS max_temperature",
-        "min(struct(-temperature_2m, date)).date AS max_at",
-        "min(temperature_2m) AS min_temperature",
-        "min(struct(temperature_2m, date)).date AS min_at",
+    temperature = F.col("temperature_2m")
+    local_day = day_of(F.convert_timezone(F.lit("UTC"), F.lit(zone), "date"))
+    days = temperature_readings(rows).groupBy("station_id", local_day.alias("local_day"))
+    return days.agg(
+        F.count("*").alias("readings"),
+        F.max(temperature).alias("max_temperature"),
+        F.min(F.struct(-temperature, "date"))["date"].alias("max_at"),
+        F.min(temperature).alias("min_temperature"),
+        F.min(F.struct(temperature, "date"))["date"].alias("min_at"),
     )
-    readings = temperature_readings(read_table(spark, data_dir, "weather_rows"))
-    return readings.groupBy("station_id", local_day.alias("local_day")).agg(*extremes)
 
 
-def recent_rain_by_region(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME
+def regional_rain(
+    documents: DataFrame, stations: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
-    """Rain per region on each of the last 31 days, with the commonest code while it rained."""
-    days = recent_days(as_of)
-    rainy = is_positive("rain")
+    """Rain per region on each of the 31 days up to ``as_of``, and its commonest code."""
+    days, is_rainy = recent_days(as_of), is_positive("rain")
     per_station = (
-        read_table(spark, data_dir, "weather_docs")
-        .where(within_days("date", *days))
-        .selectExpr(
+        documents.where(within_days("date", *days))
+        .select(
             "station_id",
-            f"{day_number('date')} AS day",
-            f"IF({rainy}, weather_code, NULL) AS code",
-            f"IF({rainy}, double(rain), NULL) AS rain",
+            day_number("date").alias("day"),
+            F.when(is_rainy, F.col("weather_code")).alias("code"),
+            F.when(is_rainy, F.col("rain").cast("double")).alias("rain"),
         )
         .groupBy("station_id", "day", "code")
-        .agg(*exprs("count(*) AS doc_count", "count(rain) AS rainy_docs", "max(rain) AS max_rain"))
+        .agg(doc_count(), F.count("rain").alias("rainy_docs"), F.max("rain").alias("max_rain"))
     )
-    totals = ("sum(doc_count) AS doc_count", "sum(rainy_docs) AS rainy_docs", "max(max_rain) AS max_rain")
-    commonest = "min(struct(-rainy_docs, code)) FILTER (WHERE code IS NOT NULL) AS commonest"
+    counts = ["doc_count", "rainy_docs"]
+    totals = [*(F.sum(name).alias(name) for name in counts), F.max("max_rain").alias("max_rain")]
+    rank = F.when(F.isnotnull("code"), F.struct(-F.col("rainy_docs"), "code"))
     per_region = (
-        with_region(per_station, read_table(spark, data_dir, "stations"))
+        with_region(per_station, stations)
         .groupBy("region", "day", "code")
-        .agg(*exprs(*totals))
+        .agg(*totals)
         .groupBy("region", "day")
-        .agg(*exprs(*totals, commonest))
+        .agg(*totals, F.min_by("code", rank).alias("top_code"))
     )
-    first, last = ((day - date(1970, 1, 1)).days for day in days)
-    filled = fill_gaps(per_region, "day", ["doc_count", "rainy_docs"], ["region"], (first, last))
-    return filled.selectExpr(
-        "region",
-        "date_from_unix_date(day) AS day",
-        "doc_count",
-        "rainy_docs",
-        "max_rain",
-        "commonest.code AS top_code",
+    first, last = ((day - EPOCH).days for day in days)
+    every_day = fill_gaps(per_region, "day", counts, by=["region"], bounds=(first, last))
+    return every_day.withColumn("day", F.date_from_unix_date("day"))
+
+
+def commonest_conditions(documents: DataFrame, codes: DataFrame, size: int = 3) -> DataFrame:
+    """The commonest codes of each station and month, with their label, share and temperature."""
+    in_month = Window.partitionBy("station_id", "month")
+    standing = {
+        "position": F.row_number().over(in_month.orderBy(F.desc("doc_count"), "weather_code")),
+        "share": F.col("doc_count") / F.sum("doc_count").over(in_month),
+    }
+    figures = ("doc_count", "share", "avg_temperature")
+    return (
+        documents.where(has_station() & F.isnotnull("weather_code"))
+        .groupBy("station_id", month_of("date").alias("month"), "weather_code")
+        .agg(doc_count(), mean_temperature())
+        .withColumns(standing)
+        .where(F.col("position") <= size)
+        .join(codes, "weather_code", "left")
+        .select("station_id", "month", "position", "weather_code", "label", *figures)
     )
 
 
-def monthly_top_conditions(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """The commonest conditions of each station and month, with their share and temperature."""
-    in_month = "PARTITION BY station_id, month"
-    ranked = (
-        read_table(spark, data_dir, "weather_docs")
-        .where("station_id IS NOT NULL AND weather_code IS NOT NULL")
-        .groupBy(*exprs("station_id", f"{month_start('date')} AS month", "weather_code"))
-        .agg(*exprs("count(*) AS doc_count", MEAN_TEMPERATURE))
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_month} ORDER BY doc_count DESC, weather_code) AS position",
-            f"doc_count / sum(doc_count) OVER ({in_month}) AS share",
-        )
-        .where(f"position <= {size}")
+def cumulative_histograms(documents: DataFrame, width: int = BUCKET_DEGREES) -> DataFrame:
+    """Each station's histogram of temperature, with the ``cumulative_share`` of each bucket."""
+    station = Window.partitionBy("station_id")
+    share = F.sum("doc_count").over(station.orderBy("bucket")) / F.sum("doc_count").over(station)
+    buckets = histogram(documents.where(has_station()), "temperature_2m", width, ["station_id"])
+    return buckets.withColumn("cumulative_share", share)
+
+
+def wind_sectors(documents: DataFrame, stations: DataFrame) -> DataFrame:
+    """How often the wind comes from each sector, per region and height. Sector 0 is north."""
+    directions = F.map_from_arrays(F.lit(list(_WIND_HEIGHTS)), F.array(*_WIND_HEIGHTS.values()))
+    direction, width = F.col("direction"), 360 / WIND_SECTORS
+    sector = (F.floor((direction + width / 2) / width) % WIND_SECTORS).cast("int")
+    per_station = (
+        documents.select("station_id", F.explode(directions).alias("height_m", "direction"))
+        .where(direction.between(0, 360))
+        .groupBy("station_id", "height_m", sector.alias("sector"))
+        .agg(doc_count())
     )
-    labelled = ranked.join(read_table(spark, data_dir, "weather_codes"), "weather_code", "left")
-    return labelled.selectExpr(
-        "station_id",
-        "month",
-        "position",
-        "weather_code",
-        "label",
-        "doc_count",
-        "share",
-        "avg_temperature",
+    rose = ["region", "height_m"]
+    per_region = (
+        with_region(per_station, stations)
+        .groupBy(*rose, "sector")
+        .agg(F.sum("doc_count").alias("doc_count"))
     )
+    share = F.col("doc_count") / F.sum("doc_count").over(Window.partitionBy(*rose))
+    every_sector = fill_gaps(per_region, "sector", by=rose, bounds=(0, WIND_SECTORS - 1))
+    return every_sector.withColumn("share", share)
+
+
+def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature and rain by region and month, with totals per year, region and overall."""
+    return regional_rollup(*read_tables(spark, data_dir, "weather_rows", "stations"))
+
+
+def top_rain_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five station-days with the highest total rainfall."""
+    return rainiest_days(read_table(spark, data_dir, "weather_docs"))
+
+
+def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily high and low, by the days in which data is requested."""
+    return daily_extremes(read_table(spark, data_dir, "weather_rows"))
 
 
-def station_temperature_histograms(
-    spark: SparkSession, data_dir: str, width: int = BUCKET_DEGREES
+def recent_rain_by_region(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME
 ) -> DataFrame:
+    """The chart of rain per region over the last 30 days."""
+    return regional_rain(*read_tables(spark, data_dir, "weather_docs", "stations"), as_of)
+
+
+def monthly_top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three commonest conditions of each station and month."""
+    return commonest_conditions(*read_tables(spark, data_dir, "weather_docs", "weather_codes"))
+
+
+def station_temperature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's distribution of temperature, with empty buckets and cumulative shares."""
-    documents = read_table(spark, data_dir, "weather_docs").where("station_id IS NOT NULL")
-    so_far = "sum(doc_count) OVER (PARTITION BY station_id ORDER BY bucket)"
-    return histogram(documents, "temperature_2m", width, by=["station_id"]).selectExpr(
-        "*", f"{so_far} / sum(doc_count) OVER (PARTITION BY station_id) AS cumulative_share"
-    )
+    return cumulative_histograms(read_table(spark, data_dir, "weather_docs"))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the wind comes from each sector, per region and height. Sector 0 is north."""
-    width = 360 / WIND_SECTORS
-    sector = f"int(floor((direction + {width / 2}D) / {width}D) % {WIND_SECTORS}) AS sector"
-    heights = "stack(2, 10, wind_direction_10m, 100, wind_direction_100m) AS (height_m, direction)"
-    per_station = (
-        read_table(spark, data_dir, "weather_docs")
-        .selectExpr("station_id", heights)
-        .where("direction >= 0 AND direction <= 360")
-        .groupBy(*exprs("station_id", "height_m", sector))
-        .agg(*exprs("count(*) AS doc_count"))
-    )
-    per_region = (
-        with_region(per_station, read_table(spark, data_dir, "stations"))
-        .groupBy("region", "height_m", "sector")
-        .agg(*exprs("sum(doc_count) AS doc_count"))
-    )
-    rose = fill_gaps(per_region, "sector", by=["region", "height_m"], bounds=(0, WIND_SECTORS - 1))
-    share = "doc_count / sum(doc_count) OVER (PARTITION BY region, height_m) AS share"
-    return rose.selectExpr("*", share)
+    """Where the wind comes from in each region, at both measured heights."""
+    return wind_sectors(*read_tables(spark, data_dir, "weather_docs", "stations"))

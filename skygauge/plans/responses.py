@@ -1,4 +1,4 @@
-"""Jobs over the landed responses of the weather service: publish, backfill, audit and plan."""
+"""Loading the landed responses of the weather service: through a topic, or straight to a table."""
 
 import logging
 from dataclasses import dataclass
@@ -7,42 +7,32 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
+from skygauge.functions.columns import all_of
 from skygauge.functions.json_text import object_text
 from skygauge.functions.numbers import finite, nearest_int
-from skygauge.functions.times import month_start
-from skygauge.operators.messages import validate
+from skygauge.functions.times import month_of
 from skygauge.operators.readings import latest_per_key
-from skygauge.operators.responses import IS_ALIGNED, audit, to_records
+from skygauge.operators.responses import FIRST_DAY, LAST_DAY, is_aligned, to_records
 from skygauge.plans.search import temperature_trend
-from skygauge.schema import MEASURES, READING_KEY, RECORD_FIELDS, RESPONSE, TABLE_TYPES
+from skygauge.schema import FETCH, MEASURES, READING_KEY, RECORD, RESPONSE, TABLE_TYPES, ddl
 from skygauge.session import run_together, work_folder
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import new_commit
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_for_parsing, read_table
 from skygauge.sources.topics import FolderTopic, Topic
 from skygauge.streaming.ingest import new_index_of
 
 logger = logging.getLogger(__name__)
 
-# The days of history that every service-fed station should have, both included.
-FIRST_DAY = date(2020, 1, 1)
-LAST_DAY = date(2024, 1, 1)
-
 # What a published message carries beside its station and value.
 CARRIED = {"response_id": "bigint"}
 
-_FETCH = {"fetched_at": "timestamp_ntz", "response_id": "bigint"}
-
-# A record's columns are typed already, so a null is the only way to break the record schema.
-_IS_VALID_RECORD = " AND ".join(f"{name} IS NOT NULL" for name in RECORD_FIELDS)
-
 
 @dataclass(frozen=True)
 class PublishReport:
-    published_records: int
-    refused_records: int
-    skipped_responses: int
+    published_records: int = 0
+    refused_records: int = 0
+    skipped_responses: int = 0
 
 
 def publish(responses: DataFrame, first_day: date, last_day: date, topic: Topic) -> PublishReport:
@@ -51,43 +41,26 @@ def publish(responses: DataFrame, first_day: date, last_day: date, topic: Topic)
     A response whose arrays don't match its time axis is skipped whole. The report is counted
     during the write, at no extra pass.
     """
+    # A record's columns are typed already, so a null is the only way to break the record schema.
+    is_valid = all_of(map(F.isnotnull, RECORD))
     of_responses, of_records = Observation(), Observation()
     requested = (
         responses.where(F.col("request_date").between(first_day, last_day))
         .dropDuplicates(["response_id"])
-        .observe(of_responses, *exprs(f"count_if(NOT {IS_ALIGNED}) AS skipped"))
+        .observe(of_responses, F.count_if(~is_aligned()).alias("skipped_responses"))
     )
-    messages = (
-        to_records(requested, "response_id", "station_id")
-        .observe(of_records, *exprs("count(*) AS seen", f"count_if({_IS_VALID_RECORD}) AS valid"))
-        .where(_IS_VALID_RECORD)
-        .selectExpr("response_id", "station_id", f"binary({object_text('date', MEASURES)}) AS value")
+    records = to_records(requested, *CARRIED, "station_id").observe(
+        of_records,
+        F.count_if(is_valid).alias("published_records"),
+        F.count_if(~is_valid).alias("refused_records"),
     )
-    topic.send(messages, new_commit("publish"))
-    seen, valid = (of_records.get.get(name, 0) for name in ("seen", "valid"))
-    report = PublishReport(valid, seen - valid, of_responses.get.get("skipped", 0))
+    value = object_text("date", MEASURES).cast("binary").alias("value")
+    topic.send(records.where(is_valid).select(*CARRIED, "station_id", value), new_commit("publish"))
+    report = PublishReport(**of_records.get, **of_responses.get)
     logger.info("%s to %s: %s", first_day, last_day, report)
     return report
 
 
-def _new_topic_of_responses(spark: SparkSession, data_dir: str) -> FolderTopic:
-    topic = FolderTopic(spark, work_folder(spark, "topic"), CARRIED)
-    publish(read_table(spark, data_dir, "api_responses"), FIRST_DAY, LAST_DAY, topic)
-    return topic
-
-
-def publish_hourly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a data folder's responses to a new topic, and read its messages back decoded."""
-    published = validate(_new_topic_of_responses(spark, data_dir).read())
-    return published.selectExpr("response_id", "station_id", "string(date) AS date", *MEASURES)
-
-
-def responses_to_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: responses to a topic, the topic to an index, the index to a chart."""
-    index = new_index_of(_new_topic_of_responses(spark, data_dir))
-    return temperature_trend(index.documents.read())
-
-
 class Backfill:
     """A table of readings loaded straight from responses, in which the newest fetch wins.
 
@@ -100,65 +73,47 @@ class Backfill:
         self.readings = KeyedTable(
             spark,
             f"{folder}/readings",
-            READING_KEY | _FETCH | TABLE_TYPES,
-            keys=list(READING_KEY),
-            period=month_start("date"),
-            precedence=list(_FETCH),
+            READING_KEY | FETCH | TABLE_TYPES,
+            keys=READING_KEY,
+            period=month_of("date"),
+            precedence=FETCH,
         )
         self.skipped = KeyedTable(spark, f"{folder}/skipped", RESPONSE, ["response_id"])
 
     def load(self, responses: DataFrame) -> None:
-        measures = (
-            f"{nearest_int(name) if sql_type == 'int' else finite(name)} AS {name}"
+        measures = {
+            name: nearest_int(name) if sql_type == "int" else finite(name)
             for name, sql_type in TABLE_TYPES.items()
-        )
-        records = (
-            to_records(responses, "station_id", *_FETCH)
-            .where("date IS NOT NULL")
-            .selectExpr(*READING_KEY, *_FETCH, *measures)
-        )
-        skipped = responses.where(f"NOT {IS_ALIGNED}").dropDuplicates(["response_id"])
+        }
+        records = to_records(responses, "station_id", *FETCH).where(F.isnotnull("date"))
+        newest = latest_per_key(records, READING_KEY, list(FETCH)).withColumns(measures)
+        skipped = responses.where(~is_aligned()).dropDuplicates(["response_id"])
         run_together(
-            self.spark,
-            lambda: self.readings.merge(latest_per_key(records, list(READING_KEY), list(_FETCH))),
-            lambda: self.skipped.merge(skipped),
+            self.spark, lambda: self.readings.merge(newest), lambda: self.skipped.merge(skipped)
         )
 
 
+def publish_hourly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a data folder's responses to a new topic, and read its messages back decoded."""
+    record = F.from_json(F.col("value").cast("string"), ddl(RECORD))
+    published = _new_topic_of_responses(spark, data_dir).read().withColumn("record", record)
+    return published.select(*CARRIED, "station_id", "record.*")
+
+
+def responses_to_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: responses to a topic, the topic to an index, the index to a chart."""
+    index = new_index_of(_new_topic_of_responses(spark, data_dir))
+    return temperature_trend(index.documents.read())
+
+
 def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of a data folder's responses into a new table of readings, and read that back."""
     backfill = Backfill(spark, work_folder(spark, "backfill"))
-    backfill.load(read_table(spark, data_dir, "api_responses"))
+    backfill.load(read_for_parsing(spark, data_dir, "api_responses"))
     return backfill.readings.read().drop("fetched_at")
 
 
-def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each response has a sound axis and whole arrays, to decide what to fetch again."""
-    return audit(read_table(spark, data_dir, "api_responses"))
-
-
-def missing_request_days(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
-    """For each service-fed station, the runs of days that still have to be fetched.
-
-    The runs are the gaps between fetched days, so no calendar of all station-days is built.
-    """
-    fetched = (
-        read_table(spark, data_dir, "api_responses")
-        .where(F.col("request_date").between(first_day, last_day))
-        .where("array_size(temperature_2m) > 0")
-        .groupBy("station_id")
-        .agg(*exprs("collect_set(request_date) AS fetched"))
-    )
-    just_outside = f"array(DATE '{first_day}' - 1, DATE '{last_day}' + 1)"
-    gaps = "transform(fences, (day, i) -> struct(day + 1, get(fences, i + 1) - 1))"
-    return (
-        read_table(spark, data_dir, "stations")
-        .where("feed = 'api'")
-        .join(fetched, "station_id", "left")
-        .selectExpr("station_id", f"sort_array(coalesce(fetched, array()) || {just_outside}) AS fences")
-        .selectExpr("station_id", f"inline({gaps}) AS (first_day, last_day)")
-        .where("first_day <= last_day")
-        .selectExpr("*", "datediff(last_day, first_day) + 1 AS days")
-    )
+def _new_topic_of_responses(spark: SparkSession, data_dir: str) -> FolderTopic:
+    topic = FolderTopic(spark, work_folder(spark, "topic"), CARRIED)
+    publish(read_table(spark, data_dir, "api_responses"), FIRST_DAY, LAST_DAY, topic)
+    return topic

@@ -1,26 +1,16 @@
-"""The jobs over the weather service's responses, restated in DuckDB SQL."""
+"""The loads of the weather service's responses, restated in DuckDB SQL."""
 
 from skygauge.operators.messages_sql import INDEX_MEASURES_SQL
+from skygauge.operators.responses_sql import RECORDS_SQL
 from skygauge.plans.search_sql import daily_trend_sql
 from skygauge.schema import MEASURES
 
 _MEASURES = ", ".join(MEASURES)
 _ALL_PRESENT = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
-_ALIGNED = " AND ".join(f"len({name}) = len(times)" for name in MEASURES)
-
-_WITH_TIMES = """(
-    SELECT *, CASE WHEN interval_s > 0 THEN range(time_start, time_end, interval_s) END AS times
-    FROM (SELECT DISTINCT ON (response_id) * FROM api_responses))"""
-
-_RECORDS = f"""(
-    SELECT response_id, station_id, request_date, fetched_at,
-           make_timestamp(unnest(times) * 1000000) AS date,
-           {", ".join(f"unnest({name}) AS {name}" for name in MEASURES)}
-    FROM {_WITH_TIMES} WHERE {_ALIGNED})"""
 
 PUBLISHED_MESSAGES_SQL = f"""
 SELECT response_id, station_id, strftime(date, '%Y-%m-%d %H:%M:%S') AS date, {_MEASURES}
-FROM {_RECORDS}
+FROM {RECORDS_SQL}
 WHERE request_date BETWEEN DATE '2020-01-01' AND DATE '2024-01-01' AND {_ALL_PRESENT}
 """
 
@@ -37,28 +27,7 @@ _TABLE_MEASURES = ", ".join(
 )
 
 BACKFILLED_READINGS_SQL = f"""
-SELECT station_id, date, response_id, {_TABLE_MEASURES} FROM {_RECORDS}
+SELECT station_id, date, response_id, {_TABLE_MEASURES} FROM {RECORDS_SQL}
 QUALIFY row_number() OVER (
     PARTITION BY station_id, date ORDER BY fetched_at DESC, response_id DESC) = 1
 """
-
-RESPONSE_AUDIT_SQL = f"""
-SELECT response_id, station_id, request_date, len(times) AS points,
-       len([x FOR x IN flatten([{_MEASURES}]) IF x IS NULL OR NOT isfinite(x)]) AS missing_values,
-       CASE WHEN points IS NULL THEN 'no_axis' WHEN points = 0 THEN 'empty'
-            WHEN ({_ALIGNED}) IS NOT TRUE THEN 'ragged'
-            WHEN missing_values > 0 THEN 'holes' ELSE 'ok' END AS status
-FROM {_WITH_TIMES}
-"""
-
-MISSING_DAYS_SQL = """
-WITH missing AS (
-    SELECT station_id, DATE '2020-01-01' + unnest(range(1462))::INT AS day
-    FROM stations WHERE feed = 'api'
-    EXCEPT SELECT station_id, request_date FROM api_responses WHERE len(temperature_2m) > 0
-), runs AS (
-    SELECT *, day - row_number() OVER (PARTITION BY station_id ORDER BY day)::INT AS run
-    FROM missing)
-SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days
-FROM runs GROUP BY station_id, run
-"""

@@ -6,12 +6,19 @@ hits rather than a first page. Null, NaN and infinite values never match or ente
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.numbers import finite, is_positive
 from skygauge.functions.times import recent_days, within_days
-from skygauge.operators.buckets import daily_histogram, histogram, top_rows, top_terms
+from skygauge.operators.buckets import (
+    daily_histogram,
+    doc_count,
+    histogram,
+    top_rows,
+    top_terms,
+    top_terms_and_rest,
+)
 from skygauge.sources.tables import read_table
 
 # The moment that the ready-made reports on "the last 30 days" look back from.
@@ -21,7 +28,9 @@ WARM_RANGE = (20, 30)
 BUCKET_DEGREES = 5
 PAGE_SIZE = 10
 
-MEAN_TEMPERATURE = f"avg({finite('temperature_2m')}) AS avg_temperature"
+
+def mean_temperature() -> Column:
+    return F.avg(finite("temperature_2m")).alias("avg_temperature")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +49,7 @@ def preview_documents(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE)
 
 def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of documents, to monitor indexing."""
-    return _documents(spark, data_dir).selectExpr("count(*) AS doc_count")
+    return _documents(spark, data_dir).agg(doc_count())
 
 
 def temperature_range_search(
@@ -69,14 +78,14 @@ def last_30_days_search(
 
 def average_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature of all readings."""
-    return _documents(spark, data_dir).selectExpr(MEAN_TEMPERATURE)
+    return _documents(spark, data_dir).agg(mean_temperature())
 
 
 def humidity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest relative humidity of all readings."""
-    humidity = finite("relative_humidity_2m")
-    return _documents(spark, data_dir).selectExpr(
-        f"double(max({humidity})) AS max_humidity", f"double(min({humidity})) AS min_humidity"
+    humidity = finite("relative_humidity_2m").cast("double")
+    return _documents(spark, data_dir).agg(
+        F.max(humidity).alias("max_humidity"), F.min(humidity).alias("min_humidity")
     )
 
 
@@ -89,7 +98,7 @@ def temperature_histogram(
 
 def temperature_trend(documents: DataFrame) -> DataFrame:
     """The number of documents and their mean temperature per UTC day, empty days included."""
-    return daily_histogram(documents, "date", MEAN_TEMPERATURE)
+    return daily_histogram(documents, "date", mean_temperature())
 
 
 def daily_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,18 +108,17 @@ def daily_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_weather_codes(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
     """The most frequent weather codes, and how many readings have another one."""
-    return top_terms(_documents(spark, data_dir), "weather_code", size)
+    return top_terms_and_rest(_documents(spark, data_dir), "weather_code", size)
 
 
 def temperature_by_weather_code(
     spark: SparkSession, data_dir: str, size: int = PAGE_SIZE
 ) -> DataFrame:
     """The mean temperature under each of the most frequent weather codes."""
-    codes = top_terms(_documents(spark, data_dir), "weather_code", size, MEAN_TEMPERATURE)
-    return codes.drop("other_doc_count")
+    return top_terms(_documents(spark, data_dir), "weather_code", size, mean_temperature())
 
 
 def top_rain_readings(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The single readings with the most rain."""
-    most_rain = F.expr(finite("rain")).desc_nulls_last()
+    most_rain = finite("rain").desc_nulls_last()
     return top_rows(_documents(spark, data_dir), size, most_rain, F.asc("doc_id"))

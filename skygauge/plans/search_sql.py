@@ -47,7 +47,8 @@ WITH codes AS (
 
 TOP_CODES_SQL = f"""{_RANKED_CODES}
 SELECT position, weather_code, doc_count,
-       (SELECT coalesce(sum(doc_count), 0)::BIGINT FROM codes WHERE position > 10) AS other_doc_count
+       (SELECT coalesce(sum(doc_count), 0)::BIGINT FROM codes
+        WHERE position > 10) AS other_doc_count
 FROM codes WHERE position <= 10
 """
 

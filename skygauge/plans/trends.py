@@ -1,42 +1,54 @@
 """Each station's readings as a time series: regular, smoothed, and cut into spells of rain."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.times import hour_number, hour_start
 from skygauge.operators.readings import temperature_readings, wet_hours
 from skygauge.operators.series import interpolate_gaps, trailing_day, with_runs
 from skygauge.sources.tables import read_table
 
 
-def hourly_series_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 12) -> DataFrame:
+def hourly_temperatures(rows: DataFrame, max_gap_hours: int = 12) -> DataFrame:
     """Each station's mean temperature per hour, with short gaps bridged and long ones left."""
-    hourly = (
-        temperature_readings(read_table(spark, data_dir, "weather_rows"))
-        .groupBy(*exprs("station_id", f"{hour_number('date')} AS hour"))
-        .agg(*exprs("avg(temperature_2m) AS temperature"))
+    observed = (
+        temperature_readings(rows)
+        .groupBy("station_id", hour_number("date").alias("hour"))
+        .agg(F.avg("temperature_2m").alias("temperature"))
     )
-    return interpolate_gaps(hourly, "temperature", max_gap_hours).selectExpr(
-        "station_id", f"{hour_start('hour')} AS hour_start", "temperature", "filled"
+    return interpolate_gaps(observed, "temperature", max_gap_hours).select(
+        "station_id", hour_start("hour").alias("hour_start"), "temperature", "filled"
     )
 
 
-def rolling_24h_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_temperatures(rows: DataFrame) -> DataFrame:
     """For every reading, its station's mean and extreme temperatures over the past 24 hours."""
-    readings = temperature_readings(read_table(spark, data_dir, "weather_rows"))
-    return trailing_day(readings, "temperature_2m").withColumnsRenamed(
-        {"mean": "avg_temperature", "lowest": "min_temperature", "highest": "max_temperature"}
-    )
+    names = {"mean": "avg_temperature", "lowest": "min_temperature", "highest": "max_temperature"}
+    return trailing_day(temperature_readings(rows), "temperature_2m").withColumnsRenamed(names)
 
 
-def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def wet_spells(documents: DataFrame) -> DataFrame:
     """Each station's unbroken runs of wet hours. A dry or missing hour ends one."""
-    spell = exprs(
-        f"{hour_start('min(hour)')} AS first_hour",
-        f"{hour_start('max(hour)')} AS last_hour",
-        "int(count(*)) AS hours",
-        "sum(rain) AS total_rain",
-        "double(max(rain)) AS peak_rain",
-    )
-    wet = wet_hours(read_table(spark, data_dir, "weather_docs"))
-    return with_runs(wet, ["station_id"]).groupBy("station_id", "run").agg(*spell).drop("run")
+    runs = with_runs(wet_hours(documents), ["station_id"]).groupBy("station_id", "run")
+    return runs.agg(
+        hour_start(F.min("hour")).alias("first_hour"),
+        hour_start(F.max("hour")).alias("last_hour"),
+        F.count("*").cast("int").alias("hours"),
+        F.sum("rain").alias("total_rain"),
+        F.max("rain").cast("double").alias("peak_rain"),
+    ).drop("run")
+
+
+def hourly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's readings as a regular hourly temperature series per station."""
+    return hourly_temperatures(read_table(spark, data_dir, "weather_rows"))
+
+
+def rolling_24h_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's temperatures, smoothed over each station's past 24 hours."""
+    return trailing_temperatures(read_table(spark, data_dir, "weather_rows"))
+
+
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's spells of rain in the index, with their length, total and peak."""
+    return wet_spells(read_table(spark, data_dir, "weather_docs"))

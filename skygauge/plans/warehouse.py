@@ -3,22 +3,27 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import finite
-from skygauge.functions.times import month_start
-from skygauge.operators.readings import REGION, UNKNOWN, distinct_readings, hourly_readings
-from skygauge.schema import MEASURES, READING_KEY, ROW, STATION, TABLE_TYPES, casts
+from skygauge.functions.times import day_of, month_of
+from skygauge.operators.readings import (
+    UNKNOWN,
+    distinct_readings,
+    has_station,
+    hourly_readings,
+    region_name,
+)
+from skygauge.schema import MEASURES, READING_KEY, ROW, STATION, TABLE_TYPES, conform, ddl
 from skygauge.session import run_together, work_folder
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import Snapshots
-from skygauge.sources.tables import read_parquet, read_table
+from skygauge.sources.tables import read_parquet, read_table, read_tables
+
+_FACT_KEYS = {"source_id": "bigint", "day_key": "int", "condition_key": "bigint"}
 
 STAR_TABLES = {
-    "fact_reading": READING_KEY
-    | {"source_id": "bigint", "day_key": "int", "condition_key": "bigint"}
-    | TABLE_TYPES
-    | {"year": "int"},
+    "fact_reading": READING_KEY | _FACT_KEYS | TABLE_TYPES | {"year": "int"},
     "dim_station": STATION,
     "dim_day": {"day_key": "int", "day": "date", "year": "int", "month": "int", "weekday": "int"},
     "dim_condition": {"condition_key": "bigint", "label": "string", "condition_group": "string"},
@@ -28,19 +33,33 @@ STAR_TABLES = {
 # The condition key of a reading without a code. All other keys are the codes themselves.
 NO_CONDITION = -(2**63)
 
+# The figures of the daily summary, each an aggregate of one measure's finite values.
+_DAILY_FIGURES = {
+    "min_temperature": (F.min, "temperature_2m"),
+    "max_temperature": (F.max, "temperature_2m"),
+    "avg_temperature": (F.avg, "temperature_2m"),
+    "avg_humidity": (F.avg, "relative_humidity_2m"),
+    "total_rain": (F.sum, "rain"),
+    "total_snowfall": (F.sum, "snowfall"),
+}
+_DAILY_MEASURES = {measure: ROW[measure] for _, measure in _DAILY_FIGURES.values()}
+_KEPT_READING = {"date": ROW["date"], "id": ROW["id"]} | _DAILY_MEASURES
+
+DAILY_SUMMARY = {
+    "station_id": "bigint",
+    "day": "date",
+    "hours": "int",
+    **dict.fromkeys(_DAILY_FIGURES, "double"),
+    "kept": f"array<struct<{ddl(_KEPT_READING)}>>",
+}
+
 
 def extract(rows: DataFrame, staging: Snapshots) -> DataFrame:
     """Replace the staged copy of the table, and read it back. A failed run leaves the old one."""
-    staging.replace(rows.selectExpr(*casts(ROW)))
+    staging.replace(conform(rows, ROW))
     return staging.read(ROW)
 
 
-def extract_relational_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a data folder's whole relational table to staging files, and read those back."""
-    staging = Snapshots(spark, work_folder(spark, "staging"))
-    return extract(read_table(spark, data_dir, "weather_rows"), staging)
-
-
 class StarSchema:
     """One fact per station and date, with dimensions of stations, days and conditions.
 
@@ -62,9 +81,9 @@ class StarSchema:
                 "dim_station": _station_dimension(facts, stations),
                 "dim_day": _day_dimension(facts),
                 "dim_condition": _condition_dimension(facts, codes),
-                "rows_without_station": rows.where("station_id IS NULL"),
+                "rows_without_station": rows.where(~has_station()),
             }
-            writes = (partial(t.write.parquet, f"{version}/{name}") for name, t in tables.items())
+            writes = (partial(tables[name].write.parquet, f"{version}/{name}") for name in tables)
             run_together(self.spark, *writes)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -80,7 +99,7 @@ class StarSchema:
             .join(tables["dim_day"].select("day_key"), "day_key")
             .join(tables["dim_condition"], "condition_key")
             .join(tables["dim_station"], "station_id")
-            .selectExpr(*READING_KEY, "source_id", "day_key", "region", "condition_group", *MEASURES)
+            .select(*READING_KEY, "source_id", "day_key", "region", "condition_group", *MEASURES)
         )
 
     def _read(self, version: str, name: str) -> DataFrame:
@@ -88,44 +107,32 @@ class StarSchema:
 
 
 def _facts(rows: DataFrame) -> DataFrame:
-    return distinct_readings(rows, *MEASURES).selectExpr(
+    return distinct_readings(rows, *MEASURES).select(
         *READING_KEY,
-        "id AS source_id",
-        "year(date) * 10000 + month(date) * 100 + day(date) AS day_key",
-        f"coalesce(weather_code, {NO_CONDITION}L) AS condition_key",
-        *(f"{finite(name)} AS {name}" for name in MEASURES),
-        "year(date) AS year",
+        F.col("id").alias("source_id"),
+        (F.year("date") * 10_000 + F.month("date") * 100 + F.day("date")).alias("day_key"),
+        F.coalesce("weather_code", F.lit(NO_CONDITION)).alias("condition_key"),
+        *(finite(name).alias(name) for name in MEASURES),
+        F.year("date").alias("year"),
     )
 
 
 def _station_dimension(facts: DataFrame, stations: DataFrame) -> DataFrame:
     everyone = stations.join(facts.select("station_id").distinct(), "station_id", "full")
-    return everyone.selectExpr(*(f"{REGION} AS region" if n == "region" else n for n in STATION))
+    return everyone.withColumn("region", region_name())
 
 
 def _day_dimension(facts: DataFrame) -> DataFrame:
-    days = facts.selectExpr("day_key", "date(date) AS day").distinct()
-    return days.selectExpr(
-        "*", "year(day) AS year", "month(day) AS month", "weekday(day) + 1 AS weekday"
+    days = facts.select("day_key", day_of("date").alias("day")).distinct()
+    return days.withColumns(
+        {"year": F.year("day"), "month": F.month("day"), "weekday": F.weekday("day") + 1}
     )
 
 
 def _condition_dimension(facts: DataFrame, codes: DataFrame) -> DataFrame:
     listed = codes.withColumnRenamed("weather_code", "condition_key")
-    return listed.join(facts.select("condition_key").distinct(), "condition_key", "full").fillna(
-        UNKNOWN, ["label", "condition_group"]
-    )
-
-
-def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a data folder's table into a new star schema, and read the joined facts back."""
-    star = StarSchema(spark, work_folder(spark, "warehouse"))
-    star.load(
-        read_table(spark, data_dir, "weather_rows"),
-        read_table(spark, data_dir, "stations"),
-        read_table(spark, data_dir, "weather_codes"),
-    )
-    return star.readings()
+    every_code = listed.join(facts.select("condition_key").distinct(), "condition_key", "full")
+    return every_code.fillna(UNKNOWN, ["label", "condition_group"])
 
 
 class DailySummary:
@@ -135,22 +142,9 @@ class DailySummary:
     going back to the rows of the source that were loaded before.
     """
 
-    _MEASURES = ("temperature_2m", "relative_humidity_2m", "rain", "snowfall")
-    _FIGURES = {
-        "min_temperature": f"min({finite('temperature_2m')})",
-        "max_temperature": f"max({finite('temperature_2m')})",
-        "avg_temperature": f"avg({finite('temperature_2m')})",
-        "avg_humidity": f"avg({finite('relative_humidity_2m')})",
-        "total_rain": f"sum({finite('rain')})",
-        "total_snowfall": f"sum({finite('snowfall')})",
-    }
-    _KEPT = ("date", "id", *_MEASURES)
-
     def __init__(self, spark: SparkSession, folder: str):
-        kept = ", ".join(f"{name}: {ROW[name]}" for name in self._KEPT)
-        schema = {"station_id": "bigint", "day": "date", "hours": "int"}
-        schema |= dict.fromkeys(self._FIGURES, "double") | {"kept": f"array<struct<{kept}>>"}
-        self.table = KeyedTable(spark, folder, schema, ["station_id", "day"], month_start("day"))
+        keys = ["station_id", "day"]
+        self.table = KeyedTable(spark, folder, DAILY_SUMMARY, keys, period=month_of("day"))
 
     def refresh(self, rows: DataFrame) -> None:
         """Merge the rows whose id is above the highest one loaded so far.
@@ -158,27 +152,41 @@ class DailySummary:
         That id is committed together with the figures, so a run that stopped can be repeated.
         """
         last_id = self.table.progress.get("last_id")
-        fresh = rows if last_id is None else rows.where(f"id > {last_id}")
-        newest_id, months = fresh.selectExpr("max(id)", f"collect_set({month_start('date')})").first()
+        fresh = rows if last_id is None else rows.where(F.col("id") > last_id)
+        month_names = F.collect_set(month_of("date")).cast("array<string>")
+        newest_id, months = fresh.agg(F.max("id"), month_names).first()
         if newest_id is None:
             return
-        fresh = fresh.where(f"id <= {newest_id}").selectExpr("station_id", *self._KEPT)
-        touched = fresh.selectExpr("station_id", "date(date) AS day").distinct()
+        fresh = fresh.where(F.col("id") <= newest_id).select("station_id", *_KEPT_READING)
+        touched = fresh.select("station_id", day_of("date").alias("day")).distinct()
         loaded_before = (
-            self.table.read(map(str, months))
-            .join(touched, ["station_id", "day"], "left_semi")
-            .selectExpr("station_id", "inline(kept)")
+            self.table.read(months)
+            .join(touched, self.table.keys, "left_semi")
+            .select("station_id", F.inline("kept"))
         )
-        self.table.merge(self._summarise(fresh.union(loaded_before)), last_id=newest_id)
+        self.table.merge(_summarise(fresh.union(loaded_before)), last_id=newest_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("kept")
 
-    def _summarise(self, rows: DataFrame) -> DataFrame:
-        figures = exprs(
-            "count(*) AS hours",
-            *(f"{figure} AS {name}" for name, figure in self._FIGURES.items()),
-            f"collect_list(struct({', '.join(self._KEPT)})) AS kept",
-        )
-        hourly = hourly_readings(rows, "id", *self._MEASURES)
-        return hourly.groupBy(*exprs("station_id", "date(date) AS day")).agg(*figures)
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    hourly = hourly_readings(rows, "id", *_DAILY_MEASURES)
+    return hourly.groupBy("station_id", day_of("date").alias("day")).agg(
+        F.count("*").alias("hours"),
+        *(of(finite(measure)).alias(name) for name, (of, measure) in _DAILY_FIGURES.items()),
+        F.collect_list(F.struct(*_KEPT_READING)).alias("kept"),
+    )
+
+
+def extract_relational_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a data folder's whole relational table to staging files, and read those back."""
+    staging = Snapshots(spark, work_folder(spark, "staging"))
+    return extract(read_table(spark, data_dir, "weather_rows"), staging)
+
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a data folder's table into a new star schema, and read the joined facts back."""
+    star = StarSchema(spark, work_folder(spark, "warehouse"))
+    star.load(*read_tables(spark, data_dir, "weather_rows", "stations", "weather_codes"))
+    return star.readings()

@@ -3,6 +3,8 @@
 A schema is a dict from column name to Spark SQL type, in column order.
 """
 
+from pyspark.sql import DataFrame
+
 Schema = dict[str, str]
 
 # The measures of a record, in the order in which messages and archive lines carry them.
@@ -34,8 +36,11 @@ ARCHIVE_TYPES = TABLE_TYPES | {"weather_code": "bigint"}
 READING_KEY = {"station_id": "bigint", "date": "timestamp_ntz"}
 # Of two messages about the same reading, the one that is higher in these columns is the newer.
 ARRIVAL = {"received_at": "timestamp_ntz", "message_id": "bigint"}
+# Likewise for two responses of the weather service.
+FETCH = {"fetched_at": "timestamp_ntz", "response_id": "bigint"}
 TOPIC_POSITION = {"message_id": "bigint", "topic_partition": "int", "topic_offset": "bigint"}
 
+RECORD = {"date": "string"} | dict.fromkeys(MEASURES, "double")
 MESSAGE = TOPIC_POSITION | {
     "received_at": "timestamp_ntz",
     "station_id": "bigint",
@@ -72,6 +77,6 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
 
 
-def casts(schema: Schema) -> list[str]:
-    """Select expressions that give a DataFrame exactly the columns and types of the schema."""
-    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in schema.items()]
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The rows with exactly the columns and types of the schema."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))

@@ -85,9 +85,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]

@@ -1,11 +1,12 @@
 """The CSV archive: headerless records of the 13 fields in record order, null as empty text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skygauge.functions.columns import evaluated_once
+from skygauge.functions.columns import evaluated_once, first_match
 from skygauge.functions.times import parse_date
-from skygauge.schema import ARCHIVE_RECORD, ARCHIVE_TYPES, MEASURES, ddl
+from skygauge.schema import ARCHIVE_RECORD, ARCHIVE_TYPES, MEASURES, conform, ddl
 
 # New archives also say who sent a record, and in which message.
 ARCHIVE_COLUMNS = ARCHIVE_RECORD | {"station_id": "bigint", "message_id": "bigint"}
@@ -18,20 +19,19 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The form of a sound line: any text, then a number or nothing for each measure, quoted or not.
 _TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _NUMBER_FORMS = {
     "bigint": r"(?:[+-]?[0-9]++)?",
     "double": r"(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)?",
 }
-_SOUND_LINE = r"\A{}{}\z".format(
-    _TEXT_FIELD,
-    "".join(',(?>"{0}"|{0})'.format(_NUMBER_FORMS[kind]) for kind in ARCHIVE_TYPES.values()),
-)
+_NUMBER_FIELDS = {kind: f'(?>"{form}"|{form})' for kind, form in _NUMBER_FORMS.items()}
+_SOUND_LINE = ",".join([_TEXT_FIELD, *(_NUMBER_FIELDS[kind] for kind in ARCHIVE_TYPES.values())])
 
 
 def archive_writer(records: DataFrame, path: str) -> DataStreamWriter:
     """A stream writer that appends records to the archive, each exactly once."""
-    writer = records.selectExpr(*ARCHIVE_COLUMNS).writeStream
+    writer = conform(records, ARCHIVE_COLUMNS).writeStream
     return writer.format("csv").options(path=path, **_DIALECT)
 
 
@@ -47,13 +47,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     empty or a number. Otherwise it is 'ok', or 'no_date' if its date is not well-formed. The
     line's form is checked first because the CSV parser alone takes '1d' or 'Inf' for numbers.
     """
-    kept = lines.columns
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'damage')"""
-    fields = f"from_csv(line, '{ddl(ARCHIVE_RECORD)}, damage string', {options})"
-    status = "CASE WHEN record IS NULL THEN 'malformed' WHEN date IS NULL THEN 'no_date' ELSE 'ok' END"
+    options = {"escape": '"', "columnNameOfCorruptRecord": "damage"}
+    fields = F.from_csv("line", f"{ddl(ARCHIVE_RECORD)}, damage string", options)
+    faults = {"malformed": F.isnull("record"), "no_date": F.isnull("date")}
+    status = first_match(faults).otherwise("ok").alias("status")
     return (
-        lines.selectExpr(*kept, f"IF(line RLIKE r'{_SOUND_LINE}', {fields}, NULL) AS fields")
-        .selectExpr(*kept, "IF(fields.damage IS NULL, fields, NULL) AS record")
-        .selectExpr(*kept, evaluated_once("record", f"{parse_date('record.date')} AS date"))
-        .selectExpr(*kept, f"{status} AS status", "date", *(f"record.{m}" for m in MEASURES))
+        lines.withColumn("fields", F.when(F.col("line").rlike(rf"\A{_SOUND_LINE}\z"), fields))
+        .withColumn("record", F.when(F.isnull("fields.damage"), F.col("fields")))
+        .select(*lines.columns, evaluated_once("record", parse_date("record.date").alias("date")))
+        .select(*lines.columns, status, "date", *(f"record.{name}" for name in MEASURES))
     )

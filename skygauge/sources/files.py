@@ -1,10 +1,15 @@
 """The few file operations that jobs need, on any file system that Spark can reach.
 
-There is deliberately no way to delete anything.
+There is deliberately no way to delete or overwrite anything.
 """
 
+import json
 import uuid
+from bisect import bisect_left
+from functools import cached_property
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,48 +25,33 @@ class Location:
 
     def qualified(self) -> str:
         """The absolute path, with its file system's scheme."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
+        return self._file_system.makeQualified(self._java_path).toString()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._java_path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._java_path).getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of this folder's entries that start with it."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            file_system.listStatus(path)
-        )
-        # One string for the whole listing saves several calls to the JVM per entry.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
-        folder = file_system.makeQualified(path).toString()
-        names = (entry[:-1] for entry in listing.split(f"{folder}/")[1:])
+        entries = self._file_system.listStatus(self._java_path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._java_path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this entry. The target must not exist."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
-        if file_system.exists(target_path):
+        if target.exists():
             raise FileExistsError(f"another writer has created {target.path}")
-        if not file_system.rename(path, target_path):
+        if not self._file_system.rename(self._java_path, target._java_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._file_system.open(self._java_path)
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -70,17 +60,56 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create this small file, so that it appears either whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
+        stream = self._file_system.create(draft._java_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _java_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _resolve(self):
-        path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._java_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class Journal:
+    """A job's progress: a folder of numbered JSON records, of which the latest counts.
+
+    The latest is found by probing numbers, so a long history never has to be listed.
+    """
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self._count = 0
+        self._latest: dict[str, Any] = {}
+
+    def count(self) -> int:
+        """How many records there are."""
+        self._catch_up()
+        return self._count
+
+    def latest(self) -> dict[str, Any]:
+        """The last record; empty before the first."""
+        self._catch_up()
+        return self._latest
+
+    def record(self, **entry: Any) -> None:
+        number = self.count() + 1
+        self._file(number).write_text(json.dumps(entry))
+        self._count, self._latest = number, entry
+
+    def _catch_up(self) -> None:
+        ahead = 1
+        while self._file(self._count + ahead).exists():
+            ahead *= 2
+        if ahead > 1:
+            unseen = range(self._count + 1, self._count + ahead)
+            self._count += bisect_left(unseen, True, key=lambda n: not self._file(n).exists())
+            self._latest = json.loads(self._file(self._count).read_text())
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:010}.json"

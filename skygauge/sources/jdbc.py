@@ -1,4 +1,4 @@
-"""A table in a relational database, loaded exactly once per commit over JDBC."""
+"""Tables in a relational database: read in parallel, and loaded exactly once per commit."""
 
 import os
 import re
@@ -6,9 +6,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from skygauge.schema import Schema, casts
+from skygauge.schema import Schema, conform
+from skygauge.session import cached
+from skygauge.sources.stores import AppendTable
 
 _COLUMN_TYPES = {
     "bigint": "BIGINT",
@@ -18,6 +21,9 @@ _COLUMN_TYPES = {
 }
 _CREDENTIAL_VARIABLES = {"user": "SKYGAUGE_DB_USER", "password": "SKYGAUGE_DB_PASSWORD"}
 
+# The most tasks that talk to the database at once, unless told otherwise.
+_CONNECTIONS = 16
+
 
 def credentials_from_environment() -> dict[str, str]:
     """The connection properties set in ``SKYGAUGE_DB_USER`` and ``SKYGAUGE_DB_PASSWORD``."""
@@ -37,13 +43,36 @@ def create_database(
             connection.createStatement().execute(f'CREATE DATABASE "{_identifier(name)}"')
 
 
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    schema: Schema,
+    properties: Mapping[str, str],
+    connections: int = _CONNECTIONS,
+) -> DataFrame:
+    """The given columns of a table, fetched in parallel by ranges of the first, its numeric key."""
+    table, key, properties = _identifier(name), next(iter(schema)), dict(properties)
+    bounds = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}) bounds"
+    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
+    rows = spark.read.options(preferTimestampNTZ=True, fetchsize=10_000).jdbc(
+        url,
+        table,
+        column=key,
+        lowerBound=lowest or 0,
+        upperBound=(highest or 0) + 1,
+        numPartitions=connections,
+        properties=properties,
+    )
+    return conform(rows, schema)
+
+
 class JdbcTable:
     """The database counterpart of a ``SerialTable``, created if missing.
 
     The database generates the first column. Tasks load a batch in parallel into a staging table,
-    and one transaction then moves it over and records the commit's name.
-
-    :param connections: the most tasks that talk to the database at once.
+    and one transaction then moves it over and records the commit's name. The rows of a batch
+    must differ, as they do in their message id: equal ones count as the work of a retried task.
     """
 
     def __init__(
@@ -53,7 +82,7 @@ class JdbcTable:
         name: str,
         schema: Schema,
         properties: Mapping[str, str],
-        connections: int = 16,
+        connections: int = _CONNECTIONS,
     ):
         self.spark = spark
         self.url = url
@@ -61,45 +90,43 @@ class JdbcTable:
         self.schema = schema
         self.connections = connections
         self._properties = dict(properties)
-        self._id, *others = schema
+        id_column, *others = schema
         self._values = {column: schema[column] for column in others}
         self._commits = f"{name}_commits"
-        key = f"{self._id} BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+        key = f"{id_column} BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
         self._create_if_missing(self.name, f"{key}, {self._value_columns()}")
         self._create_if_missing(self._commits, "commit_name VARCHAR(200) PRIMARY KEY")
 
-    def insert(self, rows: DataFrame, commit: str) -> None:
+    def append(self, rows: DataFrame, commit: str) -> None:
         """Append rows that have no id yet. A repeated commit is skipped."""
-        if self._has(commit):
+        if self.has(commit):
             return
         columns = ", ".join(self._values)
         with self._staging_table() as staging:
-            writer = rows.selectExpr(*casts(self._values)).write
+            writer = conform(rows, self._values).write
             writer = writer.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, staging, "append", self._properties)
             with self._transaction() as connection:
                 _prepared(connection, f"INSERT INTO {self._commits} VALUES (?)", commit).execute()
-                # A task that was retried may have staged its rows twice.
                 connection.createStatement().execute(
                     f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
                 )
 
+    def append_or_set_aside(
+        self, rows: DataFrame, accepted: Column, refused: AppendTable, commit: str
+    ) -> None:
+        """Append the ``accepted`` rows here, and all others to ``refused``."""
+        with cached(rows):
+            # This goes first to compute the rows on all cores, not on the database's few.
+            refused.append(rows.where(~accepted.eqNullSafe(True)), commit)
+            self.append(rows.where(accepted), commit)
+
     def read(self) -> DataFrame:
-        """All rows, fetched in parallel by ranges of the id."""
-        bounds = f"(SELECT min({self._id}) AS lowest, max({self._id}) AS highest FROM {self.name}) b"
-        lowest, highest = self.spark.read.jdbc(self.url, bounds, properties=self._properties).first()
-        rows = self.spark.read.option("preferTimestampNTZ", True).jdbc(
-            self.url,
-            self.name,
-            column=self._id,
-            lowerBound=lowest or 0,
-            upperBound=(highest or 0) + 1,
-            numPartitions=self.connections,
-            properties=self._properties,
+        return read_database_table(
+            self.spark, self.url, self.name, self.schema, self._properties, self.connections
         )
-        return rows.selectExpr(*casts(self.schema))
 
-    def _has(self, commit: str) -> bool:
+    def has(self, commit: str) -> bool:
         query = f"SELECT 1 FROM {self._commits} WHERE commit_name = ?"
         with self._transaction() as connection:
             return _prepared(connection, query, commit).executeQuery().next()
@@ -124,7 +151,7 @@ class JdbcTable:
                 connection.createStatement().execute(f"DROP TABLE {table}")
 
     @contextmanager
-    def _transaction(self):
+    def _transaction(self) -> Iterator[JavaObject]:
         with _connection(self.spark, self.url, self._properties) as connection:
             connection.setAutoCommit(False)
             try:
@@ -136,7 +163,9 @@ class JdbcTable:
 
 
 @contextmanager
-def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
+def _connection(
+    spark: SparkSession, url: str, properties: Mapping[str, str]
+) -> Iterator[JavaObject]:
     java_properties = spark._jvm.java.util.Properties()
     for key, value in properties.items():
         java_properties.setProperty(key, value)
@@ -147,13 +176,13 @@ def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
         connection.close()
 
 
-def _prepared(connection, sql: str, parameter: str):
+def _prepared(connection: JavaObject, sql: str, parameter: str) -> JavaObject:
     statement = connection.prepareStatement(sql)
     statement.setString(1, parameter)
     return statement
 
 
-def _strings(result_set, column: str) -> list[str]:
+def _strings(result_set: JavaObject, column: str) -> list[str]:
     values = []
     while result_set.next():
         values.append(result_set.getString(column))

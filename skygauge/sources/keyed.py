@@ -1,40 +1,48 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table.
+"""Upserts on plain Parquet, which has no ``MERGE INTO``, at a cost that follows the change.
 
-A merge writes only its own rows, as a layer partitioned by period, and then commits a small
-JSON list of the layers in use. Readers pick the winning row of each key, but only in periods
-with several layers. A period that has gathered too many is rewritten as one.
+A merge writes only its own rows, as a layer partitioned by period, and then records the layers
+in use. Readers pick the winning row of each key, but only in periods with several layers. When a
+period has gathered too many, its small recent layers are folded into one.
 """
 
-import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skygauge.operators.readings import latest_per_key
-from skygauge.schema import Schema, casts
-from skygauge.sources.files import Location
+from skygauge.schema import Schema, conform
+from skygauge.sources.files import Journal, Location
 from skygauge.sources.tables import read_parquet
 
+# The names of each period's layers, oldest first.
+_Layers = dict[str, list[str]]
+
+# Which merge wrote a row, and whether it holds the key or removes it.
 _BOOKKEEPING = {"merge_no": "bigint", "live": "boolean"}
 
+# Most of a batch falls into the current period, whose rows are salted over this many writers.
+# Adaptive execution joins small shares up again, and splits large ones further.
+_WRITERS_PER_PERIOD = 8
+
+
+class Merged(NamedTuple):
+    """The rows of a merge as they were written, and the periods they fell into, in order."""
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    layers: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, object] = field(default_factory=dict)
+    periods: list[str]
+    rows: DataFrame
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time. It is empty until the first merge.
 
-    :param period: expression over the key columns that partitions the table, such as the month
-        of a time. Its values must be usable as folder names.
+    :param period: a function of the key that partitions the table, such as the month of a time.
+        Its values must be usable as folder names.
     :param precedence: columns whose highest values decide between rows of one key, whichever
         was merged first. Otherwise the later merge wins.
-    :param max_layers: how many layers a period may have before it is rewritten.
+    :param max_layers: how many layers a period may have before some are folded.
     """
 
     def __init__(
@@ -42,114 +50,123 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        keys: Sequence[str],
-        period: str | None = None,
-        precedence: Sequence[str] = (),
+        keys: Collection[str],
+        period: Column | None = None,
+        precedence: Collection[str] = (),
         max_layers: int = 16,
     ):
         self.spark = spark
-        self.folder = Location(spark, path)
         self.schema = schema
         self.keys = list(keys)
         self.period = period
         self.precedence = list(precedence)
         self.max_layers = max_layers
-        numbers = (self.folder / "_versions").names("version-")
-        self._known = self._load(int(numbers[-1])) if numbers else _Version()
+        self._data = Location(spark, path) / "data"
+        self._journal = Journal(Location(spark, path) / "_merges")
 
     @property
-    def progress(self) -> Mapping[str, object]:
+    def progress(self) -> dict[str, Any]:
         """What merges have recorded about their input; it commits together with their rows."""
-        return self._current().progress
+        return self._journal.latest().get("progress", {})
 
     def periods(self, since: str = "") -> list[str]:
         """The periods that were written to, from ``since`` on."""
-        return sorted(period for period in self._current().layers if period >= since)
+        return sorted(period for period in self._layers if period >= since)
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some periods."""
-        layers = self._current().layers
+        layers = self._layers
         if periods is not None:
             layers = {period: layers[period] for period in periods if period in layers}
-        return self._winners(layers).selectExpr(*self.schema)
+        return self._winners(layers).where("live").drop(*_BOOKKEEPING)
 
-    def merge(self, rows: DataFrame, **progress: object) -> tuple[list[str], DataFrame]:
-        """Insert or replace ``rows``, which hold each key once.
+    def merge(self, rows: DataFrame, **progress: Any) -> Merged:
+        """Insert or replace ``rows``, which hold each key once."""
+        added = self._commit(self._flagged(rows, live=True), progress)
+        return Merged(list(added), read_parquet(self.spark, self.schema, *self._folders(added)))
 
-        Returns the periods they fell into, and the rows as written.
-        """
-        layer, periods = self._commit(self._flagged(rows, live=True), progress)
-        folders = self._folders(dict.fromkeys(periods, [layer]))
-        return periods, read_parquet(self.spark, self.schema, *folders)
-
-    def exchange(self, old_rows: DataFrame, new_rows: DataFrame, **progress: object) -> None:
+    def exchange(self, old_rows: DataFrame, new_rows: DataFrame, **progress: Any) -> None:
         """Remove the keys of ``old_rows`` and merge ``new_rows``, in one commit."""
         changes = self._flagged(old_rows, live=False).union(self._flagged(new_rows, live=True))
         self._commit(latest_per_key(changes, self.keys, ["live"]), progress)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, to expire while no writer is running."""
-        data = self.folder / "data"
         written = {
-            f"{data.path}/{layer}/period={period}"
-            for layer in data.names()
-            for period in (data / layer).names("period=")
+            folder for layer in self._data.names() for folder in self._folders(self._list(layer))
         }
-        return sorted(written.difference(self._folders(self._current().layers)))
+        return sorted(written.difference(self._folders(self._layers)))
+
+    @property
+    def _layers(self) -> _Layers:
+        return self._journal.latest().get("layers", {})
 
     def _flagged(self, rows: DataFrame, live: bool) -> DataFrame:
-        merge_no = self._current().number + 1
-        return rows.selectExpr(*casts(self.schema), f"{merge_no}L AS merge_no", f"{live} AS live")
-
-    def _commit(self, changes: DataFrame, progress: dict[str, object]) -> tuple[str, list[str]]:
-        current = self._current()
-        layer, periods = self._write_layer(changes)
-        layers = current.layers | {p: [*current.layers.get(p, []), layer] for p in periods}
-        crowded = {p: names for p, names in layers.items() if len(names) > self.max_layers}
-        if crowded:
-            rewritten, remaining = self._write_layer(self._winners(crowded))
-            layers = {p: names for p, names in layers.items() if p not in crowded}
-            layers |= {p: [rewritten] for p in remaining}
-        version = _Version(current.number + 1, layers, current.progress | progress)
-        self._version_file(version.number).write_text(json.dumps(asdict(version)))
-        self._known = version
-        return layer, periods
-
-    def _write_layer(self, rows: DataFrame) -> tuple[str, list[str]]:
+        merge_no = F.lit(self._journal.count() + 1).cast("bigint")
+        return conform(rows, self.schema).withColumns({"merge_no": merge_no, "live": F.lit(live)})
+
+    def _commit(self, changes: DataFrame, progress: dict[str, Any]) -> _Layers:
+        added = self._write(changes)
+        layers = self._folded(_stacked(self._layers, added))
+        self._journal.record(layers=layers, progress=self.progress | progress)
+        return added
+
+    def _folded(self, layers: _Layers) -> _Layers:
+        recent = {
+            period: names[self._first_to_fold(period, names) :]
+            for period, names in layers.items()
+            if len(names) > self.max_layers
+        }
+        if not recent:
+            return layers
+        older = {period: layers[period][: -len(names)] for period, names in recent.items()}
+        # A removal has to stay while an older layer may still hold its key.
+        hides_rows = self._period_name().isin([period for period in older if older[period]])
+        folded = self._write(self._winners(recent).where(F.col("live") | hides_rows))
+        return _stacked(layers | older, folded)
+
+    def _first_to_fold(self, period: str, names: list[str]) -> int:
+        """Spare the layers that outweigh all later ones, so that a row is rewritten rarely."""
+        sizes = [self._folder(period, name).size() for name in names]
+        first = 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return first
+
+    def _write(self, rows: DataFrame) -> _Layers:
         layer = uuid.uuid4().hex
-        folder = self.folder / "data" / layer
-        if self.period:
-            rows = rows.selectExpr("*", f"string({self.period}) AS period")
-            rows.hint("rebalance", "period").write.partitionBy("period").parquet(folder.path)
+        if self.period is None:
+            rows.write.parquet(self._folder("all", layer).path)
         else:
-            rows.write.parquet(f"{folder.path}/period=all")
-        return layer, folder.names("period=")
+            salt = F.pmod(F.hash(self.keys[0]), _WRITERS_PER_PERIOD)
+            shares = rows.withColumns({"period": self._period_name(), "salt": salt})
+            writer = shares.hint("rebalance", "period", "salt").drop("salt").write
+            writer.partitionBy("period").parquet((self._data / layer).path)
+        return self._list(layer)
 
-    def _winners(self, layers: Mapping[str, list[str]]) -> DataFrame:
+    def _winners(self, layers: _Layers) -> DataFrame:
         schema = self.schema | _BOOKKEEPING
-        settled = self._folders({p: names for p, names in layers.items() if len(names) == 1})
-        contested = self._folders({p: names for p, names in layers.items() if len(names) > 1})
-        rows = read_parquet(self.spark, schema, *settled)
-        if contested:
-            rivals = read_parquet(self.spark, schema, *contested)
-            order = [*self.precedence, "merge_no"]
-            rows = rows.unionByName(latest_per_key(rivals, self.keys, order))
-        return rows.where("live")
+        contested = {period: names for period, names in layers.items() if len(names) > 1}
+        settled = {period: names for period, names in layers.items() if period not in contested}
+        rows = read_parquet(self.spark, schema, *self._folders(settled))
+        if not contested:
+            return rows
+        rivals = read_parquet(self.spark, schema, *self._folders(contested))
+        return rows.union(latest_per_key(rivals, self.keys, [*self.precedence, "merge_no"]))
+
+    def _period_name(self) -> Column:
+        return F.lit("all") if self.period is None else self.period.cast("string")
+
+    def _list(self, layer: str) -> _Layers:
+        return {period: [layer] for period in (self._data / layer).names("period=")}
 
     def _folders(self, layers: Mapping[str, list[str]]) -> list[str]:
-        return [
-            f"{self.folder.path}/data/{layer}/period={period}"
-            for period, names in layers.items()
-            for layer in names
-        ]
+        return [self._folder(period, name).path for period in layers for name in layers[period]]
 
-    def _current(self) -> _Version:
-        while self._version_file(self._known.number + 1).exists():
-            self._known = self._load(self._known.number + 1)
-        return self._known
+    def _folder(self, period: str, layer: str) -> Location:
+        return self._data / layer / f"period={period}"
 
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._version_file(number).read_text()))
 
-    def _version_file(self, number: int) -> Location:
-        return self.folder / "_versions" / f"version-{number:010}"
+def _stacked(below: _Layers, above: _Layers) -> _Layers:
+    layers = {period: below.get(period, []) + above.get(period, []) for period in below | above}
+    return {period: names for period, names in layers.items() if names}

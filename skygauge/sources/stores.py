@@ -5,27 +5,23 @@ of a write, and nothing that was stored earlier is touched. A store has one writ
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.schema import Schema, casts
-from skygauge.sources.files import Location
+from skygauge.schema import Schema, conform
+from skygauge.sources.files import Journal, Location
 from skygauge.sources.tables import read_parquet
 
+# ``monotonically_increasing_id`` holds the task's number above this many bits of row number.
+ROW_BITS = 33
+
 # Ids are dealt out in turn to this many write tasks; larger writes are coalesced to it.
 _ID_STRIDE = 1 << 14
 
 
-@contextmanager
-def publishing(folder: Location, name: str) -> Iterator[str]:
-    """Yield a path to write to, which becomes ``folder / name`` if the block succeeds."""
-    draft = folder / f"_draft-{uuid.uuid4().hex}"
-    yield draft.path
-    draft.move_to(folder / name)
-
-
 def new_commit(purpose: str) -> str:
     """A commit name that was never used before."""
     return f"{purpose}-{uuid.uuid4().hex}"
@@ -40,52 +36,99 @@ class AppendTable:
         self.schema = schema
         self.folder.make_folder()
 
-    def append(self, rows: DataFrame, commit: str) -> None:
-        if not self._commit_folder(commit).exists():
-            with publishing(self.folder, f"commit={commit}") as path:
-                rows.selectExpr(*casts(self.schema)).write.parquet(path)
+    def has(self, commit: str) -> bool:
+        return self._commit_folder(commit).exists()
 
     def read(self, commit: str | None = None) -> DataFrame:
         """All rows, or those of one commit."""
         folder = self._commit_folder(commit) if commit else self.folder
         return read_parquet(self.spark, self.schema, folder.path)
 
+    def append(self, rows: DataFrame, commit: str) -> None:
+        if not self.has(commit):
+            draft = _new_draft(self.folder)
+            conform(self._completed(rows, commit), self.schema).write.parquet(draft.path)
+            self.publish(draft, commit)
+
+    def append_or_set_aside(
+        self, rows: DataFrame, accepted: Column, refused: "AppendTable", commit: str
+    ) -> None:
+        """Append the ``accepted`` rows here, and all others to ``refused``.
+
+        One write, partitioned by the verdict, serves both tables, so the rows are computed once
+        and never cached. The tables must lie on the same file system.
+        """
+        if self.has(commit):
+            return
+        judged = self._completed(rows, commit).withColumn("accepted", accepted.eqNullSafe(True))
+        # A column that only one table has is left empty for the other, which might not fit it.
+        holders = dict.fromkeys(self.schema, "accepted")
+        holders |= {name: "true" if name in holders else "NOT accepted" for name in refused.schema}
+        columns = (
+            f"IF({holders[name]}, CAST({name} AS {sql_type}), NULL) AS {name}"
+            for name, sql_type in (self.schema | refused.schema).items()
+        )
+        draft = _new_draft(self.folder)
+        judged.selectExpr(*columns, "accepted").write.partitionBy("accepted").parquet(draft.path)
+        if not refused.has(commit):
+            refused.publish(draft / "accepted=false", commit)
+        self.publish(draft / "accepted=true", commit)
+
+    def publish(self, draft: Location, commit: str) -> None:
+        """Make a draft that this run has written a commit. One without rows has no folder yet."""
+        draft.make_folder()
+        draft.move_to(self._commit_folder(commit))
+
+    def _completed(self, rows: DataFrame, commit: str) -> DataFrame:
+        """The rows with the columns that the table fills in by itself."""
+        return rows
+
     def _commit_folder(self, commit: str) -> Location:
         return self.folder / f"commit={commit}"
 
 
 class SerialTable(AppendTable):
-    """An :class:`AppendTable` whose first column is a generated id.
+    """An :class:`AppendTable` that gives an id to rows that come without one.
 
     Ids are positive, unique and higher in later commits. They have gaps, so that each task can
     number its own rows without a shuffle.
+
+    :param id_columns: the columns that hold the id, by default the first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, id_columns: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
-        self._id = next(iter(schema))
-        self._last_id = 0
-        self._seen_commits: set[str] = set()
-
-    def insert(self, rows: DataFrame, commit: str) -> None:
-        """Append rows that have no id yet."""
-        self.append(self.with_new_ids(rows), commit)
-
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """The rows with ids above all stored ones, to be appended as the next commit."""
-        row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
-        new_id = f"{self.last_id() + 1}L + {row_in_task} * {_ID_STRIDE} + spark_partition_id()"
-        return rows.coalesce(_ID_STRIDE).selectExpr(f"{new_id} AS {self._id}", "*")
+        self.id_columns = id_columns or list(schema)[:1]
+        self._journal = Journal(self.folder / "_ids")
 
     def last_id(self) -> int:
-        """The highest id stored, or 0. Only commits not looked at before are read."""
-        commits = set(self.folder.names("commit=")) - self._seen_commits
-        if commits:
-            paths = (self._commit_folder(commit).path for commit in commits)
-            ids = read_parquet(self.spark, {self._id: "bigint"}, *paths)
-            self._last_id = max(self._last_id, ids.selectExpr(f"max({self._id})").first()[0] or 0)
-            self._seen_commits |= commits
-        return self._last_id
+        """The highest id stored, or 0.
+
+        The journal has the highest id before the last commit, so only that commit is read. All
+        ids are read only after rows have brought their own.
+        """
+        latest = self._journal.latest()
+        if not latest:
+            return self._highest_id(self.read()) if self.folder.size() else 0
+        if not self.has(latest["commit"]):
+            return latest["above"]
+        return max(latest["above"], self._highest_id(self.read(latest["commit"])))
+
+    def _completed(self, rows: DataFrame, commit: str) -> DataFrame:
+        if self.id_columns[0] in rows.columns:
+            if self._journal.latest():
+                self._journal.record()
+            return rows
+        last_id = self.last_id()
+        self._journal.record(commit=commit, above=last_id)
+        row_in_task = F.monotonically_increasing_id() % (1 << ROW_BITS)
+        new_id = row_in_task * _ID_STRIDE + F.spark_partition_id() + (last_id + 1)
+        return rows.coalesce(_ID_STRIDE).withColumns(dict.fromkeys(self.id_columns, new_id))
+
+    def _highest_id(self, rows: DataFrame) -> int:
+        return rows.select(F.greatest(F.max(self.id_columns[0]), F.lit(0))).first()[0]
 
 
 class Snapshots:
@@ -98,10 +141,10 @@ class Snapshots:
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Yield a folder to fill, which becomes the current version if the block succeeds."""
-        versions = self.folder.names("version=")
-        number = int(versions[-1]) + 1 if versions else 1
-        with publishing(self.folder, f"version={number:010}") as path:
-            yield path
+        number = max(map(int, self.folder.names("version=")), default=0) + 1
+        draft = _new_draft(self.folder)
+        yield draft.path
+        draft.move_to(self.folder / f"version={number:010}")
 
     def replace(self, rows: DataFrame) -> None:
         with self.next_version() as path:
@@ -113,3 +156,7 @@ class Snapshots:
 
     def read(self, schema: Schema) -> DataFrame:
         return read_parquet(self.spark, schema, *self.versions()[-1:])
+
+
+def _new_draft(store: Location) -> Location:
+    return store / "_drafts" / uuid.uuid4().hex

@@ -32,6 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for jobs that spend far longer on a row than the scan does."""
     size = Location(spark, table_path(data_dir, name)).size()

@@ -10,6 +10,7 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skygauge.functions.times import utc_time
 from skygauge.schema import MESSAGE, Schema, ddl
@@ -72,27 +73,25 @@ class FolderTopic:
         if not location.exists():
             raise FileNotFoundError(f"there is no topic at {self.path}")
         reader = self.spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
-        # Files need not follow offsets, so only a batch of all new files keeps their order.
-        if not in_offset_order:
-            reader = reader.options(**self._batch_limit())
-        return spread(reader.parquet(self.path), location.size())
+        if in_offset_order:
+            # Files need not follow offsets, so only a batch of all new files keeps their order.
+            return reader.parquet(self.path)
+        return spread(reader.options(**self._batch_limit()).parquet(self.path), location.size())
 
     def send(self, messages: DataFrame, commit: str) -> None:
         """Publish once per commit name. Forwarded messages keep their position and arrival."""
-        if "message_id" in messages.columns:
-            self._log.append(messages, commit)
-            return
-        arrivals = self._log.with_new_ids(messages).selectExpr(
-            "*",
-            f"pmod(hash(station_id), {self.partitions}) AS topic_partition",
-            "message_id AS topic_offset",
-            f"{utc_time('current_timestamp()')} AS received_at",
-        )
-        self._log.append(arrivals, commit)
+        if "message_id" not in messages.columns:
+            arrival = {
+                "topic_partition": F.pmod(F.hash("station_id"), self.partitions),
+                "received_at": utc_time(F.current_timestamp()),
+            }
+            messages = messages.withColumns(arrival)
+        self._log.append(messages, commit)
 
     @cached_property
     def _log(self) -> SerialTable:
-        return SerialTable(self.spark, self.path, MESSAGE | self.carried)
+        numbered = ("message_id", "topic_offset")
+        return SerialTable(self.spark, self.path, MESSAGE | self.carried, numbered)
 
     def _batch_limit(self) -> dict[str, int]:
         if self.files_per_batch:
@@ -138,27 +137,28 @@ class KafkaTopic:
 
 def from_broker_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as messages."""
-    return records.selectExpr(
-        f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS message_id",
-        "`partition` AS topic_partition",
-        "`offset` AS topic_offset",
-        f"{utc_time('`timestamp`')} AS received_at",
-        "try_cast(string(key) AS bigint) AS station_id",
+    partition, offset = F.col("partition"), F.col("offset")
+    return records.select(
+        (F.shiftleft(offset, _PARTITION_BITS) + partition).alias("message_id"),
+        partition.alias("topic_partition"),
+        offset.alias("topic_offset"),
+        utc_time("timestamp").alias("received_at"),
+        F.col("key").cast("string").try_cast("bigint").alias("station_id"),
         "value",
     )
 
 
 def to_broker_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, with their other columns as headers."""
-    headers = ", ".join(
-        f"named_struct('key', '{name}', 'value', binary(string({name})))"
+    headers = (
+        F.struct(F.lit(name), F.col(name).cast("string"))
         for name in messages.columns
         if name not in ("station_id", "value")
     )
-    return messages.selectExpr(
-        "binary(string(station_id)) AS key",
+    return messages.select(
+        F.col("station_id").cast("string").cast("binary").alias("key"),
         "value",
-        f"CAST(array({headers}) AS array<struct<key: string, value: binary>>) AS headers",
+        F.array(*headers).cast("array<struct<key: string, value: binary>>").alias("headers"),
     )
 
 

@@ -1,10 +1,12 @@
 """Frost alerts: raised when a station reaches freezing, cleared once it has thawed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import EARLIER_ROWS, exprs
 from skygauge.functions.numbers import is_plausible_temperature
+from skygauge.functions.times import day_of
 from skygauge.operators.readings import latest_per_key
+from skygauge.operators.series import rows_before
 from skygauge.schema import ARRIVAL, READING_KEY
 from skygauge.session import cached
 from skygauge.sources.keyed import KeyedTable
@@ -32,10 +34,7 @@ class FrostAlerts(LiveView):
         "min_temperature": "double",
         "daily_lows": "array<struct<date: timestamp_ntz, temperature_2m: double>>",
     }
-    # Filed by their end, the alerts that a batch can change lie in the latest days or in 'open',
-    # which sorts after every day.
     keys = ("station_id", "opened_at", "closed_at")
-    period = "coalesce(string(date(closed_at)), 'open')"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -43,42 +42,54 @@ class FrostAlerts(LiveView):
             spark,
             f"{folder}/readings",
             READING_KEY | ARRIVAL | {"temperature_2m": "double"},
-            keys=list(READING_KEY),
-            period="date(date)",
-            precedence=list(ARRIVAL),
+            keys=READING_KEY,
+            period=day_of("date"),
+            precedence=ARRIVAL,
         )
 
+    def period(self) -> Column:
+        # Filed by their end, the alerts that a batch can change lie in the latest days or in
+        # 'open', which sorts after every day.
+        return F.coalesce(day_of("closed_at").cast("string"), F.lit("open"))
+
     def changes(self, topic: Topic) -> DataFrame:
         plausible = timely_readings(topic).where(is_plausible_temperature("temperature_2m"))
-        return plausible.selectExpr(*self.readings.schema)
+        return plausible.select(*self.readings.schema)
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        days, changed = self.readings.merge(latest_per_key(batch, list(READING_KEY), list(ARRIVAL)))
-        if not days:
-            return
-        first_days = changed.groupBy("station_id").agg(*exprs("date(min(date)) AS first_day"))
-        with cached(first_days):
-            readings = (
-                self.readings.read(self.readings.periods(since=days[0]))
-                .join(first_days, "station_id")
-                .where("date(date) >= first_day")
-                .select("station_id", "date", "temperature_2m")
-            )
-            outdated = (
-                self.table.read(self.table.periods(since=days[0]))
-                .join(first_days, "station_id")
-                .where("closed_at IS NULL OR date(closed_at) >= first_day")
-            )
-            earlier_lows = (
-                outdated.selectExpr("station_id", "first_day", "inline(daily_lows)")
-                .where("date(date) < first_day")
-                .drop("first_day")
-            )
-            self.table.exchange(outdated, frost_alerts(readings.union(earlier_lows)))
+        is_first = not self.readings.periods()
+        days, changed = self.readings.merge(latest_per_key(batch, READING_KEY, list(ARRIVAL)))
+        if is_first:
+            self.table.merge(frost_alerts(changed))
+        elif days:
+            first_day = day_of(F.min("date")).alias("first_day")
+            with cached(changed.groupBy("station_id").agg(first_day)) as first_days:
+                self._revise(first_days, since=days[0])
 
     def read(self) -> DataFrame:
         return super().read().drop("daily_lows")
 
+    def _revise(self, first_days: DataFrame, since: str) -> None:
+        """Replace each station's alerts from its ``first_day`` on, none before ``since``."""
+        first_day = F.col("first_day")
+        readings = (
+            self.readings.read(self.readings.periods(since))
+            .join(first_days, "station_id")
+            .where(day_of("date") >= first_day)
+            .select("station_id", "date", "temperature_2m")
+        )
+        outdated = (
+            self.table.read(self.table.periods(since))
+            .join(first_days, "station_id")
+            .where(F.isnull("closed_at") | (day_of("closed_at") >= first_day))
+        )
+        earlier_lows = (
+            outdated.select("station_id", first_day, F.inline("daily_lows"))
+            .where(day_of("date") < first_day)
+            .drop("first_day")
+        )
+        self.table.exchange(outdated, frost_alerts(readings.union(earlier_lows)))
+
 
 def frost_alerts(readings: DataFrame) -> DataFrame:
     """The alerts in temperatures that are unique by station and date.
@@ -86,40 +97,40 @@ def frost_alerts(readings: DataFrame) -> DataFrame:
     Each day of a station is followed by itself. Only its first and its unfinished piece can
     belong to an alert of another day, so at most two rows a day meet in one task per station.
     """
-    is_cold = f"temperature_2m <= {OPENS_AT_DEGREES}"
-    is_thawed = f"temperature_2m >= {CLOSES_AT_DEGREES}"
-    events = readings.where(f"{is_cold} OR {is_thawed}").selectExpr(
+    date, temperature = F.col("date"), F.col("temperature_2m")
+    is_cold, is_thawed = temperature <= OPENS_AT_DEGREES, temperature >= CLOSES_AT_DEGREES
+    events = readings.where(is_cold | is_thawed).select(
         "station_id",
-        "date(date) AS stretch",
-        "date",
-        f"IF({is_cold}, date, NULL) AS opened_at",
-        f"IF({is_thawed}, date, NULL) AS closed_at",
-        f"IF({is_cold}, temperature_2m, NULL) AS min_temperature",
+        day_of(date).alias("stretch"),
+        date,
+        F.when(is_cold, date).alias("opened_at"),
+        F.when(is_thawed, date).alias("closed_at"),
+        F.when(is_cold, temperature).alias("min_temperature"),
     )
-    is_complete = "thaws > 0 AND closed_at IS NOT NULL"
+    has_frost, is_first_of_day = F.isnotnull("opened_at"), F.col("thaws") == 0
+    is_whole_alert = ~is_first_of_day & F.isnotnull("closed_at")
     pieces = (
-        _up_to_each_thaw(events, "min(date) AS date")
-        .where("opened_at IS NOT NULL OR thaws = 0")
-        .selectExpr("* EXCEPT (stretch, thaws)", f"IF({is_complete}, date, NULL) AS stretch")
+        _up_to_each_thaw(events, F.min(date).alias("date"))
+        .where(has_frost | is_first_of_day)
+        .withColumn("stretch", F.when(is_whole_alert, date))
     )
-    low = "struct(opened_at AS date, min_temperature AS temperature_2m)"
-    lows = f"sort_array(collect_list({low}) FILTER (WHERE opened_at IS NOT NULL)) AS daily_lows"
-    return _up_to_each_thaw(pieces, lows).where("opened_at IS NOT NULL").drop("stretch", "thaws")
+    lows = F.sort_array(F.collect_list(F.when(has_frost, F.struct("opened_at", "min_temperature"))))
+    alerts = _up_to_each_thaw(pieces, lows.alias("daily_lows"))
+    return alerts.where(has_frost).drop("stretch", "thaws")
 
 
-def _up_to_each_thaw(pieces: DataFrame, extra: str) -> DataFrame:
+def _up_to_each_thaw(pieces: DataFrame, extra: Column) -> DataFrame:
     """Within each station and ``stretch``, merge the pieces in date order up to each closing."""
-    earlier = f"PARTITION BY station_id, stretch ORDER BY date {EARLIER_ROWS}"
-    merged = exprs(
-        "min(opened_at) AS opened_at",
-        "max(closed_at) AS closed_at",
-        "min(min_temperature) AS min_temperature",
-        extra,
-    )
+    earlier = rows_before(Window.partitionBy("station_id", "stretch").orderBy("date"))
     return (
-        pieces.selectExpr("*", f"count(closed_at) OVER ({earlier}) AS thaws")
+        pieces.withColumn("thaws", F.count("closed_at").over(earlier))
         .groupBy("station_id", "stretch", "thaws")
-        .agg(*merged)
+        .agg(
+            F.min("opened_at").alias("opened_at"),
+            F.max("closed_at").alias("closed_at"),
+            F.min("min_temperature").alias("min_temperature"),
+            extra,
+        )
     )
 
 

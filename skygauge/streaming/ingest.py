@@ -1,17 +1,18 @@
 """From the topic into the three stores: CSV archive, document index and relational table.
 
 Each store has a query and a checkpoint of its own, so each sees every message and can stop and
-restart alone. None of them shuffles a message.
+restart alone. Each decodes and writes a batch in a single pass.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import finite
 from skygauge.operators.messages import decode_for_archive
 from skygauge.schema import DEAD_LETTER, RECORD_FIELDS
@@ -47,7 +48,7 @@ def start_archive(
     if not attached.exists():
         if from_latest and not topic.can_seek_to_end:
             # Notes the backlog's files as done in the checkpoint, without opening any.
-            run_to_end(start(archive_writer(records.where("false"), archive), checkpoint))
+            run_to_end(start(archive_writer(records.where(F.lit(False)), archive), checkpoint))
         attached.write_text("")
     return start(archive_writer(records, archive), checkpoint, every)
 
@@ -62,7 +63,7 @@ class FanOut:
     table: TableSink
 
     @classmethod
-    def at(cls, topic: Topic, folder: str, table: TableSink | None = None) -> "FanOut":
+    def at(cls, topic: Topic, folder: str, table: TableSink | None = None) -> Self:
         table = table or TableSink.at(topic.spark, folder)
         return cls(topic, folder, IndexSink.at(topic.spark, folder), table)
 
@@ -95,17 +96,17 @@ class FanOut:
             "index": (self.index.documents.read(), self.index.dead_letters.read()),
             "table": (self.table.rows.read(), self.table.dead_letters.read()),
         }
-        return reduce(DataFrame.union, (_sink_summary(sink, *rows) for sink, rows in stores.items()))
+        summaries = (_sink_summary(sink, *tables) for sink, tables in stores.items())
+        return reduce(DataFrame.union, summaries)
 
 
 def _sink_summary(sink: str, stored: DataFrame, refused: DataFrame) -> DataFrame:
-    records = stored.selectExpr("true AS kept", "station_id", "temperature_2m")
-    return records.union(refused.selectExpr("false", "NULL", "NULL")).selectExpr(
-        f"'{sink}' AS sink",
-        "count_if(kept) AS stored",
-        "count_if(NOT kept) AS refused",
-        "count(DISTINCT station_id) AS stations",
-        f"avg({finite('temperature_2m')}) AS avg_temperature",
+    return _kept_or_not(stored, refused.select()).select(
+        F.lit(sink).alias("sink"),
+        F.count_if("kept").alias("stored"),
+        F.count_if(~F.col("kept")).alias("refused"),
+        F.count_distinct("station_id").alias("stations"),
+        F.avg(finite("temperature_2m")).alias("avg_temperature"),
     )
 
 
@@ -114,28 +115,31 @@ def partition_ledger(index: IndexSink) -> DataFrame:
 
     ``stored + refused = distinct_offsets`` shows that no restart wrote anything twice.
     """
-    position = ("topic_partition", "topic_offset")
-    stored = index.documents.read().selectExpr(*position, "true AS kept", "repaired")
-    refused = index.dead_letters.read().selectExpr(*position, "false", "false")
-    totals = exprs(
-        "count_if(kept) AS stored",
-        "count_if(NOT kept) - count_if(repaired) AS refused",
-        "count(DISTINCT topic_offset) AS distinct_offsets",
-        "min(topic_offset) AS first_offset",
-        "max(topic_offset) AS last_offset",
+    records = _kept_or_not(index.documents.read(), index.dead_letters.read())
+    return records.groupBy("topic_partition").agg(
+        F.count_if("kept").alias("stored"),
+        (F.count_if(~F.col("kept")) - F.count_if("repaired")).alias("refused"),
+        F.count_distinct("topic_offset").alias("distinct_offsets"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
     )
-    return stored.union(refused).groupBy("topic_partition").agg(*totals)
+
+
+def _kept_or_not(stored: DataFrame, refused: DataFrame) -> DataFrame:
+    kept = stored.withColumn("kept", F.lit(True))
+    return kept.unionByName(refused.withColumn("kept", F.lit(False)), allowMissingColumns=True)
 
 
 def delivery_totals(deliveries: DataFrame) -> DataFrame:
     """The per-batch delivery reports added up, with zeros for outcomes that never occurred."""
-    totals = ", ".join(
-        f"struct('{outcome}' AS outcome, "
-        f"coalesce(sum(messages) FILTER (WHERE outcome = '{outcome}'), 0) AS messages, "
-        f"coalesce(sum(value_bytes) FILTER (WHERE outcome = '{outcome}'), 0) AS value_bytes)"
-        for outcome in OUTCOMES
+    one_row = deliveries.sparkSession.range(1, numPartitions=1)
+    zeros = one_row.select(F.explode(F.lit(list(OUTCOMES))), F.lit(0), F.lit(0))
+    return (
+        deliveries.select("outcome", "messages", "value_bytes")
+        .union(zeros)
+        .groupBy("outcome")
+        .agg(F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
     )
-    return deliveries.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")
 
 
 def archive_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +147,7 @@ def archive_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "archive")
     archive = f"{folder}/archive"
     run_to_end(start_archive(message_topic(spark, data_dir), archive, f"{folder}/checkpoint"))
-    return read_archive(spark, archive).selectExpr("station_id", *RECORD_FIELDS)
+    return read_archive(spark, archive).select("station_id", *RECORD_FIELDS)
 
 
 def new_index_of(topic: Topic, report: bool = False) -> IndexSink:
@@ -157,7 +161,7 @@ def new_index_of(topic: Topic, report: bool = False) -> IndexSink:
 def index_topic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's messages into a new index, and read its documents back."""
     documents = new_index_of(message_topic(spark, data_dir)).documents.read()
-    return documents.selectExpr("message_id", "station_id", *RECORD_FIELDS)
+    return documents.select("message_id", "station_id", *RECORD_FIELDS)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

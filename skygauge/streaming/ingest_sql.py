@@ -14,7 +14,7 @@ def _measures(weather_code: str) -> str:
     return ", ".join(f"{weather_code} AS {m}" if m == "weather_code" else m for m in MEASURES)
 
 
-_WHOLE_CODE = "CASE WHEN weather_code = trunc(weather_code) THEN try_cast(weather_code AS BIGINT) END"
+_WHOLE_CODE = "if(weather_code = trunc(weather_code), try_cast(weather_code AS BIGINT), NULL)"
 _TABLE_MEASURES = _measures("round(weather_code)::INT")
 
 ARCHIVED_RECORDS_SQL = f"""

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skygauge.operators.messages import good_readings
+from skygauge.operators.readings import has_station
 from skygauge.schema import Schema
 from skygauge.session import work_folder
 from skygauge.sources.keyed import KeyedTable
@@ -22,30 +24,41 @@ class LiveView(ABC):
     """A result table that a stream updates after every batch, and that can be read meanwhile.
 
     The table and the stream's checkpoint lie together in ``folder``. A view comes out the same
-    for any reading order, batch size and number of restarts.
+    for any reading order, batch size and number of restarts. ``large_state`` says that the state
+    of its stream grows with the number of stations.
     """
 
     schema: Schema
     keys: tuple[str, ...]
-    period: str | None = None
     output_mode = "update"
+    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/result", self.schema, self.keys, self.period)
+        self.table = KeyedTable(spark, f"{folder}/result", self.schema, self.keys, self.period())
 
     @abstractmethod
     def changes(self, topic: Topic) -> DataFrame:
         """The stream whose batches go to :meth:`store`."""
 
+    def period(self) -> Column | None:
+        """What the table is partitioned by, if anything."""
+        return None
+
     def store(self, batch: DataFrame, commit: str) -> None:
         """Bring the table up to date with one batch. Storing it again must change nothing."""
         self.table.merge(batch)
 
     def start(self, topic: Topic, every: str | None = None) -> StreamingQuery:
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(self.changes(topic), self.store, checkpoint, every, self.output_mode)
+        return start_batches(
+            self.changes(topic),
+            self.store,
+            f"{self.folder}/checkpoint",
+            every,
+            mode=self.output_mode,
+            large_state=self.large_state,
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -65,24 +78,14 @@ class LiveView(ABC):
 
 def station_readings(topic: Topic) -> DataFrame:
     """The stream of good messages that name their station."""
-    return good_readings(topic.stream().where("station_id IS NOT NULL"))
+    return good_readings(topic.stream().where(has_station()))
 
 
 def timely_readings(topic: Topic) -> DataFrame:
     """The :func:`station_readings` that arrived neither before their date nor too late."""
-    deadline = f"date + INTERVAL {int(MAX_DELAY.total_seconds())} SECONDS"
-    return station_readings(topic).where(f"received_at >= date AND received_at <= {deadline}")
-
+    date = F.col("date")
+    return station_readings(topic).where(F.col("received_at").between(date, date + MAX_DELAY))
 
-def with_expiry(readings: DataFrame, topic: Topic, end_hour: str) -> DataFrame:
-    """Add ``ends_at``, a grouping key that lets Spark free the state of finished groups.
 
-    ``end_hour`` is the hour number at which a group of :func:`timely_readings` ends. State is
-    freed only if the topic bounds its disorder, since a watermark would otherwise lose messages.
-    """
-    readings = readings.selectExpr("*", f"timestamp_seconds(({end_hour}) * 3600) AS ends_at")
-    if topic.max_disorder is None:
-        return readings
-    # A group ends less than a day after any of its readings, and so may run ahead of them.
-    horizon = MAX_DELAY + topic.max_disorder + timedelta(days=1)
-    return readings.withWatermark("ends_at", f"{int(horizon.total_seconds())} seconds")
+def message_count() -> Column:
+    return F.count("*").alias("messages")

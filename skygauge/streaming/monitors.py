@@ -7,14 +7,13 @@ its share. State holds one row per day, hour, code or station.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
-from skygauge.functions.times import hour_number, hour_start, seconds_between
+from skygauge.functions.times import day_of, hour_number, hour_start, seconds_between
 from skygauge.operators.buckets import top_rows
-from skygauge.operators.messages import good_readings, validate
+from skygauge.operators.messages import good_readings, is_accepted, validate
 from skygauge.operators.readings import latest_per_key
-from skygauge.schema import INDEX_TYPES, casts
+from skygauge.schema import ARRIVAL, INDEX_TYPES, conform
 from skygauge.sources.topics import Topic
-from skygauge.streaming.live import MAX_DELAY, LiveView, station_readings
+from skygauge.streaming.live import MAX_DELAY, LiveView, message_count, station_readings
 
 ON_TIME_SECONDS = 300
 
@@ -32,13 +31,13 @@ class DailyTemperature(LiveView):
     keys = ("day",)
 
     def changes(self, topic: Topic) -> DataFrame:
-        figures = exprs(
-            "count(*) AS messages",
-            "avg(temperature_2m) AS avg_temperature",
-            "min(temperature_2m) AS min_temperature",
-            "max(temperature_2m) AS max_temperature",
+        days = good_readings(topic.stream()).groupBy(day_of("date").alias("day"))
+        return days.agg(
+            message_count(),
+            F.avg("temperature_2m").alias("avg_temperature"),
+            F.min("temperature_2m").alias("min_temperature"),
+            F.max("temperature_2m").alias("max_temperature"),
         )
-        return good_readings(topic.stream()).groupBy(*exprs("date(date) AS day")).agg(*figures)
 
 
 class TopWeatherCodes(LiveView):
@@ -57,9 +56,9 @@ class TopWeatherCodes(LiveView):
     def changes(self, topic: Topic) -> DataFrame:
         return (
             good_readings(topic.stream())
-            .where("weather_code IS NOT NULL")
-            .groupBy(*exprs("int(weather_code) AS weather_code"))
-            .agg(*exprs("count(*) AS messages", "avg(temperature_2m) AS avg_temperature"))
+            .where(F.isnotnull("weather_code"))
+            .groupBy(F.col("weather_code").cast("int").alias("weather_code"))
+            .agg(message_count(), F.avg("temperature_2m").alias("avg_temperature"))
         )
 
     def store(self, batch: DataFrame, commit: str) -> None:
@@ -71,14 +70,12 @@ class CurrentConditions(LiveView):
 
     schema = {"station_id": "bigint", "message_id": "bigint", "date": "timestamp_ntz"} | INDEX_TYPES
     keys = ("station_id",)
+    large_state = True
 
     def changes(self, topic: Topic) -> DataFrame:
-        readings = station_readings(topic).where("date <= received_at")
-        return latest_per_key(
-            readings.selectExpr(*casts(self.schema), "received_at"),
-            self.keys,
-            ["date", "received_at", "message_id"],
-        )
+        readings = station_readings(topic).where(F.col("date") <= F.col("received_at"))
+        typed = conform(readings, self.schema | ARRIVAL)
+        return latest_per_key(typed, self.keys, ["date", *ARRIVAL])
 
 
 class ErrorRates(LiveView):
@@ -95,15 +92,15 @@ class ErrorRates(LiveView):
     keys = ("hour_start",)
 
     def changes(self, topic: Topic) -> DataFrame:
-        hour = exprs(f"{hour_start(hour_number('received_at'))} AS hour_start")
-        figures = exprs(
-            "count_if(status = 'ok') AS ok",
-            "count_if(status = 'decode_error') AS decode_errors",
-            "count_if(status = 'validation_error') AS validation_errors",
-            "count_if(status = 'processing_error') AS processing_errors",
-            "count_if(status != 'ok') / count(*) AS error_rate",
+        status, hour = F.col("status"), hour_start(hour_number("received_at"))
+        hours = validate(topic.stream()).groupBy(hour.alias("hour_start"))
+        return hours.agg(
+            F.count_if(is_accepted()).alias("ok"),
+            F.count_if(status == "decode_error").alias("decode_errors"),
+            F.count_if(status == "validation_error").alias("validation_errors"),
+            F.count_if(status == "processing_error").alias("processing_errors"),
+            (F.count_if(~is_accepted()) / F.count("*")).alias("error_rate"),
         )
-        return validate(topic.stream()).groupBy(*hour).agg(*figures)
 
 
 class ArrivalDelays(LiveView):
@@ -118,19 +115,18 @@ class ArrivalDelays(LiveView):
         "max_delay_s": "double",
     }
     keys = ("station_id",)
+    large_state = True
 
     def changes(self, topic: Topic) -> DataFrame:
-        limit = int(MAX_DELAY.total_seconds())
-        figures = exprs(
-            "count_if(delay < 0) AS early",
-            f"count_if(delay >= 0 AND delay <= {ON_TIME_SECONDS}) AS on_time",
-            f"count_if(delay > {ON_TIME_SECONDS} AND delay <= {limit}) AS late",
-            f"count_if(delay > {limit}) AS too_late",
-            "max(delay) AS max_delay_s",
+        delay, limit = F.col("delay"), MAX_DELAY.total_seconds()
+        delays = station_readings(topic).withColumn("delay", seconds_between("date", "received_at"))
+        return delays.groupBy("station_id").agg(
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay.between(0, ON_TIME_SECONDS)).alias("on_time"),
+            F.count_if((delay > ON_TIME_SECONDS) & (delay <= limit)).alias("late"),
+            F.count_if(delay > limit).alias("too_late"),
+            F.max(delay).alias("max_delay_s"),
         )
-        delay = f"{seconds_between('date', 'received_at')} AS delay"
-        delays = station_readings(topic).selectExpr("station_id", delay)
-        return delays.groupBy("station_id").agg(*figures)
 
 
 def stream_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """Jobs that pass messages on unchanged: to another topic, or to the console."""
 
+import math
 import time
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.columns import exprs
-from skygauge.schema import MESSAGE
+from skygauge.functions.columns import evaluated_once
+from skygauge.schema import MESSAGE, TOPIC_POSITION
 from skygauge.session import cached, work_folder
-from skygauge.sources.files import Location
-from skygauge.sources.stores import AppendTable
+from skygauge.sources.files import Journal, Location
+from skygauge.sources.stores import ROW_BITS, AppendTable
 from skygauge.sources.topics import FolderTopic, Topic, message_topic
 from skygauge.streaming.runner import run_to_end, start_batches
+from skygauge.streaming.sinks import value_bytes
 
 BATCH_NUMBER = {"batch_no": "bigint"}
-WATCHED_BATCH = {
+PARTITION_TRAFFIC = {
     "topic_partition": "int",
     "messages": "bigint",
     "value_bytes": "bigint",
@@ -26,11 +29,6 @@ WATCHED_BATCH = {
     "last_offset": "bigint",
 }
 
-_SHA256 = "sha2(value, 256) AS value_sha256"
-
-# ``monotonically_increasing_id`` holds the task's number above this many bits of row number.
-_ROW_BITS = 33
-
 
 def start_paced_replay(
     source: Topic,
@@ -42,47 +40,60 @@ def start_paced_replay(
 ) -> StreamingQuery:
     """Forward every message in batches of at most ``batch_limit``, pausing between them.
 
-    Each partition is sent in offset order, and ``batch_no`` is carried beside each message. The
-    limits of Spark's sources count files or are approximate, so what a source delivers is
-    queued in the checkpoint folder and cut exactly from there.
+    Each partition is sent in offset order, and ``batch_no`` is carried beside each message.
+    """
+    sender = _PacedSender(target, Location(source.spark, checkpoint), batch_limit, pause_seconds)
+    return start_batches(source.stream(in_offset_order=True), sender, checkpoint, every)
+
+
+class _PacedSender:
+    """A batch handler that queues what the source delivers, and sends it on in exact portions.
+
+    The limits of Spark's own sources can't do that: they count files, or are approximate.
     """
-    if batch_limit < 1:
-        raise ValueError("batch_limit must be at least 1")
-    spark = source.spark
-    queue = AppendTable(spark, f"{checkpoint}/queue", MESSAGE | {"place": "bigint"})
-    sent = Location(spark, f"{checkpoint}/sent")
-    next_send = time.monotonic()
-
-    def forward(messages: DataFrame, commit: str) -> None:
-        nonlocal next_send
+
+    def __init__(self, target: Topic, folder: Location, batch_limit: int, pause_seconds: float):
+        if batch_limit < 1:
+            raise ValueError("batch_limit must be at least 1")
+        self.target = target
+        self.batch_limit = batch_limit
+        self.pause_seconds = pause_seconds
+        self._queue = AppendTable(
+            folder.spark, f"{folder.path}/queue", MESSAGE | {"place": "bigint"}
+        )
+        self._receipts = Journal(folder / "sent")
+        self._next_send = time.monotonic()
+
+    def __call__(self, messages: DataFrame, commit: str) -> None:
         in_order = messages.orderBy("topic_offset", "topic_partition", "message_id")
-        queue.append(in_order.selectExpr("*", "monotonically_increasing_id() AS place"), commit)
-        sent_earlier = sum(not name.startswith(commit) for name in sent.names("batch-"))
-        for number, batch in enumerate(_exact_batches(queue.read(commit), batch_limit)):
-            name = f"{commit}-{number:010}"
-            receipt = sent / f"batch-{name}"
-            if not receipt.exists():
-                time.sleep(max(0.0, next_send - time.monotonic()))
-                target.send(batch.selectExpr("*", f"{sent_earlier + number}L AS batch_no"), name)
-                receipt.write_text("")
-                next_send = time.monotonic() + pause_seconds
-
-    return start_batches(source.stream(in_offset_order=True), forward, checkpoint, every)
-
-
-def _exact_batches(queued: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """Cut sorted rows after every ``limit``, by ranges of ``place`` that prune the scan."""
-    task = exprs(f"shiftright(place, {_ROW_BITS})")
-    sizes = sorted(queued.groupBy(*task).count().collect())
+        self._queue.append(in_order.withColumn("place", F.monotonically_increasing_id()), commit)
+        last = self._receipts.latest()
+        already_sent = last["portion"] if last.get("commit") == commit else 0
+        queued = self._queue.read(commit)
+        portions = enumerate(_portion_bounds(queued, self.batch_limit), start=1)
+        for portion, bounds in islice(portions, already_sent, None):
+            batch = queued.where(F.col("place").between(*bounds)).drop("place")
+            self._send(batch, f"{commit}-{portion:010}")
+            self._receipts.record(commit=commit, portion=portion)
+
+    def _send(self, batch: DataFrame, commit: str) -> None:
+        time.sleep(max(0.0, self._next_send - time.monotonic()))
+        self.target.send(batch.withColumn("batch_no", F.lit(self._receipts.count())), commit)
+        self._next_send = time.monotonic() + self.pause_seconds
+
+
+def _portion_bounds(queued: DataFrame, limit: int) -> Iterator[tuple[int, int]]:
+    """The first and last ``place`` of every ``limit`` rows, from the row count of each task."""
+    sizes = sorted(queued.groupBy(F.shiftright("place", ROW_BITS)).count().collect())
     starts = [0, *accumulate(size for _, size in sizes)]
 
     def place(rank: int) -> int:
         index = bisect_right(starts, rank) - 1
-        return (sizes[index][0] << _ROW_BITS) + rank - starts[index]
+        task, _ = sizes[index]
+        return (task << ROW_BITS) + rank - starts[index]
 
     for first in range(0, starts[-1], limit):
-        last = min(first + limit, starts[-1]) - 1
-        yield queued.where(F.col("place").between(place(first), place(last))).drop("place")
+        yield place(first), place(min(first + limit, starts[-1]) - 1)
 
 
 def start_resend_filter(
@@ -93,28 +104,31 @@ def start_resend_filter(
     Messages without station or value are left out. A resend has no time limit, so the state
     keeps a 32-byte fingerprint of every distinct message, spread over the executors' disks.
     """
-    key = ["station_id", "fingerprint"]
-    messages = (
+    sender = F.concat(F.col("station_id").cast("string"), F.lit(":")).cast("binary")
+    fingerprint = F.unhex(F.sha2(F.concat(sender, "value"), 256)).alias("fingerprint")
+    first_copies = (
         source.stream()
-        .where("station_id IS NOT NULL AND value IS NOT NULL")
-        .selectExpr("*", "unhex(sha2(value, 256)) AS fingerprint")
+        .where(F.isnotnull("station_id") & F.isnotnull("value"))
+        .select("*", evaluated_once(fingerprint))
+        .where(~_repeats_within_task("fingerprint"))
+        .dropDuplicates(["fingerprint"])
+        .drop("fingerprint")
     )
-    first_copies = _thin_out_copies(messages, key).dropDuplicates(key).drop("fingerprint")
-    return start_batches(first_copies, target.send, checkpoint, every)
+    return start_batches(first_copies, target.send, checkpoint, every, large_state=True)
 
 
-def _thin_out_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch, before the shuffle.
+def _repeats_within_task(key: str) -> Column:
+    """Whether an earlier row of the same Arrow batch has the key, to thin copies out early.
 
-    A streaming ``dropDuplicates`` has no such step of its own, and would send every copy from a
-    device that is stuck resending one message to the same task.
+    A streaming ``dropDuplicates`` has no such step before its shuffle, and would send every copy
+    from a device that is stuck resending one message to the same task.
     """
 
-    def first_of_each(batches):
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+    @F.pandas_udf("boolean")
+    def is_repeat(keys: pd.Series) -> pd.Series:
+        return keys.duplicated()
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return is_repeat.asNondeterministic()(key)
 
 
 def start_console(
@@ -131,35 +145,40 @@ def start_console(
     """
 
     def show(messages: DataFrame, commit: str) -> None:
-        traffic = messages.groupBy("topic_partition").agg(
-            *exprs(
-                "count(*) AS messages",
-                "coalesce(sum(length(value)), 0) AS value_bytes",
-                "min(topic_offset) AS first_offset",
-                "max(topic_offset) AS last_offset",
-            )
-        )
-        newest = messages.orderBy(F.desc("received_at"), F.desc("message_id")).limit(lines)
+        offset = F.col("topic_offset")
+        each = messages.select("topic_partition", F.lit(1), value_bytes(), offset, offset)
         print(f"Batch {commit}")
-        with cached(traffic):
+        with cached(_total_traffic(each.toDF(*PARTITION_TRAFFIC))) as traffic:
             traffic.orderBy("topic_partition").show(lines)
             if log:
                 log.append(traffic, commit)
-        readable = newest.selectExpr("* EXCEPT (value)", "make_valid_utf8(string(value)) AS value")
-        readable.show(lines, truncate=False)
+        newest = messages.orderBy(F.desc("received_at"), F.desc("message_id")).limit(lines)
+        readable = F.make_valid_utf8(F.col("value").cast("string"))
+        newest.withColumn("value", readable).show(lines, truncate=False)
 
     return start_batches(topic.stream(), show, checkpoint, every)
 
 
+def _total_traffic(traffic: DataFrame) -> DataFrame:
+    return traffic.groupBy("topic_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+    )
+
+
+def _value_sha256() -> Column:
+    return F.sha2("value", 256).alias("value_sha256")
+
+
 def paced_topic_replay(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Replay a data folder's messages into a new topic in equal batches, and list what arrived."""
     source, folder = message_topic(spark, data_dir), work_folder(spark, "replay")
     target = FolderTopic(spark, f"{folder}/topic", carried=BATCH_NUMBER).create()
-    batch_limit = max(1, -(-source.read().count() // batches))
+    batch_limit = max(1, math.ceil(source.read().count() / batches))
     run_to_end(start_paced_replay(source, target, f"{folder}/checkpoint", batch_limit, 0))
-    return target.read().selectExpr(
-        "message_id", "topic_partition", "topic_offset", _SHA256, "batch_no"
-    )
+    return target.read().select(*TOPIC_POSITION, _value_sha256(), "batch_no")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,18 +186,12 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "resends")
     target = FolderTopic(spark, f"{folder}/topic").create()
     run_to_end(start_resend_filter(message_topic(spark, data_dir), target, f"{folder}/checkpoint"))
-    return target.read().selectExpr("station_id", _SHA256, "message_id")
+    return target.read().select("station_id", _value_sha256(), "message_id")
 
 
 def print_stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a data folder's messages on the console, and return the traffic per partition."""
     folder = work_folder(spark, "console")
-    log = AppendTable(spark, f"{folder}/log", WATCHED_BATCH)
+    log = AppendTable(spark, f"{folder}/log", PARTITION_TRAFFIC)
     run_to_end(start_console(message_topic(spark, data_dir), f"{folder}/checkpoint", log=log))
-    totals = exprs(
-        "sum(messages) AS messages",
-        "sum(value_bytes) AS value_bytes",
-        "min(first_offset) AS first_offset",
-        "max(last_offset) AS last_offset",
-    )
-    return log.read().groupBy("topic_partition").agg(*totals)
+    return _total_traffic(log.read())

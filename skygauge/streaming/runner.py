@@ -7,7 +7,7 @@ what the topic holds and ends, which suits a scheduler. Either resumes from the
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +23,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,8 +38,12 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     mode: str = "append",
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Start passing each micro-batch of ``stream`` to ``handle``, at least once."""
+    """Start passing each micro-batch of ``stream`` to ``handle``, at least once.
+
+    ``large_state`` is kept on the executors' disks, unless the session has chosen otherwise.
+    """
     spark = stream.sparkSession
     writer_name = _writer_name(Location(spark, checkpoint))
 
@@ -47,7 +52,7 @@ def start_batches(
         # of skewed partitions. The union moves the batch to the caller's session.
         handle(no_rows(spark, dict(batch.dtypes)).union(batch), f"{writer_name}-{number:010}")
 
-    with _state_on_disk(spark):
+    with _state_on_disk(spark) if large_state else nullcontext():
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
         return start(writer, checkpoint, every)
 
@@ -73,7 +78,7 @@ def _writer_name(checkpoint: Location) -> str:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen otherwise, keep the state of new queries off the heap."""
+    """A query copies the session's settings when it starts, so they are needed only that long."""
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])

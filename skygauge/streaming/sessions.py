@@ -1,12 +1,14 @@
 """When each station was online."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import EARLIER_ROWS, exprs
-from skygauge.functions.times import hour_number
+from skygauge.functions.times import HOUR, day_of, hour_number
+from skygauge.operators.readings import has_station
+from skygauge.operators.series import rows_before
 from skygauge.session import cached
 from skygauge.sources.topics import Topic
-from skygauge.streaming.live import LiveView
+from skygauge.streaming.live import LiveView, message_count
 
 
 class StationSessions(LiveView):
@@ -24,63 +26,60 @@ class StationSessions(LiveView):
         "last_received": "timestamp_ntz",
         "messages": "bigint",
     }
-    # Filed by their end, the sessions that new messages can reach lie in the latest days.
     keys = ("station_id", "last_received")
-    period = "date(last_received)"
     gap_hours = 3
 
+    def period(self) -> Column:
+        # Filed by their end, the sessions that new messages can reach lie in the latest days.
+        return day_of("last_received")
+
     def changes(self, topic: Topic) -> DataFrame:
-        return topic.stream().where("station_id IS NOT NULL").select("station_id", "received_at")
+        return topic.stream().where(has_station()).select("station_id", "received_at")
 
     def store(self, batch: DataFrame, commit: str) -> None:
         if self.table.progress.get("batch") == commit:
             return
+        if not self.table.periods():
+            self.table.merge(self._join_up(self._bursts(batch)), batch=commit)
+            return
         with cached(self._bursts(batch)) as bursts, cached(self._stored_near(bursts)) as nearby:
             self.table.exchange(nearby, self._join_up(bursts.union(nearby)), batch=commit)
 
-    @property
-    def _gap(self) -> str:
-        return f"INTERVAL {self.gap_hours} HOURS"
-
     def _bursts(self, messages: DataFrame) -> DataFrame:
-        slot = f"floor({hour_number('received_at')} / {self.gap_hours}) AS slot"
-        span = exprs(
-            "min(received_at) AS first_received",
-            "max(received_at) AS last_received",
-            "count(*) AS messages",
+        slot = F.floor(hour_number("received_at") / self.gap_hours).alias("slot")
+        bursts = messages.groupBy("station_id", slot).agg(
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+            message_count(),
         )
-        return messages.groupBy(*exprs("station_id", slot)).agg(*span).drop("slot")
+        return bursts.drop("slot")
 
     def _stored_near(self, bursts: DataFrame) -> DataFrame:
-        if not self.table.periods():
-            return self.table.read()
         reach = bursts.groupBy("station_id").agg(
-            *exprs(
-                f"min(first_received) - {self._gap} AS earliest",
-                f"max(last_received) + {self._gap} AS latest",
-            )
+            (F.min("first_received") - self.gap_hours * HOUR).alias("earliest"),
+            (F.max("last_received") + self.gap_hours * HOUR).alias("latest"),
         )
-        first_day = reach.selectExpr("string(date(min(earliest)))").first()[0]
+        (first_day,) = reach.select(day_of(F.min("earliest")).cast("string")).first()
         return (
             self.table.read(self.table.periods(since=first_day) if first_day else [])
             .join(reach, "station_id")
-            .where("last_received >= earliest AND first_received <= latest")
-            .selectExpr(*self.schema)
+            .where(F.col("last_received") >= F.col("earliest"))
+            .where(F.col("first_received") <= F.col("latest"))
+            .select(*self.schema)
         )
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        in_order = "PARTITION BY station_id ORDER BY first_received, last_received"
-        reached = f"max(last_received) OVER ({in_order} {EARLIER_ROWS})"
-        session = exprs(
-            "min(first_received) AS first_received",
-            "max(last_received) AS last_received",
-            "sum(messages) AS messages",
-        )
+        in_order = Window.partitionBy("station_id").orderBy("first_received", "last_received")
+        reached = F.max("last_received").over(rows_before(in_order)) + self.gap_hours * HOUR
         return (
-            spans.selectExpr("*", f"first_received > {reached} + {self._gap} AS after_silence")
-            .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS session")
+            spans.withColumn("after_silence", F.col("first_received") > reached)
+            .withColumn("session", F.count_if("after_silence").over(in_order))
             .groupBy("station_id", "session")
-            .agg(*session)
+            .agg(
+                F.min("first_received").alias("first_received"),
+                F.max("last_received").alias("last_received"),
+                F.sum("messages").alias("messages"),
+            )
         )
 
 

@@ -6,18 +6,18 @@ the failed attempt left undone.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
 from skygauge.functions.numbers import nearest_int
-from skygauge.operators.messages import ACCEPTED, REFUSED, validate_for_index, validate_for_table
+from skygauge.operators.messages import is_accepted, validate_for_index, validate_for_table
 from skygauge.schema import DEAD_LETTER, DOCUMENT, READING_KEY, TABLE_TYPES, TOPIC_POSITION
-from skygauge.session import cached
 from skygauge.sources.jdbc import JdbcTable
 from skygauge.sources.stores import AppendTable, SerialTable
 
-INDEXED_DOCUMENT = DOCUMENT | TOPIC_POSITION | {"repaired": "boolean"}
+INDEXED_DOCUMENT = DOCUMENT | TOPIC_POSITION | {"value_bytes": "int", "repaired": "boolean"}
 LOADED_ROW = {"id": "bigint", "message_id": "bigint"} | READING_KEY | TABLE_TYPES
 DELIVERY = {"batch": "string", "outcome": "string", "messages": "bigint", "value_bytes": "bigint"}
 
@@ -33,7 +33,7 @@ class IndexSink:
     deliveries: AppendTable | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, report: bool = False) -> "IndexSink":
+    def at(cls, spark: SparkSession, folder: str, report: bool = False) -> Self:
         """A sink whose tables lie side by side in one folder, created if missing."""
         return cls(
             SerialTable(spark, f"{folder}/weather_docs.parquet", INDEXED_DOCUMENT),
@@ -42,12 +42,22 @@ class IndexSink:
         )
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        with cached(without_accepted_bytes(validate_for_index(messages))) as checked:
-            accepted = checked.where(ACCEPTED).selectExpr("*", "false AS repaired")
-            self.documents.insert(accepted, commit)
-            self.dead_letters.append(checked.where(REFUSED), commit)
-            if self.deliveries:
-                self.deliveries.append(_outcome_counts(checked, commit), commit)
+        checked = as_documents(validate_for_index(messages), repaired=False)
+        self.documents.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
+        if self.deliveries:
+            self.deliveries.append(self._outcomes(commit), commit)
+
+    def _outcomes(self, commit: str) -> DataFrame:
+        """Counted from what the commit has stored, so the report can't differ from the stores."""
+        created = self.documents.read(commit).select(F.lit("created"), "value_bytes")
+        refused = self.dead_letters.read(commit).select("status", value_bytes())
+        return (
+            created.union(refused)
+            .toDF("outcome", "value_bytes")
+            .groupBy("outcome")
+            .agg(F.count("*").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
+            .withColumn("batch", F.lit(commit))
+        )
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,7 @@ class TableSink:
     dead_letters: AppendTable
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, rows: JdbcTable | None = None) -> "TableSink":
+    def at(cls, spark: SparkSession, folder: str, rows: JdbcTable | None = None) -> Self:
         """A sink in one folder, created if missing. With ``rows``, those go to a database."""
         return cls(
             rows or SerialTable(spark, f"{folder}/weather_rows.parquet", LOADED_ROW),
@@ -66,29 +76,24 @@ class TableSink:
         )
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        with cached(without_accepted_bytes(validate_for_table(messages))) as checked:
-            # Dead letters go first: that decodes on all cores, not on a database's few.
-            self.dead_letters.append(checked.where(REFUSED), commit)
-            self.rows.insert(with_nearest_code(checked.where(ACCEPTED)), commit)
+        checked = with_nearest_code(validate_for_table(messages))
+        self.rows.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
+
+
+def as_documents(checked: DataFrame, repaired: bool) -> DataFrame:
+    """Add what the index keeps about a message beside its record."""
+    return checked.withColumns({"value_bytes": value_bytes(), "repaired": F.lit(repaired)})
 
 
 def with_nearest_code(readings: DataFrame) -> DataFrame:
     """Make ``weather_code`` whole the way the relational table does; the index cuts it instead."""
-    code = f"{nearest_int('weather_code')} AS weather_code"
-    return readings.selectExpr("* EXCEPT (weather_code)", code)
+    return readings.withColumn("weather_code", nearest_int("weather_code"))
 
 
 def without_accepted_bytes(checked: DataFrame) -> DataFrame:
-    """Keep the raw value of refused messages only, which makes a batch far cheaper to cache."""
-    return checked.selectExpr(
-        "* EXCEPT (value)",
-        f"IF({REFUSED}, value, NULL) AS value",
-        "coalesce(length(value), 0) AS value_bytes",
-    )
-
-
-def _outcome_counts(checked: DataFrame, batch: str) -> DataFrame:
-    outcome = f"IF({ACCEPTED}, 'created', status) AS outcome"
-    return checked.groupBy(*exprs(outcome)).agg(
-        *exprs(f"'{batch}' AS batch", "count(*) AS messages", "sum(value_bytes) AS value_bytes")
-    )
+    """Keep the raw value of refused messages only, which makes rows far cheaper to hold."""
+    return checked.withColumn("value", F.when(~is_accepted(), F.col("value")))
+
+
+def value_bytes() -> Column:
+    return F.zeroifnull(F.length("value"))

@@ -1,12 +1,14 @@
 """A table with one row per station and time, in which resends and revisions replace."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.times import month_start
-from skygauge.operators.messages import ACCEPTED, REFUSED, validate_for_index
-from skygauge.operators.readings import distinct_readings, latest_per_key
+from skygauge.functions.times import month_of
+from skygauge.operators.messages import is_accepted, validate_for_index
+from skygauge.operators.readings import distinct_readings, latest_per_key, require_station
 from skygauge.schema import ARRIVAL, DEAD_LETTER, MEASURES, READING_KEY, TABLE_TYPES
 from skygauge.session import cached, work_folder
 from skygauge.sources.keyed import KeyedTable
@@ -30,14 +32,15 @@ class UpsertSink:
     dead_letters: AppendTable
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "UpsertSink":
+    def at(cls, spark: SparkSession, folder: str) -> Self:
+        """A sink whose tables lie side by side in one folder, created if missing."""
         readings = KeyedTable(
             spark,
             f"{folder}/latest_readings",
             READING_KEY | ARRIVAL | TABLE_TYPES,
-            keys=list(READING_KEY),
-            period=month_start("date"),
-            precedence=list(ARRIVAL),
+            keys=READING_KEY,
+            period=month_of("date"),
+            precedence=ARRIVAL,
         )
         dead_letters = AppendTable(spark, f"{folder}/upsert_dead_letters.parquet", DEAD_LETTER)
         return cls(readings, dead_letters)
@@ -45,17 +48,16 @@ class UpsertSink:
     def seed(self, rows: DataFrame) -> None:
         """Start from the relational table, once. Its rows have no arrival, so any message wins."""
         if not self.readings.progress.get("seeded"):
-            no_arrival = (f"NULL AS {name}" for name in ARRIVAL)
-            starting = distinct_readings(rows, *MEASURES).selectExpr("*", *no_arrival)
+            no_arrival = dict.fromkeys(ARRIVAL, F.lit(None))
+            starting = distinct_readings(rows, *MEASURES).withColumns(no_arrival)
             self.readings.merge(starting, seeded=True)
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        status = f"IF({ACCEPTED} AND station_id IS NULL, 'no_station', status) AS status"
-        checked = validate_for_index(messages).selectExpr("* EXCEPT (status)", status)
-        with cached(without_accepted_bytes(checked)) as checked:
-            usable = with_nearest_code(checked.where(ACCEPTED)).selectExpr(*self.readings.schema)
-            self.readings.merge(latest_per_key(usable, list(READING_KEY), list(ARRIVAL)))
-            self.dead_letters.append(checked.where(REFUSED), commit)
+        checked = without_accepted_bytes(require_station(validate_for_index(messages)))
+        with cached(checked):
+            usable = with_nearest_code(checked.where(is_accepted())).select(*self.readings.schema)
+            self.readings.merge(latest_per_key(usable, READING_KEY, list(ARRIVAL)))
+            self.dead_letters.append(checked.where(~is_accepted()), commit)
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

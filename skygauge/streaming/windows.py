@@ -2,15 +2,15 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skygauge.functions.columns import exprs
-from skygauge.functions.times import hour_number, hour_start
+from skygauge.functions.times import day_of, hour_number, utc_time
 from skygauge.operators.readings import UNKNOWN, with_region
 from skygauge.sources.keyed import KeyedTable
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_tables
 from skygauge.sources.topics import Topic
-from skygauge.streaming.live import LiveView, timely_readings, with_expiry
+from skygauge.streaming.live import MAX_DELAY, LiveView, message_count, timely_readings
 
 
 class SlidingRain(LiveView):
@@ -27,29 +27,27 @@ class SlidingRain(LiveView):
         "total_rain": "double",
     }
     keys = ("station_id", "window_start")
-    period = "date(window_start)"
+    large_state = True
     window_hours = 6
     slide_hours = 3
 
+    def period(self) -> Column:
+        return day_of("window_start")
+
     def changes(self, topic: Topic) -> DataFrame:
-        newest = f"hour - pmod(hour, {self.slide_hours})"
-        starts = f"sequence({newest}, hour - {self.window_hours - 1}, -{self.slide_hours})"
-        in_windows = (
-            timely_readings(topic)
-            .where("rain > 0")
-            .selectExpr("station_id", "rain", f"{hour_number('date')} AS hour")
-            .selectExpr("*", f"explode({starts}) AS first_hour")
-        )
-        maxima = (f"max(IF(hour = first_hour + {i}, rain, NULL))" for i in range(self.window_hours))
+        window = F.window("event_hour", f"{self.window_hours} hours", f"{self.slide_hours} hours")
+        rain, slot = F.col("rain"), F.pmod("hour", self.window_hours)
+        maxima = (F.max(F.when(slot == number, rain)) for number in range(self.window_hours))
+        rainy = timely_readings(topic).where(rain > 0).select("station_id", "date", rain)
         return (
-            with_expiry(in_windows, topic, f"first_hour + {self.window_hours}")
-            .groupBy("station_id", "first_hour", "ends_at")
-            .agg(*exprs(f"array_compact(array({', '.join(maxima)})) AS rains"))
-            .selectExpr(
+            _with_event_hour(rainy, topic)
+            .groupBy("station_id", window)
+            .agg(F.array_compact(F.array(*maxima)).alias("rains"))
+            .select(
                 "station_id",
-                f"{hour_start('first_hour')} AS window_start",
-                "size(rains) AS wet_hours",
-                "aggregate(rains, 0D, (total, rain) -> total + rain) AS total_rain",
+                utc_time("window.start").alias("window_start"),
+                F.array_size("rains").alias("wet_hours"),
+                F.aggregate("rains", F.lit(0.0), lambda total, mm: total + mm).alias("total_rain"),
             )
         )
 
@@ -58,7 +56,7 @@ class RegionHourly(LiveView):
     """Messages, stations and mean temperature per region, hour and kind of weather.
 
     A stream can't count distinct stations exactly, so it keeps totals per station. Those are
-    stored, and the hours that a batch touches are summed up again from them. The lookups join
+    stored, and the days that a batch touches are summed up again from them. The lookups join
     these totals rather than the messages, so a flooding station doesn't skew them.
     """
 
@@ -71,7 +69,7 @@ class RegionHourly(LiveView):
         "avg_temperature": "double",
     }
     keys = ("region", "hour_start", "condition_group")
-    period = "date(hour_start)"
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, codes: DataFrame):
         super().__init__(spark, folder)
@@ -80,53 +78,63 @@ class RegionHourly(LiveView):
         key = {"station_id": "bigint", "hour_start": "timestamp_ntz", "weather_code": "int"}
         totals = {"messages": "bigint", "temperature_sum": "double"}
         self.station_totals = KeyedTable(
-            spark, f"{folder}/station_totals", key | totals, list(key), self.period
+            spark, f"{folder}/station_totals", key | totals, key, self.period()
         )
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> Self:
         if data_dir is None:
             raise ValueError("this view needs a data folder with stations and weather_codes")
-        stations = read_table(spark, data_dir, "stations")
-        return cls(spark, folder, stations, read_table(spark, data_dir, "weather_codes"))
+        return cls(spark, folder, *read_tables(spark, data_dir, "stations", "weather_codes"))
+
+    def period(self) -> Column:
+        return day_of("hour_start")
 
     def changes(self, topic: Topic) -> DataFrame:
-        readings = timely_readings(topic).selectExpr(
-            "station_id",
-            f"{hour_number('date')} AS hour",
-            "int(weather_code) AS weather_code",
-            "temperature_2m",
-        )
+        code = F.col("weather_code").cast("int").alias("weather_code")
+        readings = timely_readings(topic).select("station_id", "date", code, "temperature_2m")
         return (
-            with_expiry(readings, topic, "hour + 1")
-            .groupBy("station_id", "hour", "weather_code", "ends_at")
-            .agg(*exprs("count(*) AS messages", "sum(temperature_2m) AS temperature_sum"))
-            .selectExpr("*", f"{hour_start('hour')} AS hour_start")
+            _with_event_hour(readings, topic)
+            .groupBy("station_id", F.window("event_hour", "1 hour"), "weather_code")
+            .agg(message_count(), F.sum("temperature_2m").alias("temperature_sum"))
+            .withColumn("hour_start", utc_time("window.start"))
+            .drop("window")
         )
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        days, changed = self.station_totals.merge(batch)
+        days = self.station_totals.merge(batch).periods
         if days:
-            hours = changed.select("hour_start").distinct()
-            totals = self.station_totals.read(days).join(hours, "hour_start", "left_semi")
-            outdated = self.table.read(days).join(hours, "hour_start", "left_semi")
-            self.table.exchange(outdated, self._by_region(totals))
+            figures = self._by_region(self.station_totals.read(days))
+            self.table.exchange(self.table.read(days), figures)
 
     def _by_region(self, totals: DataFrame) -> DataFrame:
-        condition = f"coalesce(condition_group, '{UNKNOWN}') AS condition_group"
-        figures = exprs(
-            "sum(messages) AS messages",
-            "count(DISTINCT station_id) AS stations",
-            "sum(temperature_sum) / sum(messages) AS avg_temperature",
-        )
         return (
             with_region(totals, self.stations)
             .join(self.codes, "weather_code", "left")
-            .groupBy(*exprs("region", "hour_start", condition))
-            .agg(*figures)
+            .fillna(UNKNOWN, ["condition_group"])
+            .groupBy(*self.keys)
+            .agg(
+                F.sum("messages").alias("messages"),
+                F.count_distinct("station_id").alias("stations"),
+                (F.sum("temperature_sum") / F.sum("messages")).alias("avg_temperature"),
+            )
         )
 
 
+def _with_event_hour(readings: DataFrame, topic: Topic) -> DataFrame:
+    """Add the ``hour`` number of timely readings, and its start as ``event_hour`` for windows.
+
+    A watermark frees the state of finished windows, but only if the topic bounds its disorder:
+    otherwise it would lose messages.
+    """
+    hours = readings.withColumn("hour", hour_number("date"))
+    hours = hours.withColumn("event_hour", F.timestamp_seconds(F.col("hour") * 3600))
+    if topic.max_disorder is None:
+        return hours
+    lateness = MAX_DELAY + topic.max_disorder
+    return hours.withWatermark("event_hour", f"{lateness.total_seconds()} seconds")
+
+
 def stream_sliding_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour rainfall per station, every three hours, after all messages of a data folder."""
     return SlidingRain.over(spark, data_dir)

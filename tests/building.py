@@ -170,8 +170,8 @@ def _odd_lines(rng: random.Random, readings: list[dict]) -> list[dict]:
         fields = [rng.choice(codes if name == "weather_code" else numbers) for name in MEASURES]
         line = ",".join([first, *fields])
         line = rng.choice([line] * 12 + ["", line + ",1", line[:25], "," * 12, f'"{line}'])
-        station = reading["station_id"]
-        lines.append({"file_id": number % 4, "line_no": number, "station_id": station, "line": line})
+        place = {"file_id": number % 4, "line_no": number}
+        lines.append(place | {"station_id": reading["station_id"], "line": line})
     return lines
 
 
@@ -196,8 +196,8 @@ def _odd_messages(rng: random.Random) -> list[dict]:
         time = datetime(2024, 1, 8)
         for _ in range(110):
             time += timedelta(minutes=rng.choice([0, 10, 60, 60, 180, 181, 900]))
-            fields = {"rain": rng.choice([0, 0.5, 2]), "weather_code": rng.choice([*range(12), 60.5])}
-            fields |= rng.choice([{}] * 40 + oddities)
+            rain, code = rng.choice([0, 0.5, 2]), rng.choice([*range(12), 60.5])
+            fields = {"rain": rain, "weather_code": code} | rng.choice([{}] * 40 + oddities)
             value = record(time, rng.choice([-127, -6, -3, -1.5, 0, 0, 1, 1.9, 2, 7]), **fields)
             value = rng.choice([value] * 80 + broken)
             for _ in range(rng.choice([1, 1, 1, 1, 2])):

@@ -1,4 +1,4 @@
-"""The ingest jobs across batches, stops and crashes."""
+"""The ingest jobs across batches, stops and crashes. All messages here are made up."""
 
 import random
 import time
@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skygauge.plans import maintenance, maintenance_sql, search
+from skygauge.plans import diagnosis, diagnosis_sql, search
 from skygauge.schema import RECORD_FIELDS
 from skygauge.sources import topics
 from skygauge.sources.csv_archive import read_archive
@@ -42,14 +42,15 @@ def crash(*_):
     raise RuntimeError("crash")
 
 
+@pytest.mark.parametrize("failing", ["dead_letters", "documents", "deliveries"])
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(
-    spark, folder, topic, checkpoint, odd_dir, odd_messages
+    spark, folder, topic, checkpoint, odd_dir, odd_messages, failing
 ):
     arrive(topic.path, odd_messages[:200])
     run_to_end(ingest.start_ingest(topic, IndexSink.at(spark, folder, report=True), checkpoint))
     arrive(topic.path, odd_messages[200:400])
     half_working = IndexSink.at(spark, folder, report=True)
-    half_working.dead_letters.append = crash
+    getattr(half_working, failing).publish = crash
     with pytest.raises(StreamingQueryException, match="crash"):
         run_to_end(ingest.start_ingest(topic, half_working, checkpoint))
     arrive(topic.path, odd_messages[400:])
@@ -73,8 +74,8 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(
 
 def test_an_index_folder_can_be_searched_and_fed_by_a_second_stream(spark, folder, topic):
     arrive(topic.path, [message(1, record(temperature=25)), message(2, record(temperature=5))])
-    for checkpoint in ("one", "two"):
-        run_to_end(ingest.start_ingest(topic, IndexSink.at(spark, folder), f"{folder}/{checkpoint}"))
+    for checkpoint in (f"{folder}/one", f"{folder}/two"):
+        run_to_end(ingest.start_ingest(topic, IndexSink.at(spark, folder), checkpoint))
     warm = search.temperature_range_search(spark, folder)
     assert warm.select("doc_id").distinct().count() == 2
 
@@ -94,7 +95,9 @@ def test_each_sink_keeps_its_own_progress(folder, topic, odd_dir, odd_messages):
 
 
 @pytest.mark.parametrize("backlog", [[], [9, 1]])
-def test_archive_skips_only_the_backlog_of_its_first_start(spark, folder, topic, checkpoint, backlog):
+def test_archive_skips_only_the_backlog_of_its_first_start(
+    spark, folder, topic, checkpoint, backlog
+):
     archive = f"{folder}/archive"
     for numbers in (backlog, [5], [], [2, 7]):
         for number in numbers:
@@ -107,7 +110,8 @@ def test_archive_gives_back_any_text_and_number(spark, folder, topic, checkpoint
     texts = ["#1", 'a,"b"', "a\nb", "a\r\nb", "a\rb", '"', "\\", '\\"', "霜", "a\0b", "x" * 70_000]
     temperatures = [NAN, INF, -INF, 1e-320, 0.1 + 0.2, *range(6)]
     values = [record(date=text, temperature=t) for text, t in zip(texts, temperatures)]
-    arrive(topic.path, [message(*pair) for pair in enumerate(values)] + [message(99, b"x", station=None)])
+    messages = [message(*pair) for pair in enumerate(values)]
+    arrive(topic.path, [*messages, message(99, b"x", station=None)])
     archive = f"{folder}/archive"
     run_to_end(ingest.start_archive(topic, archive, checkpoint))
 
@@ -132,13 +136,13 @@ def test_upsert_ignores_reading_order_and_replays(spark, folder, topic, odd_dir,
 
 def test_dead_letters_are_recovered_once(spark, odd_dir, odd_messages):
     index = ingest.new_index_of(topics.message_topic(spark, odd_dir))
-    recovered = maintenance.recover_dead_letters(index).count()
-    assert recovered > 0 and maintenance.recover_dead_letters(index).count() == 0
+    recovered = diagnosis.recover_dead_letters(index).count()
+    assert recovered > 0 and diagnosis.recover_dead_letters(index).count() == 0
 
     documents = index.documents.read()
     repaired = documents.where("repaired").select("message_id", "station_id", *RECORD_FIELDS)
-    assert_matches_sql(repaired, maintenance_sql.RECOVERED_DOCUMENTS_SQL, odd_dir)
-    assert documents.count() + maintenance.open_dead_letters(index).count() == len(odd_messages)
+    assert_matches_sql(repaired, diagnosis_sql.RECOVERED_DOCUMENTS_SQL, odd_dir)
+    assert documents.count() + diagnosis.open_dead_letters(index).count() == len(odd_messages)
     ledger = ingest.partition_ledger(index).collect()
     assert all(row.stored + row.refused == row.distinct_offsets for row in ledger)
 

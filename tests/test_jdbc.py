@@ -53,7 +53,7 @@ def test_neither_a_repeated_commit_nor_a_retried_task_doubles_rows(spark, url):
     table = JdbcTable(spark, url, "numbers", NUMBERS, {}, connections=2)
     assert table.read().count() == 0
     for _ in range(2):
-        table.insert(spark.range(100).toDF("n").mapInArrow(die_once, "n bigint"), "only")
+        table.append(spark.range(100).toDF("n").mapInArrow(die_once, "n bigint"), "only")
     assert sorted(n for _, n in rows_of(table.read())) == list(range(100))
 
 

@@ -41,7 +41,8 @@ def test_publishing_reports_its_counts_and_writes_bare_numbers(spark, folder):
     assert b'"rain":NaN' in values[0] and b'"rain":-Infinity' in values[1]
     first, last = map(json.loads, values)
     assert tuple(first) == RECORD_FIELDS
-    assert (first["date"], first["snowfall"], last["snowfall"]) == ("2023-05-01 05:00:00", 1e-7, 1e21)
+    assert first["date"] == "2023-05-01 05:00:00"
+    assert (first["snowfall"], last["snowfall"]) == (1e-7, 1e21)
 
 
 def test_publishing_nothing_still_reports(spark, folder):

@@ -11,8 +11,9 @@ from datetime import datetime
 import pytest
 
 from skygauge.operators import messages
-from skygauge.schema import MEASURES, MESSAGE, RECORD_FIELDS, REQUIRED_FIELDS
-from tests.building import INF, NAN, arrow_table, message, record
+from skygauge.plans.diagnosis import payload_fields
+from skygauge.schema import MEASURES, MESSAGE, RECORD_FIELDS, REQUIRED_FIELDS, ddl
+from tests.building import HOUR, INF, NAN, START, arrow_table, message, record
 from tests.comparing import assert_same_rows, rows_of
 
 BODY = b'"date":"2020-01-01 00:00:00","temperature_2m":1.5,"relative_humidity_2m":80'
@@ -62,6 +63,17 @@ def test_schema_verdicts(check):
             b'{%s},{"end":0}]}' % BODY: undecodable,
             b'{%s}],"items":[{%s}' % (BODY, BODY): undecodable,
             b'1,"a":2': undecodable,
+            b"{%s},null" % BODY: undecodable,
+            b"{%s},null]}" % BODY: undecodable,
+            b'{%s},""]}' % BODY: undecodable,
+            b"{%s},1]}" % BODY: undecodable,
+            b'{%s},[]],"x":[1' % BODY: undecodable,
+            b'{%s}],"object":[{%s}' % (BODY, BODY): undecodable,
+            b"1,null]}": undecodable,
+            b"{%s,null:1}" % BODY: undecodable,
+            b"{%s,1 :1}" % BODY: undecodable,
+            b'"unfinished': undecodable,
+            b'"%s' % (b'\\"' * 100_000): undecodable,
             b"\xef\xbb\xbf{%s}" % BODY: undecodable,
             b"{%s}" % BODY.replace(b'"', b"'"): undecodable,
             b'{%s,"rain":+INF}' % BODY: undecodable,
@@ -161,15 +173,17 @@ def test_archive_keeps_what_it_can(check):
             record(date=None, temperature=-INF, weather_code=NAN): (None, -INF, None),
             record(date="null", weather_code=2**63 - 1): ("null", 1.5, 2**63 - 1),
             record(date=" ", weather_code=2**63): (None, 1.5, None),
-            record(date={"a": ["~b", True]}, weather_code=-1e18): ('{"a":["~b",true]}', 1.5, -(10**18)),
-            record() + b"x": (None, None, None),
+            record(date={"a": ["~b", True]}): ('{"a":["~b",true]}', 1.5, None),
+            record(date=["1~", None], weather_code=-1e18): ('["1~",null]', 1.5, -(10**18)),
+            record(weather_code=3) + b"x": (None, None, None),
         },
     )
 
 
 def _damaged_messages(count: int) -> list[bytes]:
     rng = random.Random(1)
-    pieces = [*(bytes([c]) for c in b'{}[]:,"\\ \n\t-+.0eE~'), b"null", b"NaN", b"Infinity", b"\xc3"]
+    pieces = [bytes([c]) for c in b'{}[]:,"\\ \n\t-+.0eE~']
+    pieces += [b"null", b"NaN", b"Infinity", b"\xc3"]
     pieces += [b'"rain":', b',"rain":2', b',"x":{"date":[1]}', b"true", b"\\u0041", b"\xc3\xa9"]
     values = set()
     while len(values) < count:
@@ -199,7 +213,7 @@ def _python_verdict(value: bytes) -> tuple:
         if (name in parsed or name in REQUIRED_FIELDS)
         and not isinstance(parsed.get(name), str if name == "date" else float)
     ]
-    numbers = [parsed.get(name) if isinstance(parsed.get(name), float) else None for name in MEASURES]
+    numbers = [value if isinstance(value, float) else None for value in map(parsed.get, MEASURES)]
     return ("validation_error", faults[0], *numbers) if faults else ("ok", None, *numbers)
 
 
@@ -211,9 +225,10 @@ def test_randomly_damaged_messages_decode_as_in_python(check):
 
 def test_payload_fields_take_the_last_of_a_repeated_key(spark):
     values = [b'{"a":1,"A":[],"a":"x","":null,"b":{"c":NaN},"b ":false}', record(), b"[1]", None]
-    rows = spark.createDataFrame(arrow_table([message(*m) for m in enumerate(values)], MESSAGE))
-    fields = messages.payload_fields(rows).select("message_id", "field", "json_type")
+    sent = [message(n, value, START + n * HOUR) for n, value in enumerate(values)]
+    fields = payload_fields(spark.createDataFrame(sent, ddl(MESSAGE)))
     odd = {"a": "string", "A": "array", "": "null", "b": "object", "b ": "boolean"}
     usual = {"date": "string", "temperature_2m": "number", "relative_humidity_2m": "number"}
-    expected = [(0, *pair) for pair in odd.items()] + [(1, *pair) for pair in usual.items()]
+    expected = [(*pair, False, 1, START, START) for pair in odd.items()]
+    expected += [(*pair, True, 1, START + HOUR, START + HOUR) for pair in usual.items()]
     assert_same_rows(rows_of(fields), expected)

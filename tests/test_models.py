@@ -23,7 +23,8 @@ def data_dir(request):
 
 def hourly(data_dir: str, measure: str) -> dict:
     sql = f"SELECT station_id, hour, {measure} FROM {hourly_sql('weather_docs', 'doc_id')}"
-    return {(s, hour): value for s, hour, value in rows_of(run_sql(sql, data_dir)) if value is not None}
+    hours = rows_of(run_sql(sql, data_dir))
+    return {(station, hour): value for station, hour, value in hours if value is not None}
 
 
 def test_temperature_forecast_beats_no_change(spark, data_dir):
@@ -57,7 +58,8 @@ def test_rain_forecast_beats_the_usual_share(spark, data_dir):
 def test_later_documents_never_change_a_forecast(spark, sample_dir, folder, forecast):
     now = CUT + 30 * HOUR
     changed = {"temperature_2m": 40.0, "rain": 9.0, "cloud_cover": 0.0}
-    documents = [d | changed if d["date"] >= now else d for d in read_rows(sample_dir, "weather_docs")]
+    documents = read_rows(sample_dir, "weather_docs")
+    documents = [d | changed if d["date"] >= now else d for d in documents]
     write_tables(folder, weather_docs=documents, stations=read_rows(sample_dir, "stations"))
 
     def until_now(data_dir):
@@ -79,7 +81,8 @@ def test_codes_are_filled_in_and_mostly_right(spark, data_dir):
     result = rows_of(fill_missing_weather_codes(spark, data_dir))
 
     others = [d for d in documents if d["weather_code"] is None or d["date"] >= CUT]
-    assert_same_rows([row[:2] for row in result], [(d["doc_id"], d["weather_code"]) for d in others])
+    expected = [(d["doc_id"], d["weather_code"]) for d in others]
+    assert_same_rows([row[:2] for row in result], expected)
     assert {row[2] for row in result} <= learnt
     hits = [code == predicted for _, code, predicted in result if code is not None]
     assert len(hits) < 1000 or np.mean(hits) >= 0.8

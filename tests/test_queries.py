@@ -9,6 +9,10 @@ from skygauge.plans import (
     catalog,
     catalog_sql,
     dashboard,
+    diagnosis,
+    diagnosis_sql,
+    fetching,
+    fetching_sql,
     maintenance,
     maintenance_sql,
     quality,
@@ -56,14 +60,18 @@ RESTATEMENTS = {
     responses.publish_hourly_messages: responses_sql.PUBLISHED_MESSAGES_SQL,
     responses.responses_to_daily_trend: responses_sql.PUBLISHED_TREND_SQL,
     responses.backfill_from_responses: responses_sql.BACKFILLED_READINGS_SQL,
-    responses.audit_api_responses: responses_sql.RESPONSE_AUDIT_SQL,
-    responses.missing_request_days: responses_sql.MISSING_DAYS_SQL,
+    fetching.audit_api_responses: fetching_sql.RESPONSE_AUDIT_SQL,
+    fetching.missing_request_days: fetching_sql.MISSING_DAYS_SQL,
+    fetching.pending_requests: fetching_sql.PENDING_REQUESTS_SQL,
+    fetching.refetch_revisions: fetching_sql.REVISIONS_SQL,
     archive.read_csv_archive: archive_sql.ARCHIVE_RECORDS_SQL,
+    archive.archive_coverage: archive_sql.ARCHIVE_COVERAGE_SQL,
     archive.restore_from_csv_archive: archive_sql.RESTORED_READINGS_SQL,
     catalog.list_stores: catalog_sql.STORE_LISTING_SQL,
-    maintenance.validate_messages: maintenance_sql.MESSAGE_VERDICTS_SQL,
-    maintenance.infer_payload_fields: maintenance_sql.PAYLOAD_FIELDS_SQL,
-    maintenance.replay_dead_letters: maintenance_sql.RECOVERED_DOCUMENTS_SQL,
+    diagnosis.validate_messages: diagnosis_sql.MESSAGE_VERDICTS_SQL,
+    diagnosis.sender_error_report: diagnosis_sql.SENDER_ERRORS_SQL,
+    diagnosis.infer_payload_fields: diagnosis_sql.PAYLOAD_FIELDS_SQL,
+    diagnosis.replay_dead_letters: diagnosis_sql.RECOVERED_DOCUMENTS_SQL,
     maintenance.compact_index_duplicates: maintenance_sql.COMPACTED_INDEX_SQL,
     maintenance.reconcile_index_and_table: maintenance_sql.STORE_DIFFERENCES_SQL,
     warehouse.extract_relational_table: warehouse_sql.ALL_ROWS_SQL,
@@ -82,6 +90,7 @@ RESTATEMENTS = {
     quality.measure_correlations: quality_sql.CORRELATIONS_SQL,
     quality.temperature_anomalies: quality_sql.ANOMALIES_SQL,
     quality.sensor_fault_flags: quality_sql.SENSOR_FAULTS_SQL,
+    quality.station_coverage: quality_sql.STATION_COVERAGE_SQL,
     outlook.weather_code_outlook: outlook_sql.CODE_OUTLOOK_SQL,
     imputation.soil_temperature_fit: imputation_sql.SOIL_FIT_SQL,
     ingest.archive_topic_to_csv: ingest_sql.ARCHIVED_RECORDS_SQL,

@@ -38,7 +38,8 @@ def kilometres(a, b) -> float:
 
 
 def brute_force_systems(data_dir: str) -> list[tuple]:
-    places = {s["station_id"]: (s["latitude"], s["longitude"]) for s in read_rows(data_dir, "stations")}
+    stations = read_rows(data_dir, "stations")
+    places = {s["station_id"]: (s["latitude"], s["longitude"]) for s in stations}
     places = {s: p for s, p in places.items() if None not in p and math.isfinite(sum(p))}
     near = {(a, b) for a in places for b in places if kilometres(places[a], places[b]) <= 25}
     wet = [(hour, s, rain) for s, hour, rain in rows_of(run_sql(f"FROM {WET_HOURS_SQL}", data_dir))]
@@ -84,7 +85,8 @@ def test_components_of_a_long_chain_a_star_and_noise(spark):
     edges = [(n, n + 1) for n in range(1500)] + [(-1, -n) for n in range(1, 500)]
     edges += [(rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(500)]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    labelled = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    for node, component in rows_of(labelled):
         members[component].append(node)
 
     linked = {node for a, b in edges if a != b for node in (a, b)}

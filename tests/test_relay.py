@@ -1,4 +1,4 @@
-"""Paced replay, the resend filter and the console."""
+"""Paced replay, the resend filter and the console. All messages here are made up."""
 
 import random
 import time
@@ -76,9 +76,10 @@ def test_ready_made_replay_sends_four_batches(spark, odd_dir):
 def test_resends_are_dropped_across_batches_and_restarts(spark, folder):
     source, target = FolderTopic(spark, f"{folder}/in"), FolderTopic(spark, f"{folder}/out")
     flood = [message(number, b"same") for number in range(100, 25_000)]
+    near_misses = [message(5, b"same "), message(6, b"same", station=2), message(7, b"")]
     batches = [
         [*flood, message(1, b"\xff"), message(2, None), message(3, b"same", station=None)],
-        [message(4, b"same"), message(5, b"same "), message(6, b"same", station=2), message(7, b"")],
+        [message(4, b"same"), *near_misses],
     ]
     for batch in batches:
         arrive(source.path, batch)

@@ -8,7 +8,7 @@ import pytest
 
 from skygauge.operators import messages
 from skygauge.operators.buckets import fill_gaps
-from skygauge.plans import maintenance, quality, reports, responses, search, trends, warehouse
+from skygauge.plans import fetching, maintenance, quality, reports, search, trends, warehouse
 from skygauge.session import shared_folder, work_folder
 from skygauge.sources.tables import read_table
 from tests.building import START, write_tables
@@ -38,7 +38,7 @@ def plan(capsys):
         (search.rainy_readings_search, "GreaterThan(rain,0.0)"),
         (search.last_30_days_search, "GreaterThanOrEqual(date,2023-11-30T00:00)"),
         (reports.recent_rain_by_region, "LessThan(date,2023-12-31T00:00)"),
-        (responses.missing_request_days, "LessThanOrEqual(request_date,2024-01-01)"),
+        (fetching.missing_request_days, "LessThanOrEqual(request_date,2024-01-01)"),
     ],
 )
 def test_filters_reach_the_scan(spark, odd_dir, plan, query, pushed):
@@ -86,6 +86,7 @@ def test_a_busy_station_is_split_in_the_star_join(spark, folder, plan):
         {"id": n, "station_id": 1 if n % 4 else n, "date": START + timedelta(seconds=n)}
         for n in range(20_000)
     ]
+    data_dir = write_tables(folder, weather_rows=rows)
     small_partitions = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -93,7 +94,7 @@ def test_a_busy_station_is_split_in_the_star_join(spark, folder, plan):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
     with session_settings(spark, LARGE_TABLES | small_partitions):
-        executed = plan(warehouse.warehouse_star_load(spark, write_tables(folder, weather_rows=rows)))
+        executed = plan(warehouse.warehouse_star_load(spark, data_dir))
     assert re.search(r"Join\(skew=true\) \[station_id", executed)
 
 

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from skygauge.sources.files import Location
+from skygauge.sources.files import Journal, Location
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import AppendTable, SerialTable, Snapshots
 from tests.comparing import rows_of
@@ -49,12 +50,47 @@ def test_a_failed_commit_leaves_no_rows_and_can_be_repeated(spark, folder):
 def test_ids_are_unique_and_rise_across_commits_and_writers(spark, folder):
     writers = [SerialTable(spark, folder, {"id": "bigint"} | NUMBERS) for _ in range(2)]
     for commit, (start, end) in enumerate([(0, 50), (50, 50), (50, 100), (100, 150)]):
-        writers[commit % 2].insert(numbers(spark, start, end), f"c{commit}")
+        writers[commit % 2].append(numbers(spark, start, end), f"c{commit}")
     rows = sorted(rows_of(writers[0].read()))
     assert rows[0][0] > 0 and len({key for key, _ in rows}) == 150
     assert [n // 50 for _, n in rows] == [0] * 50 + [1] * 50 + [2] * 50
 
 
+def test_a_restart_reads_only_the_last_commit_for_its_ids(spark, folder):
+    def restarted():
+        return SerialTable(spark, folder, {"id": "bigint"} | NUMBERS)
+
+    for commit in ("old", "new"):
+        restarted().append(numbers(spark, 0, 10), commit)
+    highest = max(key for key, _ in rows_of(restarted().read()))
+    for file in Path(folder, "commit=old").glob("*.parquet"):
+        # This damage is made up for the test: reading the file would fail.
+        file.write_bytes(b"not parquet")
+    assert restarted().last_id() == highest
+
+
+def test_generated_ids_stay_above_those_that_rows_brought(spark, folder):
+    table = SerialTable(spark, folder, {"id": "bigint"} | NUMBERS)
+    table.append(numbers(spark, 0, 3), "first")
+    for commit, own_id in (("high", 10**12), ("low", -5)):
+        table.append(numbers(spark, 0, 1).withColumn("id", F.lit(own_id)), commit)
+    table.append(numbers(spark, 0, 3), "last")
+    assert min(key for key, _ in rows_of(table.read("last"))) > 10**12
+
+
+@pytest.mark.parametrize("limit", [0, 4, 10])
+def test_one_pass_sorts_rows_into_two_tables(spark, folder, limit):
+    kept = AppendTable(spark, f"{folder}/kept", NUMBERS | {"small": "tinyint"})
+    refused = AppendTable(spark, f"{folder}/refused", NUMBERS | {"reason": "string"})
+    rows = numbers(spark, 0, 10).selectExpr(
+        "n", f"IF(n < {limit}, n, 1000) AS small", "'large' AS reason"
+    )
+    for _ in range(2):
+        kept.append_or_set_aside(rows, F.expr("IF(small < 100, true, NULL)"), refused, "only")
+    assert rows_of(kept.read("only")) == [(n, n) for n in range(limit)]
+    assert rows_of(refused.read()) == [(n, "large") for n in range(limit, 10)]
+
+
 def test_tasks_that_die_halfway_neither_double_rows_nor_ids(spark, folder):
     def die_once(batches):
         yield from batches
@@ -62,7 +98,7 @@ def test_tasks_that_die_halfway_neither_double_rows_nor_ids(spark, folder):
             raise RuntimeError("lost")
 
     table = SerialTable(spark, folder, {"id": "bigint"} | NUMBERS)
-    table.insert(numbers(spark, 0, 300).mapInArrow(die_once, "n bigint"), "a")
+    table.append(numbers(spark, 0, 300).mapInArrow(die_once, "n bigint"), "a")
     ids, values = zip(*rows_of(table.read()))
     assert sorted(values) == list(range(300)) and len(set(ids)) == 300
 
@@ -80,7 +116,7 @@ def test_a_snapshot_is_replaced_only_by_a_complete_one(spark, folder):
 def test_keyed_table_follows_a_dict_through_merges_removals_and_rewrites(spark, folder):
     rng, expected = random.Random(3), {}
     for step in range(7):
-        table = KeyedTable(spark, folder, PAIRS, ["key"], period="key DIV 5", max_layers=2)
+        table = KeyedTable(spark, folder, PAIRS, ["key"], F.expr("key DIV 5"), max_layers=2)
         rows = [(key, step, rng.choice([None, 1, 2])) for key in rng.sample(range(20), 4)]
         if step % 2:
             removed = [expected.pop(key) for key in rng.sample(sorted(expected), 3)]
@@ -92,8 +128,20 @@ def test_keyed_table_follows_a_dict_through_merges_removals_and_rewrites(spark,
     assert table.progress == {"step": 6}
     assert {row[0] for row in rows_of(table.read(["1", "9"]))} == set(expected) & set(range(5, 10))
 
-    unused = table.unused_folders()
-    assert unused and not any(f"{path}/" in file for path in unused for file in table.read().inputFiles())
+    unused, in_use = table.unused_folders(), table.read().inputFiles()
+    assert unused and not any(f"{path}/" in file for path in unused for file in in_use)
+
+
+def test_small_changes_never_rewrite_a_large_layer_nor_revive_its_rows(spark, folder):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], max_layers=2)
+    large = numbers(spark, 0, 20_000).selectExpr(*(f"n AS {name}" for name in PAIRS))
+    large_files = set(table.merge(large).rows.inputFiles())
+    for step in range(4):
+        table.exchange(pairs(spark, [(step, 0, 0)]), pairs(spark, [(10, step, None)]))
+
+    assert large_files <= set(table.read().inputFiles()) and table.unused_folders()
+    assert table.read().count() == 20_000 - 4
+    assert rows_of(table.read().where("key < 4 OR key = 10")) == [(10, 3, None)]
 
 
 def test_precedence_beats_the_order_of_merges(spark, folder):
@@ -112,6 +160,16 @@ def test_a_failed_merge_changes_neither_rows_nor_progress(spark, folder):
     assert (rows_of(table.read()), table.progress) == ([(1, 0, 0)], {"step": 1})
 
 
+def test_a_journal_finds_its_latest_record_from_any_distance(spark, folder):
+    writer, follower = (Journal(Location(spark, folder) / "journal") for _ in range(2))
+    assert (follower.count(), follower.latest()) == (0, {})
+    for number in range(1, 20):
+        writer.record(number=number)
+        assert Journal(writer.folder).latest() == {"number": number}
+        if number % 6 == 0:
+            assert (follower.count(), follower.latest()) == (number, {"number": number})
+
+
 def test_locations_cope_with_awkward_names_and_never_overwrite(spark, folder):
     location = Location(spark, f"{folder}/a b, c")
     for name in ("x-1,2", "x-ü", "y"):
