@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skygauge.models import forecasts, imputation, outlook, regimes
@@ -169,18 +170,17 @@ def load_topic(
     spark, topic, folder, checkpoint, every=None, jdbc_url=None, table="readings", create_db=None
 ):
     """Stream messages into the relational table, kept in Parquet or in a database."""
-    credentials = jdbc.credentials_from_environment()
     if create_db:
-        jdbc.create_database(spark, *create_db, credentials)
-    rows = jdbc.JdbcTable(spark, jdbc_url, table, LOADED_ROW, credentials) if jdbc_url else None
-    sink = TableSink.at(spark, folder, rows)
+        jdbc.create_database(spark, *create_db, jdbc.credentials_from_environment())
+    sink = _table_sink(spark, folder, jdbc_url, table)
     run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every))
 
 
 @_command
-def fan_out(spark, topic, folder, every=None, sinks=ingest.SINKS):
+def fan_out(spark, topic, folder, every=None, sinks=ingest.SINKS, jdbc_url=None, table="readings"):
     """Stream a topic into the archive, the index and the table at once."""
-    run_to_end(*ingest.FanOut.at(open_topic(spark, topic), folder).start(sinks, every))
+    rows = _table_sink(spark, folder, jdbc_url, table)
+    run_to_end(*ingest.FanOut.at(open_topic(spark, topic), folder, rows).start(sinks, every))
 
 
 @_command
@@ -308,6 +308,12 @@ def report(spark, name, data_dir, as_of=None, output=None):
     _deliver(query(spark, data_dir, **timing), output)
 
 
+def _table_sink(spark: SparkSession, folder: str, jdbc_url: str | None, table: str) -> TableSink:
+    credentials = jdbc.credentials_from_environment()
+    rows = jdbc.JdbcTable(spark, jdbc_url, table, LOADED_ROW, credentials) if jdbc_url else None
+    return TableSink.at(spark, folder, rows)
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -334,7 +340,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skygauge").setLevel(logging.INFO)
-    options.pop("function")(spark or build_session(), **options)
+    try:
+        options.pop("function")(spark or build_session(), **options)
+    except KeyboardInterrupt:
+        parser.exit(130, "skygauge: stopped\n")
+    except (AnalysisException, FileNotFoundError) as error:
+        parser.exit(1, f"skygauge: {error}\n")

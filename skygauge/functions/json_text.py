@@ -29,10 +29,10 @@ NULL = "null"
 # however long the text is.
 _SPACE = r"[ \t\r\n]*+"
 _PUNCTUATION = r"[ \t\r\n{}\[\]:,]*+"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_CONTENT = r'(?:[^"\\]+|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE_VALUE = rf"(?:{_NUMBER}|true|false|null|NaN|-?Infinity)(?!{_SPACE}:)"
-_NUMBER_BELOW_A_BILLION = r"-?+(?:0|[1-9][0-9]{0,8}+)(?:\.[0-9]++)?+"
+_NUMBER_BELOW_A_BILLION = r"-?+(?:0|[1-9][0-9]{0,8}+)(?:\.[0-9]+)?+"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -53,7 +53,7 @@ def plain_tokens(text: Column, fields: Sequence[str], required: Collection[str])
         f'(?:, ?+"{name}": ?+({_NUMBER_BELOW_A_BILLION})){"" if name in required else "?+"}'
         for name in others
     )
-    pattern = rf'\A(?:\{{"{first}": ?+"([-0-9 :]++)"{members}\}}\z|(?s:.*+))'
+    pattern = rf'\A(?:\{{"{first}": ?+"([-0-9 :]+)"{members}\}}\z|(?s:.*))'
     groups = ",".join(f"${number}" for number in range(1, len(fields) + 1))
     return F.regexp_replace(text, pattern, TEXT_MARK + groups)
 

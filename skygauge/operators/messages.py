@@ -33,6 +33,16 @@ from skygauge.schema import MEASURES, RECORD_FIELDS, REQUIRED_FIELDS, WHOLE_MEAS
 # Takes the name of a record field and its token.
 FieldRule = Callable[[Column, Column], Column]
 
+# What each refusal says about the field at fault, or else about the whole value.
+_REASONS = {
+    "processing_error": "is missing or not UTF-8",
+    "decode_error": "is not exactly one JSON value",
+    "validation_error": "does not match the record schema",
+    "index_error": "cannot be stored in the index",
+    "table_error": "cannot be stored in the table",
+    "no_station": "came from no known station",
+}
+
 
 def is_accepted() -> Column:
     return F.col("status") == "ok"
@@ -88,6 +98,13 @@ def decode_for_archive(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_reason(checked: DataFrame) -> DataFrame:
+    """Add a ``reason`` for people to read, which is null for accepted messages."""
+    phrases = F.map_from_arrays(F.lit(list(_REASONS)), F.lit(list(_REASONS.values())))
+    subject = F.coalesce("bad_field", F.lit("the value"))
+    return checked.withColumn("reason", F.concat(subject, F.lit(" "), phrases[F.col("status")]))
+
+
 def with_parse(messages: DataFrame, all_members: bool = False) -> DataFrame:
     """Add the ``plain`` tokens of each value and, for UTF-8 in another layout, its ``parse``."""
     text = F.col("value").cast("string")

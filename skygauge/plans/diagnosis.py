@@ -11,6 +11,7 @@ from skygauge.operators.messages import (
     validate,
     validate_for_index,
     with_parse,
+    with_reason,
 )
 from skygauge.schema import DEAD_LETTER, MESSAGE, RECORD_FIELDS
 from skygauge.session import work_folder
@@ -25,11 +26,11 @@ def write_verdicts(messages: DataFrame, folder: str) -> DataFrame:
     """Check every message against the record schema, store the verdicts and read them back.
 
     One pass fills two tables in the new ``folder``. ``verdict=dead_letter`` holds the failed
-    messages with raw bytes, status and the field at fault; ``verdict=valid`` lists the others.
+    messages with raw bytes, status and reason; ``verdict=valid`` lists the others.
     """
     verdict = F.when(is_accepted(), "valid").otherwise("dead_letter").alias("verdict")
-    verdicts = without_accepted_bytes(validate(messages)).select(*DEAD_LETTER, verdict)
-    verdicts.write.partitionBy("verdict").parquet(folder)
+    checked = without_accepted_bytes(with_reason(validate(messages)))
+    checked.select(*DEAD_LETTER, verdict).write.partitionBy("verdict").parquet(folder)
     return read_parquet(messages.sparkSession, DEAD_LETTER, folder)
 
 

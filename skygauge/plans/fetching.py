@@ -10,7 +10,7 @@ from skygauge.functions.numbers import finite
 from skygauge.functions.times import hour_number, midnight
 from skygauge.operators.responses import FIRST_DAY, LAST_DAY, REQUEST_ZONE, audit, to_records
 from skygauge.schema import FETCH, MEASURES, READING_KEY
-from skygauge.sources.tables import read_for_parsing, read_table, read_tables
+from skygauge.sources.tables import read_for_parsing, read_tables
 
 _POSITION = ("latitude", "longitude")
 
@@ -61,8 +61,11 @@ def requests_for(runs: DataFrame, zone: str = REQUEST_ZONE) -> DataFrame:
 
     day = F.col("request_date")
     each_day = F.explode(F.sequence("first_day", "last_day")).alias("request_date")
+    # A run can stand for years of days, so even a few runs are work for every core.
+    cores = runs.sparkSession.sparkContext.defaultParallelism
     return (
-        runs.select("station_id", *_POSITION, each_day)
+        runs.repartition(cores, "station_id")
+        .select("station_id", *_POSITION, each_day)
         .withColumns({"starts_at": start_of(day), "ends_at": start_of(day + 1)})
         .withColumn("hours", (hour_number("ends_at") - hour_number("starts_at")).cast("int"))
     )
@@ -101,7 +104,7 @@ def revisions(responses: DataFrame) -> DataFrame:
 
 def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response has a sound axis and whole arrays, to decide what to fetch again."""
-    return audit(read_table(spark, data_dir, "api_responses"))
+    return audit(read_for_parsing(spark, data_dir, "api_responses"))
 
 
 def missing_request_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def compact(documents: DataFrame, target: str) -> DataFrame:
         )
         .select("doc_id", *READING_KEY, "kept.*", "copies", "revised")
     )
-    compacted.write.parquet(target)
+    # In date order, the files' statistics let searches by date skip most of each.
+    compacted.sortWithinPartitions("date").write.parquet(target)
     return read_parquet(documents.sparkSession, COMPACTED_DOCUMENT, target)
 
 

@@ -46,7 +46,7 @@ MESSAGE = TOPIC_POSITION | {
     "station_id": "bigint",
     "value": "binary",
 }
-DEAD_LETTER = MESSAGE | {"status": "string", "bad_field": "string"}
+DEAD_LETTER = MESSAGE | {"status": "string", "bad_field": "string", "reason": "string"}
 RESPONSE = {
     "response_id": "bigint",
     "station_id": "bigint",

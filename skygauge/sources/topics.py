@@ -18,7 +18,7 @@ from skygauge.sources.files import Location
 from skygauge.sources.stores import SerialTable
 from skygauge.sources.tables import read_parquet, spread, table_path
 
-_BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_BYTES_PER_TASK = 128 << 20
 
 # A broker message's id is its offset followed by its partition number in this many bits.
 _PARTITION_BITS = 16
@@ -42,6 +42,9 @@ class Topic(Protocol):
     def send(self, messages: DataFrame, commit: str) -> None:
         """Publish ``station_id`` and ``value``. Other columns are carried beside them."""
 
+    def has(self, commit: str) -> bool:
+        """Whether the topic knows that it holds this commit, and would skip sending it again."""
+
 
 @dataclass
 class FolderTopic:
@@ -88,6 +91,9 @@ class FolderTopic:
             messages = messages.withColumns(arrival)
         self._log.append(messages, commit)
 
+    def has(self, commit: str) -> bool:
+        return self._log.has(commit)
+
     @cached_property
     def _log(self) -> SerialTable:
         numbered = ("message_id", "topic_offset")
@@ -96,8 +102,10 @@ class FolderTopic:
     def _batch_limit(self) -> dict[str, int]:
         if self.files_per_batch:
             return {"maxFilesPerTrigger": self.files_per_batch}
+        # A cluster that allocates executors on demand has hardly any cores when a stream starts.
         cores = self.spark.sparkContext.defaultParallelism
-        return {"maxBytesPerTrigger": cores * _BATCH_BYTES_PER_CORE}
+        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
 
 
 @dataclass
@@ -123,6 +131,9 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_broker_records(messages).write.format("kafka").options(**options).save()
 
+    def has(self, commit: str) -> bool:
+        return False
+
     def read_options(self, from_latest: bool) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,

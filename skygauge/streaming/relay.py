@@ -6,7 +6,8 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate, islice
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,7 +115,15 @@ def start_resend_filter(
         .dropDuplicates(["fingerprint"])
         .drop("fingerprint")
     )
-    return start_batches(first_copies, target.send, checkpoint, every, large_state=True)
+
+    def forward(messages: DataFrame, commit: str) -> None:
+        if target.has(commit):
+            # A replayed batch is not sent again, but must still run for its state to be saved.
+            messages.write.format("noop").mode("append").save()
+        else:
+            target.send(messages, commit)
+
+    return start_batches(first_copies, forward, checkpoint, every, large_state=True)
 
 
 def _repeats_within_task(key: str) -> Column:
@@ -124,9 +133,9 @@ def _repeats_within_task(key: str) -> Column:
     from a device that is stuck resending one message to the same task.
     """
 
-    @F.pandas_udf("boolean")
-    def is_repeat(keys: pd.Series) -> pd.Series:
-        return keys.duplicated()
+    @F.arrow_udf("boolean")
+    def is_repeat(keys: pa.Array) -> pa.Array:
+        return pc.not_equal(pc.rank(keys, tiebreaker="first"), pc.rank(keys, tiebreaker="min"))
 
     return is_repeat.asNondeterministic()(key)
 

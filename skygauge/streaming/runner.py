@@ -5,6 +5,10 @@ interval such as ``"30 seconds"`` the query runs until it is stopped. Without on
 what the topic holds and ends, which suits a scheduler. Either resumes from the checkpoint.
 """
 
+import logging
+import signal
+import threading
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
@@ -15,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skygauge.sources.files import Location
 from skygauge.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
 # Takes a micro-batch and a name for it, which is the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -42,15 +48,18 @@ def start_batches(
 ) -> StreamingQuery:
     """Start passing each micro-batch of ``stream`` to ``handle``, at least once.
 
+    If the stream has state, ``handle`` must compute all of every batch, even of a replayed one.
     ``large_state`` is kept on the executors' disks, unless the session has chosen otherwise.
     """
     spark = stream.sparkSession
     writer_name = _writer_name(Location(spark, checkpoint))
 
     def handle_batch(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
         # A stateful stream's own session has adaptive execution off, and with it the splitting
         # of skewed partitions. The union moves the batch to the caller's session.
         handle(no_rows(spark, dict(batch.dtypes)).union(batch), f"{writer_name}-{number:010}")
+        logger.info("%s: batch %d took %.1f s", checkpoint, number, time.monotonic() - started)
 
     with _state_on_disk(spark) if large_state else nullcontext():
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
@@ -58,14 +67,38 @@ def start_batches(
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the user interrupts, stop them all."""
+    """Wait until all queries have ended. On a failure, Ctrl-C or SIGTERM, stop them all first."""
     running = list(queries)
+    with _signals_held_back() as received:
+        try:
+            while running and not received:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in queries:
+                query.stop()
+
+
+@contextmanager
+def _signals_held_back() -> Iterator[list[int]]:
+    """Collect requests to stop, and pass the first on when the block ends.
+
+    Acted on at once, a signal would break the call to the JVM that it interrupts.
+    """
+    received: list[int] = []
+    may_listen = threading.current_thread() is threading.main_thread()
+    handlers = {
+        number: signal.signal(number, lambda caught, _: received.append(caught))
+        for number in (signal.SIGINT, signal.SIGTERM)
+        if may_listen and signal.getsignal(number) not in (None, signal.SIG_IGN)
+    }
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        yield received
     finally:
-        for query in queries:
-            query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if received:
+        signal.raise_signal(received[0])
+        raise InterruptedError("the queries were stopped before they had ended")
 
 
 def _writer_name(checkpoint: Location) -> str:

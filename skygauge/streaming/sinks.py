@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.numbers import nearest_int
-from skygauge.operators.messages import is_accepted, validate_for_index, validate_for_table
+from skygauge.operators.messages import (
+    is_accepted,
+    validate_for_index,
+    validate_for_table,
+    with_reason,
+)
 from skygauge.schema import DEAD_LETTER, DOCUMENT, READING_KEY, TABLE_TYPES, TOPIC_POSITION
 from skygauge.sources.jdbc import JdbcTable
 from skygauge.sources.stores import AppendTable, SerialTable
@@ -42,7 +47,7 @@ class IndexSink:
         )
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        checked = as_documents(validate_for_index(messages), repaired=False)
+        checked = as_documents(with_reason(validate_for_index(messages)), repaired=False)
         self.documents.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
         if self.deliveries:
             self.deliveries.append(self._outcomes(commit), commit)
@@ -76,7 +81,7 @@ class TableSink:
         )
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        checked = with_nearest_code(validate_for_table(messages))
+        checked = with_nearest_code(with_reason(validate_for_table(messages)))
         self.rows.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
 
 

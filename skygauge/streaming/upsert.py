@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import month_of
-from skygauge.operators.messages import is_accepted, validate_for_index
+from skygauge.operators.messages import is_accepted, validate_for_index, with_reason
 from skygauge.operators.readings import distinct_readings, latest_per_key, require_station
 from skygauge.schema import ARRIVAL, DEAD_LETTER, MEASURES, READING_KEY, TABLE_TYPES
 from skygauge.session import cached, work_folder
@@ -57,7 +57,7 @@ class UpsertSink:
         with cached(checked):
             usable = with_nearest_code(checked.where(is_accepted())).select(*self.readings.schema)
             self.readings.merge(latest_per_key(usable, READING_KEY, list(ARRIVAL)))
-            self.dead_letters.append(checked.where(~is_accepted()), commit)
+            self.dead_letters.append(with_reason(checked.where(~is_accepted())), commit)
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

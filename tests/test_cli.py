@@ -3,6 +3,7 @@
 import pytest
 
 from skygauge import cli
+from skygauge.plans.catalog import new_namespace
 from skygauge.plans.responses_sql import PUBLISHED_TREND_SQL
 from skygauge.plans.search_sql import RECENT_DOCUMENTS_SQL
 from skygauge.sources.tables import table_path
@@ -40,6 +41,16 @@ def test_stores_are_filled_and_then_mended(run, folder, odd_dir):
     assert "only_table" in run("report", name="reconcile_index_and_table", data_dir=folder)
 
 
+def test_a_catalog_index_from_creation_to_drop(spark, run, odd_dir):
+    namespace, folder = new_namespace(spark)
+    index = f"{namespace}.readings"
+    run("recreate-index", data_dir=odd_dir, table=index, folder=folder)
+    assert "integer" in run("mapping", table=index)
+    assert "readings" in run("stores", namespace=namespace)
+    run("drop-store", table=index)
+    assert "readings" not in run("stores", namespace=namespace)
+
+
 def test_a_live_view(spark, run, folder, odd_dir):
     topic = table_path(odd_dir, "weather_messages")
     run("live", view="error-rates", topic=topic, folder=folder, output=f"{folder}/out")
@@ -58,3 +69,9 @@ def test_a_missing_option_is_named(run, capsys):
     with pytest.raises(SystemExit):
         run("extract", folder="somewhere")
     assert "--data-dir" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(run, folder, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("report", name="count_documents", data_dir=folder)
+    assert "weather_docs.parquet" in capsys.readouterr().err

@@ -1,6 +1,8 @@
 """The ingest jobs across batches, stops and crashes. All messages here are made up."""
 
 import random
+import signal
+import threading
 import time
 from datetime import UTC, datetime
 from pathlib import Path
@@ -168,6 +170,14 @@ def test_when_one_query_fails_the_others_are_stopped(folder, topic):
     assert not healthy.isActive
 
 
+def test_an_interrupt_stops_the_query_before_it_is_raised(topic, checkpoint):
+    query = start_batches(topic.stream(), lambda *_: None, checkpoint, every="1 second")
+    threading.Timer(1, signal.raise_signal, [signal.SIGINT]).start()
+    with pytest.raises(KeyboardInterrupt):
+        run_to_end(query)
+    assert not query.isActive and query.exception() is None
+
+
 def test_a_missing_topic_is_an_error(spark, folder):
     with pytest.raises(FileNotFoundError):
         FolderTopic(spark, f"{folder}/typo").stream()

@@ -6,7 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark import TaskContext
 
+from skygauge import cli
+from skygauge.schema import ROW
 from skygauge.sources.jdbc import JdbcTable, credentials_from_environment
+from skygauge.sources.stores import Snapshots
 from skygauge.sources.topics import FolderTopic
 from skygauge.streaming.ingest import start_ingest
 from skygauge.streaming.runner import run_to_end
@@ -44,6 +47,14 @@ def test_a_stream_loads_the_database_across_restarts(spark, folder, url):
     assert rows_of(sink.dead_letters.read().select("message_id", "status")) == [(2, "decode_error")]
 
 
+def test_the_command_line_loads_a_database_and_extracts_it(spark, folder, url):
+    arrive(f"{folder}/topic", [message(n, record(temperature=n)) for n in range(40)])
+    cli.main(["fan-out", f"--topic={folder}/topic", f"--folder={folder}", "--jdbc-url", url], spark)
+    cli.main(["extract-database", f"--folder={folder}/staging", "--jdbc-url", url], spark)
+    staged = Snapshots(spark, f"{folder}/staging").read(ROW)
+    assert sorted(rows_of(staged.select("temperature_2m"))) == [(n,) for n in range(40)]
+
+
 def test_neither_a_repeated_commit_nor_a_retried_task_doubles_rows(spark, url):
     def die_once(batches):
         yield from batches

@@ -1,6 +1,7 @@
 """Live views must not depend on reading order, batch sizes, restarts or replays."""
 
 from datetime import timedelta
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,6 +64,20 @@ def test_in_arrival_order_old_state_is_freed_and_nothing_lost(spark, folder, odd
     assert not states or sum(state.numRowsRemoved for state in states) > 0
 
 
+@pytest.mark.parametrize("kind", [StationSessions, FrostAlerts])
+def test_removed_rows_stay_removed_when_layers_are_folded(spark, folder, odd_dir, kind):
+    messages = read_rows(odd_dir, "weather_messages")
+    topic = FolderTopic(spark, f"{folder}/topic", files_per_batch=1)
+    for part in (messages[40:], *batched(messages[:40], 10)):
+        arrive(topic.path, list(part))
+    view = kind(spark, folder)
+    view.table.max_layers = 2
+    run_to_end(view.start(topic))
+
+    assert view.table.unused_folders()
+    assert_matches_sql(view.read(), FINAL_RESULTS[kind], odd_dir)
+
+
 def follow(view, folder, batches):
     """The view's rows after each batch."""
     topic = FolderTopic(view.spark, f"{folder}/topic")

@@ -94,6 +94,21 @@ def test_schema_verdicts(check):
     )
 
 
+def test_refusals_say_why(check):
+    check(
+        lambda sent: messages.with_reason(messages.validate_for_index(sent)),
+        ["reason"],
+        {
+            record(): (None,),
+            None: ("the value is missing or not UTF-8",),
+            b"{": ("the value is not exactly one JSON value",),
+            b"[]": ("the value does not match the record schema",),
+            record(rain="1"): ("rain does not match the record schema",),
+            record(date="soon"): ("date cannot be stored in the index",),
+        },
+    )
+
+
 def test_index_takes_only_real_dates(check):
     real = {
         "2020-1-2 3:4:5": datetime(2020, 1, 2, 3, 4, 5),

@@ -93,6 +93,23 @@ def test_resends_are_dropped_across_batches_and_restarts(spark, folder):
     assert sent.issuperset(passed)
 
 
+def test_a_replayed_batch_still_counts_as_seen(spark, folder):
+    class Crashing(FolderTopic):
+        def send(self, messages, commit):
+            super().send(messages, commit)
+            raise RuntimeError("crash")
+
+    source = FolderTopic(spark, f"{folder}/in", files_per_batch=1)
+    out, checkpoint = f"{folder}/out", f"{folder}/checkpoint"
+    arrive(source.path, [message(1, b"first")])
+    with pytest.raises(StreamingQueryException, match="crash"):
+        run_to_end(relay.start_resend_filter(source, Crashing(spark, out), checkpoint))
+    arrive(source.path, [message(2, b"first"), message(3, b"second")])
+    target = FolderTopic(spark, out)
+    run_to_end(relay.start_resend_filter(source, target, checkpoint))
+    assert rows_of(target.read().select("message_id")) == [(1,), (3,)]
+
+
 def test_console_shows_the_newest_messages(spark, folder, capsys):
     topic = FolderTopic(spark, f"{folder}/topic")
     arrive(topic.path, [message(1, b"oldest"), message(2, b"\xff"), message(3, record())])
