@@ -21,7 +21,7 @@ def outlook(documents: DataFrame, hours: int = 24) -> DataFrame:
     every_state = fill_gaps(
         possible, "state", ["probability"], ["from_code", "hours_ahead"], (1, states.count())
     )
-    named = every_state.join(states, "state")
+    named = every_state.join(states, "state", "left")
     return named.select("from_code", "to_code", "hours_ahead", "probability")
 
 

@@ -1,7 +1,8 @@
 """Operators over each station's readings in time order.
 
 One station may hold a third of all readings, so none of these sorts a station's raw readings
-in one task. They work on hourly rows, or cut the series into blocks of time.
+in one task. They work on hourly rows, or cut the series into blocks of time. Records are dated
+to the second, so a station has at most 86,400 distinct readings a day.
 """
 
 from collections.abc import Sequence

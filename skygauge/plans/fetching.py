@@ -12,7 +12,8 @@ from skygauge.operators.responses import FIRST_DAY, LAST_DAY, REQUEST_ZONE, audi
 from skygauge.schema import FETCH, MEASURES, READING_KEY
 from skygauge.sources.tables import read_for_parsing, read_tables
 
-_POSITION = ("latitude", "longitude")
+# What a request needs to know of its station.
+_ADDRESS = ("station_id", "latitude", "longitude")
 
 
 def unfetched_runs(
@@ -49,8 +50,13 @@ def unfetched_runs(
     )
 
 
-def requests_for(runs: DataFrame, zone: str = REQUEST_ZONE) -> DataFrame:
-    """One request per day of the :func:`unfetched_runs`, with the UTC times it should return.
+def request_calendar(
+    spark: SparkSession,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    zone: str = REQUEST_ZONE,
+) -> DataFrame:
+    """Each ``request_date`` of a range, with the UTC times that a request for it should return.
 
     ``starts_at`` and ``ends_at``, which is excluded, bound that day of ``zone``. They lie 23 or
     25 ``hours`` apart when the clocks change.
@@ -60,14 +66,24 @@ def requests_for(runs: DataFrame, zone: str = REQUEST_ZONE) -> DataFrame:
         return F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight(day))
 
     day = F.col("request_date")
+    return (
+        spark.range((last_day - first_day).days + 1, numPartitions=1)
+        .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("request_date"))
+        .withColumns({"starts_at": start_of(day), "ends_at": start_of(day + 1)})
+        .withColumn("hours", (hour_number("ends_at") - hour_number("starts_at")).cast("int"))
+    )
+
+
+def requests_for(runs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One request per day of the :func:`unfetched_runs`, with its :func:`request_calendar` row."""
     each_day = F.explode(F.sequence("first_day", "last_day")).alias("request_date")
     # A run can stand for years of days, so even a few runs are work for every core.
     cores = runs.sparkSession.sparkContext.defaultParallelism
     return (
         runs.repartition(cores, "station_id")
-        .select("station_id", *_POSITION, each_day)
-        .withColumns({"starts_at": start_of(day), "ends_at": start_of(day + 1)})
-        .withColumn("hours", (hour_number("ends_at") - hour_number("starts_at")).cast("int"))
+        .select(*_ADDRESS, each_day)
+        .join(calendar, "request_date", "left")
+        .select(*_ADDRESS, *calendar.columns)
     )
 
 
@@ -115,7 +131,8 @@ def missing_request_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's work list: each station-day still to request, with position and UTC span."""
-    return requests_for(unfetched_runs(*read_tables(spark, data_dir, "api_responses", "stations")))
+    runs = unfetched_runs(*read_tables(spark, data_dir, "api_responses", "stations"))
+    return requests_for(runs, request_calendar(spark))
 
 
 def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

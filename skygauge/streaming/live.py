@@ -1,6 +1,7 @@
 """The common shape of the jobs that keep a stored result current as messages arrive."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 from typing import Self
 
@@ -24,14 +25,13 @@ class LiveView(ABC):
     """A result table that a stream updates after every batch, and that can be read meanwhile.
 
     The table and the stream's checkpoint lie together in ``folder``. A view comes out the same
-    for any reading order, batch size and number of restarts. ``large_state`` says that the state
-    of its stream grows with the number of stations.
+    for any reading order, batch size and number of restarts.
     """
 
     schema: Schema
     keys: tuple[str, ...]
     output_mode = "update"
-    large_state = False
+    state_settings: Mapping[str, str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,7 +57,7 @@ class LiveView(ABC):
             f"{self.folder}/checkpoint",
             every,
             mode=self.output_mode,
-            large_state=self.large_state,
+            settings=self.state_settings,
         )
 
     def read(self) -> DataFrame:

@@ -14,6 +14,7 @@ from skygauge.operators.readings import latest_per_key
 from skygauge.schema import ARRIVAL, INDEX_TYPES, conform
 from skygauge.sources.topics import Topic
 from skygauge.streaming.live import MAX_DELAY, LiveView, message_count, station_readings
+from skygauge.streaming.runner import LARGE_STATE, SMALL_STATE
 
 ON_TIME_SECONDS = 300
 
@@ -29,6 +30,7 @@ class DailyTemperature(LiveView):
         "max_temperature": "double",
     }
     keys = ("day",)
+    state_settings = SMALL_STATE
 
     def changes(self, topic: Topic) -> DataFrame:
         days = good_readings(topic.stream()).groupBy(day_of("date").alias("day"))
@@ -51,6 +53,7 @@ class TopWeatherCodes(LiveView):
     }
     keys = ("position",)
     output_mode = "complete"
+    state_settings = SMALL_STATE
     size = 10
 
     def changes(self, topic: Topic) -> DataFrame:
@@ -70,7 +73,7 @@ class CurrentConditions(LiveView):
 
     schema = {"station_id": "bigint", "message_id": "bigint", "date": "timestamp_ntz"} | INDEX_TYPES
     keys = ("station_id",)
-    large_state = True
+    state_settings = LARGE_STATE
 
     def changes(self, topic: Topic) -> DataFrame:
         readings = station_readings(topic).where(F.col("date") <= F.col("received_at"))
@@ -90,6 +93,7 @@ class ErrorRates(LiveView):
         "error_rate": "double",
     }
     keys = ("hour_start",)
+    state_settings = SMALL_STATE
 
     def changes(self, topic: Topic) -> DataFrame:
         status, hour = F.col("status"), hour_start(hour_number("received_at"))
@@ -115,7 +119,7 @@ class ArrivalDelays(LiveView):
         "max_delay_s": "double",
     }
     keys = ("station_id",)
-    large_state = True
+    state_settings = LARGE_STATE
 
     def changes(self, topic: Topic) -> DataFrame:
         delay, limit = F.col("delay"), MAX_DELAY.total_seconds()

@@ -18,7 +18,7 @@ from skygauge.session import cached, work_folder
 from skygauge.sources.files import Journal, Location
 from skygauge.sources.stores import ROW_BITS, AppendTable
 from skygauge.sources.topics import FolderTopic, Topic, message_topic
-from skygauge.streaming.runner import run_to_end, start_batches
+from skygauge.streaming.runner import LARGE_STATE, run_to_end, start_batches
 from skygauge.streaming.sinks import value_bytes
 
 BATCH_NUMBER = {"batch_no": "bigint"}
@@ -123,7 +123,7 @@ def start_resend_filter(
         else:
             target.send(messages, commit)
 
-    return start_batches(first_copies, forward, checkpoint, every, large_state=True)
+    return start_batches(first_copies, forward, checkpoint, every, settings=LARGE_STATE)
 
 
 def _repeats_within_task(key: str) -> Column:

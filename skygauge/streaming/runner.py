@@ -10,12 +10,13 @@ import signal
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skygauge.session import session_settings
 from skygauge.sources.files import Location
 from skygauge.sources.tables import no_rows
 
@@ -24,7 +25,12 @@ logger = logging.getLogger(__name__)
 # Takes a micro-batch and a name for it, which is the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
-_STATE_ON_DISK = {
+# For state with a row per day, hour or code. Each partition saves a file for every batch, so a
+# cluster's thousands of shuffle partitions would cost far more than the state itself.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# For state that grows with stations or messages, and belongs on the executors' disks.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,12 +50,12 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start passing each micro-batch of ``stream`` to ``handle``, at least once.
 
     If the stream has state, ``handle`` must compute all of every batch, even of a replayed one.
-    ``large_state`` is kept on the executors' disks, unless the session has chosen otherwise.
+    ``settings`` apply to the stream, which copies them as it starts, and not to ``handle``.
     """
     spark = stream.sparkSession
     writer_name = _writer_name(Location(spark, checkpoint))
@@ -61,7 +67,7 @@ def start_batches(
         handle(no_rows(spark, dict(batch.dtypes)).union(batch), f"{writer_name}-{number:010}")
         logger.info("%s: batch %d took %.1f s", checkpoint, number, time.monotonic() - started)
 
-    with _state_on_disk(spark) if large_state else nullcontext():
+    with session_settings(spark, settings or {}):
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
         return start(writer, checkpoint, every)
 
@@ -107,16 +113,3 @@ def _writer_name(checkpoint: Location) -> str:
     if not file.exists():
         file.write_text(uuid.uuid4().hex)
     return file.read_text()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -11,6 +11,7 @@ from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.tables import read_tables
 from skygauge.sources.topics import Topic
 from skygauge.streaming.live import MAX_DELAY, LiveView, message_count, timely_readings
+from skygauge.streaming.runner import LARGE_STATE
 
 
 class SlidingRain(LiveView):
@@ -27,7 +28,7 @@ class SlidingRain(LiveView):
         "total_rain": "double",
     }
     keys = ("station_id", "window_start")
-    large_state = True
+    state_settings = LARGE_STATE
     window_hours = 6
     slide_hours = 3
 
@@ -69,7 +70,7 @@ class RegionHourly(LiveView):
         "avg_temperature": "double",
     }
     keys = ("region", "hour_start", "condition_group")
-    large_state = True
+    state_settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, codes: DataFrame):
         super().__init__(spark, folder)

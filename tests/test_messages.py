@@ -9,10 +9,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
+from skygauge.functions.json_text import object_text
 from skygauge.operators import messages
 from skygauge.plans.diagnosis import payload_fields
-from skygauge.schema import MEASURES, MESSAGE, RECORD_FIELDS, REQUIRED_FIELDS, ddl
+from skygauge.schema import MEASURES, MESSAGE, RECORD, RECORD_FIELDS, REQUIRED_FIELDS, ddl
 from tests.building import HOUR, INF, NAN, START, arrow_table, message, record
 from tests.comparing import assert_same_rows, rows_of
 
@@ -238,6 +241,22 @@ def test_randomly_damaged_messages_decode_as_in_python(check):
     check(messages.validate, ["status", "bad_field", *MEASURES], expected)
 
 
+_TIMES = st.datetimes().map(lambda time: time.replace(microsecond=0, fold=0))
+_RECORDS = st.one_of(
+    st.tuples(_TIMES, *[numbers] * len(MEASURES)) for numbers in (st.floats(), st.floats(1, 1e6))
+)
+
+
+# Each example is a Spark job, which makes shrinking a failure take minutes.
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
+@given(records=st.lists(_RECORDS, min_size=10, max_size=30))
+def test_any_record_survives_encoding_and_decoding(spark, records):
+    sent = spark.createDataFrame([(str(time), *rest) for time, *rest in records], ddl(RECORD))
+    encoded = sent.select(object_text("date", MEASURES).cast("binary").alias("value"))
+    decoded = messages.validate(encoded).where(messages.is_accepted()).select(*RECORD_FIELDS)
+    assert sorted(map(repr, rows_of(decoded))) == sorted(map(repr, records))
+
+
 def test_payload_fields_take_the_last_of_a_repeated_key(spark):
     values = [b'{"a":1,"A":[],"a":"x","":null,"b":{"c":NaN},"b ":false}', record(), b"[1]", None]
     sent = [message(n, value, START + n * HOUR) for n, value in enumerate(values)]

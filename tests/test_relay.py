@@ -8,12 +8,12 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skygauge.session import session_settings
 from skygauge.sources.topics import FolderTopic
 from skygauge.streaming import relay
 from skygauge.streaming.runner import run_to_end
 from tests.building import arrive, message, record
 from tests.comparing import rows_of
-from tests.settings import session_settings
 
 
 @dataclass

@@ -9,11 +9,13 @@ import pytest
 from skygauge.operators import messages
 from skygauge.operators.buckets import fill_gaps
 from skygauge.plans import fetching, maintenance, quality, reports, search, trends, warehouse
-from skygauge.session import shared_folder, work_folder
+from skygauge.session import session_settings, shared_folder, work_folder
 from skygauge.sources.tables import read_table
+from skygauge.sources.topics import message_topic
+from skygauge.streaming.monitors import ArrivalDelays, DailyTemperature
+from skygauge.streaming.runner import run_to_end
 from tests.building import START, write_tables
 from tests.comparing import rows_of
-from tests.settings import session_settings
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -112,6 +114,16 @@ def test_rolling_window_of_a_station_that_reports_every_second(spark, folder):
         assert rows_of(result.slice(n, 1))[0][2:] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("kind", "partitions"), [(DailyTemperature, 4), (ArrivalDelays, 6)])
+def test_state_is_partitioned_by_how_it_grows(spark, folder, odd_dir, kind, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        before = spark.conf.getAll
+        query = kind(spark, folder).start(message_topic(spark, odd_dir))
+        run_to_end(query)
+        assert spark.conf.getAll == before
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == partitions
+
+
 def test_a_wide_gap_is_filled_whole(spark):
     ends = spark.sql("SELECT * FROM VALUES (-5L, 2L), (25000L, 3L) AS t(bucket, doc_count)")
     filled = dict(rows_of(fill_gaps(ends, "bucket")))
