@@ -21,17 +21,17 @@ from skygauge.sources.csv_archive import archive_writer, read_archive
 from skygauge.sources.files import Location
 from skygauge.sources.tables import no_rows
 from skygauge.sources.topics import Topic, message_topic
-from skygauge.streaming.runner import BatchHandler, run_to_end, start, start_batches
-from skygauge.streaming.sinks import OUTCOMES, IndexSink, TableSink
+from skygauge.streaming.runner import run_to_end, start, start_batches
+from skygauge.streaming.sinks import OUTCOMES, IndexSink, Sink, TableSink
 
 SINKS = ("csv", "index", "table")
 
 
 def start_ingest(
-    topic: Topic, sink: BatchHandler, checkpoint: str, every: str | None = None
+    topic: Topic, sink: Sink, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Stream a topic, from its earliest offset, into an ``IndexSink`` or a ``TableSink``."""
-    return start_batches(topic.stream(), sink, checkpoint, every)
+    """Stream a topic, from its earliest offset, into a store."""
+    return start_batches(sink.check(topic.stream()), sink.store, checkpoint, every)
 
 
 def start_archive(

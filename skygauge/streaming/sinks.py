@@ -1,12 +1,11 @@
 """The two validating sinks: the document index and the relational table.
 
-Each is a batch handler that stores a message or sets it aside as a dead letter, with its raw
-bytes and the reason. Every write is a named commit, so a replayed batch only completes what
-the failed attempt left undone.
+Each stores a message or sets it aside as a dead letter, with its raw bytes and the reason. Every
+write is a named commit, so a replayed batch only completes what the failed attempt left undone.
 """
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,16 @@ DELIVERY = {"batch": "string", "outcome": "string", "messages": "bigint", "value
 OUTCOMES = ("created", "processing_error", "decode_error", "validation_error", "index_error")
 
 
+class Sink(Protocol):
+    """A store that a topic can be streamed into."""
+
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Decode a stream of messages, and judge each by the store's rules."""
+
+    def store(self, checked: DataFrame, commit: str) -> None:
+        """Write one batch of checked messages. Storing it again must change nothing."""
+
+
 @dataclass(frozen=True)
 class IndexSink:
     """Stores good messages as typed documents. ``deliveries`` gets each batch's outcome counts."""
@@ -46,8 +55,10 @@ class IndexSink:
             AppendTable(spark, f"{folder}/deliveries.parquet", DELIVERY) if report else None,
         )
 
-    def __call__(self, messages: DataFrame, commit: str) -> None:
-        checked = as_documents(with_reason(validate_for_index(messages)), repaired=False)
+    def check(self, messages: DataFrame) -> DataFrame:
+        return as_documents(with_reason(validate_for_index(messages)), repaired=False)
+
+    def store(self, checked: DataFrame, commit: str) -> None:
         self.documents.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
         if self.deliveries:
             self.deliveries.append(self._outcomes(commit), commit)
@@ -80,8 +91,10 @@ class TableSink:
             AppendTable(spark, f"{folder}/table_dead_letters.parquet", DEAD_LETTER),
         )
 
-    def __call__(self, messages: DataFrame, commit: str) -> None:
-        checked = with_nearest_code(with_reason(validate_for_table(messages)))
+    def check(self, messages: DataFrame) -> DataFrame:
+        return with_nearest_code(with_reason(validate_for_table(messages)))
+
+    def store(self, checked: DataFrame, commit: str) -> None:
         self.rows.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
 
 

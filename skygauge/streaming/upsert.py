@@ -22,7 +22,7 @@ from skygauge.streaming.sinks import with_nearest_code, without_accepted_bytes
 
 @dataclass(frozen=True)
 class UpsertSink:
-    """A batch handler that merges good messages by station and date.
+    """A sink that merges good messages by station and date.
 
     The message that arrived last wins. Its arrival is stored with it, so the table comes out the
     same in whatever order, and however often, messages are read.
@@ -52,8 +52,10 @@ class UpsertSink:
             starting = distinct_readings(rows, *MEASURES).withColumns(no_arrival)
             self.readings.merge(starting, seeded=True)
 
-    def __call__(self, messages: DataFrame, commit: str) -> None:
-        checked = without_accepted_bytes(require_station(validate_for_index(messages)))
+    def check(self, messages: DataFrame) -> DataFrame:
+        return without_accepted_bytes(require_station(validate_for_index(messages)))
+
+    def store(self, checked: DataFrame, commit: str) -> None:
         with cached(checked):
             usable = with_nearest_code(checked.where(is_accepted())).select(*self.readings.schema)
             self.readings.merge(latest_per_key(usable, READING_KEY, list(ARRIVAL)))
