@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygauge.functions.columns import sum_of
 from skygauge.functions.numbers import is_percentage, is_plausible_temperature
 from skygauge.session import run_together, written
 from skygauge.sources.tables import read_table
@@ -121,7 +122,9 @@ def _mean_point() -> Column:
 
 
 def _squared_distances(centres: list[_Point]) -> Column:
+    coordinates = [F.col(name) for name in FEATURES]
+
     def to(centre: _Point) -> Column:
-        return F.expr(" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(FEATURES, centre)))
+        return sum_of((own - other) ** 2 for own, other in zip(coordinates, centre))
 
     return F.array(*map(to, centres))

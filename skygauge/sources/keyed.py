@@ -138,7 +138,7 @@ class KeyedTable:
         if self.period is None:
             rows.write.parquet(self._folder("all", layer).path)
         else:
-            salt = F.pmod(F.hash(self.keys[0]), _WRITERS_PER_PERIOD)
+            salt = F.pmod(F.hash(*self.keys), _WRITERS_PER_PERIOD)
             shares = rows.withColumns({"period": self._period_name(), "salt": salt})
             writer = shares.hint("rebalance", "period", "salt").drop("salt").write
             writer.partitionBy("period").parquet((self._data / layer).path)

@@ -7,6 +7,7 @@ of a write, and nothing that was stored earlier is touched. A store has one writ
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,18 @@ class AppendTable:
         """
         if self.has(commit):
             return
+
+        def stored(name: str, sql_type: str) -> Column:
+            """A column that only one table has stays empty for rows that might not fit it."""
+            value = F.col(name).cast(sql_type)
+            if name in self.schema and name in refused.schema:
+                return value
+            return F.when(F.col("accepted") == (name in self.schema), value).alias(name)
+
         judged = self._completed(rows, commit).withColumn("accepted", accepted.eqNullSafe(True))
-        # A column that only one table has is left empty for the other, which might not fit it.
-        holders = dict.fromkeys(self.schema, "accepted")
-        holders |= {name: "true" if name in holders else "NOT accepted" for name in refused.schema}
-        columns = (
-            f"IF({holders[name]}, CAST({name} AS {sql_type}), NULL) AS {name}"
-            for name, sql_type in (self.schema | refused.schema).items()
-        )
+        columns = starmap(stored, (self.schema | refused.schema).items())
         draft = _new_draft(self.folder)
-        judged.selectExpr(*columns, "accepted").write.partitionBy("accepted").parquet(draft.path)
+        judged.select(*columns, "accepted").write.partitionBy("accepted").parquet(draft.path)
         if not refused.has(commit):
             refused.publish(draft / "accepted=false", commit)
         self.publish(draft / "accepted=true", commit)

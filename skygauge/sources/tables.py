@@ -55,10 +55,13 @@ def no_rows(spark: SparkSession, columns: schema.Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Share out a scan that is too small to occupy every core. Larger ones are not shuffled."""
+def spread(rows: DataFrame, stored_bytes: int, *unique_key: str) -> DataFrame:
+    """Share out a scan that is too small to occupy every core. Larger ones are not shuffled.
+
+    Rows are dealt out in turn or, given a ``unique_key``, by its hash, which keeps their order.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _PARSING_TASK_BYTES)
     if tasks < 2 or stored_bytes >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, rows.columns[0])
+    return rows.repartition(tasks, *unique_key)

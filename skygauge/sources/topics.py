@@ -79,7 +79,8 @@ class FolderTopic:
         if in_offset_order:
             # Files need not follow offsets, so only a batch of all new files keeps their order.
             return reader.parquet(self.path)
-        return spread(reader.options(**self._batch_limit()).parquet(self.path), location.size())
+        messages = reader.options(**self._batch_limit()).parquet(self.path)
+        return spread(messages, location.size(), "message_id")
 
     def send(self, messages: DataFrame, commit: str) -> None:
         """Publish once per commit name. Forwarded messages keep their position and arrival."""
