@@ -1,53 +1,53 @@
 """Connected components of a graph that is too large for one machine."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.session import written
+from skygauge.session import StepTables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with its ``component``, one of its nodes.
+    """Label each ``node`` of the edges (``a``, ``b``) with its ``component``'s smallest node.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node joins the neighbour, or itself, with the lowest
-    hash. That removes a constant share of the nodes whatever the graph's shape, so a chain of n
-    nodes takes about log n passes, each smaller than the one before.
+    Every edge points from its larger end to its smaller, and two rewrites alternate until the
+    graph is a set of stars (Kiveris et al., "Connected components in MapReduce and beyond",
+    2014). A clique or a star takes one pass, and a chain of n nodes about log n. A node with
+    very many edges is only ever aggregated or joined to a stored table, which Spark can split.
     """
-    passes: list[DataFrame] = []
-    edges = written(_simplified(edges))
-    while not passes or not edges.isEmpty():
-        leaders = written(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = written(_simplified(_between_leaders(edges, leaders)))
-
-    labels = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
-        followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = (F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    with StepTables() as steps:
+        links = steps.write(edges.where(F.col("a") != F.col("b")).select(*ends))
+        rewrite, other_rewrite = _skip_parents, _merge_parents
+        while True:
+            lowest = steps.write(_lowest_parents(links))
+            if lowest.where("unsettled").isEmpty():
+                return steps.keep(lowest).select("node", F.col("lowest").alias("component"))
+            spent, links = links, steps.write(rewrite(links, lowest.drop("unsettled")).distinct())
+            steps.release(spent, lowest)
+            rewrite, other_rewrite = other_rewrite, rewrite
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    """Each node's lowest parent, or itself, and whether it is neither a leaf nor a centre."""
+    as_child = F.struct("node", "parent")
+    as_parent = F.struct(F.col("parent").alias("node"), "parent")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
+        links.select(F.inline(F.array(as_child, as_parent)))
         .groupBy("node")
-        .agg(F.min_by("candidate", rank("candidate")).alias("leader"))
+        .agg(
+            F.min("parent").alias("lowest"),
+            (F.min("parent") != F.max("parent")).alias("unsettled"),
+        )
     )
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.toDF("one_end", "other_end")
-        .join(leaders.toDF("one_end", "a"), "one_end")
-        .join(leaders.toDF("other_end", "b"), "other_end")
-    )
+def _skip_parents(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Point each node at its parents' lowest parents."""
+    followed = links.join(lowest.toDF("parent", "lowest"), "parent")
+    return followed.select("node", F.col("lowest").alias("parent"))
+
+
+def _merge_parents(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Point each node, and its other parents, at its lowest parent."""
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return links.join(lowest, "node").select(child.alias("node"), F.col("lowest").alias("parent"))

@@ -1,15 +1,21 @@
 """The Spark session, and the shared folder in which jobs keep intermediate data."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skygauge.sources.files import Location, OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -24,6 +30,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PACKAGE_ARCHIVE = "skygauge-modules.zip"
+
 _Result = TypeVar("_Result")
 
 
@@ -88,10 +97,70 @@ def written(frame: DataFrame) -> DataFrame:
     Later steps read only the columns they need and know the real size, whereas a checkpoint
     passes on an estimate that grows with every join.
     """
-    spark = frame.sparkSession
-    path = work_folder(spark, "step")
+    return _written_to(frame, work_folder(frame.sparkSession, "step"))
+
+
+def _written_to(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class StepTables:
+    """The intermediate tables of a job of many steps, removed when the ``with`` block ends.
+
+    A step's shuffle files are freed as soon as its table is safe in the shared folder, so the
+    job needs the disk of its largest step, not of all steps together.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`written`, for a table that is read only inside the block."""
+        spark = frame.sparkSession
+        folder = OwnFolder(Location(spark, shared_folder(spark)), "step")
+        with session_settings(spark, _FREE_SHUFFLE_FILES):
+            table = _written_to(frame, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because the job's result reads it."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, for jobs whose tasks run its Python code."""
+    context = spark.sparkContext
+    if any(path.endswith(_PACKAGE_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, source in _modules(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    target = Location(spark, work_folder(spark, "code")) / _PACKAGE_ARCHIVE
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.path)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
 @contextmanager

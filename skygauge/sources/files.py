@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach.
 
-There is deliberately no way to delete or overwrite anything.
+Nothing can be overwritten, and only an :class:`OwnFolder` can be removed.
 """
 
 import json
@@ -58,11 +58,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this small file, so that it appears either whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._java_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -76,6 +79,16 @@ class Location:
         return self._java_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFolder(Location):
+    """A folder under a fresh random name, so that all it holds was put there by this run."""
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._java_path, True)
+
+
 class Journal:
     """A job's progress: a folder of numbered JSON records, of which the latest counts.
 
