@@ -1,7 +1,7 @@
 """General helpers for building columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -36,6 +36,11 @@ def first_match(cases: Mapping[str, Column]) -> Column:
     return chain
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often, and in whatever loop, it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def evaluated_once(*columns: ColumnOrName) -> Column:
     """Select the given columns, computing each once per row whatever filters follow.
 

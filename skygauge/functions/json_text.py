@@ -12,8 +12,7 @@ absent      :data:`ABSENT`
 ==========  =====================================  ===========
 
 Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers, and the last of a repeated key
-wins. The parser's guards against hostile input stay in force: text nested about 1,000 deep, or
-with a key of 50,000 characters, counts as not being JSON.
+wins. There is no limit on the depth of nesting or on the length of a key.
 """
 
 from collections.abc import Collection, Sequence
@@ -21,6 +20,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skygauge.functions.columns import let
+
 TEXT_MARK = "~"
 ABSENT = ""
 NULL = "null"
@@ -38,8 +39,16 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
+# No option lets the parser return a value nested 1,000 deep, or read a key of 50,000 characters.
+# A text below this size can have neither.
+_HARMLESS_BYTES = 1900
+# Stand-ins for a key that is longer than any field's name can be spelt. Real keys are marked.
+_LONG_KEY, _LONG_KEYS_VALUE = "key", "value"
+
 
 def plain_tokens(text: Column, fields: Sequence[str], required: Collection[str]) -> Column:
     """The tokens of ``fields`` joined by commas, if the text has the layout most senders use.
@@ -72,12 +81,14 @@ def parsed(text: Column, fields: Sequence[str] | None = None) -> Column:
     """
     next_value = rf'\G({_PUNCTUATION})(?:({_BARE_VALUE})|"({_STRING_CONTENT})")'
     marked = F.regexp_replace(text, next_value, f'$1"$2{TEXT_MARK}$3"')
+    rest = F.when(F.octet_length(text) < _HARMLESS_BYTES, F.concat(marked, F.lit(",null]}")))
+    rest = rest.otherwise(let(marked, _within_parser_limits))
     opening = F.when(text.rlike(rf"\A{_SPACE}\{{"), '{"object":[').otherwise('{"other":[')
     members = "map<string, string>"
     if fields:
         members = "struct<{}>".format(", ".join(f"`{TEXT_MARK}{name}`: string" for name in fields))
     envelope = f"object array<{members}>, other array<string>, damage string"
-    return F.from_json(F.concat(opening, marked, F.lit(",null]}")), envelope, _STRICT)
+    return F.from_json(F.concat(opening, rest), envelope, _STRICT)
 
 
 def is_object(parse: Column) -> Column:
@@ -102,14 +113,18 @@ def member_types(parse: Column) -> Column:
     They are sorted, and a repeated key appears as often as it does in the text.
     """
 
-    def describe(member: Column, position: Column) -> Column:
-        return F.struct(
-            text_of(member["key"]).alias("field"),
-            position.alias("position"),
-            type_of(member["value"]).alias("json_type"),
-        )
+    def described(members: Column) -> Column:
+        def describe(member: Column, position: Column) -> Column:
+            long_key = F.when(member["key"] == _LONG_KEYS_VALUE, members[position - 1]["value"])
+            return F.struct(
+                text_of(long_key.otherwise(member["key"])).alias("field"),
+                position.alias("position"),
+                type_of(member["value"]).alias("json_type"),
+            )
+
+        return F.filter(F.transform(members, describe), lambda member: member["field"].isNotNull())
 
-    return F.sort_array(F.transform(F.map_entries(F.get(parse["object"], 0)), describe))
+    return F.sort_array(let(F.map_entries(F.get(parse["object"], 0)), described))
 
 
 def is_text(token: Column) -> Column:
@@ -153,7 +168,7 @@ def number_of(token: Column) -> Column:
 def whole_number_of(token: Column, number: Column) -> Column:
     """A whole number within 64 bits as a ``bigint``, else null. ``number`` is its double."""
     return (
-        F.when(number != F.rint(number), None)
+        F.when((number != F.rint(number)) | _has_fraction(token), None)
         .when(F.abs(number) < 2.0**53, number.cast("bigint"))
         .when(F.abs(number) <= 2.0**63, token.try_cast("decimal(20)").try_cast("bigint"))
     )
@@ -175,6 +190,65 @@ def object_text(text_field: str, number_fields: Sequence[str]) -> Column:
     return F.concat(*pieces, F.lit("}"))
 
 
+def _within_parser_limits(marked: Column) -> Column:
+    """The rest of the envelope for a text of any depth and with keys of any length.
+
+    Members are read from a flat copy. The text itself follows under a key that the parser only
+    checks and skips. A member with a long key becomes two, one for the key and one for the value.
+    """
+    rest = F.concat(_flattened(marked), F.lit(',null],"unread":['), marked, F.lit("]}"))
+    string, short_string = f'"{_STRING_CONTENT}"', r'"(?:[^"\\]|\\.){0,999}+"'
+    long_key = rf'\G((?:[^"]++|{short_string}|{string}(?!{_SPACE}:))*+)({string}){_SPACE}:'
+    return F.regexp_replace(rest, long_key, f'$1"{_LONG_KEY}":$2,"{_LONG_KEYS_VALUE}":')
+
+
+def _flattened(marked: Column) -> Column:
+    """The text with each array or object below the outermost one turned into a string."""
+
+    def advance(walk: Column, piece: Column) -> Column:
+        step = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        depth, seen, cuts = walk["depth"] + step, walk["seen"], walk["cuts"]
+        return F.struct(
+            depth.alias("depth"),
+            (seen + 1).alias("seen"),
+            F.when((step == 1) & (depth == 2), F.array_append(cuts, seen))
+            .when((step == -1) & (depth == 1), F.array_append(cuts, seen + 1))
+            .otherwise(cuts)
+            .alias("cuts"),
+        )
+
+    def rejoined(pieces: Column, cuts: Column) -> Column:
+        def part(cut: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(cuts, number + 1), F.array_size(pieces))
+            text = F.array_join(F.slice(pieces, cut + 1, end - cut), "")
+            return F.when(number % 2 == 0, text).otherwise(_quoted(text))
+
+        return F.array_join(F.transform(cuts, part), "")
+
+    def flatten(pieces: Column) -> Column:
+        start = F.expr("struct(0, 0, array(0))").cast("struct<depth:int, seen:int, cuts:array<int>>")
+        return F.aggregate(pieces, start, advance, lambda walk: rejoined(pieces, walk["cuts"]))
+
+    # A piece is a bracket, what lies between two, or all that follows an unclosed quote.
+    piece = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_CONTENT}")++|(?s:.+)'
+    return let(F.regexp_extract_all(marked, F.lit(piece), 0), flatten)
+
+
+def _quoted(text: Column) -> Column:
+    compact = F.regexp_replace(text, rf'\G{_SPACE}("{_STRING_CONTENT}"|[^" \t\r\n]++)', "$1")
+    return F.concat(F.lit('"'), F.regexp_replace(compact, r'["\\]', r"\\$0"), F.lit('"'))
+
+
+def _has_fraction(token: Column) -> Column:
+    """Whether a number, as it is written, is not whole. Its double may have lost the fraction."""
+    whole, fraction, exponent = (
+        F.regexp_extract(token, r"([0-9]++)\.?+([0-9]*+)[eE]?+(.*)", group) for group in (1, 2, 3)
+    )
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    point = F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
+    return token.rlike(r"\.0*+[1-9]|[eE]-") & (digits > F.greatest(point, F.lit(0)))
+
+
 def _is_one_value(parse: Column, kind: str) -> Column:
     values = parse[kind]
     return parse["damage"].isNull() & (F.array_size(values) == 2) & F.get(values, 1).isNull()

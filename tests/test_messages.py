@@ -20,6 +20,12 @@ from tests.building import HOUR, INF, NAN, START, arrow_table, message, record
 from tests.comparing import assert_same_rows, rows_of
 
 BODY = b'"date":"2020-01-01 00:00:00","temperature_2m":1.5,"relative_humidity_2m":80'
+LONG_KEY = b'"%s"' % (b'k\\"' * 27_500)
+EXTREME_VALUES = [
+    b"[" * 25_000 + b'NaN,"] \\""' + b"]" * 25_000,
+    b'{"a":' * 1200 + b"NaN" + b"}" * 1200,
+    b"{%s:NaN}" % LONG_KEY,
+]
 
 
 @pytest.fixture
@@ -198,6 +204,59 @@ def test_archive_keeps_what_it_can(check):
     )
 
 
+def test_archive_keeps_a_code_only_if_it_is_whole_as_written(check):
+    codes = {
+        b"9007199254740993.5": None,
+        b"9007199254740993.0": 9007199254740993,
+        b"3.00000000000000000001": None,
+        b"1e-400": None,
+        b"0e-400": 0,
+        b"-1.25e2": -125,
+        b"6100E-2": 61,
+    }
+    expected = {b'{"weather_code":%s}' % text: (code,) for text, code in codes.items()}
+    check(messages.decode_for_archive, ["weather_code"], expected)
+
+
+@pytest.mark.parametrize(
+    "operator", [messages.validate, messages.validate_for_index, messages.validate_for_table]
+)
+def test_any_depth_and_key_length_is_json(check, operator):
+    ok, undecodable = ("ok", None, 1.5), ("decode_error", None, None)
+    expected = {
+        b'{%s:"x",%s}' % (LONG_KEY, BODY): ok,
+        b"{%s,%s}" % (BODY, LONG_KEY): undecodable,
+        b'{%s,"a":[%s:1]}' % (BODY, LONG_KEY): undecodable,
+    }
+    for value in EXTREME_VALUES:
+        expected |= {
+            b'{"extra": %s, %s}' % (value, BODY): ok,
+            b'{"rain":%s,%s,"rain":0}' % (value, BODY): ok,
+            b'{%s,"rain":%s}' % (BODY, value): ("validation_error", "rain", 1.5),
+            b"[%s]" % value: ("validation_error", None, None),
+            b'{%s,"extra":%s}' % (BODY, value[:-1]): undecodable,
+            b'{%s,"extra":%s}' % (BODY, value.replace(b"NaN", b"NaN 1")): undecodable,
+            b'{%s,"extra":%s}]' % (BODY, value): undecodable,
+        }
+    check(operator, ["status", "bad_field", "temperature_2m"], expected)
+
+
+def test_archive_keeps_values_of_any_depth(check):
+    expected = {
+        b'{"date":%s,"rain":%s,"snowfall":2}' % (value, value): (value.decode(), None, 2.0)
+        for value in EXTREME_VALUES
+    }
+    check(messages.decode_for_archive, ["date", "rain", "snowfall"], expected)
+
+
+def test_payload_fields_of_any_depth_and_length(spark):
+    deep_array, deep_object, _ = EXTREME_VALUES
+    value = b'{%s:1,"key":%s,"value":%s,%s:null}' % (LONG_KEY, deep_array, deep_object, LONG_KEY)
+    fields = payload_fields(spark.createDataFrame(arrow_table([message(1, value)], MESSAGE)))
+    expected = [(json.loads(LONG_KEY), "null"), ("key", "array"), ("value", "object")]
+    assert_same_rows(rows_of(fields.select("field", "json_type")), expected)
+
+
 def _damaged_messages(count: int) -> list[bytes]:
     rng = random.Random(1)
     pieces = [bytes([c]) for c in b'{}[]:,"\\ \n\t-+.0eE~']
@@ -241,6 +300,12 @@ def test_randomly_damaged_messages_decode_as_in_python(check):
     check(messages.validate, ["status", "bad_field", *MEASURES], expected)
 
 
+def test_long_damaged_messages_decode_as_in_python(check):
+    padded = (b" " * 2000 + value for value in _damaged_messages(5000))
+    expected = {value: _python_verdict(value) for value in padded}
+    check(messages.validate, ["status", "bad_field", *MEASURES], expected)
+
+
 _TIMES = st.datetimes().map(lambda time: time.replace(microsecond=0, fold=0))
 _RECORDS = st.one_of(
     st.tuples(_TIMES, *[numbers] * len(MEASURES)) for numbers in (st.floats(), st.floats(1, 1e6))
