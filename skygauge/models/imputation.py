@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from skygauge.functions.numbers import finite, is_plausible_temperature
 from skygauge.functions.times import day_of, midnight
 from skygauge.models.forecasts import TRAINING_CUT
-from skygauge.operators.buckets import top_terms
 from skygauge.operators.readings import distinct_readings, with_region
 from skygauge.schema import MEASURES
 from skygauge.sources.tables import read_table, read_tables
 
-# The standard has a hundred weather codes. Anything rarer than the hundred commonest is noise,
-# which the tree learns as the commonest code.
-_CLASSES = 100
+TRAINING_ROWS = 10_000_000
+
 # Stands for a missing measure. It lies below all real ones, so a tree can split it off.
 _MISSING = -1e6
 
@@ -25,13 +23,17 @@ _AIR = "temperature_2m"
 _SOIL = "soil_temperature_28_to_100cm"
 
 
-def predict_codes(training: DataFrame, documents: DataFrame) -> DataFrame:
+def predict_codes(
+    training: DataFrame, documents: DataFrame, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
     """Add a ``predicted_code`` to documents, learnt from the other measures of coded ones.
 
-    Codes are defined by thresholds on rain, snow and cloud, which a decision tree finds again.
+    Codes are defined by thresholds on rain, snow and cloud, which a decision tree finds again. It
+    learns from about ``training_rows`` documents at most, and every code among them is a class.
     """
-    commonest = top_terms(training, "weather_code", _CLASSES).take(_CLASSES)
-    classes = [row.weather_code for row in sorted(commonest)]
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(training.count(), 1)))
+    training = training.where(lot < training_rows)
+    classes = training.agg(F.sort_array(F.collect_set("weather_code"))).first()[0]
     if len(classes) < 2:
         only_code = F.lit(classes[0] if classes else None).cast("int")
         return documents.withColumn("predicted_code", only_code)
@@ -39,10 +41,11 @@ def predict_codes(training: DataFrame, documents: DataFrame) -> DataFrame:
     missing = F.lit(_MISSING)
     inputs = (F.coalesce(finite(name), missing) for name in MEASURES if name != "weather_code")
     features, codes = array_to_vector(F.array(*inputs)).alias("features"), F.lit(classes)
-    label = F.greatest(F.array_position(codes, F.col("weather_code")) - 1, F.lit(0.0))
+    label = F.array_position(codes, F.col("weather_code")) - 1.0
     # Declaring the number of classes saves the tree a scan to find it.
     declared = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    learner = DecisionTreeClassifier(maxDepth=8, maxBins=128, impurity="entropy", seed=0)
+    depth = max(8, len(classes).bit_length() + 2)
+    learner = DecisionTreeClassifier(maxDepth=depth, maxBins=256, impurity="entropy", seed=0)
     tree = learner.fit(training.select(features, label.alias("label", metadata=declared)))
     predicted = F.get(codes, F.col("prediction").cast("int")).alias("predicted_code")
     return tree.transform(documents.select("*", features)).select(*documents.columns, predicted)

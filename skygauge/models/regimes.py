@@ -87,23 +87,27 @@ def _first_centres(points: DataFrame, count: int) -> list[_Point]:
 
 
 def _settle(points: DataFrame, centres: list[_Point]) -> tuple[list[_Point], list[_Point]]:
-    """Take k-means steps over all points; returns centres and the means of their regimes."""
-    count = len(centres)
+    """Take k-means steps, one scan each; returns centres and the means of their regimes."""
+    count, earlier = len(centres), None
     while True:
-        assigned = _assigned(points, centres)
-        regimes = assigned.groupBy("regime").agg(_mean_point())
-        means = [mean for _, mean in sorted(regimes.take(count))]
+        means, moved_share = _step(points, centres, earlier or centres)
+        if earlier and moved_share <= _SETTLED_SHARE:
+            return earlier, centres
         if len(means) < count:
-            centres = [*means, _farthest_point(points, means)]
-        elif _share_that_would_move(assigned, means) > _SETTLED_SHARE:
-            centres = means
+            earlier, centres = None, [*means, _farthest_point(points, means)]
         else:
-            return centres, means
-
-
-def _share_that_would_move(assigned: DataFrame, centres: list[_Point]) -> float:
-    again = _assigned(assigned.withColumnRenamed("regime", "before"), centres)
-    return again.agg(F.avg((F.col("regime") != F.col("before")).cast("int"))).first()[0]
+            earlier, centres = centres, means
+
+
+def _step(
+    points: DataFrame, centres: list[_Point], earlier: list[_Point]
+) -> tuple[list[_Point], float]:
+    """The mean of each centre's points, and the share of points that changed regime."""
+    before = _assigned(points, earlier).withColumnRenamed("regime", "before")
+    moved = F.count_if(F.col("regime") != F.col("before"))
+    regimes = _assigned(before, centres).groupBy("regime").agg(_mean_point(), F.count("*"), moved)
+    _, means, sizes, moves = zip(*sorted(regimes.take(len(centres))))
+    return list(means), sum(moves) / sum(sizes)
 
 
 def _farthest_point(points: DataFrame, centres: list[_Point]) -> _Point:

@@ -88,6 +88,17 @@ def test_codes_are_filled_in_and_mostly_right(spark, data_dir):
     assert len(hits) < 1000 or np.mean(hits) >= 0.8
 
 
+def test_every_one_of_many_codes_is_learnt(spark, folder):
+    codes = [*range(100)] * 12 + [*range(100, 120)] * 10
+    dated = [(CUT - HOUR, code) for code in codes] + [(CUT, code) for code in range(120)]
+    documents = [
+        document(number, 1, time, weather_code=code, rain=float(code))
+        for number, (time, code) in enumerate(dated)
+    ]
+    result = fill_missing_weather_codes(spark, write_tables(folder, weather_docs=documents))
+    assert sorted(row[1:] for row in rows_of(result)) == [(code, code) for code in range(120)]
+
+
 def best_kmeans_cost(points: np.ndarray, runs: int) -> float:
     rng, costs = np.random.default_rng(1), []
     for _ in range(runs):
