@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.numbers import finite, is_finite
 from skygauge.functions.times import day_number
+from skygauge.session import task_count
 
 # A gap is expanded this many buckets at a time, so that an outlier can't force one huge array.
 _GAP_CHUNK = 10_000
@@ -23,9 +24,21 @@ def bucket_number(field: str, width: float) -> Column:
 
 def histogram(rows: DataFrame, field: str, width: float, by: Sequence[str] = ()) -> DataFrame:
     """``doc_count`` per ``bucket`` (its lower edge) of a field's finite values, without gaps."""
-    bucket = bucket_number(field, width).alias("bucket")
+    return cumulative_histogram(rows, field, width, by).drop("cumulative_share")
+
+
+def cumulative_histogram(
+    rows: DataFrame, field: str, width: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`histogram`, with the ``cumulative_share`` of the values up to each bucket."""
+    if not width > 0:
+        raise ValueError("the width of a bucket must be positive")
+    bucket, group = bucket_number(field, width).alias("bucket"), Window.partitionBy(*by)
+    share = F.sum("doc_count").over(group.orderBy("bucket")) / F.sum("doc_count").over(group)
     occupied = rows.where(is_finite(field)).groupBy(*by, bucket).agg(doc_count())
-    return fill_gaps(occupied, "bucket", by=by).withColumn("bucket", F.col("bucket") * width)
+    shares = occupied.withColumn("cumulative_share", share)
+    filled = fill_gaps(shares, "bucket", by=by, carried=["cumulative_share"], endless=True)
+    return filled.withColumn("bucket", F.col("bucket") * width)
 
 
 def daily_histogram(rows: DataFrame, field: str, *metrics: Column) -> DataFrame:
@@ -40,11 +53,15 @@ def fill_gaps(
     counts: Sequence[str] = ("doc_count",),
     by: Sequence[str] = (),
     bounds: tuple[int, int] | None = None,
+    carried: Sequence[str] = (),
+    endless: bool = False,
 ) -> DataFrame:
     """Add the missing whole-number keys of each ``by`` group, with zero counts and null values.
 
     Keys run between the group's own extremes, or over ``bounds``. Each occupied bucket emits the
-    empty ones that follow it, so the table behind ``buckets`` is scanned only once.
+    empty ones that follow it, so the table behind ``buckets`` is scanned only once. Those keep
+    its ``carried`` columns. If the keys are ``endless``, unlike days or compass sectors, a single
+    outlier can open a gap of any size; the pieces of gaps are then spread over all tasks.
     """
     own, slot, chunk = F.col(key), F.col("slot"), F.col("chunk")
     first, last = map(F.lit, bounds or (own, own))
@@ -57,12 +74,14 @@ def fill_gaps(
     values = {
         name: F.when(slot == own, F.col(name)).otherwise(0 if name in counts else None)
         for name in buckets.columns
-        if name not in (key, *by)
+        if name not in (key, *by, *carried)
     }
+    chunk_starts = F.sequence("first_slot", "last_slot", F.lit(_GAP_CHUNK))
+    chunks = buckets.withColumns(span).withColumn("chunk", F.explode(chunk_starts))
+    if endless:
+        chunks = chunks.repartition(task_count(buckets.sparkSession), *by, chunk)
     return (
-        buckets.withColumns(span)
-        .withColumn("chunk", F.explode(F.sequence("first_slot", "last_slot", F.lit(_GAP_CHUNK))))
-        .withColumn("slot", F.explode(F.sequence(chunk, chunk_end)))
+        chunks.withColumn("slot", F.explode(F.sequence(chunk, chunk_end)))
         .withColumns({key: slot, **values})
         .drop(*span, "chunk", "slot")
     )

@@ -10,6 +10,7 @@ from skygauge.functions.columns import first_match
 from skygauge.functions.numbers import finite
 from skygauge.functions.times import from_epoch_seconds
 from skygauge.schema import MEASURES
+from skygauge.session import written
 
 # The service is asked for one calendar day of this zone at a time.
 REQUEST_ZONE = "America/New_York"
@@ -48,6 +49,40 @@ def to_records(responses: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Repeated ids are found from the ids alone, and only those are sorted."""
+    repeated = written(responses.groupBy("response_id").count().where("count > 1").drop("count"))
+    copies = responses.join(repeated, "response_id", "semi").dropDuplicates(["response_id"])
+    return responses.join(repeated, "response_id", "anti").union(copies)
+
+
+def overlapping(responses: DataFrame) -> DataFrame:
+    """The responses that reach into a day on which two of their station's share an hour.
+
+    A response's hours of a day are the bits of one number, so no record has to be shuffled.
+    """
+
+    def hour(_: Column, step: Column) -> Column:
+        second = F.try_add("time_start", step.cast("bigint") * F.col("interval_s"))
+        return F.floor(second / 3600)
+
+    def hours_of(day: Column) -> Column:
+        def add(bits: Column, hour: Column) -> Column:
+            bit = F.pow(2, F.pmod(hour, 24)).cast("int")
+            return F.when(F.floor(hour / 24) == day, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.struct(day.alias("day"), F.aggregate("hours", F.lit(0), add).alias("bits"))
+
+    days = F.array_distinct(F.transform("hours", lambda hour: F.floor(hour / 24)))
+    covered = responses.withColumn("hours", F.transform(MEASURES[0], hour)).select(
+        "response_id", "station_id", F.inline(F.transform(days, hours_of))
+    )
+    shared_hour = (F.sum("bits") != F.bit_or("bits")).alias("shared_hour")
+    contested = covered.groupBy("station_id", "day").agg(shared_hour).where("shared_hour")
+    chosen = covered.join(written(contested), ["station_id", "day"], "semi").select("response_id")
+    return responses.join(written(chosen.distinct()), "response_id", "semi")
+
+
 def audit(responses: DataFrame) -> DataFrame:
     """Each response once, with its ``points``, ``missing_values`` and ``status``.
 

@@ -21,7 +21,8 @@ def dashboard(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
     is drawn from these stored cells, so all agree even while documents keep arriving.
     """
     cells = checkpointed(_cells(documents, as_of))
-    histogram = fill_gaps(_chart(cells, "bucket"), "bucket").withColumn("value", F.lit(None))
+    buckets = _chart(cells, "bucket").withColumn("value", F.lit(None))
+    histogram = fill_gaps(buckets, "bucket", endless=True)
     days = fill_gaps(_chart(cells, "day"), "day")
     codes = _chart(cells, "weather_code").orderBy(F.desc("doc_count"), "weather_code")
     panels = [

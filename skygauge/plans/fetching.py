@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from skygauge.functions.columns import name_array
 from skygauge.functions.numbers import finite
 from skygauge.functions.times import hour_number, midnight
-from skygauge.operators.responses import FIRST_DAY, LAST_DAY, REQUEST_ZONE, audit, to_records
+from skygauge.operators.responses import (
+    FIRST_DAY,
+    LAST_DAY,
+    REQUEST_ZONE,
+    audit,
+    overlapping,
+    to_records,
+)
 from skygauge.schema import FETCH, MEASURES, READING_KEY
-from skygauge.sources.tables import read_for_parsing, read_tables
+from skygauge.session import task_count
+from skygauge.sources.tables import read_for_parsing, read_table, read_tables
 
 # What a request needs to know of its station.
 _ADDRESS = ("station_id", "latitude", "longitude")
@@ -77,10 +85,9 @@ def request_calendar(
 def requests_for(runs: DataFrame, calendar: DataFrame) -> DataFrame:
     """One request per day of the :func:`unfetched_runs`, with its :func:`request_calendar` row."""
     each_day = F.explode(F.sequence("first_day", "last_day")).alias("request_date")
-    # A run can stand for years of days, so even a few runs are work for every core.
-    cores = runs.sparkSession.sparkContext.defaultParallelism
+    # A run can stand for years of days, so even a few runs are work for many tasks.
     return (
-        runs.repartition(cores, "station_id")
+        runs.repartition(task_count(runs.sparkSession), "station_id")
         .select(*_ADDRESS, each_day)
         .join(calendar, "request_date", "left")
         .select(*_ADDRESS, *calendar.columns)
@@ -95,7 +102,7 @@ def revisions(responses: DataFrame) -> DataFrame:
     """
     version = F.struct(*FETCH, F.array(*MEASURES).alias("values"))
     refetched = (
-        to_records(responses, "station_id", *FETCH)
+        to_records(overlapping(responses), "station_id", *FETCH)
         .where(F.isnotnull("date"))
         .groupBy(*READING_KEY)
         .agg(F.min(version).alias("first"), F.max(version).alias("newest"))
@@ -137,4 +144,4 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the service revises each measure, to judge whether fetching again pays."""
-    return revisions(read_for_parsing(spark, data_dir, "api_responses"))
+    return revisions(read_table(spark, data_dir, "api_responses"))

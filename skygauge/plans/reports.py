@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.columns import first_match
 from skygauge.functions.numbers import finite, is_finite, is_positive
 from skygauge.functions.times import EPOCH, day_number, day_of, month_of, recent_days, within_days
-from skygauge.operators.buckets import doc_count, fill_gaps, histogram, top_rows
+from skygauge.operators.buckets import cumulative_histogram, doc_count, fill_gaps, top_rows
 from skygauge.operators.readings import (
     has_station,
     hourly_readings,
@@ -144,10 +144,8 @@ def commonest_conditions(documents: DataFrame, codes: DataFrame, size: int = 3)
 
 def cumulative_histograms(documents: DataFrame, width: int = BUCKET_DEGREES) -> DataFrame:
     """Each station's histogram of temperature, with the ``cumulative_share`` of each bucket."""
-    station = Window.partitionBy("station_id")
-    share = F.sum("doc_count").over(station.orderBy("bucket")) / F.sum("doc_count").over(station)
-    buckets = histogram(documents.where(has_station()), "temperature_2m", width, ["station_id"])
-    return buckets.withColumn("cumulative_share", share)
+    known = documents.where(has_station())
+    return cumulative_histogram(known, "temperature_2m", width, ["station_id"])
 
 
 def wind_sectors(documents: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The Spark session, and the shared folder in which jobs keep intermediate data."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -60,22 +62,44 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark`` and these on top, leaving ``spark`` as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over.
+
+    The cores present say little: a cluster that adds executors on demand starts with hardly any.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it gets a folder that goes with the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if current and (not configured or _without_scheme(configured) in current):
         return current
-    if not configured and not context.master.startswith("local"):
+    if not configured and context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skygauge-"))
+    context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="skygauge-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _without_scheme(path: str) -> str:
     return path.split(":", 1)[-1].strip("/") + "/"
 

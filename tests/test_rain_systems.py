@@ -3,13 +3,17 @@
 import math
 import random
 from collections import defaultdict
+from functools import reduce
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame
 
+from skygauge.operators import proximity
 from skygauge.operators.components import connected_components
 from skygauge.operators.readings_sql import WET_HOURS_SQL
 from skygauge.plans.rain_systems import rain_systems
+from skygauge.session import written
 from tests.building import HOUR, INF, NAN, START, document, read_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -80,6 +84,29 @@ def test_rain_systems_match_brute_force(spark, request, tables):
     assert_same_rows(rows_of(rain_systems(spark, data_dir)), brute_force_systems(data_dir))
 
 
+@pytest.mark.parametrize("kilometres_apart", [24.9999, 25.05])
+def test_two_crowds_are_not_compared_point_by_point(spark, monkeypatch, kilometres_apart):
+    """Two slanting rows of stations, whose bounding boxes are well within reach of each other."""
+    shift = math.degrees(kilometres_apart / 6371) / math.sqrt(2)
+    stations = spark.range(20_000).selectExpr(
+        "id AS station_id",
+        f"0.01 + (id div 2) * 5e-6 + id % 2 * {shift} AS latitude",
+        f"0.06 - (id div 2) * 5e-6 + id % 2 * {shift} AS longitude",
+    )
+    steps = []
+
+    def recorded(frame):
+        steps.append(written(frame))
+        return steps[-1]
+
+    monkeypatch.setattr(proximity, "written", recorded)
+    grid = proximity.SphereGrid(25)
+    links = grid.links(grid.locate(stations).selectExpr("*", "0L AS hour"), max_hours_apart=1)
+    assert links.count() == (kilometres_apart < 25)
+
+    assert reduce(DataFrame.union, (step.select() for step in steps)).count() < 10_000**2 / 1000
+
+
 def test_components_of_a_long_chain_a_star_and_noise(spark):
     rng = random.Random(4)
     edges = [(n, n + 1) for n in range(1500)] + [(-1, -n) for n in range(1, 500)]
@@ -92,4 +119,4 @@ def test_components_of_a_long_chain_a_star_and_noise(spark):
     linked = {node for a, b in edges if a != b for node in (a, b)}
     expected = groups(linked, [(a, b) for a, b in edges if a != b])
     assert sorted(sorted(group) for group in members.values()) == expected
-    assert all(component in group for component, group in members.items())
+    assert all(component == min(group) for component, group in members.items())
