@@ -6,6 +6,7 @@ they have a default, and its docstring is its help.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -22,6 +23,7 @@ from skygauge.plans import (
     diagnosis,
     estimates,
     fetching,
+    lag,
     maintenance,
     quality,
     rain_systems,
@@ -29,15 +31,18 @@ from skygauge.plans import (
     responses,
     search,
     trends,
+    user_searches,
     warehouse,
 )
-from skygauge.schema import ROW
+from skygauge.schema import ROW, SINK_COMMIT
 from skygauge.session import build_session
 from skygauge.sources import jdbc
-from skygauge.sources.stores import Snapshots
+from skygauge.sources.stores import AppendTable, SerialTable, Snapshots
 from skygauge.sources.tables import read_table, read_tables
-from skygauge.sources.topics import open_topic
+from skygauge.sources.topics import FolderTopic, open_topic
 from skygauge.streaming import frost, ingest, monitors, relay, sessions, windows
+from skygauge.streaming.catch_up import catch_up
+from skygauge.streaming.load_log import LoggedLoad
 from skygauge.streaming.runner import run_to_end
 from skygauge.streaming.sinks import LOADED_ROW, IndexSink, TableSink
 from skygauge.streaming.upsert import UpsertSink
@@ -59,6 +64,8 @@ REPORTS = {
         search.temperature_by_weather_code,
         search.top_rain_readings,
         dashboard.search_dashboard_refresh,
+        user_searches.run_user_searches,
+        lag.sink_lag,
         fetching.audit_api_responses,
         fetching.missing_request_days,
         fetching.pending_requests,
@@ -110,6 +117,19 @@ VIEWS = {
     "frost-alerts": frost.FrostAlerts,
 }
 
+
+def _number(text: str) -> float:
+    """A whole number stays one, so that bucket edges do."""
+    return int(text) if text.isdigit() else float(text)
+
+
+def _search(text: str) -> user_searches.Search:
+    try:
+        return user_searches.Search(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _OPTIONS = {
     "topic": {"help": "a folder of Parquet messages, or kafka://SERVERS/NAME"},
     "target": {"help": "the topic to forward to, given like --topic"},
@@ -130,6 +150,18 @@ _OPTIONS = {
     "disorder_hours": {"type": float, "help": "how far out of arrival order the topic can be"},
     "name": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "as_of": {"type": datetime.fromisoformat, "help": "the UTC time to look back from (now)"},
+    "limits": {"nargs": 2, "type": float, "metavar": ("LOW", "HIGH"), "help": "the range to find"},
+    "width": {"type": _number, "help": "the width of a histogram's buckets"},
+    "size": {"type": int, "help": "the length of a ranking or page"},
+    "searches": {
+        "nargs": "+",
+        "type": _search,
+        "help": "JSON objects with name and measure, and any of low, high, width and size",
+    },
+    "newest": {"type": int, "help": "show only so many messages of each batch, instead of all"},
+    "merge_every": {"type": int, "help": "merge the store's small commits once in so many batches"},
+    "log": {"choices": ("store", "print"), "help": "log every message, and print the log or not"},
+    "partitions": {"type": int, "help": "the number of the topic's partitions"},
     "output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "namespace": {"help": "a namespace of Spark's catalog"},
 }
@@ -150,6 +182,18 @@ def publish(spark, data_dir, topic, first_day=FIRST_DAY, last_day=LAST_DAY):
     print(responses.publish(landed, first_day, last_day, target))
 
 
+@_command
+def publish_receipted(
+    spark, data_dir, topic, folder, partitions=8, first_day=FIRST_DAY, last_day=LAST_DAY
+):
+    """Like publish, to a folder topic, keeping a receipt with the position of every record."""
+    target = FolderTopic(spark, topic, responses.CARRIED, partitions)
+    kept = AppendTable(spark, f"{folder}/receipts.parquet", responses.RECEIPT)
+    landed = read_table(spark, data_dir, "api_responses")
+    receipts = responses.publish_receipted(landed, first_day, last_day, target, kept)
+    _deliver(receipts.groupBy("outcome", "topic", "topic_partition").count())
+
+
 @_command
 def archive_topic(spark, topic, folder, checkpoint, every=None, from_latest=False):
     """Stream every message into a CSV archive."""
@@ -158,29 +202,67 @@ def archive_topic(spark, topic, folder, checkpoint, every=None, from_latest=Fals
 
 
 @_command
-def index_topic(spark, topic, folder, checkpoint, every=None):
-    """Stream good messages into the document index, and report on the deliveries."""
+def index_topic(spark, topic, folder, checkpoint, every=None, merge_every=None, data_dir=None):
+    """Stream good messages into the index, which may start from a data folder's, and report."""
     sink = IndexSink.at(spark, folder, report=True)
-    run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every))
+    if data_dir:
+        sink.documents.seed(read_table(spark, data_dir, "weather_docs"))
+    run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every, merge_every))
     ingest.delivery_totals(sink.deliveries.read()).show()
 
 
 @_command
 def load_topic(
-    spark, topic, folder, checkpoint, every=None, jdbc_url=None, table="readings", create_db=None
+    spark,
+    topic,
+    folder,
+    checkpoint,
+    every=None,
+    merge_every=None,
+    log=None,
+    jdbc_url=None,
+    table="readings",
+    create_db=None,
 ):
     """Stream messages into the relational table, kept in Parquet or in a database."""
     if create_db:
         jdbc.create_database(spark, *create_db, jdbc.credentials_from_environment())
     sink = _table_sink(spark, folder, jdbc_url, table)
-    run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every))
+    if log:
+        sink = LoggedLoad.at(sink, folder, echo=log == "print")
+    run_to_end(ingest.start_ingest(open_topic(spark, topic), sink, checkpoint, every, merge_every))
 
 
 @_command
-def fan_out(spark, topic, folder, every=None, sinks=ingest.SINKS, jdbc_url=None, table="readings"):
+def fan_out(
+    spark,
+    topic,
+    folder,
+    every=None,
+    merge_every=None,
+    sinks=ingest.SINKS,
+    jdbc_url=None,
+    table="readings",
+):
     """Stream a topic into the archive, the index and the table at once."""
     rows = _table_sink(spark, folder, jdbc_url, table)
-    run_to_end(*ingest.FanOut.at(open_topic(spark, topic), folder, rows).start(sinks, every))
+    targets = ingest.FanOut.at(open_topic(spark, topic), folder, rows)
+    run_to_end(*targets.start(sinks, every, merge_every))
+
+
+@_command
+def take_over(spark, topic, data_dir, folder):
+    """Like fan-out, with each sink starting after the offsets in a data folder's commits."""
+    commits = SerialTable(spark, f"{folder}/sink_commits.parquet", SINK_COMMIT)
+    commits.seed(read_table(spark, data_dir, "sink_commits"))
+    catch_up(ingest.FanOut.at(open_topic(spark, topic), folder), commits)
+
+
+@_command
+def merge_commits(spark, folder):
+    """Merge the small commits of a folder's index and table, while no stream feeds them."""
+    IndexSink.at(spark, folder, report=True).merge_commits()
+    TableSink.at(spark, folder).merge_commits()
 
 
 @_command
@@ -207,9 +289,9 @@ def drop_resends(spark, topic, target, checkpoint, every=None):
 
 
 @_command
-def watch(spark, topic, checkpoint, every=None):
-    """Show a topic's traffic and newest messages on the console."""
-    run_to_end(relay.start_console(open_topic(spark, topic), checkpoint, every))
+def watch(spark, topic, checkpoint, every=None, newest=None):
+    """Show a topic's messages and traffic on the console."""
+    run_to_end(relay.start_console(open_topic(spark, topic), checkpoint, every, newest))
 
 
 @_command
@@ -242,6 +324,14 @@ def restore(spark, data_dir, folder):
     print(f"{restored.count()} rows restored")
 
 
+@_command
+def heal(spark, folder):
+    """Give the index and the table in a folder each the readings that only the other has."""
+    index, table = IndexSink.at(spark, folder).documents, TableSink.at(spark, folder).rows
+    inserted = maintenance.heal(index, table, Snapshots(spark, f"{folder}/unindexable_rows"))
+    _deliver(inserted.groupBy("target").count())
+
+
 @_command
 def compact(spark, data_dir, folder):
     """Rewrite the index into a new folder with one document per station and time."""
@@ -294,6 +384,13 @@ def load_star(spark, data_dir, folder):
     warehouse.StarSchema(spark, folder).load(*tables)
 
 
+@_command
+def daily_report(spark, topic, data_dir, folder, output=None):
+    """Take a topic through a copy of the table and the warehouse to the report by region."""
+    tables = read_tables(spark, data_dir, "weather_rows", "stations", "weather_codes")
+    _deliver(warehouse.report_from_topic(open_topic(spark, topic), *tables, folder), output)
+
+
 @_command
 def refresh_summary(spark, data_dir, folder):
     """Merge the rows inserted since the last run into the warehouse's station-day summary."""
@@ -301,11 +398,25 @@ def refresh_summary(spark, data_dir, folder):
 
 
 @_command
-def report(spark, name, data_dir, as_of=None, output=None):
+def report(
+    spark,
+    name,
+    data_dir,
+    as_of=None,
+    limits=None,
+    width=None,
+    size=None,
+    searches=None,
+    output=None,
+):
     """Run a search, report or model over a data folder."""
-    query = REPORTS[name]
-    timing = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, data_dir, **timing), output)
+    options = {"as_of": as_of, "limits": limits, "width": width, "size": size, "searches": searches}
+    given = {option: value for option, value in options.items() if value is not None}
+    accepted = inspect.signature(REPORTS[name]).parameters
+    if unknown := [f"--{option.replace('_', '-')}" for option in given if option not in accepted]:
+        raise ValueError(f"{name} takes no {' or '.join(unknown)}")
+    timing = {"as_of": as_of} if "as_of" in accepted else {}
+    _deliver(REPORTS[name](spark, data_dir, **(given | timing)), output)
 
 
 def _table_sink(spark: SparkSession, folder: str, jdbc_url: str | None, table: str) -> TableSink:
@@ -348,5 +459,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.pop("function")(spark or build_session(), **options)
     except KeyboardInterrupt:
         parser.exit(130, "skygauge: stopped\n")
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"skygauge: {error}\n")

@@ -51,7 +51,7 @@ def is_accepted() -> Column:
 def validate(messages: DataFrame) -> DataFrame:
     """Check messages against the record schema, which covers types but not dates or sizes.
 
-    Adds ``status``, ``bad_field``, the parsed ``date`` and the measures as doubles.
+    Adds ``status``, ``bad_field``, the ``date`` parsed from ``date_text``, and the measures.
     """
     return _judge(messages, _has_schema_type)
 
@@ -178,13 +178,14 @@ def _judge(
     refusals = (F.when(F.col(refusal).isNotNull(), refusal) for refusal in faults)
     status = F.coalesce("failure", *refusals, F.lit("ok"))
     bad_field = F.when(F.col("failure").isNull(), F.coalesce(*faults))
+    date_text = json_text.text_of(_token("date"))
     verdict = evaluated_once("tokens", "date", status.alias("status"), bad_field.alias("bad_field"))
     return (
         _tokenize(messages, mend)
-        .withColumn("date", parse_date(json_text.text_of(_token("date"))))
+        .withColumn("date", parse_date(date_text))
         .withColumns(faults)
         .select(*messages.columns, verdict)
-        .withColumns(_measures())
+        .withColumns({"date_text": date_text, **_measures()})
         .drop("tokens")
     )
 

@@ -22,16 +22,15 @@ def restore(lines: DataFrame, table: SerialTable, unusable: Snapshots) -> DataFr
     never change, so a second run inserts nothing. Lines that can't be used go to ``unusable``.
     """
     key, commit = list(READING_KEY), new_commit("restore")
-    not_archived = {name: F.lit(None) for name in table.schema if name not in ROW}
     with cached(require_station(parse_lines(lines))) as parsed:
         unusable.replace(parsed.where(~is_accepted()).select(*UNUSABLE_LINE))
         usable = parsed.where(is_accepted()).drop("line", "status")
         lost = (
             latest_per_key(usable, key, ["file_id", "line_no"])
             .join(table.read().select(*key).distinct(), key, "left_anti")
-            .withColumns({"weather_code": F.col("weather_code").try_cast("int"), **not_archived})
+            .withColumn("weather_code", F.col("weather_code").try_cast("int"))
         )
-        table.append(lost, commit)
+        table.append(table.with_empty_columns(lost), commit)
     return table.read(commit)
 
 
@@ -73,6 +72,6 @@ def restore_from_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a copy of a data folder's table from its archive, and return the inserted rows."""
     folder = work_folder(spark, "restore")
     table = SerialTable(spark, f"{folder}/weather_rows.parquet", ROW)
-    table.append(read_table(spark, data_dir, "weather_rows"), "copy")
+    table.seed(read_table(spark, data_dir, "weather_rows"))
     lines = read_for_parsing(spark, data_dir, "archive_lines")
     return restore(lines, table, Snapshots(spark, f"{folder}/unusable_lines"))

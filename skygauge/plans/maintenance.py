@@ -1,16 +1,30 @@
-"""Keeping the stores healthy: compacting the index, and reconciling it with the table."""
+"""Keeping the stores healthy: compacting the index, and bringing it in line with the table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.columns import first_match
 from skygauge.functions.numbers import narrowed
 from skygauge.operators.readings import has_station
-from skygauge.schema import DOCUMENT, INDEX_TYPES, MEASURES, READING_KEY
-from skygauge.session import work_folder
+from skygauge.schema import (
+    DOCUMENT,
+    INDEX_TYPES,
+    MEASURES,
+    READING_KEY,
+    REQUIRED_FIELDS,
+    ROW,
+    TABLE_TYPES,
+    conform,
+)
+from skygauge.session import run_together, work_folder, written
+from skygauge.sources.stores import SerialTable, Snapshots, new_commit
 from skygauge.sources.tables import read_parquet, read_table, read_tables
 
 COMPACTED_DOCUMENT = DOCUMENT | {"copies": "bigint", "revised": "boolean"}
+REFUSED_ROW = ROW | {"reason": "string"}
+HEALED_READING = (
+    READING_KEY | {"target": "string", "source_id": "bigint", "new_id": "bigint"} | TABLE_TYPES
+)
 
 
 def compact(documents: DataFrame, target: str) -> DataFrame:
@@ -70,6 +84,53 @@ def reconcile(documents: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def heal(index: SerialTable, table: SerialTable, refused: Snapshots) -> DataFrame:
+    """Give each store the latest version of the readings that only the other holds.
+
+    Returns what was inserted, with its ``target``, its ``source_id`` and its ``new_id``. Rows that
+    the index can't hold go to ``refused``. The gaps are found from keys alone and anew on each run,
+    so a run that stopped anywhere can be repeated.
+    """
+    documents, rows, commit = index.read(), table.read(), new_commit("heal")
+    gaps = written(
+        documents.select(*READING_KEY, "doc_id")
+        .unionByName(rows.select(*READING_KEY, "id"), allowMissingColumns=True)
+        .where(has_station())
+        .groupBy(*READING_KEY)
+        .agg(F.max("doc_id").alias("doc_id"), F.max("id").alias("id"))
+        .where(F.isnull("doc_id") | F.isnull("id"))
+    )
+
+    def offered(records: DataFrame, id_column: str) -> DataFrame:
+        chosen = records.join(gaps.select(id_column), id_column, "semi")
+        return chosen.select(id_column, *READING_KEY, *MEASURES)
+
+    def inserted(store: SerialTable, target: str) -> DataFrame:
+        own = store.read(commit).withColumnRenamed(store.id_columns[0], "new_id")
+        origin = {"target": F.lit(target), "source_id": F.coalesce("doc_id", "id")}
+        return conform(own.join(gaps, list(READING_KEY)).withColumns(origin), HEALED_READING)
+
+    judged = written(offered(rows, "id").withColumn("reason", _index_objection()))
+    run_together(
+        index.spark,
+        lambda: refused.replace(judged.where(F.isnotnull("reason"))),
+        lambda: index.append(index.with_empty_columns(judged.where(F.isnull("reason"))), commit),
+        lambda: table.append(table.with_empty_columns(offered(documents, "doc_id")), commit),
+    )
+    return inserted(index, "index").union(inserted(table, "table"))
+
+
+def _index_objection() -> Column:
+    """Why the index can't hold a row of the table; null if it can."""
+    required = (name for name in MEASURES if name in REQUIRED_FIELDS)
+    missing = {f"{name} is missing": F.isnull(name) for name in required}
+    misfits = {
+        f"{name} cannot be stored in the index": F.isnotnull(name) & narrowed(name, kind).isNull()
+        for name, kind in INDEX_TYPES.items()
+    }
+    return first_match(missing | misfits)
+
+
 def compact_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's index, rewritten without what replays and revisions left behind."""
     return compact(read_table(spark, data_dir, "weather_docs"), work_folder(spark, "compacted"))
@@ -78,3 +139,13 @@ def compact_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_index_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a data folder's index and relational table have drifted apart."""
     return reconcile(*read_tables(spark, data_dir, "weather_docs", "weather_rows"))
+
+
+def heal_index_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete copies of a data folder's index and table from each other, and list the inserts."""
+    folder = work_folder(spark, "heal")
+    index = SerialTable(spark, f"{folder}/weather_docs.parquet", DOCUMENT)
+    table = SerialTable(spark, f"{folder}/weather_rows.parquet", ROW)
+    index.seed(read_table(spark, data_dir, "weather_docs"))
+    table.seed(read_table(spark, data_dir, "weather_rows"))
+    return heal(index, table, Snapshots(spark, f"{folder}/unindexable_rows"))

@@ -1,8 +1,8 @@
 """The maintenance jobs, restated in DuckDB SQL."""
 
-from skygauge.operators.messages_sql import INDEX_MEASURES_SQL
+from skygauge.operators.messages_sql import INDEX_MEASURES_SQL, index_value_sql
 from skygauge.operators.readings_sql import DISTINCT_READINGS_SQL
-from skygauge.schema import MEASURES
+from skygauge.schema import MEASURES, TABLE_TYPES
 
 COMPACTED_INDEX_SQL = f"""
 SELECT *, count(*) OVER reading AS copies,
@@ -26,3 +26,16 @@ SELECT station_id, date,
        doc_id, row_id, CASE WHEN finding = 'differs' THEN concat_ws(',', {_UNEQUAL}) END AS fields
 FROM d FULL JOIN r USING (station_id, date) WHERE fields IS DISTINCT FROM ''
 """
+
+# The readings that healing inserts, without their generated ids.
+HEALED_READINGS_SQL = f"""
+SELECT station_id, date, 'table' AS target, doc_id AS source_id,
+       {", ".join(f"{name}::{kind} AS {name}" for name, kind in TABLE_TYPES.items())}
+FROM weather_docs ANTI JOIN weather_rows USING (station_id, date) WHERE station_id IS NOT NULL
+QUALIFY doc_id = max(doc_id) OVER (PARTITION BY station_id, date)
+UNION ALL
+SELECT station_id, date, 'index', id, {", ".join(map(index_value_sql, MEASURES))}
+FROM {DISTINCT_READINGS_SQL} ANTI JOIN weather_docs USING (station_id, date)
+WHERE temperature_2m IS NOT NULL AND relative_humidity_2m IS NOT NULL
+  AND {" AND ".join(f"({m} IS NULL OR {index_value_sql(m)} IS NOT NULL)" for m in MEASURES)}
+"""

@@ -1,7 +1,8 @@
 """Loading the landed responses of the weather service: through a topic, or straight to a table."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,13 +13,13 @@ from skygauge.functions.json_text import object_text
 from skygauge.functions.numbers import finite, nearest_int
 from skygauge.functions.times import month_of
 from skygauge.operators.readings import latest_per_key
-from skygauge.operators.responses import FIRST_DAY, LAST_DAY, is_aligned, to_records
+from skygauge.operators.responses import FIRST_DAY, LAST_DAY, is_aligned, to_records, without_copies
 from skygauge.plans.search import temperature_trend
 from skygauge.schema import FETCH, MEASURES, READING_KEY, RECORD, RESPONSE, TABLE_TYPES, ddl
-from skygauge.session import run_together, work_folder
+from skygauge.session import StepTables, run_together, work_folder
 from skygauge.sources.keyed import KeyedTable
-from skygauge.sources.stores import new_commit
-from skygauge.sources.tables import read_for_parsing, read_table
+from skygauge.sources.stores import AppendTable, new_commit
+from skygauge.sources.tables import read_for_parsing
 from skygauge.sources.topics import FolderTopic, Topic
 from skygauge.streaming.ingest import new_index_of
 
@@ -27,40 +28,87 @@ logger = logging.getLogger(__name__)
 # What a published message carries beside its station and value.
 CARRIED = {"response_id": "bigint"}
 
+RECEIPT = {
+    "response_id": "bigint",
+    "date": "string",
+    "station_id": "bigint",
+    "outcome": "string",
+    "topic": "string",
+    "topic_partition": "int",
+    "topic_offset": "bigint",
+}
+
 
 @dataclass(frozen=True)
 class PublishReport:
     published_records: int = 0
     refused_records: int = 0
     skipped_responses: int = 0
+    partition_messages: Mapping[int, int] = field(default_factory=dict)
 
 
 def publish(responses: DataFrame, first_day: date, last_day: date, topic: Topic) -> PublishReport:
     """Publish one JSON message per valid record of the responses for the given request days.
 
-    A response whose arrays don't match its time axis is skipped whole. The report is counted
+    A response whose arrays don't match its time axis is skipped whole. The totals are counted
     during the write, at no extra pass.
     """
-    # A record's columns are typed already, so a null is the only way to break the record schema.
-    is_valid = all_of(map(F.isnotnull, RECORD))
-    of_responses, of_records = Observation(), Observation()
-    requested = (
-        responses.where(F.col("request_date").between(first_day, last_day))
-        .dropDuplicates(["response_id"])
-        .observe(of_responses, F.count_if(~is_aligned()).alias("skipped_responses"))
-    )
-    records = to_records(requested, *CARRIED, "station_id").observe(
+    of_responses, of_records, commit = Observation(), Observation(), new_commit("publish")
+    skipped = F.count_if(~is_aligned()).alias("skipped_responses")
+    requested = _requested(responses, first_day, last_day).observe(of_responses, skipped)
+    records = _with_values(requested).observe(
         of_records,
-        F.count_if(is_valid).alias("published_records"),
-        F.count_if(~is_valid).alias("refused_records"),
+        F.count("value").alias("published_records"),
+        F.count_if(F.isnull("value")).alias("refused_records"),
     )
-    value = object_text("date", MEASURES).cast("binary").alias("value")
-    topic.send(records.where(is_valid).select(*CARRIED, "station_id", value), new_commit("publish"))
-    report = PublishReport(**of_records.get, **of_responses.get)
+    topic.send(records.where(F.isnotnull("value")).drop("date"), commit)
+    delivered = topic.partition_counts(commit)
+    report = PublishReport(**of_records.get, **of_responses.get, partition_messages=delivered)
     logger.info("%s to %s: %s", first_day, last_day, report)
     return report
 
 
+def publish_receipted(
+    responses: DataFrame, first_day: date, last_day: date, topic: FolderTopic, receipts: AppendTable
+) -> DataFrame:
+    """Like :func:`publish`, keeping a receipt per record: 'invalid', or where it was 'delivered'.
+
+    Responses, not stations, are spread over the partitions, and a response's records follow each
+    other by date. Receipts are made from the topic read back. Returns the new ones, each with the
+    ``partition_messages`` that this run delivered to its partition.
+    """
+    commit = new_commit("publish")
+    with StepTables() as steps:
+        records = steps.write(_with_values(_requested(responses, first_day, last_day)))
+        topic.send_in_order(records.where(F.isnotnull("value")), commit, "response_id", "date")
+        delivered = topic.read(commit).withColumns(
+            {
+                "date": F.from_json(F.col("value").cast("string"), "date string")["date"],
+                "outcome": F.lit("delivered"),
+                "topic": F.lit(topic.name),
+            }
+        )
+        invalid = records.where(F.isnull("value")).withColumn("outcome", F.lit("invalid"))
+        receipts.append(delivered.unionByName(invalid, allowMissingColumns=True), commit)
+    counts = topic.read(commit).groupBy("topic_partition").count()
+    # One row per partition of the topic.
+    counted = receipts.read(commit).join(F.broadcast(counts), "topic_partition", "left")
+    return counted.select(*RECEIPT, F.col("count").alias("partition_messages"))
+
+
+def _requested(responses: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    return without_copies(responses.where(F.col("request_date").between(first_day, last_day)))
+
+
+def _with_values(responses: DataFrame) -> DataFrame:
+    """Each record's message as ``value``, which is null if the record is not valid."""
+    # A record's columns are typed already, so a null is the only way to break the record schema.
+    is_valid = all_of(map(F.isnotnull, RECORD))
+    value = F.when(is_valid, object_text("date", MEASURES)).cast("binary").alias("value")
+    records = to_records(responses, *CARRIED, "station_id")
+    return records.select(*CARRIED, "station_id", F.col("date").cast("string"), value)
+
+
 class Backfill:
     """A table of readings loaded straight from responses, in which the newest fetch wins.
 
@@ -100,6 +148,17 @@ def publish_hourly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*CARRIED, "station_id", "record.*")
 
 
+def publish_with_receipts(
+    spark: SparkSession, data_dir: str, name: str = "WEATHER", partitions: int = 8
+) -> DataFrame:
+    """Publish a data folder's responses to a new topic, and return the receipt of each record."""
+    folder = work_folder(spark, "receipts")
+    topic = FolderTopic(spark, f"{folder}/topics/{name}", CARRIED, partitions)
+    receipts = AppendTable(spark, f"{folder}/receipts.parquet", RECEIPT)
+    landed = read_for_parsing(spark, data_dir, "api_responses")
+    return publish_receipted(landed, FIRST_DAY, LAST_DAY, topic, receipts)
+
+
 def responses_to_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: responses to a topic, the topic to an index, the index to a chart."""
     index = new_index_of(_new_topic_of_responses(spark, data_dir))
@@ -115,5 +174,5 @@ def backfill_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_topic_of_responses(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(spark, work_folder(spark, "topic"), CARRIED)
-    publish(read_table(spark, data_dir, "api_responses"), FIRST_DAY, LAST_DAY, topic)
+    publish(read_for_parsing(spark, data_dir, "api_responses"), FIRST_DAY, LAST_DAY, topic)
     return topic

@@ -14,6 +14,14 @@ FROM {RECORDS_SQL}
 WHERE request_date BETWEEN DATE '2020-01-01' AND DATE '2024-01-01' AND {_ALL_PRESENT}
 """
 
+# The receipts, without the positions that the topic chooses.
+RECEIPTS_SQL = f"""
+SELECT response_id, strftime(date, '%Y-%m-%d %H:%M:%S') AS date, station_id,
+       if({_ALL_PRESENT}, 'delivered', 'invalid') AS outcome,
+       if(outcome = 'delivered', 'WEATHER', NULL) AS topic
+FROM {RECORDS_SQL} WHERE request_date BETWEEN DATE '2020-01-01' AND DATE '2024-01-01'
+"""
+
 PUBLISHED_TREND_SQL = daily_trend_sql(
     f"""(SELECT date::TIMESTAMP AS date, {INDEX_MEASURES_SQL} FROM ({PUBLISHED_MESSAGES_SQL}))
     WHERE {_ALL_PRESENT}"""

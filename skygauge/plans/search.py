@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.numbers import finite, is_positive
-from skygauge.functions.times import recent_days, within_days
+from skygauge.functions.times import recent_days
 from skygauge.operators.buckets import (
     daily_histogram,
     doc_count,
@@ -64,16 +64,11 @@ def rainy_readings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _documents(spark, data_dir).where(is_positive("rain"))
 
 
-def recent_documents(documents: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The documents of the UTC day of ``as_of`` (by default now) and of the 30 days before."""
-    return documents.where(within_days("date", *recent_days(as_of)))
-
-
 def last_30_days_search(
     spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME
 ) -> DataFrame:
-    """The readings of one day and the 30 whole days before it."""
-    return recent_documents(_documents(spark, data_dir), as_of)
+    """The readings of the UTC day of ``as_of`` (now if None) and of the 30 whole days before."""
+    return read_table(spark, data_dir, "weather_docs", days=recent_days(as_of))
 
 
 def average_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +85,7 @@ def humidity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_histogram(
-    spark: SparkSession, data_dir: str, width: int = BUCKET_DEGREES
+    spark: SparkSession, data_dir: str, width: float = BUCKET_DEGREES
 ) -> DataFrame:
     """The distribution of temperature, empty buckets included."""
     return histogram(_documents(spark, data_dir), "temperature_2m", width)

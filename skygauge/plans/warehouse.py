@@ -2,25 +2,34 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.numbers import finite
 from skygauge.functions.times import day_of, month_of
 from skygauge.operators.readings import (
     UNKNOWN,
-    distinct_readings,
     has_station,
     hourly_readings,
+    latest_per_key,
     region_name,
 )
-from skygauge.schema import MEASURES, READING_KEY, ROW, STATION, TABLE_TYPES, conform, ddl
+from skygauge.schema import ARRIVAL, MEASURES, READING_KEY, ROW, STATION, TABLE_TYPES, conform, ddl
 from skygauge.session import run_together, work_folder
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import Snapshots
 from skygauge.sources.tables import read_parquet, read_table, read_tables
-
-_FACT_KEYS = {"source_id": "bigint", "day_key": "int", "condition_key": "bigint"}
+from skygauge.sources.topics import Topic, message_topic
+from skygauge.streaming.ingest import start_ingest
+from skygauge.streaming.runner import run_to_end
+from skygauge.streaming.sinks import TableSink
+
+_FACT_KEYS = {
+    "source_id": "bigint",
+    "message_id": "bigint",
+    "day_key": "int",
+    "condition_key": "bigint",
+}
 
 STAR_TABLES = {
     "fact_reading": READING_KEY | _FACT_KEYS | TABLE_TYPES | {"year": "int"},
@@ -65,7 +74,8 @@ class StarSchema:
 
     A load publishes all tables together as one version. Stations and codes that only the facts
     know get a dimension row too, so each fact matches exactly one row of each dimension, and
-    writing the facts takes no join.
+    writing the facts takes no join. Of several rows, the one whose message arrived last gives the
+    fact; among rows without a message, the one with the highest id.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,7 +98,7 @@ class StarSchema:
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables of the latest load, by name."""
-        version = self.snapshots.versions()[-1]
+        version = self.snapshots.current().path
         return {name: self._read(version, name) for name in STAR_TABLES}
 
     def readings(self) -> DataFrame:
@@ -102,14 +112,69 @@ class StarSchema:
             .select(*READING_KEY, "source_id", "day_key", "region", "condition_group", *MEASURES)
         )
 
+    def daily_report(self) -> DataFrame:
+        """Per ``region``, ``day`` and ``condition_group``: its facts, stations and mean weather.
+
+        Facts are summed per station before they meet the dimensions, so no join is skewed.
+        """
+        tables, temperature, humidity = self.tables(), "temperature_2m", "relative_humidity_2m"
+
+        def mean(name: str) -> Column:
+            return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+
+        return (
+            tables["fact_reading"]
+            .groupBy("station_id", "day_key", "condition_key")
+            .agg(
+                F.count("*").alias("facts"),
+                F.count("message_id").alias("from_topic"),
+                *(F.sum(name).alias(f"sum_{name}") for name in (temperature, humidity)),
+                *(F.count(name).alias(f"count_{name}") for name in (temperature, humidity)),
+                F.max("rain").alias("max_rain"),
+            )
+            .join(tables["dim_day"], "day_key")
+            .join(tables["dim_condition"], "condition_key")
+            .join(tables["dim_station"], "station_id")
+            .groupBy("region", "day", "condition_group")
+            .agg(
+                F.sum("facts").alias("facts"),
+                F.sum("from_topic").alias("from_topic"),
+                F.count_distinct("station_id").alias("stations"),
+                mean(temperature).alias("avg_temperature"),
+                mean(humidity).alias("avg_humidity"),
+                F.max("max_rain").alias("max_rain"),
+            )
+        )
+
     def _read(self, version: str, name: str) -> DataFrame:
         return read_parquet(self.spark, STAR_TABLES[name], f"{version}/{name}")
 
 
+def report_from_topic(
+    topic: Topic, rows: DataFrame, stations: DataFrame, codes: DataFrame, folder: str
+) -> DataFrame:
+    """The whole chain in ``folder``: topic to table, table to star, star to the daily report.
+
+    On the first run, table and star start from a copy of ``rows``. Every run then adds the new
+    messages to the table and loads the star again.
+    """
+    table, star = TableSink.at(topic.spark, folder), StarSchema(topic.spark, f"{folder}/star")
+    table.rows.seed(rows)
+    if star.snapshots.current() is None:
+        star.load(rows, stations, codes)
+    run_to_end(start_ingest(topic, table, f"{folder}/checkpoints/table"))
+    star.load(table.rows.read(), stations, codes)
+    return star.daily_report()
+
+
 def _facts(rows: DataFrame) -> DataFrame:
-    return distinct_readings(rows, *MEASURES).select(
+    order = [name for name in (*ARRIVAL, "id") if name in rows.columns]
+    known = rows.where(has_station()).select(*READING_KEY, *order, *MEASURES)
+    message_id = F.col("message_id") if "message_id" in order else F.lit(None).cast("bigint")
+    return latest_per_key(known, READING_KEY, order).select(
         *READING_KEY,
         F.col("id").alias("source_id"),
+        message_id.alias("message_id"),
         (F.year("date") * 10_000 + F.month("date") * 100 + F.day("date")).alias("day_key"),
         F.coalesce("weather_code", F.lit(NO_CONDITION)).alias("condition_key"),
         *(finite(name).alias(name) for name in MEASURES),
@@ -159,11 +224,7 @@ class DailySummary:
             return
         fresh = fresh.where(F.col("id") <= newest_id).select("station_id", *_KEPT_READING)
         touched = fresh.select("station_id", day_of("date").alias("day")).distinct()
-        loaded_before = (
-            self.table.read(months)
-            .join(touched, self.table.keys, "left_semi")
-            .select("station_id", F.inline("kept"))
-        )
+        loaded_before = self.table.read(months, touched).select("station_id", F.inline("kept"))
         self.table.merge(_summarise(fresh.union(loaded_before)), last_id=newest_id)
 
     def read(self) -> DataFrame:
@@ -190,3 +251,9 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StarSchema(spark, work_folder(spark, "warehouse"))
     star.load(*read_tables(spark, data_dir, "weather_rows", "stations", "weather_codes"))
     return star.readings()
+
+
+def topic_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report, after a data folder's messages have reached a copy of its table."""
+    tables = read_tables(spark, data_dir, "weather_rows", "stations", "weather_codes")
+    return report_from_topic(message_topic(spark, data_dir), *tables, work_folder(spark, "chain"))

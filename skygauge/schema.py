@@ -69,6 +69,13 @@ STATION = {
     "longitude": "double",
     "elevation_m": "double",
 }
+SINK_COMMIT = {
+    "commit_id": "bigint",
+    "committed_at": "timestamp_ntz",
+    "sink": "string",
+    "topic_partition": "int",
+    "topic_offset": "bigint",
+}
 WEATHER_CODE = {"weather_code": "bigint", "label": "string", "condition_group": "string"}
 
 

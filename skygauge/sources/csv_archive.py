@@ -6,10 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skygauge.functions.columns import evaluated_once, first_match
 from skygauge.functions.times import parse_date
-from skygauge.schema import ARCHIVE_RECORD, ARCHIVE_TYPES, MEASURES, conform, ddl
+from skygauge.schema import ARCHIVE_RECORD, ARCHIVE_TYPES, MEASURES, TOPIC_POSITION, conform, ddl
 
 # New archives also say who sent a record, and in which message.
-ARCHIVE_COLUMNS = ARCHIVE_RECORD | {"station_id": "bigint", "message_id": "bigint"}
+ARCHIVE_COLUMNS = ARCHIVE_RECORD | {"station_id": "bigint"} | TOPIC_POSITION
+
+# A record may span lines, so a reader can't split a file. This keeps each to about 100 MB.
+_RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": False,
@@ -32,7 +35,7 @@ _SOUND_LINE = ",".join([_TEXT_FIELD, *(_NUMBER_FIELDS[kind] for kind in ARCHIVE_
 def archive_writer(records: DataFrame, path: str) -> DataStreamWriter:
     """A stream writer that appends records to the archive, each exactly once."""
     writer = conform(records, ARCHIVE_COLUMNS).writeStream
-    return writer.format("csv").options(path=path, **_DIALECT)
+    return writer.format("csv").options(path=path, maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

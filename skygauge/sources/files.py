@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def qualified(self) -> str:
         """The absolute path, with its file system's scheme."""
         return self._file_system.makeQualified(self._java_path).toString()

@@ -1,8 +1,8 @@
 """Upserts on plain Parquet, which has no ``MERGE INTO``, at a cost that follows the change.
 
 A merge writes only its own rows, as a layer partitioned by period, and then records the layers
-in use. Readers pick the winning row of each key, but only in periods with several layers. When a
-period has gathered too many, its small recent layers are folded into one.
+in use. Readers pick a winning row only for the keys in a period's smaller layers; the rest of its
+largest layer passes through. When a period has too many layers, the recent ones are folded.
 """
 
 import uuid
@@ -12,6 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygauge.functions.columns import all_of
 from skygauge.operators.readings import latest_per_key
 from skygauge.schema import Schema, conform
 from skygauge.sources.files import Journal, Location
@@ -73,12 +74,18 @@ class KeyedTable:
         """The periods that were written to, from ``since`` on."""
         return sorted(period for period in self._layers if period >= since)
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of some periods."""
+    def read(
+        self, periods: Iterable[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of the whole table, or of some periods.
+
+        ``matching`` has some of the key columns. Only rows that agree with one of its rows are
+        kept, and that before any are compared, so a small one makes the read cheap.
+        """
         layers = self._layers
         if periods is not None:
             layers = {period: layers[period] for period in periods if period in layers}
-        return self._winners(layers).where("live").drop(*_BOOKKEEPING)
+        return self._winners(layers, matching).where("live").drop(*_BOOKKEEPING)
 
     def merge(self, rows: DataFrame, **progress: Any) -> Merged:
         """Insert or replace ``rows``, which hold each key once."""
@@ -144,15 +151,26 @@ class KeyedTable:
             writer.partitionBy("period").parquet((self._data / layer).path)
         return self._list(layer)
 
-    def _winners(self, layers: _Layers) -> DataFrame:
-        schema = self.schema | _BOOKKEEPING
-        contested = {period: names for period, names in layers.items() if len(names) > 1}
-        settled = {period: names for period, names in layers.items() if period not in contested}
-        rows = read_parquet(self.spark, schema, *self._folders(settled))
-        if not contested:
-            return rows
-        rivals = read_parquet(self.spark, schema, *self._folders(contested))
-        return rows.union(latest_per_key(rivals, self.keys, [*self.precedence, "merge_no"]))
+    def _winners(self, layers: _Layers, matching: DataFrame | None = None) -> DataFrame:
+        def rows_of(chosen: _Layers) -> DataFrame:
+            rows = read_parquet(self.spark, self.schema | _BOOKKEEPING, *self._folders(chosen))
+            return rows if matching is None else _matched(rows, matching, "semi")
+
+        largest = {period: [self._largest(period, names)] for period, names in layers.items()}
+        others = {p: [name for name in layers[p] if name not in largest[p]] for p in layers}
+        base = rows_of(largest)
+        if not any(others.values()):
+            return base
+        changes = rows_of(others)
+        changed_keys = changes.select(*self.keys)
+        rivals = _matched(base, changed_keys, "semi").union(changes)
+        winners = latest_per_key(rivals, self.keys, [*self.precedence, "merge_no"])
+        return _matched(base, changed_keys, "anti").union(winners)
+
+    def _largest(self, period: str, names: list[str]) -> str:
+        if len(names) == 1:
+            return names[0]
+        return max(names, key=lambda name: self._folder(period, name).size())
 
     def _period_name(self) -> Column:
         return F.lit("all") if self.period is None else self.period.cast("string")
@@ -167,6 +185,12 @@ class KeyedTable:
         return self._data / layer / f"period={period}"
 
 
+def _matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which null matches null. Spark broadcasts keys it measures as few."""
+    is_match = all_of(F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in keys.columns)
+    return rows.join(keys.toDF(*(f"their_{name}" for name in keys.columns)), is_match, how)
+
+
 def _stacked(below: _Layers, above: _Layers) -> _Layers:
     layers = {period: below.get(period, []) + above.get(period, []) for period in below | above}
     return {period: names for period, names in layers.items() if names}

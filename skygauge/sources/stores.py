@@ -1,7 +1,8 @@
 """Parquet folders that a job can write again after a crash without doubling or losing rows.
 
 Spark writes into a hidden draft folder, which one rename then publishes. Readers never see part
-of a write, and nothing that was stored earlier is touched. A store has one writer at a time.
+of a write. What a write replaces is moved to the store's folder ``_replaced``, never removed. A
+store has one writer at a time.
 """
 
 import uuid
@@ -12,16 +13,31 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.schema import Schema, conform
+from skygauge.functions.times import month_of
+from skygauge.schema import Schema, conform, ddl
+from skygauge.sources.commits import (
+    MONTH,
+    Days,
+    commit_folder,
+    merge_journal,
+    read_current,
+    replaced_commits,
+)
 from skygauge.sources.files import Journal, Location
 from skygauge.sources.tables import read_parquet
 
 # ``monotonically_increasing_id`` holds the task's number above this many bits of row number.
-ROW_BITS = 33
+_ROW_BITS = 33
 
 # Ids are dealt out in turn to this many write tasks; larger writes are coalesced to it.
 _ID_STRIDE = 1 << 14
 
+SMALL_COMMIT_BYTES = 1 << 30
+
+_REPLACED = "_replaced"
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def new_commit(purpose: str) -> str:
     """A commit name that was never used before."""
@@ -29,27 +45,42 @@ def new_commit(purpose: str) -> str:
 
 
 class AppendTable:
-    """A table that grows by named commits, created if missing. A repeated commit is skipped."""
+    """A table that grows by named commits, created if missing. A repeated commit is skipped.
+
+    :param by_month: whether commits are partitioned by the month of ``date``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, by_month: bool = False):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = schema
+        self._partitioning = {MONTH: month_of("date")} if by_month else {}
         self.folder.make_folder()
 
     def has(self, commit: str) -> bool:
-        return self._commit_folder(commit).exists()
+        return commit_folder(self.folder, commit).exists() or self._merge_mark(commit).exists()
 
-    def read(self, commit: str | None = None) -> DataFrame:
-        """All rows, or those of one commit."""
-        folder = self._commit_folder(commit) if commit else self.folder
-        return read_parquet(self.spark, self.schema, folder.path)
+    def location_of(self, commit: str) -> Location:
+        """The folder with a commit's files, which moves aside once the commit is merged."""
+        is_merged = self._merge_mark(commit).exists()
+        return commit_folder(self.folder / _REPLACED if is_merged else self.folder, commit)
+
+    def read(self, commit: str | None = None, days: Days | None = None) -> DataFrame:
+        """All rows, or only those of one commit or of some days."""
+        return read_current(self.location_of(commit) if commit else self.folder, self.schema, days)
 
     def append(self, rows: DataFrame, commit: str) -> None:
         if not self.has(commit):
-            draft = _new_draft(self.folder)
-            conform(self._completed(rows, commit), self.schema).write.parquet(draft.path)
-            self.publish(draft, commit)
+            self.publish(self._drafted(conform(self._completed(rows, commit), self.schema)), commit)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start from a copy of existing rows, once."""
+        self.append(self.with_empty_columns(rows), "seed")
+
+    def with_empty_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with nulls in the table's columns that they lack and that it doesn't fill in."""
+        given = {*rows.columns, *self._generated_columns()}
+        return rows.withColumns({name: F.lit(None) for name in self.schema if name not in given})
 
     def append_or_set_aside(
         self, rows: DataFrame, accepted: Column, refused: "AppendTable", commit: str
@@ -71,23 +102,63 @@ class AppendTable:
 
         judged = self._completed(rows, commit).withColumn("accepted", accepted.eqNullSafe(True))
         columns = starmap(stored, (self.schema | refused.schema).items())
-        draft = _new_draft(self.folder)
-        judged.select(*columns, "accepted").write.partitionBy("accepted").parquet(draft.path)
+        draft = self._drafted(judged.select(*columns, "accepted"), "accepted")
         if not refused.has(commit):
-            refused.publish(draft / "accepted=false", commit)
+            undated = "".join(f"/{name}={_NULL_PARTITION}" for name in self._partitioning)
+            refused.publish(draft / f"accepted=false{undated}", commit)
         self.publish(draft / "accepted=true", commit)
 
     def publish(self, draft: Location, commit: str) -> None:
         """Make a draft that this run has written a commit. One without rows has no folder yet."""
         draft.make_folder()
-        draft.move_to(self._commit_folder(commit))
+        draft.move_to(commit_folder(self.folder, commit))
+
+    def merge_commits(self, small_bytes: int = SMALL_COMMIT_BYTES) -> None:
+        """Rewrite the commits below ``small_bytes`` as one, so that readers open fewer files.
+
+        Readers switch over when the new commit is published. The old ones then move to
+        ``_replaced``, and a merge that was interrupted there is finished by the next. Their names
+        stay known, so a replayed batch is still skipped. A scan that is under way must be retried.
+        """
+        self._retire_replaced()
+        commits = self.folder.names("commit=")
+        sizes = {name: commit_folder(self.folder, name).size() for name in commits}
+        small = [name for name in commits if sizes[name] < small_bytes]
+        if len(small) < 2:
+            return
+        reader = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(commit_folder(self.folder, name).path for name in small))
+        if rows.isEmpty():
+            return
+        months = rows.withColumns(self._partitioning).hint("rebalance", *self._partitioning)
+        draft, merged = self._drafted(months), new_commit("merged")
+        merge_journal(self.folder).record(commit=merged, replaces=small)
+        self.publish(draft, merged)
+        self._retire_replaced()
+
+    def _retire_replaced(self) -> None:
+        if replaced := replaced_commits(self.folder):
+            (self.folder / _REPLACED).make_folder()
+            for commit in replaced:
+                self._merge_mark(commit).make_folder()
+                if commit_folder(self.folder, commit).exists():
+                    commit_folder(self.folder, commit).move_to(self.location_of(commit))
+            merge_journal(self.folder).record()
+
+    def _drafted(self, rows: DataFrame, *partitioning: str) -> Location:
+        draft, writer = _new_draft(self.folder), rows.withColumns(self._partitioning).write
+        writer.partitionBy(*partitioning, *self._partitioning).parquet(draft.path)
+        return draft
+
+    def _generated_columns(self) -> Sequence[str]:
+        return ()
 
     def _completed(self, rows: DataFrame, commit: str) -> DataFrame:
         """The rows with the columns that the table fills in by itself."""
         return rows
 
-    def _commit_folder(self, commit: str) -> Location:
-        return self.folder / f"commit={commit}"
+    def _merge_mark(self, commit: str) -> Location:
+        return self.folder / "_merged" / commit
 
 
 class SerialTable(AppendTable):
@@ -100,9 +171,14 @@ class SerialTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, id_columns: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        id_columns: Sequence[str] = (),
+        by_month: bool = False,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, by_month)
         self.id_columns = id_columns or list(schema)[:1]
         self._journal = Journal(self.folder / "_ids")
 
@@ -115,10 +191,17 @@ class SerialTable(AppendTable):
         latest = self._journal.latest()
         if not latest:
             return self._highest_id(self.read()) if self.folder.size() else 0
-        if not self.has(latest["commit"]):
+        if "commit" not in latest or not self.has(latest["commit"]):
             return latest["above"]
         return max(latest["above"], self._highest_id(self.read(latest["commit"])))
 
+    def merge_commits(self, small_bytes: int = SMALL_COMMIT_BYTES) -> None:
+        self._journal.record(above=self.last_id())
+        super().merge_commits(small_bytes)
+
+    def _generated_columns(self) -> Sequence[str]:
+        return self.id_columns
+
     def _completed(self, rows: DataFrame, commit: str) -> DataFrame:
         if self.id_columns[0] in rows.columns:
             if self._journal.latest():
@@ -126,16 +209,21 @@ class SerialTable(AppendTable):
             return rows
         last_id = self.last_id()
         self._journal.record(commit=commit, above=last_id)
-        row_in_task = F.monotonically_increasing_id() % (1 << ROW_BITS)
+        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         new_id = row_in_task * _ID_STRIDE + F.spark_partition_id() + (last_id + 1)
-        return rows.coalesce(_ID_STRIDE).withColumns(dict.fromkeys(self.id_columns, new_id))
+        ids = {name: new_id for name in self.id_columns if name not in rows.columns}
+        return rows.coalesce(_ID_STRIDE).withColumns(ids)
 
     def _highest_id(self, rows: DataFrame) -> int:
         return rows.select(F.greatest(F.max(self.id_columns[0]), F.lit(0))).first()[0]
 
 
 class Snapshots:
-    """Data that each run replaces whole. The newest complete version is the current one."""
+    """Data that each run replaces whole. Any reader of the folder finds just the current version.
+
+    The swap takes two renames. Should a run die between them, :meth:`current` still finds the old
+    version, and other readers find none until the next run.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -144,21 +232,38 @@ class Snapshots:
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Yield a folder to fill, which becomes the current version if the block succeeds."""
-        number = max(map(int, self.folder.names("version=")), default=0) + 1
-        draft = _new_draft(self.folder)
+        self._restore()
+        draft, aside = _new_draft(self.folder), self.folder / _REPLACED
         yield draft.path
-        draft.move_to(self.folder / f"version={number:010}")
+        numbers = self.folder.names("version=")
+        aside.make_folder()
+        try:
+            for number in numbers:
+                (self.folder / f"version={number}").move_to(aside / f"version={number}")
+            draft.move_to(self.folder / f"version={max(map(int, numbers), default=0) + 1:010}")
+        finally:
+            self._restore()
 
     def replace(self, rows: DataFrame) -> None:
         with self.next_version() as path:
             rows.write.parquet(path)
 
-    def versions(self) -> list[str]:
-        """The folders of all versions, oldest first. Those before the last may be expired."""
-        return [f"{self.folder.path}/version={name}" for name in self.folder.names("version=")]
+    def current(self) -> Location | None:
+        """The folder of the newest complete version, if there is one."""
+        for parent in (self.folder, self.folder / _REPLACED):
+            if numbers := parent.names("version="):
+                return parent / f"version={numbers[-1]}"
+        return None
 
     def read(self, schema: Schema) -> DataFrame:
-        return read_parquet(self.spark, schema, *self.versions()[-1:])
+        version = self.current()
+        return read_parquet(self.spark, schema, *([version.path] if version else []))
+
+    def _restore(self) -> None:
+        """Bring back a version that was moved aside for a successor that never came."""
+        version = self.current()
+        if version and not (self.folder / version.name).exists():
+            version.move_to(self.folder / version.name)
 
 
 def _new_draft(store: Location) -> Location:

@@ -6,6 +6,7 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 from pyspark.sql import DataFrame, SparkSession
 
 from skygauge import schema
+from skygauge.sources.commits import Days, read_current
 from skygauge.sources.files import Location
 
 SCHEMAS = {
@@ -16,6 +17,7 @@ SCHEMAS = {
     "archive_lines": schema.ARCHIVE_LINE,
     "stations": schema.STATION,
     "weather_codes": schema.WEATHER_CODE,
+    "sink_commits": schema.SINK_COMMIT,
 }
 
 # Spark doesn't split a scan below 4 MiB, yet a sixteenth of that is worth a task when it is
@@ -28,8 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, days: Days | None = None
+) -> DataFrame:
+    """A whole table or, given ``days``, its rows of those dates."""
+    return read_current(Location(spark, table_path(data_dir, name)), SCHEMAS[name], days)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,9 +42,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for jobs that spend far longer on a row than the scan does."""
+    """Like :func:`read_table`, for jobs that spend far longer on a row than the scan does.
+
+    A table too small for its scan to occupy every core is shared out. Larger ones are not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Location(spark, table_path(data_dir, name)).size()
-    return spread(read_table(spark, data_dir, name), size)
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def read_parquet(spark: SparkSession, columns: schema.Schema, *paths: str) -> DataFrame:
@@ -53,15 +63,3 @@ def no_rows(spark: SparkSession, columns: schema.Schema) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any plan."""
     nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
-
-def spread(rows: DataFrame, stored_bytes: int, *unique_key: str) -> DataFrame:
-    """Share out a scan that is too small to occupy every core. Larger ones are not shuffled.
-
-    Rows are dealt out in turn or, given a ``unique_key``, by its hash, which keeps their order.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _PARSING_TASK_BYTES)
-    if tasks < 2 or stored_bytes >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, *unique_key)

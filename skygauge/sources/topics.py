@@ -9,17 +9,22 @@ from datetime import timedelta
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skygauge.functions.times import utc_time
+from skygauge.operators.numbering import with_offsets
 from skygauge.schema import MESSAGE, Schema, ddl
+from skygauge.session import task_count
 from skygauge.sources.files import Location
 from skygauge.sources.stores import SerialTable
-from skygauge.sources.tables import read_parquet, spread, table_path
+from skygauge.sources.tables import read_parquet, table_path
 
 _BATCH_BYTES_PER_TASK = 128 << 20
 
+_FILE_NUMBER = "xxhash64(_metadata.file_path)"
+
 # A broker message's id is its offset followed by its partition number in this many bits.
 _PARTITION_BITS = 16
 
@@ -29,15 +34,19 @@ class Topic(Protocol):
 
     ``max_disorder`` is how far behind the newest arrival read so far a message can still turn
     up. Declaring it lets windowed jobs free old state; ``None`` means any order is possible.
-    ``can_seek_to_end`` says whether :meth:`stream` honours ``from_latest`` by itself.
     """
 
     spark: SparkSession
     max_disorder: timedelta | None
-    can_seek_to_end: bool
 
-    def stream(self, from_latest: bool = False, in_offset_order: bool = False) -> DataFrame:
-        """The messages as a stream. ``in_offset_order`` keeps lower offsets from coming later."""
+    def stream(self, after: str | None = None, in_offset_order: bool = False) -> DataFrame:
+        """The messages as a stream, without those before ``after``, which :meth:`end` has given.
+
+        ``in_offset_order`` keeps lower offsets from coming later.
+        """
+
+    def end(self) -> str:
+        """A description of where the topic ends now, which a job can store."""
 
     def send(self, messages: DataFrame, commit: str) -> None:
         """Publish ``station_id`` and ``value``. Other columns are carried beside them."""
@@ -45,6 +54,9 @@ class Topic(Protocol):
     def has(self, commit: str) -> bool:
         """Whether the topic knows that it holds this commit, and would skip sending it again."""
 
+    def partition_counts(self, commit: str) -> dict[int, int]:
+        """How many messages of a commit each partition received, if the topic can tell."""
+
 
 @dataclass
 class FolderTopic:
@@ -60,41 +72,73 @@ class FolderTopic:
     partitions: int = 8
     files_per_batch: int | None = None
     max_disorder: timedelta | None = None
-    can_seek_to_end = False
 
     def create(self) -> "FolderTopic":
         """Create the topic if it is missing, so that consumers can start before any producer."""
         Location(self.spark, self.path).make_folder()
         return self
 
-    def read(self) -> DataFrame:
-        """All messages so far, as a table."""
+    @property
+    def name(self) -> str:
+        return Location(self.spark, self.path).name
+
+    def read(self, commit: str | None = None) -> DataFrame:
+        """All messages so far, or those of one commit, as a table."""
+        if commit:
+            return self._log.read(commit)
         return read_parquet(self.spark, MESSAGE | self.carried, self.path)
 
-    def stream(self, from_latest: bool = False, in_offset_order: bool = False) -> DataFrame:
-        location = Location(self.spark, self.path)
-        if not location.exists():
-            raise FileNotFoundError(f"there is no topic at {self.path}")
-        reader = self.spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
-        if in_offset_order:
-            # Files need not follow offsets, so only a batch of all new files keeps their order.
-            return reader.parquet(self.path)
-        messages = reader.options(**self._batch_limit()).parquet(self.path)
-        return spread(messages, location.size(), "message_id")
+    def stream(self, after: str | None = None, in_offset_order: bool = False) -> DataFrame:
+        """Spark cuts each batch into tasks by that batch's own size, so nothing is shuffled."""
+        # Files need not follow offsets, so only a batch of all new files keeps their order.
+        limit = {} if in_offset_order else self._batch_limit()
+        messages = self._files(self.spark.readStream.options(**limit))
+        # A filter on the path alone skips a file without opening it.
+        return messages.where(f"{_FILE_NUMBER} NOT IN ({after})") if after else messages
+
+    def end(self) -> str:
+        """The numbers of all files so far."""
+        numbers = self._files(self.spark.read).selectExpr(f"{_FILE_NUMBER} AS number").distinct()
+        return numbers.agg(F.concat_ws(",", F.collect_list("number"))).first()[0]
 
     def send(self, messages: DataFrame, commit: str) -> None:
-        """Publish once per commit name. Forwarded messages keep their position and arrival."""
-        if "message_id" not in messages.columns:
-            arrival = {
-                "topic_partition": F.pmod(F.hash("station_id"), self.partitions),
-                "received_at": utc_time(F.current_timestamp()),
-            }
-            messages = messages.withColumns(arrival)
-        self._log.append(messages, commit)
+        """Publish once per commit name. Messages that have a position or arrival keep them.
+
+        Others get their station's partition and offsets with gaps, which takes no shuffle.
+        """
+        arrival = {
+            "topic_partition": F.pmod(F.hash("station_id"), self.partitions),
+            "received_at": utc_time(F.current_timestamp()),
+        }
+        missing = {name: value for name, value in arrival.items() if name not in messages.columns}
+        self._log.append(messages.withColumns(missing), commit)
+
+    def send_in_order(self, messages: DataFrame, commit: str, series: str, order: str) -> None:
+        """Like :meth:`send`, with offsets that go on from each partition's last without gaps.
+
+        Messages of one ``series`` share a partition, and their offsets rise with ``order``.
+        """
+        partition = F.pmod(F.hash(series), self.partitions)
+        lane = F.pmod(F.xxhash64(series), task_count(self.spark))
+        routed = messages.withColumn("topic_partition", partition)
+        ends = self._log.read().groupBy("topic_partition").agg(F.max("topic_offset").alias("end"))
+        offset = F.col("offset") + F.zeroifnull(F.col("end") + 1)
+        numbered = with_offsets(routed, F.lit(1), "topic_partition", lane, [series, order])
+        # One row per partition of the topic.
+        placed = numbered.join(F.broadcast(ends), "topic_partition", "left")
+        self.send(placed.withColumn("topic_offset", offset), commit)
 
     def has(self, commit: str) -> bool:
         return self._log.has(commit)
 
+    def partition_counts(self, commit: str) -> dict[int, int]:
+        return dict(sorted(self.read(commit).groupBy("topic_partition").count().collect()))
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no topic at {self.path}")
+        return reader.schema(ddl(MESSAGE)).option("recursiveFileLookup", True).parquet(self.path)
+
     @cached_property
     def _log(self) -> SerialTable:
         numbered = ("message_id", "topic_offset")
@@ -103,10 +147,7 @@ class FolderTopic:
     def _batch_limit(self) -> dict[str, int]:
         if self.files_per_batch:
             return {"maxFilesPerTrigger": self.files_per_batch}
-        # A cluster that allocates executors on demand has hardly any cores when a stream starts.
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
+        return {"maxBytesPerTrigger": task_count(self.spark) * _BATCH_BYTES_PER_TASK}
 
 
 @dataclass
@@ -122,12 +163,15 @@ class KafkaTopic:
     messages_per_batch: int = 10_000_000
     max_disorder: timedelta | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    can_seek_to_end = True
 
-    def stream(self, from_latest: bool = False, in_offset_order: bool = False) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(from_latest))
+    def stream(self, after: str | None = None, in_offset_order: bool = False) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.read_options(after))
         return from_broker_records(reader.load())
 
+    def end(self) -> str:
+        """Spark stores the offsets that this stands for in the checkpoint, before any batch."""
+        return "latest"
+
     def send(self, messages: DataFrame, commit: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_broker_records(messages).write.format("kafka").options(**options).save()
@@ -135,14 +179,17 @@ class KafkaTopic:
     def has(self, commit: str) -> bool:
         return False
 
-    def read_options(self, from_latest: bool) -> dict[str, str]:
+    def partition_counts(self, commit: str) -> dict[int, int]:
+        return {}
+
+    def read_options(self, after: str | None = None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "latest" if from_latest else "earliest",
+            "startingOffsets": after or "earliest",
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
             # Splits the partition of a flooding station over several tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(task_count(self.spark)),
             **self.options,
         }
 

@@ -71,15 +71,15 @@ class FrostAlerts(LiveView):
 
     def _revise(self, first_days: DataFrame, since: str) -> None:
         """Replace each station's alerts from its ``first_day`` on, none before ``since``."""
-        first_day = F.col("first_day")
+        first_day, stations = F.col("first_day"), first_days.select("station_id")
         readings = (
-            self.readings.read(self.readings.periods(since))
+            self.readings.read(self.readings.periods(since), matching=stations)
             .join(first_days, "station_id")
             .where(day_of("date") >= first_day)
             .select("station_id", "date", "temperature_2m")
         )
         outdated = (
-            self.table.read(self.table.periods(since))
+            self.table.read(self.table.periods(since), matching=stations)
             .join(first_days, "station_id")
             .where(F.isnull("closed_at") | (day_of("closed_at") >= first_day))
         )

@@ -7,6 +7,7 @@ restart alone. Each decodes and writes a batch in a single pass.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skygauge.functions.numbers import finite
 from skygauge.operators.messages import decode_for_archive
-from skygauge.schema import DEAD_LETTER, RECORD_FIELDS
+from skygauge.schema import DEAD_LETTER, RECORD_FIELDS, TOPIC_POSITION
 from skygauge.session import work_folder
 from skygauge.sources.csv_archive import archive_writer, read_archive
 from skygauge.sources.files import Location
 from skygauge.sources.tables import no_rows
 from skygauge.sources.topics import Topic, message_topic
-from skygauge.streaming.runner import run_to_end, start, start_batches
+from skygauge.streaming.runner import batch_number, run_to_end, start, start_batches
 from skygauge.streaming.sinks import OUTCOMES, IndexSink, Sink, TableSink
 
 SINKS = ("csv", "index", "table")
 
 
 def start_ingest(
-    topic: Topic, sink: Sink, checkpoint: str, every: str | None = None
+    topic: Topic,
+    sink: Sink,
+    checkpoint: str,
+    every: str | None = None,
+    merge_every: int | None = None,
 ) -> StreamingQuery:
-    """Stream a topic, from its earliest offset, into a store."""
-    return start_batches(sink.check(topic.stream()), sink.store, checkpoint, every)
+    """Stream a topic, from its earliest offset, into a store.
+
+    With ``merge_every``, the store's small commits are merged once in so many batches.
+    """
+    return _start_storing(topic.stream(), sink, checkpoint, every, merge_every)
+
+
+def _start_storing(
+    messages: DataFrame, sink: Sink, checkpoint: str, every: str | None, merge_every: int | None
+) -> StreamingQuery:
+    def store(checked: DataFrame, commit: str) -> None:
+        sink.store(checked, commit)
+        if merge_every and (batch_number(commit) + 1) % merge_every == 0:
+            sink.merge_commits()
+
+    return start_batches(sink.check(messages), store, checkpoint, every)
 
 
 def start_archive(
@@ -39,18 +58,26 @@ def start_archive(
 ) -> StreamingQuery:
     """Append one CSV record per message to the archive, unvalidated, creating it if missing.
 
-    With ``from_latest`` the very first start skips what the topic already holds. Restarts
-    always go on from the checkpoint, so nothing that arrived in between is missed.
+    With ``from_latest`` the very first start skips what the topic already holds. Where that backlog
+    ends is stored before any batch runs, so however early the job dies, a restart skips just that.
     """
-    Location(topic.spark, archive).make_folder()
-    records = decode_for_archive(topic.stream(from_latest))
-    attached = Location(topic.spark, checkpoint) / "attached"
+    notes = Location(topic.spark, checkpoint)
+    backlog_end, attached = notes / "backlog-end", notes / "attached"
     if not attached.exists():
-        if from_latest and not topic.can_seek_to_end:
-            # Notes the backlog's files as done in the checkpoint, without opening any.
-            run_to_end(start(archive_writer(records.where(F.lit(False)), archive), checkpoint))
+        if from_latest and not backlog_end.exists():
+            backlog_end.write_text(topic.end())
+        if backlog_end.exists():
+            later = topic.stream(after=backlog_end.read_text())
+            run_to_end(_start_archiving(later, archive, checkpoint, every=None))
         attached.write_text("")
-    return start(archive_writer(records, archive), checkpoint, every)
+    return _start_archiving(topic.stream(), archive, checkpoint, every)
+
+
+def _start_archiving(
+    messages: DataFrame, archive: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    Location(messages.sparkSession, archive).make_folder()
+    return start(archive_writer(decode_for_archive(messages), archive), checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -71,17 +98,30 @@ class FanOut:
     def archive(self) -> str:
         return f"{self.folder}/archive"
 
-    def start(self, sinks: Sequence[str] = SINKS, every: str | None = None) -> list[StreamingQuery]:
-        """Start the named sinks. If one can't be started, none is left running."""
-        starts: dict[str, Callable[[str], StreamingQuery]] = {
-            "index": lambda checkpoint: start_ingest(self.topic, self.index, checkpoint, every),
-            "table": lambda checkpoint: start_ingest(self.topic, self.table, checkpoint, every),
-            "csv": lambda checkpoint: start_archive(self.topic, self.archive, checkpoint, every),
-        }
+    def start(
+        self,
+        sinks: Sequence[str] = SINKS,
+        every: str | None = None,
+        merge_every: int | None = None,
+        choose: Callable[[str, DataFrame], DataFrame] = lambda sink, messages: messages,
+    ) -> list[StreamingQuery]:
+        """Start the named sinks. If one can't be started, none is left running.
+
+        ``choose`` may narrow the stream of messages for each sink.
+        """
+
+        def start_sink(name: str) -> StreamingQuery:
+            messages = choose(name, self.topic.stream())
+            checkpoint = f"{self.folder}/checkpoints/{name}"
+            if name == "csv":
+                return _start_archiving(messages, self.archive, checkpoint, every)
+            sink = {"index": self.index, "table": self.table}[name]
+            return _start_storing(messages, sink, checkpoint, every, merge_every)
+
         started: list[StreamingQuery] = []
         try:
-            for sink in sinks:
-                started.append(starts[sink](f"{self.folder}/checkpoints/{sink}"))
+            for name in sinks:
+                started.append(start_sink(name))
         except BaseException:
             for query in started:
                 query.stop()
@@ -90,14 +130,29 @@ class FanOut:
 
     def summary(self) -> DataFrame:
         """What each ``sink`` has stored and refused, with its stations and mean temperature."""
+        return reduce(DataFrame.union, starmap(_sink_summary, self._contents()))
+
+    def handled(self) -> DataFrame:
+        """Per ``sink``, each message that it has 'stored', with its temperature, or 'refused'."""
+        return reduce(DataFrame.union, starmap(_handled_messages, self._contents()))
+
+    def _contents(self) -> list[tuple[str, DataFrame, DataFrame]]:
         spark = self.topic.spark
-        stores = {
-            "csv": (read_archive(spark, self.archive), no_rows(spark, DEAD_LETTER)),
-            "index": (self.index.documents.read(), self.index.dead_letters.read()),
-            "table": (self.table.rows.read(), self.table.dead_letters.read()),
-        }
-        summaries = (_sink_summary(sink, *tables) for sink, tables in stores.items())
-        return reduce(DataFrame.union, summaries)
+        return [
+            ("csv", read_archive(spark, self.archive), no_rows(spark, DEAD_LETTER)),
+            ("index", self.index.documents.read(), self.index.dead_letters.read()),
+            ("table", self.table.rows.read(), self.table.dead_letters.read()),
+        ]
+
+
+def _handled_messages(sink: str, stored: DataFrame, refused: DataFrame) -> DataFrame:
+    return _kept_or_not(stored, refused).select(
+        F.lit(sink).alias("sink"),
+        *TOPIC_POSITION,
+        "station_id",
+        F.when(F.col("kept"), "stored").otherwise("refused").alias("outcome"),
+        F.col("temperature_2m").cast("double"),
+    )
 
 
 def _sink_summary(sink: str, stored: DataFrame, refused: DataFrame) -> DataFrame:
@@ -175,7 +230,7 @@ def load_topic_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "table")
     table = TableSink.at(spark, folder)
     run_to_end(start_ingest(message_topic(spark, data_dir), table, f"{folder}/checkpoint"))
-    return table.rows.read()
+    return table.rows.read().select("id", "message_id", "station_id", *RECORD_FIELDS)
 
 
 def fan_out_to_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:

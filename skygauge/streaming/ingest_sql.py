@@ -7,6 +7,7 @@ from skygauge.operators.messages_sql import (
     INSERTABLE_SQL,
 )
 from skygauge.operators.readings_sql import DISTINCT_READINGS_SQL
+from skygauge.plans.lag_sql import POSITIONS_SQL
 from skygauge.schema import MEASURES
 
 
@@ -63,3 +64,23 @@ SELECT * EXCLUDE (received_at) FROM (
 QUALIFY row_number() OVER (
     PARTITION BY station_id, date ORDER BY received_at DESC NULLS LAST, message_id DESC) = 1
 """
+
+CAUGHT_UP_MESSAGES_SQL = f"""
+WITH stored AS (
+    SELECT 'csv' AS sink, message_id, temperature_2m FROM {CHECKED_SQL}
+    UNION ALL SELECT 'index', message_id, temperature_2m::FLOAT FROM {GOOD_SQL}
+    UNION ALL SELECT 'table', message_id, temperature_2m FROM {INSERTABLE_SQL})
+SELECT sink, message_id, topic_partition, topic_offset, station_id,
+       if(stored.sink IS NULL, 'refused', 'stored') AS outcome, temperature_2m
+FROM (SELECT *, unnest(['csv', 'index', 'table']) AS sink FROM weather_messages)
+LEFT JOIN {POSITIONS_SQL} USING (sink, topic_partition) LEFT JOIN stored USING (sink, message_id)
+WHERE committed_offset IS NULL OR topic_offset > committed_offset
+"""
+
+# The log of the table load, without the wording of its reasons.
+LOAD_LOG_SQL = f"""
+SELECT message_id, topic_partition, topic_offset, try(decode(value)) AS received_text,
+       if(date_text IS NULL, 'error', 'inserted') AS outcome, date_text
+FROM weather_messages
+LEFT JOIN (SELECT message_id, date_content AS date_text FROM {INSERTABLE_SQL}) USING (message_id)
+"""

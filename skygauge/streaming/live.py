@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skygauge.operators.messages import good_readings
 from skygauge.operators.readings import has_station
 from skygauge.schema import Schema
-from skygauge.session import work_folder
+from skygauge.session import side_session, work_folder
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.topics import Topic, message_topic
 from skygauge.streaming.runner import run_to_end, start_batches
@@ -51,13 +52,15 @@ class LiveView(ABC):
         self.table.merge(batch)
 
     def start(self, topic: Topic, every: str | None = None) -> StreamingQuery:
+        if self.state_settings:
+            topic = replace(topic, spark=side_session(self.spark, self.state_settings))
         return start_batches(
             self.changes(topic),
             self.store,
             f"{self.folder}/checkpoint",
             every,
             mode=self.output_mode,
-            settings=self.state_settings,
+            session=self.spark,
         )
 
     def read(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import time
 from bisect import bisect_right
-from collections.abc import Iterator
+from dataclasses import replace
 from itertools import accumulate, islice
 
 import pyarrow as pa
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skygauge.functions.columns import evaluated_once
 from skygauge.schema import MESSAGE, TOPIC_POSITION
-from skygauge.session import cached, work_folder
+from skygauge.session import cached, side_session, work_folder
 from skygauge.sources.files import Journal, Location
-from skygauge.sources.stores import ROW_BITS, AppendTable
+from skygauge.sources.stores import AppendTable, new_commit
+from skygauge.sources.tables import read_parquet
 from skygauge.sources.topics import FolderTopic, Topic, message_topic
 from skygauge.streaming.runner import LARGE_STATE, run_to_end, start_batches
 from skygauge.streaming.sinks import value_bytes
@@ -30,6 +31,9 @@ PARTITION_TRAFFIC = {
     "last_offset": "bigint",
 }
 
+# However slow the pace, a file of the queue holds this many messages.
+_LEAST_QUEUE_FILE = 1000
+
 
 def start_paced_replay(
     source: Topic,
@@ -59,22 +63,17 @@ class _PacedSender:
         self.target = target
         self.batch_limit = batch_limit
         self.pause_seconds = pause_seconds
-        self._queue = AppendTable(
-            folder.spark, f"{folder.path}/queue", MESSAGE | {"place": "bigint"}
-        )
+        self._queue = folder / "queue"
         self._receipts = Journal(folder / "sent")
         self._next_send = time.monotonic()
 
     def __call__(self, messages: DataFrame, commit: str) -> None:
-        in_order = messages.orderBy("topic_offset", "topic_partition", "message_id")
-        self._queue.append(in_order.withColumn("place", F.monotonically_increasing_id()), commit)
         last = self._receipts.latest()
         already_sent = last["portion"] if last.get("commit") == commit else 0
-        queued = self._queue.read(commit)
-        portions = enumerate(_portion_bounds(queued, self.batch_limit), start=1)
-        for portion, bounds in islice(portions, already_sent, None):
-            batch = queued.where(F.col("place").between(*bounds)).drop("place")
-            self._send(batch, f"{commit}-{portion:010}")
+        queue = _Queue(self._queue / commit, messages, max(self.batch_limit, _LEAST_QUEUE_FILE))
+        starts = enumerate(range(0, queue.size, self.batch_limit), start=1)
+        for portion, first in islice(starts, already_sent, None):
+            self._send(queue.read(first, self.batch_limit), f"{commit}-{portion:010}")
             self._receipts.record(commit=commit, portion=portion)
 
     def _send(self, batch: DataFrame, commit: str) -> None:
@@ -83,18 +82,33 @@ class _PacedSender:
         self._next_send = time.monotonic() + self.pause_seconds
 
 
-def _portion_bounds(queued: DataFrame, limit: int) -> Iterator[tuple[int, int]]:
-    """The first and last ``place`` of every ``limit`` rows, from the row count of each task."""
-    sizes = sorted(queued.groupBy(F.shiftright("place", ROW_BITS)).count().collect())
-    starts = [0, *accumulate(size for _, size in sizes)]
+class _Queue:
+    """Messages in offset order, stored once in ``folder`` as files that each hold one stretch."""
+
+    def __init__(self, folder: Location, messages: DataFrame, file_rows: int):
+        if not folder.exists():
+            draft = Location(folder.spark, new_commit(folder.path))
+            in_order = messages.orderBy("topic_offset", "topic_partition", "message_id")
+            numbered = in_order.withColumn("place", F.monotonically_increasing_id())
+            numbered.write.option("maxRecordsPerFile", file_rows).parquet(draft.path)
+            draft.move_to(folder)
+        self._folder = folder
+        files = self._rows("").groupBy("_metadata.file_name").agg(F.min("place"), F.count("*"))
+        self._files = sorted(files.toDF("name", "first", "size").collect(), key=lambda f: f.first)
+        self._starts = [0, *accumulate(file.size for file in self._files)]
+        self.size = self._starts[-1]
 
-    def place(rank: int) -> int:
-        index = bisect_right(starts, rank) - 1
-        task, _ = sizes[index]
-        return (task << ROW_BITS) + rank - starts[index]
+    def read(self, first: int, count: int) -> DataFrame:
+        """Up to ``count`` messages from number ``first`` on, opening only their own files."""
+        ends = first, min(first + count, self.size) - 1
+        low, high = (bisect_right(self._starts, rank) - 1 for rank in ends)
+        places = (self._files[i].first + n - self._starts[i] for i, n in zip((low, high), ends))
+        rows = self._rows(*(file.name for file in self._files[low : high + 1]))
+        return rows.where(F.col("place").between(*places)).drop("place")
 
-    for first in range(0, starts[-1], limit):
-        yield place(first), place(min(first + limit, starts[-1]) - 1)
+    def _rows(self, *names: str) -> DataFrame:
+        paths = ((self._folder / name).path for name in names)
+        return read_parquet(self._folder.spark, MESSAGE | {"place": "bigint"}, *paths)
 
 
 def start_resend_filter(
@@ -108,7 +122,8 @@ def start_resend_filter(
     sender = F.concat(F.col("station_id").cast("string"), F.lit(":")).cast("binary")
     fingerprint = F.unhex(F.sha2(F.concat(sender, "value"), 256)).alias("fingerprint")
     first_copies = (
-        source.stream()
+        replace(source, spark=side_session(source.spark, LARGE_STATE))
+        .stream()
         .where(F.isnotnull("station_id") & F.isnotnull("value"))
         .select("*", evaluated_once(fingerprint))
         .where(~_repeats_within_task("fingerprint"))
@@ -123,7 +138,7 @@ def start_resend_filter(
         else:
             target.send(messages, commit)
 
-    return start_batches(first_copies, forward, checkpoint, every, settings=LARGE_STATE)
+    return start_batches(first_copies, forward, checkpoint, every, session=source.spark)
 
 
 def _repeats_within_task(key: str) -> Column:
@@ -144,30 +159,43 @@ def start_console(
     topic: Topic,
     checkpoint: str,
     every: str | None = None,
-    lines: int = 20,
+    newest: int | None = None,
     log: AppendTable | None = None,
 ) -> StreamingQuery:
-    """Print each batch's traffic per partition and its newest ``lines`` messages.
+    """Print each batch's messages, or on request only its ``newest``, and its traffic.
 
     Spark's console sink would gather the whole batch in one process first. ``log`` also keeps
     the traffic figures.
     """
 
     def show(messages: DataFrame, commit: str) -> None:
+        print(f"Batch {commit}")
+        shown = messages.withColumn("value", F.make_valid_utf8(F.col("value").cast("string")))
+        if newest is not None:
+            shown = shown.orderBy(F.desc("received_at"), F.desc("message_id")).limit(newest)
+        print_messages(shown)
         offset = F.col("topic_offset")
         each = messages.select("topic_partition", F.lit(1), value_bytes(), offset, offset)
-        print(f"Batch {commit}")
         with cached(_total_traffic(each.toDF(*PARTITION_TRAFFIC))) as traffic:
-            traffic.orderBy("topic_partition").show(lines)
+            _print_rows(traffic.orderBy("topic_partition"))
             if log:
                 log.append(traffic, commit)
-        newest = messages.orderBy(F.desc("received_at"), F.desc("message_id")).limit(lines)
-        readable = F.make_valid_utf8(F.col("value").cast("string"))
-        newest.withColumn("value", readable).show(lines, truncate=False)
 
     return start_batches(topic.stream(), show, checkpoint, every)
 
 
+def print_messages(rows: DataFrame) -> None:
+    """Print every row in full, fetching one piece of bounded size at a time."""
+    _print_rows(rows.hint("rebalance").sortWithinPartitions("topic_partition", "topic_offset"))
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """A line of JSON per row, which also keeps a sender's control characters off the terminal."""
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
 def _total_traffic(traffic: DataFrame) -> DataFrame:
     return traffic.groupBy("topic_partition").agg(
         F.sum("messages").alias("messages"),

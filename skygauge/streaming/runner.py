@@ -10,13 +10,12 @@ import signal
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skygauge.session import session_settings
 from skygauge.sources.files import Location
 from skygauge.sources.tables import no_rows
 
@@ -50,14 +49,14 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Start passing each micro-batch of ``stream`` to ``handle``, at least once.
 
     If the stream has state, ``handle`` must compute all of every batch, even of a replayed one.
-    ``settings`` apply to the stream, which copies them as it starts, and not to ``handle``.
+    It works in ``session``, which is needed if the stream has a session with settings of its own.
     """
-    spark = stream.sparkSession
+    spark = session or stream.sparkSession
     writer_name = _writer_name(Location(spark, checkpoint))
 
     def handle_batch(batch: DataFrame, number: int) -> None:
@@ -67,9 +66,12 @@ def start_batches(
         handle(no_rows(spark, dict(batch.dtypes)).union(batch), f"{writer_name}-{number:010}")
         logger.info("%s: batch %d took %.1f s", checkpoint, number, time.monotonic() - started)
 
-    with session_settings(spark, settings or {}):
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-        return start(writer, checkpoint, every)
+    return start(stream.writeStream.outputMode(mode).foreachBatch(handle_batch), checkpoint, every)
+
+
+def batch_number(commit: str) -> int:
+    """The number, from 0, in a name that :func:`start_batches` has given a batch."""
+    return int(commit.rpartition("-")[2])
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

@@ -60,8 +60,9 @@ class StationSessions(LiveView):
             (F.max("last_received") + self.gap_hours * HOUR).alias("latest"),
         )
         (first_day,) = reach.select(day_of(F.min("earliest")).cast("string")).first()
+        days = self.table.periods(since=first_day) if first_day else []
         return (
-            self.table.read(self.table.periods(since=first_day) if first_day else [])
+            self.table.read(days, matching=reach.select("station_id"))
             .join(reach, "station_id")
             .where(F.col("last_received") >= F.col("earliest"))
             .where(F.col("first_received") <= F.col("latest"))

@@ -17,12 +17,12 @@ from skygauge.operators.messages import (
     validate_for_table,
     with_reason,
 )
-from skygauge.schema import DEAD_LETTER, DOCUMENT, READING_KEY, TABLE_TYPES, TOPIC_POSITION
+from skygauge.schema import ARRIVAL, DEAD_LETTER, DOCUMENT, ROW, TOPIC_POSITION
 from skygauge.sources.jdbc import JdbcTable
 from skygauge.sources.stores import AppendTable, SerialTable
 
 INDEXED_DOCUMENT = DOCUMENT | TOPIC_POSITION | {"value_bytes": "int", "repaired": "boolean"}
-LOADED_ROW = {"id": "bigint", "message_id": "bigint"} | READING_KEY | TABLE_TYPES
+LOADED_ROW = ROW | TOPIC_POSITION | ARRIVAL
 DELIVERY = {"batch": "string", "outcome": "string", "messages": "bigint", "value_bytes": "bigint"}
 
 OUTCOMES = ("created", "processing_error", "decode_error", "validation_error", "index_error")
@@ -37,6 +37,9 @@ class Sink(Protocol):
     def store(self, checked: DataFrame, commit: str) -> None:
         """Write one batch of checked messages. Storing it again must change nothing."""
 
+    def merge_commits(self) -> None:
+        """Merge the small files of the batches so far, while no batch is being stored."""
+
 
 @dataclass(frozen=True)
 class IndexSink:
@@ -50,7 +53,7 @@ class IndexSink:
     def at(cls, spark: SparkSession, folder: str, report: bool = False) -> Self:
         """A sink whose tables lie side by side in one folder, created if missing."""
         return cls(
-            SerialTable(spark, f"{folder}/weather_docs.parquet", INDEXED_DOCUMENT),
+            SerialTable(spark, f"{folder}/weather_docs.parquet", INDEXED_DOCUMENT, by_month=True),
             AppendTable(spark, f"{folder}/index_dead_letters.parquet", DEAD_LETTER),
             AppendTable(spark, f"{folder}/deliveries.parquet", DELIVERY) if report else None,
         )
@@ -60,9 +63,13 @@ class IndexSink:
 
     def store(self, checked: DataFrame, commit: str) -> None:
         self.documents.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
-        if self.deliveries:
+        if self.deliveries and not self.deliveries.has(commit):
             self.deliveries.append(self._outcomes(commit), commit)
 
+    def merge_commits(self) -> None:
+        for table in filter(None, (self.documents, self.dead_letters, self.deliveries)):
+            table.merge_commits()
+
     def _outcomes(self, commit: str) -> DataFrame:
         """Counted from what the commit has stored, so the report can't differ from the stores."""
         created = self.documents.read(commit).select(F.lit("created"), "value_bytes")
@@ -87,7 +94,7 @@ class TableSink:
     def at(cls, spark: SparkSession, folder: str, rows: JdbcTable | None = None) -> Self:
         """A sink in one folder, created if missing. With ``rows``, those go to a database."""
         return cls(
-            rows or SerialTable(spark, f"{folder}/weather_rows.parquet", LOADED_ROW),
+            rows or SerialTable(spark, f"{folder}/weather_rows.parquet", LOADED_ROW, by_month=True),
             AppendTable(spark, f"{folder}/table_dead_letters.parquet", DEAD_LETTER),
         )
 
@@ -97,6 +104,11 @@ class TableSink:
     def store(self, checked: DataFrame, commit: str) -> None:
         self.rows.append_or_set_aside(checked, is_accepted(), self.dead_letters, commit)
 
+    def merge_commits(self) -> None:
+        self.dead_letters.merge_commits()
+        if isinstance(self.rows, SerialTable):
+            self.rows.merge_commits()
+
 
 def as_documents(checked: DataFrame, repaired: bool) -> DataFrame:
     """Add what the index keeps about a message beside its record."""

@@ -53,7 +53,8 @@ class UpsertSink:
             self.readings.merge(starting, seeded=True)
 
     def check(self, messages: DataFrame) -> DataFrame:
-        return without_accepted_bytes(require_station(validate_for_index(messages)))
+        checked = require_station(validate_for_index(messages)).drop("date_text")
+        return without_accepted_bytes(checked)
 
     def store(self, checked: DataFrame, commit: str) -> None:
         with cached(checked):
@@ -61,6 +62,9 @@ class UpsertSink:
             self.readings.merge(latest_per_key(usable, READING_KEY, list(ARRIVAL)))
             self.dead_letters.append(with_reason(checked.where(~is_accepted())), commit)
 
+    def merge_commits(self) -> None:
+        self.dead_letters.merge_commits()
+
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a data folder's messages into a copy of its table, and return the final rows."""

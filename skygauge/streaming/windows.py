@@ -1,16 +1,19 @@
 """Live figures over windows of event time: sliding rainfall, and the hourly map of regions."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import day_of, hour_number, utc_time
+from skygauge.functions.times import day_of, hour_number, hour_start, utc_time
 from skygauge.operators.readings import UNKNOWN, with_region
+from skygauge.session import StepTables
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.tables import read_tables
 from skygauge.sources.topics import Topic
-from skygauge.streaming.live import MAX_DELAY, LiveView, message_count, timely_readings
+from skygauge.streaming.live import MAX_DELAY, LiveView, timely_readings
 from skygauge.streaming.runner import LARGE_STATE
 
 
@@ -56,9 +59,9 @@ class SlidingRain(LiveView):
 class RegionHourly(LiveView):
     """Messages, stations and mean temperature per region, hour and kind of weather.
 
-    A stream can't count distinct stations exactly, so it keeps totals per station. Those are
-    stored, and the days that a batch touches are summed up again from them. The lookups join
-    these totals rather than the messages, so a flooding station doesn't skew them.
+    The stream has no state. A batch is reduced to totals per station, which are added to the stored
+    figures of just the hours it touches. To count a station once, a second table notes where each
+    has been counted. The lookups join those totals, so a flooding station doesn't skew them.
     """
 
     schema = {
@@ -67,20 +70,16 @@ class RegionHourly(LiveView):
         "condition_group": "string",
         "messages": "bigint",
         "stations": "bigint",
-        "avg_temperature": "double",
+        "temperature_sum": "double",
     }
     keys = ("region", "hour_start", "condition_group")
-    state_settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, codes: DataFrame):
         super().__init__(spark, folder)
         self.stations = stations
         self.codes = codes
-        key = {"station_id": "bigint", "hour_start": "timestamp_ntz", "weather_code": "int"}
-        totals = {"messages": "bigint", "temperature_sum": "double"}
-        self.station_totals = KeyedTable(
-            spark, f"{folder}/station_totals", key | totals, key, self.period()
-        )
+        visit = {"station_id": "bigint"} | {name: self.schema[name] for name in self.keys}
+        self.counted = KeyedTable(spark, f"{folder}/counted", visit, visit, self.period())
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, data_dir: str | None = None) -> Self:
@@ -92,34 +91,41 @@ class RegionHourly(LiveView):
         return day_of("hour_start")
 
     def changes(self, topic: Topic) -> DataFrame:
-        code = F.col("weather_code").cast("int").alias("weather_code")
-        readings = timely_readings(topic).select("station_id", "date", code, "temperature_2m")
-        return (
-            _with_event_hour(readings, topic)
-            .groupBy("station_id", F.window("event_hour", "1 hour"), "weather_code")
-            .agg(message_count(), F.sum("temperature_2m").alias("temperature_sum"))
-            .withColumn("hour_start", utc_time("window.start"))
-            .drop("window")
+        return timely_readings(topic).select(
+            "station_id",
+            hour_start(hour_number("date")).alias("hour_start"),
+            F.col("weather_code").cast("int"),
+            F.lit(1).alias("messages"),
+            F.col("temperature_2m").alias("temperature_sum"),
         )
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        days = self.station_totals.merge(batch).periods
-        if days:
-            figures = self._by_region(self.station_totals.read(days))
-            self.table.exchange(self.table.read(days), figures)
-
-    def _by_region(self, totals: DataFrame) -> DataFrame:
-        return (
-            with_region(totals, self.stations)
-            .join(self.codes, "weather_code", "left")
-            .fillna(UNKNOWN, ["condition_group"])
-            .groupBy(*self.keys)
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.count_distinct("station_id").alias("stations"),
-                (F.sum("temperature_sum") / F.sum("messages")).alias("avg_temperature"),
-            )
-        )
+        """The figures commit first, with the batch's name, so a replay only notes its stations."""
+        with StepTables() as steps:
+            visits = steps.write(self._visits(batch))
+            days = visits.agg(F.collect_set(self.period().cast("string"))).first()[0]
+            known = self.counted.read(days, matching=visits.select(*self.counted.keys))
+            newcomers = steps.write(visits.join(known, self.counted.keys, "anti"))
+            if self.table.progress.get("batch") != commit:
+                stored = self.table.read(days, matching=visits.select(*self.keys).distinct())
+                parts = (stored, visits, newcomers.select(*self.keys, F.lit(1).alias("stations")))
+                together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+                self.table.merge(_summed(together, self.keys, "stations"), batch=commit)
+            self.counted.merge(newcomers)
+
+    def read(self) -> DataFrame:
+        mean = F.col("temperature_sum") / F.col("messages")
+        return super().read().withColumn("avg_temperature", mean).drop("temperature_sum")
+
+    def _visits(self, batch: DataFrame) -> DataFrame:
+        by_code = _summed(batch, ["station_id", "hour_start", "weather_code"])
+        named = with_region(by_code, self.stations).join(self.codes, "weather_code", "left")
+        return _summed(named.fillna(UNKNOWN, ["condition_group"]), self.counted.keys)
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    totals = ("messages", "temperature_sum", *more)
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
 
 
 def _with_event_hour(readings: DataFrame, topic: Topic) -> DataFrame:

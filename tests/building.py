@@ -58,6 +58,11 @@ def arrive(topic_folder: str, messages: list[dict]) -> None:
     os.utime(file, (START.timestamp() + number,) * 2)
 
 
+def crash(*_, **__) -> None:
+    """A stand-in for any step, at which a job is to die."""
+    raise RuntimeError("crash")
+
+
 def record(time: datetime = START, temperature: float = 1.5, **fields) -> bytes:
     required = {"date": str(time), "temperature_2m": temperature, "relative_humidity_2m": 80}
     return json.dumps(required | fields).encode()
@@ -104,6 +109,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "weather_rows": _as_stored(rng, readings, "id", ("weather_code",)),
         "archive_lines": _odd_lines(rng, readings),
         "stations": _odd_stations(),
+        "sink_commits": _odd_commits(),
         "weather_codes": [
             {"weather_code": 0, "label": "clear", "condition_group": "dry"},
             {"weather_code": 3, "label": "overcast", "condition_group": "dry"},
@@ -112,6 +118,20 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def sink_commit(number: int, sink: str, partition: int, offset: int | None) -> dict:
+    position = {"sink": sink, "topic_partition": partition, "topic_offset": offset}
+    return {"commit_id": number, "committed_at": START + number // 2 * HOUR} | position
+
+
+def _odd_commits() -> list[dict]:
+    saved = [
+        *[("csv", 0, 2100), ("csv", 0, 2100), ("csv", 1, 10**9), ("csv", 2, -5)],
+        *[("index", 0, 3000), ("index", 0, 700), ("index", 1, 1400), ("index", 1, None)],
+        *[("Index", 2, 2000), ("table ", 0, 21), ("table", 9, 3)],
+    ]
+    return [sink_commit(number, *position) for number, position in enumerate(saved)]
+
+
 def _odd_stations() -> list[dict]:
     places = [
         (1, " North ", "api", 10.0, 179.95),

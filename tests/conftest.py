@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from skygauge.session import build_session
+from skygauge.session import build_session, session_settings
 from tests.building import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -46,6 +46,36 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def plan(capsys):
+    """Runs a DataFrame and gives the plan that was executed."""
+
+    def plan(frame) -> str:
+        with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+            frame.collect()
+            frame.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return plan
+
+
+@pytest.fixture
+def shuffled_rows(spark):
+    """Runs a function and gives the number of rows that its Spark jobs shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+
+    def shuffled_rows(action) -> int:
+        first_job = context.dagScheduler().numTotalJobs()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return shuffled_rows
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

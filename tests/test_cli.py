@@ -8,6 +8,7 @@ from skygauge.plans.responses_sql import PUBLISHED_TREND_SQL
 from skygauge.plans.search_sql import RECENT_DOCUMENTS_SQL
 from skygauge.sources.tables import table_path
 from skygauge.streaming.live_sql import ERROR_RATES_SQL
+from tests.building import START, document, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -39,6 +40,9 @@ def test_stores_are_filled_and_then_mended(run, folder, odd_dir):
     assert not run("recover", folder=folder).startswith("0 ")
     assert not run("restore", data_dir=odd_dir, folder=folder).startswith("0 ")
     assert "only_table" in run("report", name="reconcile_index_and_table", data_dir=folder)
+    assert "index" in run("heal", folder=folder)
+    run("merge-commits", folder=folder)
+    assert "index" not in run("heal", folder=folder)
 
 
 def test_a_catalog_index_from_creation_to_drop(spark, run, odd_dir):
@@ -65,6 +69,33 @@ def test_reports_look_back_from_now_unless_told_otherwise(spark, run, folder, od
     assert_matches_sql(spark.read.parquet(f"{folder}/then"), RECENT_DOCUMENTS_SQL, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("options", "column", "expected"),
+    [
+        ("temperature_range_search --limits -3 1.5", "temperature_2m", [-3, 1.5]),
+        ("temperature_histogram --width 2.5", "bucket", [-5, -2.5, 0, 2.5]),
+        ("preview_documents --size 2", "doc_id", [0, 1]),
+        (
+            'run_user_searches --searches {"name":"cold","measure":"temperature_2m","high":0}',
+            "value",
+            [-5, -3],
+        ),
+    ],
+)
+def test_users_set_their_own_search_values(spark, folder, options, column, expected):
+    documents = [document(n, 1, START, temperature_2m=t) for n, t in enumerate([-3, 1.5, 4])]
+    data_dir, output = write_tables(folder, weather_docs=documents), f"{folder}/out"
+    places = ["--data-dir", data_dir, "--output", output]
+    cli.main(["report", *places, "--name", *options.split()], spark)
+    assert sorted(row[column] for row in spark.read.parquet(output).collect()) == expected
+
+
+def test_a_value_that_a_report_does_not_take_is_named(run, odd_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("report", name="count_documents", data_dir=odd_dir, size="3")
+    assert "takes no --size" in capsys.readouterr().err
+
+
 def test_a_missing_option_is_named(run, capsys):
     with pytest.raises(SystemExit):
         run("extract", folder="somewhere")

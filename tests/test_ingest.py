@@ -14,14 +14,15 @@ from skygauge.plans import diagnosis, diagnosis_sql, search
 from skygauge.schema import RECORD_FIELDS
 from skygauge.sources import topics
 from skygauge.sources.csv_archive import read_archive
+from skygauge.sources.files import Location
 from skygauge.sources.stores import AppendTable
 from skygauge.sources.tables import read_table
 from skygauge.sources.topics import FolderTopic
 from skygauge.streaming import ingest, ingest_sql
-from skygauge.streaming.runner import run_to_end, start_batches
+from skygauge.streaming.runner import run_to_end, start, start_batches
 from skygauge.streaming.sinks import IndexSink
 from skygauge.streaming.upsert import UpsertSink
-from tests.building import INF, NAN, arrive, message, read_rows, record
+from tests.building import INF, NAN, arrive, crash, message, read_rows, record
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -40,10 +41,6 @@ def odd_messages(odd_dir):
     return read_rows(odd_dir, "weather_messages")
 
 
-def crash(*_):
-    raise RuntimeError("crash")
-
-
 @pytest.mark.parametrize("failing", ["dead_letters", "documents", "deliveries"])
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(
     spark, folder, topic, checkpoint, odd_dir, odd_messages, failing
@@ -108,6 +105,39 @@ def test_archive_skips_only_the_backlog_of_its_first_start(
     assert rows_of(read_archive(spark, archive).select("message_id")) == [(2,), (5,), (7,)]
 
 
+@pytest.mark.parametrize("moment", ["before the skip", "during the skip", "after the skip"])
+def test_a_first_start_that_dies_loses_no_later_message(
+    spark, folder, topic, checkpoint, monkeypatch, moment
+):
+    def run():
+        run_to_end(ingest.start_archive(topic, f"{folder}/archive", checkpoint, from_latest=True))
+
+    def fail_after_one_batch(writer, checkpoint, every):
+        query = start(writer, checkpoint, every="1000 days")
+        while query.lastProgress is None:
+            query.awaitTermination(0.1)
+        query.stop()
+        crash()
+
+    def fail_when_attached(file, text):
+        return crash() if file.name == "attached" else file.write_bytes(text.encode())
+
+    failures = {
+        "before the skip": (ingest, "start", crash),
+        "during the skip": (ingest, "start", fail_after_one_batch),
+        "after the skip": (Location, "write_text", fail_when_attached),
+    }
+    for number in (9, 1, 4):
+        arrive(topic.path, [message(number, record())])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crash"):
+        patch.setattr(*failures[moment])
+        run()
+    for number in (2, 3):
+        arrive(topic.path, [message(number, record())])
+        run()
+    assert rows_of(read_archive(spark, f"{folder}/archive").select("message_id")) == [(2,), (3,)]
+
+
 def test_archive_gives_back_any_text_and_number(spark, folder, topic, checkpoint):
     texts = ["#1", 'a,"b"', "a\nb", "a\r\nb", "a\rb", '"', "\\", '\\"', "霜", "a\0b", "x" * 70_000]
     temperatures = [NAN, INF, -INF, 1e-320, 0.1 + 0.2, *range(6)]
@@ -121,7 +151,7 @@ def test_archive_gives_back_any_text_and_number(spark, folder, topic, checkpoint
     assert_same_rows(rows_of(stored), [*zip(texts, map(float, temperatures)), (None, None)])
     (file,) = Path(archive).glob("*.csv")
     assert file.read_text().startswith("#1,NaN,80.0,,") or file.read_text().startswith('"#1",NaN')
-    assert file.read_text().endswith("\n" + "," * 14 + "99\n")
+    assert file.read_text().endswith("\n" + "," * 14 + "99,0,693\n")
 
 
 def test_upsert_ignores_reading_order_and_replays(spark, folder, topic, odd_dir, odd_messages):
@@ -200,7 +230,7 @@ def test_broker_records_map_to_messages_and_back(spark):
 
 def test_broker_addresses(spark):
     topic = topics.open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/readings")
-    options = topic.read_options(from_latest=True)
+    options = topic.read_options(after=topic.end())
     assert options["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("readings", "latest")
-    assert topic.read_options(from_latest=False)["startingOffsets"] == "earliest"
+    assert topic.read_options()["startingOffsets"] == "earliest"

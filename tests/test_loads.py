@@ -37,7 +37,8 @@ def test_publishing_reports_its_counts_and_writes_bare_numbers(spark, folder):
         response(5, time_start=-(2**63), time_end=2**63 - 1),
     ]
     report, values = published(spark, folder, rows)
-    assert report == responses.PublishReport(2, refused_records=4, skipped_responses=2)
+    (partition,) = rows_of(spark.read.parquet(f"{folder}/topic").select("topic_partition"))[0]
+    assert report == responses.PublishReport(2, 4, 2, partition_messages={partition: 2})
     assert b'"rain":NaN' in values[0] and b'"rain":-Infinity' in values[1]
     first, last = map(json.loads, values)
     assert tuple(first) == RECORD_FIELDS
@@ -85,6 +86,7 @@ def test_a_second_extract_replaces_the_first(spark, folder, odd):
     staging, later = Snapshots(spark, folder), odd("weather_rows").where("station_id = 2")
     warehouse.extract(odd("weather_rows"), staging)
     assert_same_rows(rows_of(warehouse.extract(later, staging)), rows_of(later))
+    assert_same_rows(rows_of(spark.read.parquet(folder).select(*ROW)), rows_of(later))
 
 
 def test_loading_the_star_twice_adds_nothing(spark, folder, odd, odd_dir):

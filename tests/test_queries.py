@@ -13,6 +13,8 @@ from skygauge.plans import (
     diagnosis_sql,
     fetching,
     fetching_sql,
+    lag,
+    lag_sql,
     maintenance,
     maintenance_sql,
     quality,
@@ -25,14 +27,18 @@ from skygauge.plans import (
     search_sql,
     trends,
     trends_sql,
+    user_searches,
+    user_searches_sql,
     warehouse,
     warehouse_sql,
 )
 from skygauge.streaming import (
+    catch_up,
     frost,
     ingest,
     ingest_sql,
     live_sql,
+    load_log,
     monitors,
     relay,
     relay_sql,
@@ -111,14 +117,24 @@ RESTATEMENTS = {
     windows.stream_region_hourly: live_sql.REGION_HOURLY_SQL,
     sessions.stream_station_sessions: live_sql.STATION_SESSIONS_SQL,
     frost.stream_frost_alerts: live_sql.FROST_ALERTS_SQL,
+    user_searches.run_user_searches: user_searches_sql.SEARCH_PANELS_SQL,
+    responses.publish_with_receipts: responses_sql.RECEIPTS_SQL,
+    maintenance.heal_index_and_table: maintenance_sql.HEALED_READINGS_SQL,
+    warehouse.topic_to_warehouse_report: warehouse_sql.DAILY_REPORT_SQL,
+    lag.sink_lag: lag_sql.SINK_LAGS_SQL,
+    catch_up.catch_up_sinks: ingest_sql.CAUGHT_UP_MESSAGES_SQL,
+    load_log.log_every_message: ingest_sql.LOAD_LOG_SQL,
 }
 
 # Columns whose values a job is free to choose. The job's own tests check their rules.
 CHOSEN_COLUMNS = {
-    archive.restore_from_csv_archive: "id",
-    ingest.load_topic_into_table: "id",
-    relay.paced_topic_replay: "batch_no",
-    relay.stream_drop_resends: "message_id",
+    archive.restore_from_csv_archive: ["id"],
+    ingest.load_topic_into_table: ["id"],
+    relay.paced_topic_replay: ["batch_no"],
+    relay.stream_drop_resends: ["message_id"],
+    responses.publish_with_receipts: ["topic_partition", "topic_offset", "partition_messages"],
+    maintenance.heal_index_and_table: ["new_id"],
+    load_log.log_every_message: ["reason"],
 }
 
 
@@ -128,5 +144,5 @@ def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     result = query(spark, data_dir)
     if query in CHOSEN_COLUMNS:
-        result = result.drop(CHOSEN_COLUMNS[query])
+        result = result.drop(*CHOSEN_COLUMNS[query])
     assert_matches_sql(result, RESTATEMENTS[query], data_dir)

@@ -1,5 +1,6 @@
 """Paced replay, the resend filter and the console. All messages here are made up."""
 
+import json
 import random
 import time
 from collections import Counter
@@ -23,6 +24,7 @@ class Recorder:
     fails_at: int | None = None
     batches: list[list[tuple]] = field(default_factory=list)
     spans: list[tuple[float, float]] = field(default_factory=list)
+    files: list[list[str]] = field(default_factory=list)
 
     def send(self, messages, commit):
         if len(self.batches) == self.fails_at:
@@ -31,6 +33,7 @@ class Recorder:
         started = time.monotonic()
         columns = ("batch_no", "topic_partition", "topic_offset", "message_id")
         self.batches.append(rows_of(messages.select(*columns)))
+        self.files.append(messages.inputFiles())
         self.spans.append((started, time.monotonic()))
 
 
@@ -65,6 +68,15 @@ def test_replay_keeps_limit_order_and_pause_and_resumes_without_repeats(spark, f
     assert target.spans[4][0] - target.spans[3][1] >= 0.5
 
 
+def test_each_portion_of_a_replay_opens_only_its_own_files(spark, folder):
+    source, target = FolderTopic(spark, f"{folder}/topic"), Recorder()
+    arrive(source.path, [message(number, None) for number in reversed(range(14_000))])
+    run_to_end(relay.start_paced_replay(source, target, f"{folder}/checkpoint", 700, 0))
+    assert [len(batch) for batch in target.batches] == [700] * 20
+    assert max(map(len, target.files)) == 2 and len(set().union(*target.files)) == 14
+    assert_in_offset_order([row for batch in target.batches for row in batch])
+
+
 def test_ready_made_replay_sends_four_batches(spark, odd_dir):
     replayed = relay.paced_topic_replay(spark, odd_dir)
     rows = rows_of(replayed.select("batch_no", "topic_partition", "topic_offset"))
@@ -110,9 +122,18 @@ def test_a_replayed_batch_still_counts_as_seen(spark, folder):
     assert rows_of(target.read().select("message_id")) == [(1,), (3,)]
 
 
-def test_console_shows_the_newest_messages(spark, folder, capsys):
+@pytest.mark.parametrize(("newest", "shown"), [(None, range(100)), (2, [98, 99])])
+def test_console_shows_every_message_and_partition(spark, folder, capsys, newest, shown):
+    values = [b"\xff", None, *(record(note="x" * 1000 * number) for number in range(98))]
+    sent = [message(n, value) | {"topic_partition": n % 30} for n, value in enumerate(values)]
     topic = FolderTopic(spark, f"{folder}/topic")
-    arrive(topic.path, [message(1, b"oldest"), message(2, b"\xff"), message(3, record())])
-    run_to_end(relay.start_console(topic, f"{folder}/checkpoint", lines=2))
-    printed = capsys.readouterr().out
-    assert record().decode() in printed and "oldest" not in printed
+    arrive(topic.path, sent)
+    run_to_end(relay.start_console(topic, f"{folder}/checkpoint", newest=newest))
+
+    _, *lines = capsys.readouterr().out.splitlines()
+    printed = list(map(json.loads, lines))
+    texts = ["\ufffd", None, *(value.decode() for value in values[2:])]
+    messages = sorted((row["message_id"], row["value"]) for row in printed[:-30])
+    assert messages == [(number, texts[number]) for number in shown]
+    assert [row["topic_partition"] for row in printed[-30:]] == list(range(30))
+    assert sum(row["messages"] for row in printed[-30:]) == 100

@@ -1,38 +1,34 @@
 """Properties of the plans that decide how they behave on large and skewed tables."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skygauge.operators import messages
 from skygauge.operators.buckets import fill_gaps
+from skygauge.operators.responses import overlapping
 from skygauge.plans import fetching, maintenance, quality, reports, search, trends, warehouse
-from skygauge.session import session_settings, shared_folder, work_folder
+from skygauge.session import StepTables, session_settings, shared_folder, work_folder
 from skygauge.sources.tables import read_table
-from skygauge.sources.topics import message_topic
+from skygauge.sources.topics import FolderTopic, message_topic
+from skygauge.streaming.frost import FrostAlerts
+from skygauge.streaming.ingest import start_ingest
 from skygauge.streaming.monitors import ArrivalDelays, DailyTemperature
-from skygauge.streaming.runner import run_to_end
-from tests.building import START, write_tables
+from skygauge.streaming.runner import run_to_end, start_batches
+from skygauge.streaming.sinks import IndexSink
+from skygauge.streaming.upsert import UpsertSink
+from skygauge.streaming.windows import RegionHourly
+from tests.building import HOUR, START, arrive, document, message, record, response, write_tables
 from tests.comparing import rows_of
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture
-def plan(capsys):
-    """Runs a DataFrame and gives the plan that was executed."""
-
-    def plan(frame) -> str:
-        with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-            frame.collect()
-            frame.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return plan
-
-
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
@@ -50,11 +46,11 @@ def test_filters_reach_the_scan(spark, odd_dir, plan, query, pushed):
 @pytest.mark.parametrize(
     ("query", "columns", "shuffles"),
     [
-        (search.temperature_histogram, 1, 2),
+        (search.temperature_histogram, 1, 3),
         (search.daily_temperature_trend, 2, 2),
         (search.top_weather_codes, 1, 2),
         (search.top_rain_readings, 15, 0),
-        (reports.station_temperature_histograms, 2, 2),
+        (reports.station_temperature_histograms, 2, 3),
         (trends.rolling_24h_trend, 4, 2),
         (trends.rain_spells, 4, 2),
         (quality.measure_profile, 12, 1),
@@ -130,6 +126,90 @@ def test_a_wide_gap_is_filled_whole(spark):
     assert filled == dict.fromkeys(range(-5, 25_001), 0) | {-5: 2, 25_000: 3}
 
 
+@pytest.mark.parametrize(
+    "query", [search.temperature_histogram, reports.station_temperature_histograms]
+)
+def test_the_gap_below_an_outlier_is_filled_by_all_tasks(spark, folder, query):
+    documents = [document(n, 1, START, temperature_2m=t) for n, t in enumerate([0.0, 1e7])]
+    buckets = query(spark, write_tables(folder, weather_docs=documents))
+    per_task = [size for _, size in rows_of(buckets.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2_000_001 and max(per_task) < 0.4 * sum(per_task)
+
+
+def test_only_overlapping_responses_are_taken_apart(spark, folder):
+    days = [response(n, date(2023, 5, 1) + timedelta(n), hours=24) for n in range(30)]
+    refetches = [response(100, date(2023, 5, 11), hours=2), response(101, station_id=2)]
+    write_tables(folder, api_responses=days + refetches)
+    landed = read_table(spark, folder, "api_responses")
+    assert sorted(row.response_id for row in overlapping(landed).collect()) == [9, 10, 100]
+
+
+@pytest.mark.parametrize("job", ["region map", "frost alerts", "upsert"])
+def test_one_late_message_does_not_reshuffle_what_is_stored(
+    spark, folder, odd_dir, shuffled_rows, job
+):
+    topic, upsert = FolderTopic(spark, f"{folder}/topic"), UpsertSink.at(spark, folder)
+    view = (RegionHourly if job == "region map" else FrostAlerts).at(spark, folder, odd_dir)
+
+    def update_and_read():
+        if job == "upsert":
+            run_to_end(start_ingest(topic, upsert, f"{folder}/checkpoint"))
+            return upsert.readings.read().collect()
+        run_to_end(view.start(topic))
+        return view.read().collect()
+
+    times = [START + number // 500 * HOUR for number in range(10_000)]
+    arrive(topic.path, [message(n, record(t, -1), t, n % 500) for n, t in enumerate(times)])
+    update_and_read()
+    arrive(topic.path, [message(10_000, record(START + HOUR, 5), START + 30 * HOUR)])
+    assert 0 < shuffled_rows(update_and_read) < 200
+
+
+def test_a_stream_that_starts_small_uses_all_cores_for_a_large_batch(spark, folder):
+    def noise(seed):
+        return [message(seed, np.random.default_rng(seed).bytes(600_000))]
+
+    tasks = []
+
+    def count_tasks(batch, commit):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    topic = FolderTopic(spark, f"{folder}/topic")
+    arrive(topic.path, noise(0))
+    for seed in range(1, 25):
+        arrive(f"{folder}/large", noise(seed))
+    query = start_batches(topic.stream(), count_tasks, f"{folder}/checkpoint", "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        Path(folder, "large").rename(f"{topic.path}/large")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tasks == [1, spark.sparkContext.defaultParallelism]
+
+
+def test_a_search_of_an_ingested_index_opens_only_its_own_months(spark, folder, plan):
+    days = [START - timedelta(number) for number in range(0, 400, 10)]
+    arrive(f"{folder}/topic", [message(number, record(day)) for number, day in enumerate(days)])
+    topic, index = FolderTopic(spark, f"{folder}/topic"), IndexSink.at(spark, folder)
+    run_to_end(start_ingest(topic, index, f"{folder}/checkpoint"))
+    for file in Path(index.documents.folder.path).glob("*/month=2023-0*/*.parquet"):
+        # This damage is made up for the test: reading the file would fail.
+        file.write_bytes(b"not parquet")
+    hits = search.last_30_days_search(spark, folder)
+    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2023-11-01", plan(hits))
+    assert hits.count() == 3
+
+
+def test_step_tables_are_removed_unless_kept(spark):
+    with StepTables() as steps:
+        spent = steps.write(spark.range(5))
+        result = steps.keep(steps.write(spent.distinct()))
+        files = [Path(urlparse(file).path) for file in spent.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert result.count() == 5 and not any(map(Path.exists, files))
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert named in shared_folder(spark)

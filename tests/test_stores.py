@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from skygauge.sources.files import Journal, Location
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import AppendTable, SerialTable, Snapshots
+from tests.building import crash
 from tests.comparing import rows_of
 
 NUMBERS = {"n": "bigint"}
+DATED = NUMBERS | {"date": "date"}
 PAIRS = {"key": "int", "version": "int", "value": "int"}
 
 
@@ -103,6 +105,31 @@ def test_tasks_that_die_halfway_neither_double_rows_nor_ids(spark, folder):
     assert sorted(values) == list(range(300)) and len(set(ids)) == 300
 
 
+@pytest.mark.parametrize("renames_done", range(7))
+def test_an_interrupted_merge_leaves_each_row_once(spark, folder, monkeypatch, renames_done):
+    def table():
+        return SerialTable(spark, folder, {"id": "bigint"} | DATED, by_month=True)
+
+    def days(start, end):
+        return numbers(spark, start, end).selectExpr("n", "date_from_unix_date(n) AS date")
+
+    for part in range(3):
+        table().append(days(20 * part, 20 * part + 20), f"c{part}")
+    before = rows_of(table().read())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        renames = iter([Location.move_to] * renames_done + [crash])
+        patch.setattr(Location, "move_to", lambda *places: next(renames)(*places))
+        table().merge_commits()
+    table().append(days(0, 20), "c0")
+    assert rows_of(table().read()) == before
+
+    table().merge_commits()
+    table().append(days(40, 60), "c2")
+    assert rows_of(table().read()) == before and len(spark.read.parquet(folder).inputFiles()) == 3
+    table().append(days(60, 61), "next")
+    assert table().read("next").first().id > max(row[0] for row in before)
+
+
 def test_a_snapshot_is_replaced_only_by_a_complete_one(spark, folder):
     snapshots = Snapshots(spark, f"{folder}/new")
     assert snapshots.read(NUMBERS).count() == 0
@@ -110,7 +137,22 @@ def test_a_snapshot_is_replaced_only_by_a_complete_one(spark, folder):
     snapshots.replace(numbers(spark, 2, 5))
     with pytest.raises(PySparkException):
         snapshots.replace(failing(numbers(spark, 0, 9)))
-    assert rows_of(snapshots.read(NUMBERS)) == [(2,), (3,), (4,)]
+    plain = spark.read.parquet(snapshots.folder.path).select("n")
+    assert rows_of(snapshots.read(NUMBERS)) == rows_of(plain) == [(2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("can_move_back", [True, False])
+def test_a_snapshot_survives_a_failed_swap(spark, folder, monkeypatch, can_move_back):
+    snapshots = Snapshots(spark, folder)
+    snapshots.replace(numbers(spark, 0, 1))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        renames = iter([Location.move_to, crash, Location.move_to if can_move_back else crash])
+        patch.setattr(Location, "move_to", lambda *places: next(renames)(*places))
+        snapshots.replace(numbers(spark, 1, 2))
+    assert rows_of(snapshots.read(NUMBERS)) == [(0,)]
+    assert len(snapshots.folder.names("version=")) == can_move_back
+    snapshots.replace(numbers(spark, 2, 3))
+    assert rows_of(spark.read.parquet(folder).select("n")) == [(2,)]
 
 
 def test_keyed_table_follows_a_dict_through_merges_removals_and_rewrites(spark, folder):
