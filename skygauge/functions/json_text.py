@@ -226,7 +226,7 @@ def _flattened(marked: Column) -> Column:
         return F.array_join(F.transform(cuts, part), "")
 
     def flatten(pieces: Column) -> Column:
-        start = F.expr("struct(0, 0, array(0))").cast("struct<depth:int, seen:int, cuts:array<int>>")
+        start = F.expr("named_struct('depth', 0, 'seen', 0, 'cuts', array(0))")
         return F.aggregate(pieces, start, advance, lambda walk: rejoined(pieces, walk["cuts"]))
 
     # A piece is a bracket, what lies between two, or all that follows an unclosed quote.
