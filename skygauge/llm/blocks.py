@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skygauge.llm.arrays import offsets, runs
 from skygauge.llm.frames import Batches, ids_and_texts, map_partitions
 from skygauge.llm.words import Words, text_bytes
-from skygauge.session import checkpointed
+from skygauge.session import checkpointed, task_count
 
 BLOCKS = "block long, n_words long, content binary"
 SPANS = "block long, row long, start long, end long"
@@ -116,7 +116,7 @@ def ask_corpus(
 
     ``n_keys`` estimates the keys of all blocks together, and sets the number of buckets.
     """
-    n_buckets = max(n_keys // _KEYS_PER_BUCKET, blocks.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = max(n_keys // _KEYS_PER_BUCKET, task_count(blocks.sparkSession))
 
     def send(batches: Batches) -> Batches:
         for row in (row for batch in batches for row in batch.to_pylist()):

@@ -15,14 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skygauge.functions.columns import let
 from skygauge.llm import frames
 from skygauge.llm.arrays import ODD, mix, owners, ranges
 from skygauge.llm.frames import Batches
 from skygauge.llm.words import WORD_PATTERN
-from skygauge.session import written
+from skygauge.operators.numbering import with_offsets
+from skygauge.session import task_count, written
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -86,7 +88,9 @@ class Mix:
         self._schedule = _Schedule(sources["source_size"].to_numpy(), targets, recipe)
         named = F.broadcast(documents.sparkSession.createDataFrame(sources))
         numbered = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        self._layout = written(_laid_out(numbered, recipe))
+        lane = F.pmod(F.xxhash64("identity", F.lit(recipe.seed)), recipe.lanes)
+        laid_out = with_offsets(numbered, F.col("size"), "source_no", lane, ["identity"])
+        self._layout = written(laid_out)
 
     def slots(self) -> DataFrame:
         """What fills each ``position`` of each ``shard``: ``n_words`` of a source's ``block``."""
@@ -95,7 +99,7 @@ class Mix:
         def plan(batches: Batches) -> Batches:
             return (schedule.slots(shard) for batch in batches for shard in batch["id"].to_pylist())
 
-        tasks = min(schedule.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(schedule.n_shards, task_count(spark))
         return frames.map_partitions(spark.range(0, schedule.n_shards, 1, tasks or 1), plan, _SLOTS)
 
     def usage(self) -> DataFrame:
@@ -169,8 +173,7 @@ def _with_texts() -> Column:
 
         return F.transform("pieces", with_text)
 
-    words = F.regexp_extract_all("document.text", F.lit(WORD_PATTERN), 0)
-    return F.transform(F.array(words), cut)[0]
+    return let(F.regexp_extract_all("document.text", F.lit(WORD_PATTERN), 0), cut)
 
 
 def _source_targets(
@@ -195,21 +198,6 @@ def _source_targets(
     )
 
 
-def _laid_out(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the ``offset`` of each document's first word within its source, lane after lane."""
-    lane = F.pmod(F.xxhash64("identity", F.lit(recipe.seed)), F.lit(recipe.lanes))
-    rows = sized.withColumn("lane", lane)
-
-    def words_before(order: str, *group: str) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(so_far) - F.col("size")
-
-    lanes = rows.groupBy("source_no", "lane").agg(F.sum("size").alias("size"))
-    lanes = lanes.select("source_no", "lane", words_before("lane", "source_no").alias("offset"))
-    offset = F.col("offset") + words_before("identity", "source_no", "lane")
-    return rows.join(lanes, ["source_no", "lane"]).withColumn("offset", offset).drop("lane")
-
-
 class _Schedule:
     """Which block of which source fills each slot, given sizes and targets in words."""
 
