@@ -22,6 +22,7 @@ from skygauge.llm.words import text_bytes
 from skygauge.session import StepTables
 
 _TEXTS_PER_CHUNK = 512
+_NODES_PER_VISITOR = 32
 _ESTIMATE_DEVIATIONS = 4.5
 
 
@@ -149,7 +150,11 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity, steps: StepTables)
 
 
 def _lowest_neighbours(members: DataFrame) -> DataFrame:
-    return members.groupBy("node").agg(F.min("lowest").alias("home"))
+    """Each node's ``home``. A few visit a second, which ties a large group's chunks together."""
+    is_visitor = F.pmod(F.hash("node"), _NODES_PER_VISITOR) == 0
+    visited = F.when(is_visitor, F.min_by("lowest", F.xxhash64("node", "bucket")))
+    homes = members.groupBy("node").agg(F.array(F.min("lowest"), visited).alias("homes"))
+    return homes.select("node", F.posexplode(F.array_compact("homes")).alias("visit", "home"))
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -181,25 +186,31 @@ def _chunked(nodes: DataFrame, steps: StepTables) -> DataFrame:
     """Split the nodes of each ``home`` into chunks that cost about 1."""
     nodes = steps.write(nodes)
     homes = steps.write(nodes.groupBy("home").agg(F.ceil(F.sum("cost")).alias("n_chunks")))
-    chunk = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_chunks"))
+    chunk = F.xxhash64("home", F.pmod(F.xxhash64(*nodes.columns), "n_chunks"))
     return nodes.join(homes, "home").select("node", "home", chunk.alias("chunk"))
 
 
 def _seats_with_lowest_node(chunks: DataFrame) -> DataFrame:
-    """A tile per chunk, which its home node joins so as to tie the home's chunks together."""
+    """A tile per chunk, which the node that is its home joins."""
     seats = chunks.select(F.col("chunk").alias("tile"), F.explode(F.array("node", "home")))
     unlinked = {"component": F.col("node"), "side": F.lit(0)}
     return seats.toDF("tile", "node").distinct().withColumns(unlinked)
 
 
 def _seats_with_strangers(members: DataFrame, steps: StepTables) -> DataFrame:
-    """Let each node meet the chunks that have another component in one of its buckets."""
-    members = steps.write(members)
+    """Let each node meet the chunks that have another component in one of its buckets.
+
+    A bucket's largest component is joined only to the chunks with outsiders, never to its own.
+    """
+    members = steps.write(members.withColumn("outsider", F.col("component") != F.col("largest")))
     present = members.groupBy("bucket", F.col("chunk").alias("other")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.array_distinct(F.array(F.lit(True), ~F.bool_or("outsider"))).alias("guests"),
     )
+    hosts = steps.write(present.withColumn("outsider", F.explode("guests")).drop("guests"))
     return (
-        members.join(steps.write(present), "bucket")
+        members.join(hosts, ["bucket", "outsider"])
         .where((F.col("component") != F.col("low")) | (F.col("component") != F.col("high")))
         .select(
             F.struct(F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
