@@ -50,6 +50,15 @@ def restore(documents: DataFrame, key: bytes) -> DataFrame:
     return _rewritten(documents, Cipher(key, inverse=True))
 
 
+def corpus_key(documents: DataFrame) -> bytes:
+    """A key for those who have none, which only a holder of all the original texts can work out.
+
+    Reruns agree, but a change to any text changes all pseudonyms.
+    """
+    sums = (F.sum(F.xxhash64(F.lit(seed), "text").cast("decimal(38)")) for seed in range(4))
+    return documents.agg(F.concat_ws(",", F.count("*"), *sums)).first()[0].encode()
+
+
 def shared_values(pseudonymised: DataFrame) -> DataFrame:
     """Per ``kind`` and pseudonym ``value`` that links documents, in how many it occurs."""
     values = F.transform("findings", lambda finding: finding.dropFields("start"))

@@ -1,7 +1,6 @@
 """Each operator applied to a whole table of a data folder, with its default parameters."""
 
 import os
-import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from skygauge.llm.exact_dedup import find_copies
 from skygauge.llm.language_model import LanguageModel
 from skygauge.llm.mixing import Mix, Source, Weights
 from skygauge.llm.near_dedup import find_near_copies
-from skygauge.llm.pseudonyms import pseudonymise
+from skygauge.llm.pseudonyms import corpus_key, pseudonymise
 from skygauge.llm.suffix_arrays import remove_long_repeats
 from skygauge.llm.tables import read_table
 from skygauge.llm.words import single_spaced
@@ -22,7 +21,6 @@ from skygauge.llm.words import single_spaced
 KEY_VARIABLE = "SKYGAUGE_PSEUDONYM_KEY"
 
 _FOLDS = 5
-_THROWAWAY_KEY = secrets.token_hex()
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -92,11 +90,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for its personal data.
 
-    The key is ``$SKYGAUGE_PSEUDONYM_KEY``. Without it, a random key serves until the process ends,
-    after which nobody can restore the values or link them to those of another run.
+    The key is ``$SKYGAUGE_PSEUDONYM_KEY`` or, without that, one derived from the corpus.
     """
-    key = os.environ.get(KEY_VARIABLE) or _THROWAWAY_KEY
-    return pseudonymise(_documents(spark, data_dir), key.encode())
+    documents = _documents(spark, data_dir)
+    key = os.environ.get(KEY_VARIABLE, "").encode() or corpus_key(documents)
+    return pseudonymise(documents, key)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
