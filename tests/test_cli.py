@@ -40,9 +40,9 @@ def test_stores_are_filled_and_then_mended(run, folder, odd_dir):
     assert not run("recover", folder=folder).startswith("0 ")
     assert not run("restore", data_dir=odd_dir, folder=folder).startswith("0 ")
     assert "only_table" in run("report", name="reconcile_index_and_table", data_dir=folder)
-    assert "index" in run("heal", folder=folder)
+    assert "table" in run("heal", folder=folder)
     run("merge-commits", folder=folder)
-    assert "index" not in run("heal", folder=folder)
+    assert "table" not in run("heal", folder=folder)
 
 
 def test_a_catalog_index_from_creation_to_drop(spark, run, odd_dir):
