@@ -34,6 +34,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._java_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._java_path).isFile()
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._java_path).getLength()

@@ -42,14 +42,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for jobs that spend far longer on a row than the scan does.
-
-    A table too small for its scan to occupy every core is shared out. Larger ones are not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    """Like :func:`read_table`, for jobs that spend far longer on a row than the scan does."""
     size = Location(spark, table_path(data_dir, name)).size()
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return spread(read_table(spark, data_dir, name), size)
 
 
 def read_parquet(spark: SparkSession, columns: schema.Schema, *paths: str) -> DataFrame:
@@ -63,3 +58,16 @@ def no_rows(spark: SparkSession, columns: schema.Schema) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any plan."""
     nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def spread(rows: DataFrame, stored_bytes: int, *unique_key: str) -> DataFrame:
+    """Share out input of a fixed size that is too small for its scan to occupy every core.
+
+    Larger input is not shuffled. Rows are dealt out in turn or, given a ``unique_key``, by its
+    hash, which keeps their order.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _PARSING_TASK_BYTES)
+    if tasks < 2 or stored_bytes >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, *unique_key)

@@ -19,7 +19,7 @@ from skygauge.schema import MESSAGE, Schema, ddl
 from skygauge.session import task_count
 from skygauge.sources.files import Location
 from skygauge.sources.stores import SerialTable
-from skygauge.sources.tables import read_parquet, table_path
+from skygauge.sources.tables import read_parquet, spread, table_path
 
 _BATCH_BYTES_PER_TASK = 128 << 20
 
@@ -89,12 +89,19 @@ class FolderTopic:
         return read_parquet(self.spark, MESSAGE | self.carried, self.path)
 
     def stream(self, after: str | None = None, in_offset_order: bool = False) -> DataFrame:
-        """Spark cuts each batch into tasks by that batch's own size, so nothing is shuffled."""
+        """Spark cuts each batch of a folder into tasks by that batch's own size, with no shuffle.
+
+        Only a dump in a single file, which cannot grow, is shared out like a small table.
+        """
         # Files need not follow offsets, so only a batch of all new files keeps their order.
         limit = {} if in_offset_order else self._batch_limit()
         messages = self._files(self.spark.readStream.options(**limit))
-        # A filter on the path alone skips a file without opening it.
-        return messages.where(f"{_FILE_NUMBER} NOT IN ({after})") if after else messages
+        if after:
+            # A filter on the path alone skips a file without opening it.
+            return messages.where(f"{_FILE_NUMBER} NOT IN ({after})")
+        place = Location(self.spark, self.path)
+        is_dump = place.is_file() and not in_offset_order
+        return spread(messages, place.size(), "message_id") if is_dump else messages
 
     def end(self) -> str:
         """The numbers of all files so far."""
