@@ -132,11 +132,13 @@ def _written_to(frame: DataFrame, path: str) -> DataFrame:
 class StepTables:
     """The intermediate tables of a job of many steps, removed when the ``with`` block ends.
 
-    A step's shuffle files are freed as soon as its table is safe in the shared folder, so the
-    job needs the disk of its largest step, not of all steps together.
+    With ``free_shuffles`` a step's shuffle files go as soon as its table is safe in the shared
+    folder, so the job needs the disk of its largest step, not of all together. That takes a setting
+    of the session during each write, so jobs that run beside others should do without.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, free_shuffles: bool = True):
+        self._settings = _FREE_SHUFFLE_FILES if free_shuffles else {}
         self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Self:
@@ -149,7 +151,7 @@ class StepTables:
         """Like :func:`written`, for a table that is read only inside the block."""
         spark = frame.sparkSession
         folder = OwnFolder(Location(spark, shared_folder(spark)), "step")
-        with session_settings(spark, _FREE_SHUFFLE_FILES):
+        with session_settings(spark, self._settings):
             table = _written_to(frame, folder.path)
         self._folders[table] = folder
         return table

@@ -36,12 +36,22 @@ def replaced_commits(table: Location) -> list[str]:
 
 def read_current(table: Location, columns: Schema, days: Days | None = None) -> DataFrame:
     """The rows of any Parquet table, each once; with ``days``, only those of these dates."""
-    rows = table.spark.read.schema(ddl(columns)).parquet(table.path)
-    if replaced := replaced_commits(table):
-        rows = rows.where(~F.col("commit").isin(replaced))
+    rows = _without_replaced(table, columns)
     if days:
         first, last = days
         rows = rows.where(within_days("date", first, last))
         if MONTH in rows.columns:
             rows = rows.where(F.col(MONTH).between(first.replace(day=1), last))
     return rows.selectExpr(*columns)
+
+
+def _without_replaced(table: Location, columns: Schema) -> DataFrame:
+    """The files are listed again if a merge has moved on while they were being listed."""
+    reader = table.spark.read.schema(ddl(columns))
+    if table.is_file():
+        return reader.parquet(table.path)
+    while True:
+        merges, replaced = merge_journal(table).count(), replaced_commits(table)
+        rows = reader.parquet(table.path)
+        if (replaced_commits(table), merge_journal(table).count()) == (replaced, merges):
+            return rows.where(~F.col("commit").isin(replaced)) if replaced else rows

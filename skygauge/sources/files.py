@@ -35,7 +35,7 @@ class Location:
         return self._file_system.exists(self._java_path)
 
     def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._java_path).isFile()
+        return self._file_system.isFile(self._java_path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

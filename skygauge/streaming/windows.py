@@ -101,7 +101,7 @@ class RegionHourly(LiveView):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         """The figures commit first, with the batch's name, so a replay only notes its stations."""
-        with StepTables() as steps:
+        with StepTables(free_shuffles=False) as steps:
             visits = steps.write(self._visits(batch))
             days = visits.agg(F.collect_set(self.period().cast("string"))).first()[0]
             known = self.counted.read(days, matching=visits.select(*self.counted.keys))
