@@ -74,9 +74,10 @@ class Trainer:
     def __init__(
         self, start: Network, frequencies: np.ndarray, noise: int, learning_rate: float, seed: int
     ):
-        self.network = Network(start.values.copy(), start.dimensions)
+        # An unpickled array has a dtype object of its own, which makes ``add.at`` 50 times slower.
+        self.network = Network(start.values.astype(np.float32), start.dimensions)
         self.tokens_seen = 0
-        self._squares = np.ones_like(start.values)
+        self._squares = np.ones_like(self.network.values)
         self._cumulative = np.cumsum(frequencies)[:-1]
         self._noise, self._learning_rate = noise, learning_rate
         self._random = np.random.default_rng(seed)
