@@ -140,10 +140,11 @@ class Mix:
         blocks = F.expr(f"sequence(offset div {length}, (offset + size - 1) div {length})")
         block_start = F.col("block") * length
         begin, stop = F.greatest(start, block_start), F.least(end, block_start + F.col("n_words"))
+        # Spark estimates the slots by the number of shards, so it must not broadcast them.
         return (
             self._layout.where("size > 0")
             .withColumn("block", F.explode(blocks))
-            .join(self.slots(), ["source_no", "block"])
+            .join(self.slots().hint("merge"), ["source_no", "block"])
             .withColumns({"first": begin - start, "n_words": stop - begin})
             .where("n_words > 0")
         )
