@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, through a product-quantised inverted index.
 
 Identical vectors become one weighted node. Every node is a member of one inverted list and probes
-the lists around it. Table lookups rule out most members; since each member's quantisation error
-is allowed for, that loses no pair. The rest get their exact cosine.
+the lists around it, for which members travel as codes and queries in half precision. Table lookups
+rule out most pairs; since each member's quantisation error is allowed for, that loses none. Only
+the nodes that are left fetch their vectors for an exact cosine.
 
 A crowded list is cut into tiles of bounded size. A tile returns link counts and a spanning
 forest, never its pairs, so the output stays linear in the input.
@@ -26,12 +27,13 @@ from skygauge.llm.quantisation import Index
 from skygauge.session import StepTables
 
 _ENCODED = (
-    "node long, space binary, copies long, vector binary, "
-    "home long, codes binary, error float, probes array<long>"
+    "node long, space binary, query binary, home long, codes binary, error float, "
+    "probes array<long>"
 )
 _CELL = ["space", "list"]
+_TILE = [*_CELL, "member_part", "query_part"]
 _ROWS_AT_ONCE = 1024
-_ROUNDING_SLACK = 2e-3
+_ROUNDING_SLACK = 3e-3
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,14 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def _search(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
     """Per tile and linked ``node``: its ``n_links`` there, and the ``root`` they lead to."""
+    shortlisted = steps.write(_probe(nodes, search, steps))
+    tiles = shortlisted.join(nodes.select("node", "copies", "embedding"), "node").groupBy(*_TILE)
+    found = "node long, n_links long, root long"
+    return tiles.applyInArrow(lambda tile: _rerank(tile, search.threshold), found)
+
+
+def _probe(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
+    """The tiles in which each node may have a link, as a member or as a query."""
     index = nodes.sparkSession.sparkContext.broadcast(_fit_index(nodes, search))
     encoded = steps.write(_encode(nodes, index))
     visits = encoded.withColumn("list", F.explode("probes")).drop("probes")
@@ -137,20 +147,21 @@ def _search(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
             F.explode(every_part).alias(f"{other_role}_part"),
         )
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _links(tile, index.value, search.threshold)
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, index.value, search.threshold).select(seat.names)
 
-    members = seated(visits.where(at_home), "member", "query")
-    seats = members.unionByName(seated(visits, "query", "member"))
-    tiles = seats.groupBy(*_CELL, "member_part", "query_part")
-    return tiles.applyInArrow(link, "node long, n_links long, root long")
+    members = seated(visits.where(at_home).drop("query"), "member", "query")
+    queries = seated(visits.drop("codes", "error"), "query", "member")
+    seats = members.unionByName(queries, allowMissingColumns=True)
+    seat = seats.select(*_TILE, "node", "home", "is_member").schema.toNullable()
+    return seats.groupBy(*_TILE).applyInArrow(shortlist, seat)
 
 
 def _fit_index(nodes: DataFrame, search: Search) -> Index:
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     sample = frames.bounded_sample(nodes, "digest", search.sample_size)
     vectors = sample.select("digest", "embedding").toArrow().sort_by("digest")["embedding"]
-    by_length = (units for _, units in _unit_vectors(vectors.combine_chunks()))
+    by_length = (units for _, units in _unit_vectors(vectors))
     commonest = max(by_length, key=len, default=np.ones((1, 1)))
     n_lists = min(math.isqrt(largest), search.max_lists)
     return Index.fit(commonest, n_lists, search.subspaces, search.threshold, search.recall)
@@ -173,8 +184,9 @@ def _encode(nodes: DataFrame, index: Broadcast[Index]) -> DataFrame:
         bounds = offsets(probed.sum(axis=1))
         return pa.record_batch(
             {
-                **{name: rows[name] for name in ("node", "space", "copies")},
-                "vector": [unit.tobytes() for unit in units],
+                "node": rows["node"],
+                "space": rows["space"],
+                "query": [unit.tobytes() for unit in units.astype(np.float16)],
                 "home": homes,
                 "codes": [code.tobytes() for code in codes],
                 "error": errors,
@@ -182,43 +194,52 @@ def _encode(nodes: DataFrame, index: Broadcast[Index]) -> DataFrame:
             }
         )
 
-    vectors = nodes.select("node", "space", "copies", "embedding")
-    return frames.map_partitions(vectors, encode, _ENCODED)
+    return frames.map_partitions(nodes.select("node", "space", "embedding"), encode, _ENCODED)
 
 
-def _unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs: which vectors have it, and those scaled to norm 1."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
-        matrix = vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
+        matrix = pc.list_flatten(vectors.filter(lengths == length)).to_numpy().reshape(-1, length)
         # Scaling by the largest component first keeps the squares from overflowing.
         matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
         yield lengths == length, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _links(tile: pa.Table, index: Index, threshold: float) -> pa.Table:
-    def matrix(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(tile[name].to_pylist()), dtype).reshape(tile.num_rows, -1)
-
-    list_number = tile["list"][0].as_py()
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    is_member, vectors = tile["is_member"].to_numpy(), matrix("vector", np.float64)
-    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-
-    reach = math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK + tile["error"].to_numpy()[members, None]
-    codes = matrix("codes", np.uint8)[members]
-    near = index.distances(vectors[queries], list_number, codes) <= reach
-    # Two members of one list each probe it; only the lower one's probe counts.
-    visiting = tile["home"].to_numpy()[queries] != list_number
-    near &= visiting | (nodes[queries] < nodes[members, None])
-
-    rows, columns = near.any(axis=1), near.any(axis=0)
-    members, queries = members[rows], queries[columns]
-    linked = near[np.ix_(rows, columns)] & (vectors[members] @ vectors[queries].T >= threshold)
-    n_links = np.concatenate([linked @ copies[queries], copies[members] @ linked])
-    roots = _lowest_reachable(linked, nodes[members], nodes[queries])
-    ends = nodes[np.append(members, queries)]
-    return pa.table({"node": ends, "n_links": n_links, "root": roots}).filter(n_links > 0)
+def _shortlist(tile: pa.Table, index: Index, threshold: float) -> pa.Table:
+    """The members and queries of a tile that table lookups leave with a possible partner."""
+
+    def matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
+
+    members, queries, near = _pairs(tile)
+    if near.any():
+        vectors, codes = matrix(queries["query"], np.float16), matrix(members["codes"], np.uint8)
+        reach = math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK + members["error"].to_numpy()
+        near &= index.distances(vectors, tile["list"][0].as_py(), codes) <= reach[:, None]
+    return pa.concat_tables([members.filter(near.any(axis=1)), queries.filter(near.any(axis=0))])
+
+
+def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
+    *sides, linked = _pairs(tile)
+    [(_, members)], [(_, queries)] = (_unit_vectors(side["embedding"]) for side in sides)
+    linked &= members @ queries.T >= threshold
+    nodes, copies = ([side[name].to_numpy() for side in sides] for name in ("node", "copies"))
+    n_links = np.concatenate([linked @ copies[1], copies[0] @ linked])
+    found = [np.concatenate(nodes), n_links, _lowest_reachable(linked, *nodes)]
+    return pa.table(found, ["node", "n_links", "root"]).filter(n_links > 0)
+
+
+def _pairs(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's members and queries, and which pairs of them are its own to judge.
+
+    Two members of one list each probe it, so only the probe of the lower counts.
+    """
+    members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+    visiting = queries["home"].to_numpy() != queries["list"].to_numpy()
+    lower = queries["node"].to_numpy() < members["node"].to_numpy()[:, None]
+    return members, queries, visiting | lower
 
 
 def _lowest_reachable(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
