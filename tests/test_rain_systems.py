@@ -13,7 +13,8 @@ from skygauge.operators import proximity
 from skygauge.operators.components import connected_components
 from skygauge.operators.readings_sql import WET_HOURS_SQL
 from skygauge.plans.rain_systems import rain_systems
-from skygauge.session import written
+from skygauge.session import StepTables, shared_folder
+from skygauge.sources.files import Location
 from tests.building import HOUR, INF, NAN, START, document, read_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -85,7 +86,7 @@ def test_rain_systems_match_brute_force(spark, request, tables):
 
 
 @pytest.mark.parametrize("kilometres_apart", [24.9999, 25.05])
-def test_two_crowds_are_not_compared_point_by_point(spark, monkeypatch, kilometres_apart):
+def test_two_crowds_are_not_compared_point_by_point(spark, kilometres_apart):
     """Two slanting rows of stations, whose bounding boxes are well within reach of each other."""
     shift = math.degrees(kilometres_apart / 6371) / math.sqrt(2)
     stations = spark.range(20_000).selectExpr(
@@ -93,18 +94,30 @@ def test_two_crowds_are_not_compared_point_by_point(spark, monkeypatch, kilometr
         f"0.01 + (id div 2) * 5e-6 + id % 2 * {shift} AS latitude",
         f"0.06 - (id div 2) * 5e-6 + id % 2 * {shift} AS longitude",
     )
-    steps = []
+    tables = []
 
-    def recorded(frame):
-        steps.append(written(frame))
-        return steps[-1]
+    class RecordedTables(StepTables):
+        def write(self, frame):
+            tables.append(super().write(frame))
+            return tables[-1]
+
+        def release(self, *spent):
+            """All tables stay, to be counted."""
 
-    monkeypatch.setattr(proximity, "written", recorded)
     grid = proximity.SphereGrid(25)
-    links = grid.links(grid.locate(stations).selectExpr("*", "0L AS hour"), max_hours_apart=1)
+    events = grid.locate(stations).selectExpr("*", "0L AS hour")
+    links = grid.links(events, max_hours_apart=1, steps=RecordedTables())
     assert links.count() == (kilometres_apart < 25)
 
-    assert reduce(DataFrame.union, (step.select() for step in steps)).count() < 10_000**2 / 1000
+    assert reduce(DataFrame.union, (table.select() for table in tables)).count() < 10_000**2 / 1000
+
+
+def test_only_the_systems_and_their_labels_stay_in_the_shared_folder(spark, odd_dir):
+    shared = Location(spark, shared_folder(spark))
+    before = set(shared.names("step-"))
+    systems = rain_systems(spark, odd_dir)
+    assert len(set(shared.names("step-")) - before) == 2
+    assert systems.count() > 0
 
 
 def test_components_of_a_long_chain_a_star_and_noise(spark):
