@@ -35,13 +35,16 @@ class Training:
     """Bounds on what the classifier is fitted on, and how it is fitted.
 
     About ``toxic_examples`` and ``unlabelled_examples`` texts are sampled by hash. At most ``cues``
-    features are used, each ``significance`` standard errors more common in the toxic ones.
+    features are used, each ``significance`` standard errors more common in the toxic ones. A cue
+    must occur in ``least_texts`` of the unlabelled texts: a rarer one would explain the examples
+    that hold it, and so take the weight from cues that carry over to other texts.
     """
 
     toxic_examples: int = 10_000
     unlabelled_examples: int = 20_000
     cues: int = 1024
-    significance: float = 4.5
+    significance: float = 4.0
+    least_texts: int = 5
     steps: int = 400
     learning_rate: float = 0.1
     weight_decay: float = 1e-5
@@ -174,7 +177,12 @@ def _feature_sums(batch: pa.RecordBatch) -> pa.RecordBatch:
     encoded = pa.array(hashes).dictionary_encode()
     rows, columns, values = _weighted(rows, encoded.indices.to_numpy(), lengths)
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-    terms = {"toxic": values * toxic, "unlabelled": values * ~toxic, "squares": values**2}
+    terms = {
+        "toxic": values * toxic,
+        "unlabelled": values * ~toxic,
+        "squares": values**2,
+        "texts": ~toxic,
+    }
     sums = {name: np.bincount(columns, term).astype(float) for name, term in terms.items()}
     return pa.record_batch({"feature": encoded.dictionary, **sums})
 
@@ -184,7 +192,7 @@ def _select_cues(examples: DataFrame, prior: float, training: Training) -> np.nd
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return np.empty(0, np.int64)
-    schema = "feature long, toxic double, unlabelled double, squares double"
+    schema = "feature long, toxic double, unlabelled double, squares double, texts double"
     in_toxic, in_unlabelled = F.sum("toxic") / sizes[True], F.sum("unlabelled") / sizes[False]
     error = F.sqrt(F.sum("squares") / (sizes[True] * sizes[False]))
     ranked = (
@@ -193,7 +201,9 @@ def _select_cues(examples: DataFrame, prior: float, training: Training) -> np.nd
         .agg(
             F.round((in_toxic - in_unlabelled) / error, 6).alias("significance"),
             (2 * prior * in_toxic >= in_unlabelled).alias("mostly_toxic"),
+            F.sum("texts").alias("texts"),
         )
+        .where(F.col("texts") >= training.least_texts)
         .where(F.col("mostly_toxic") & (F.col("significance") >= training.significance))
         .orderBy(F.desc("significance"), "feature")
     )

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from skygauge.llm import toxicity
@@ -54,6 +55,13 @@ def test_a_bounded_sample_is_enough(spark):
     assert sum((score >= 0.5) == (doc_id % 5 == 0) for doc_id, score in scores) >= 0.99 * 2000
 
 
+def test_a_name_that_two_toxic_texts_share_is_no_cue(spark):
+    rows = [(n, text(n, n % 10 == 0) + " Quillon" * 3 * (n in (0, 10))) for n in range(1000)]
+    classifier = toxicity.train(documents(spark, rows[:200:10]), documents(spark, rows), 0.1)
+    named, nameless, abusive = classifier.predict(pa.array(["Quillon", "", text(-1, True)]))
+    assert named == nameless < toxicity.THRESHOLD < abusive
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
 def test_without_toxic_examples_nothing_goes(spark, rows):
     frame = documents(spark, rows)
