@@ -5,8 +5,9 @@ the lists around it, for which members travel as codes and queries in half preci
 rule out most pairs; since each member's quantisation error is allowed for, that loses none. Only
 the nodes that are left fetch their vectors for an exact cosine.
 
-A crowded list is cut into tiles of bounded size. A tile returns link counts and a spanning
-forest, never its pairs, so the output stays linear in the input.
+A long list is cut into tiles of bounded size. A tile returns link counts and a spanning forest,
+never its pairs, so the output stays linear in the input. A large group of near copies gets a list
+of its own, a *crowd*, whose members are provably linked: they are counted, and meet only outsiders.
 """
 
 import math
@@ -27,13 +28,14 @@ from skygauge.llm.quantisation import Index
 from skygauge.session import StepTables
 
 _ENCODED = (
-    "node long, space binary, query binary, home long, codes binary, error float, "
+    "node long, space binary, copies long, query binary, home long, codes binary, error float, "
     "probes array<long>"
 )
 _CELL = ["space", "list"]
 _TILE = [*_CELL, "member_part", "query_part"]
 _ROWS_AT_ONCE = 1024
 _ROUNDING_SLACK = 3e-3
+_LEAST_SAMPLED_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class Search:
     ``recall`` is the share of pairs exactly at the threshold that the probes are sized to find;
     closer pairs are found more often. The index is fitted on about ``sample_size`` distinct
     vectors and has as many lists as the root of the largest label's size, ``max_lists`` at most.
-    Every vector is indexed. A tile has about ``tile_side`` members and as many queries.
+    Every vector is indexed. A tile has about ``tile_side`` members and as many queries; near
+    copies form a crowd if they would fill one.
     """
 
     threshold: float = 0.93
@@ -118,24 +121,37 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _search(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and the ``root`` they lead to."""
-    shortlisted = steps.write(_probe(nodes, search, steps))
+    """Per tile or crowd and ``node``: its ``n_links`` there, and the ``root`` they lead to."""
+    index = nodes.sparkSession.sparkContext.broadcast(_fit_index(nodes, search))
+    in_crowd = F.col("home") >= index.value.first_crowd
+    encoded = steps.write(_encode(nodes, index)).withColumn("in_crowd", in_crowd)
+    shortlisted = steps.write(_probe(encoded, index, search, steps))
     tiles = shortlisted.join(nodes.select("node", "copies", "embedding"), "node").groupBy(*_TILE)
     found = "node long, n_links long, root long"
-    return tiles.applyInArrow(lambda tile: _rerank(tile, search.threshold), found)
+    reranked = tiles.applyInArrow(lambda tile: _rerank(tile, search.threshold), found)
+    return reranked.unionByName(_links_within(encoded.where("in_crowd"), steps))
+
 
+def _links_within(crowded: DataFrame, steps: StepTables) -> DataFrame:
+    """Link each node of a crowd with all others of its space."""
+    key = ["space", "home"]
+    crowds = crowded.groupBy(*key).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    return crowded.join(steps.write(crowds), key).select("node", n_links, "root")
 
-def _probe(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
+
+def _probe(
+    encoded: DataFrame, index: Broadcast[Index], search: Search, steps: StepTables
+) -> DataFrame:
     """The tiles in which each node may have a link, as a member or as a query."""
-    index = nodes.sparkSession.sparkContext.broadcast(_fit_index(nodes, search))
-    encoded = steps.write(_encode(nodes, index))
-    visits = encoded.withColumn("list", F.explode("probes")).drop("probes")
+    visits = encoded.withColumn("list", F.explode("probes")).drop("probes", "copies")
     at_home = F.col("home") == F.col("list")
+    asks = ~(at_home & F.col("in_crowd"))
     cells = visits.groupBy(*_CELL).agg(
         F.ceil(F.count_if(at_home) / search.tile_side).alias("member_parts"),
-        F.ceil(F.count("*") / search.tile_side).alias("query_parts"),
+        F.ceil(F.count_if(asks) / search.tile_side).alias("query_parts"),
     )
-    visits = visits.join(steps.write(cells.where("member_parts > 0")), _CELL)
+    visits = visits.join(steps.write(cells.where("member_parts > 0 AND query_parts > 0")), _CELL)
 
     def seated(rows: DataFrame, role: str, other_role: str) -> DataFrame:
         """Put rows in one part of their role, and let them meet every part of the other."""
@@ -151,20 +167,22 @@ def _probe(nodes: DataFrame, search: Search, steps: StepTables) -> DataFrame:
         return _shortlist(tile, index.value, search.threshold).select(seat.names)
 
     members = seated(visits.where(at_home).drop("query"), "member", "query")
-    queries = seated(visits.drop("codes", "error"), "query", "member")
-    seats = members.unionByName(queries, allowMissingColumns=True)
+    queries = seated(visits.where(asks).drop("codes", "error"), "query", "member")
+    seats = members.unionByName(queries, allowMissingColumns=True).drop("in_crowd")
     seat = seats.select(*_TILE, "node", "home", "is_member").schema.toNullable()
     return seats.groupBy(*_TILE).applyInArrow(shortlist, seat)
 
 
 def _fit_index(nodes: DataFrame, search: Search) -> Index:
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
+    sizes = nodes.groupBy("space").count().agg(F.max("count"), F.sum("count")).first()
+    largest, total = (size or 1 for size in sizes)
     sample = frames.bounded_sample(nodes, "digest", search.sample_size)
     vectors = sample.select("digest", "embedding").toArrow().sort_by("digest")["embedding"]
     by_length = (units for _, units in _unit_vectors(vectors))
     commonest = max(by_length, key=len, default=np.ones((1, 1)))
     n_lists = min(math.isqrt(largest), search.max_lists)
-    return Index.fit(commonest, n_lists, search.subspaces, search.threshold, search.recall)
+    crowd = max(search.tile_side * min(search.sample_size / total, 1), _LEAST_SAMPLED_CROWD)
+    return Index.fit(commonest, n_lists, search.subspaces, search.threshold, search.recall, crowd)
 
 
 def _encode(nodes: DataFrame, index: Broadcast[Index]) -> DataFrame:
@@ -186,6 +204,7 @@ def _encode(nodes: DataFrame, index: Broadcast[Index]) -> DataFrame:
             {
                 "node": rows["node"],
                 "space": rows["space"],
+                "copies": rows["copies"],
                 "query": [unit.tobytes() for unit in units.astype(np.float16)],
                 "home": homes,
                 "codes": [code.tobytes() for code in codes],
@@ -194,7 +213,8 @@ def _encode(nodes: DataFrame, index: Broadcast[Index]) -> DataFrame:
             }
         )
 
-    return frames.map_partitions(nodes.select("node", "space", "embedding"), encode, _ENCODED)
+    vectors = nodes.select("node", "space", "copies", "embedding")
+    return frames.map_partitions(vectors, encode, _ENCODED)
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

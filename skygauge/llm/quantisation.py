@@ -1,8 +1,13 @@
 """An inverted-list index of unit vectors with product-quantised residuals.
 
 See Jegou, Douze and Schmid, "Product quantization for nearest neighbor search", 2011.
+
+A *crowd* is a list for very many vectors that lie within half the linking angle of one direction.
+By the triangle inequality they are all linked, and no vector beyond one and a half times that
+angle is linked with any of them.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,34 +17,57 @@ _CODEWORDS = 256
 _KMEANS_STEPS = 6
 _ROWS_AT_ONCE = 1024
 _CALIBRATION_PAIRS = 8192
+_CROWD_SEEDS = 512
+_COSINE_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
 class Index:
-    """Coarse ``centroids``, a codebook per subspace, and how far around a query to probe."""
+    """Coarse ``centroids``, a codebook per subspace, and how far around a query to probe.
+
+    The lists from ``first_crowd`` on are crowds, for vectors that are linked from ``cosine`` up.
+    """
 
     centroids: np.ndarray
     codebooks: np.ndarray
     margin: float
+    first_crowd: int
+    cosine: float
 
     @classmethod
     def fit(
-        cls, sample: np.ndarray, n_lists: int, n_subspaces: int, cosine: float, recall: float
+        cls,
+        sample: np.ndarray,
+        n_lists: int,
+        n_subspaces: int,
+        cosine: float,
+        recall: float,
+        least_crowd: float = math.inf,
     ) -> Self:
-        """Learn from unit vectors, with probes enough to find ``recall`` of pairs at ``cosine``."""
+        """Learn from unit vectors, with probes enough to find ``recall`` of pairs at ``cosine``.
+
+        A crowd takes ``least_crowd`` vectors of the sample. The other lists are fitted to the rest.
+        """
         random = np.random.default_rng(0)
         n_subspaces = min(n_subspaces, sample.shape[1])
         sample = _resized(sample, -(-sample.shape[1] // n_subspaces) * n_subspaces)
+        crowds, rest = _crowds(sample, cosine, least_crowd)
+        sample = rest if len(rest) else sample
         centroids = _kmeans(sample, n_lists, random)
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.split(residuals, n_subspaces, axis=1)
         codebooks = np.stack([_kmeans(part, _CODEWORDS, random) for part in parts])
-        return cls(centroids, codebooks, _margin(sample, centroids, cosine, recall, random))
+        margin = _margin(sample, centroids, cosine, recall, random)
+        return cls(np.vstack([centroids, *crowds]), codebooks, margin, len(centroids), cosine)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's list, its code per subspace, and its distance from what they describe."""
         vectors = _resized(vectors, self.centroids.shape[1])
-        lists = _nearest(vectors, self.centroids)
+        centroids, crowds = np.split(self.centroids, [self.first_crowd])
+        lists = _nearest(vectors, centroids)
+        inside, crowd = np.nonzero(vectors @ crowds.T >= _crowd_cosine(self.cosine))
+        inside, first = np.unique(inside, return_index=True)
+        lists[inside] = self.first_crowd + crowd[first]
         residuals = vectors - self.centroids[lists]
         parts = np.split(residuals, len(self.codebooks), axis=1)
         codes = np.stack(list(map(_nearest, parts, self.codebooks)), axis=1)
@@ -48,8 +76,12 @@ class Index:
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and list, whether the list may hold the vector's neighbours."""
-        distances = _squared_distances(_resized(vectors, self.centroids.shape[1]), self.centroids)
-        return distances <= distances.min(axis=1, keepdims=True) + self.margin
+        vectors = _resized(vectors, self.centroids.shape[1])
+        centroids, crowds = np.split(self.centroids, [self.first_crowd])
+        distances = _squared_distances(vectors, centroids)
+        near = distances <= distances.min(axis=1, keepdims=True) + self.margin
+        reach = math.cos(min(1.5 * math.acos(self.cosine), math.pi)) - _COSINE_SLACK
+        return np.hstack([near, vectors @ crowds.T >= reach])
 
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """From each coded member of a list to each exact query, by looking codes up in tables."""
@@ -62,6 +94,24 @@ class Index:
         return np.sqrt(np.maximum(squares, 0))
 
 
+def _crowd_cosine(cosine: float) -> float:
+    """The least cosine with a crowd's centre: that of half the angle, and safe from rounding."""
+    return math.sqrt((1 + cosine) / 2) + _COSINE_SLACK
+
+
+def _crowds(sample: np.ndarray, cosine: float, least: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """The centres that have ``least`` vectors of the sample around them, and the vectors left."""
+    centres, rest = [], sample
+    for seed in sample[:: -(-len(sample) // _CROWD_SEEDS)]:
+        total = rest[rest @ seed >= cosine].sum(axis=0)
+        centre = total / (np.linalg.norm(total) or 1)
+        inside = rest @ centre >= _crowd_cosine(cosine)
+        if inside.sum() >= least:
+            centres.append(centre)
+            rest = rest[~inside]
+    return centres, rest
+
+
 def _margin(
     sample: np.ndarray,
     centroids: np.ndarray,

@@ -75,6 +75,36 @@ def test_recall_of_pairs_just_above_the_threshold(spark, true_dimensions):
     assert found.sum() >= 0.99 * expected.sum()
 
 
+def test_crowds_keep_every_link_to_each_other_and_to_their_fringe(spark):
+    rng = np.random.default_rng(6)
+    centre, sideways = units(rng.normal(size=(2, 12)))
+    clouds = [(centre, 0.03), (turned(centre, 0.92, sideways), 0.03), (centre, 0.1)]
+    vectors = units(np.vstack([mean + rng.normal(0, width, (300, 12)) for mean, width in clouds]))
+    vectors = np.vstack([vectors, vectors[::7]])
+    labels = rng.integers(2, size=len(vectors))
+    linked = (vectors @ vectors.T >= 0.93) & np.equal.outer(labels, labels)
+    groups = components(len(vectors), lambda i, j: linked[i, j])
+
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    found = find_near_vectors(embeddings(spark, rows), Search(tile_side=64, recall=1))
+    assert sorted(tuples(found, "vec_id", "n_links", "component_id")) == [
+        (number, linked[number].sum() - 1, min(group)) for number, group in enumerate(groups)
+    ]
+
+
+def test_a_huge_crowd_costs_a_few_shuffled_rows_per_vector(spark, shuffled_rows):
+    size, found = 20_000, []
+    vector = F.array(*(1 + F.randn(1000 * axis) / 50 for axis in range(16))).alias("embedding")
+    crowd = spark.range(size).select(F.col("id").alias("vec_id"), vector, F.lit(0).alias("label"))
+
+    def search():
+        verdicts = find_near_vectors(crowd, Search(tile_side=128))
+        found.extend(tuples(verdicts, "n_links", "component_id"))
+
+    assert shuffled_rows(search) < 20 * size
+    assert found == [(size - 1, 0)] * size
+
+
 def test_the_index_rules_out_most_pairs_and_its_bound_holds():
     vectors = units(np.random.default_rng(5).normal(size=(4000, 64)))
     index = Index.fit(vectors, n_lists=64, n_subspaces=16, cosine=0.93, recall=0.999)
