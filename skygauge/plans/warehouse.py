@@ -15,7 +15,7 @@ from skygauge.operators.readings import (
     region_name,
 )
 from skygauge.schema import ARRIVAL, MEASURES, READING_KEY, ROW, STATION, TABLE_TYPES, conform, ddl
-from skygauge.session import run_together, work_folder
+from skygauge.session import cached, run_together, work_folder
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import Snapshots
 from skygauge.sources.tables import read_parquet, read_table, read_tables
@@ -86,15 +86,18 @@ class StarSchema:
         with self.snapshots.next_version() as version:
             by_day = _facts(rows).sortWithinPartitions("year", "day_key")
             by_day.write.partitionBy("year").parquet(f"{version}/fact_reading")
-            facts = self._read(version, "fact_reading")
-            tables = {
-                "dim_station": _station_dimension(facts, stations),
-                "dim_day": _day_dimension(facts),
-                "dim_condition": _condition_dimension(facts, codes),
-                "rows_without_station": rows.where(~has_station()),
-            }
-            writes = (partial(tables[name].write.parquet, f"{version}/{name}") for name in tables)
-            run_together(self.spark, *writes)
+            with cached(_used_keys(self._read(version, "fact_reading"))) as keys:
+                tables = {
+                    "dim_station": _station_dimension(keys, stations),
+                    "dim_day": _day_dimension(keys),
+                    "dim_condition": _condition_dimension(keys, codes),
+                    "rows_without_station": rows.where(~has_station()),
+                }
+                writes = (
+                    partial(table.write.parquet, f"{version}/{name}")
+                    for name, table in tables.items()
+                )
+                run_together(self.spark, *writes)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables of the latest load, by name."""
@@ -175,28 +178,39 @@ def _facts(rows: DataFrame) -> DataFrame:
         *READING_KEY,
         F.col("id").alias("source_id"),
         message_id.alias("message_id"),
-        (F.year("date") * 10_000 + F.month("date") * 100 + F.day("date")).alias("day_key"),
+        _day_key("date"),
         F.coalesce("weather_code", F.lit(NO_CONDITION)).alias("condition_key"),
         *(finite(name).alias(name) for name in MEASURES),
         F.year("date").alias("year"),
     )
 
 
-def _station_dimension(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    everyone = stations.join(facts.select("station_id").distinct(), "station_id", "full")
+def _day_key(time: str) -> Column:
+    return (F.year(time) * 10_000 + F.month(time) * 100 + F.day(time)).alias("day_key")
+
+
+def _used_keys(facts: DataFrame) -> DataFrame:
+    """A row per station, day or condition of the facts, with the other two null, in one scan."""
+    keys = ["station_id", "day", "condition_key"]
+    grouped = facts.withColumn("day", day_of("date")).groupingSets([[key] for key in keys], *keys)
+    return grouped.count().select(*keys)
+
+
+def _station_dimension(keys: DataFrame, stations: DataFrame) -> DataFrame:
+    everyone = stations.join(keys.select("station_id").dropna(), "station_id", "full")
     return everyone.withColumn("region", region_name())
 
 
-def _day_dimension(facts: DataFrame) -> DataFrame:
-    days = facts.select("day_key", day_of("date").alias("day")).distinct()
+def _day_dimension(keys: DataFrame) -> DataFrame:
+    days = keys.select(_day_key("day"), "day").dropna()
     return days.withColumns(
         {"year": F.year("day"), "month": F.month("day"), "weekday": F.weekday("day") + 1}
     )
 
 
-def _condition_dimension(facts: DataFrame, codes: DataFrame) -> DataFrame:
+def _condition_dimension(keys: DataFrame, codes: DataFrame) -> DataFrame:
     listed = codes.withColumnRenamed("weather_code", "condition_key")
-    every_code = listed.join(facts.select("condition_key").distinct(), "condition_key", "full")
+    every_code = listed.join(keys.select("condition_key").dropna(), "condition_key", "full")
     return every_code.fillna(UNKNOWN, ["label", "condition_group"])
 
 
