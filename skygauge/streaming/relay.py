@@ -1,8 +1,12 @@
 """Jobs that pass messages on unchanged: to another topic, or to the console."""
 
 import math
+import os
+import sys
 import time
 from bisect import bisect_right
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import replace
 from itertools import accumulate, islice
 
@@ -34,6 +38,10 @@ PARTITION_TRAFFIC = {
 # However slow the pace, a file of the queue holds this many messages.
 _LEAST_QUEUE_FILE = 1000
 
+# The most text of a batch that is gathered on one console, and a line's bytes beside its strings.
+_GATHERED_BYTES = 16 << 20
+_LINE_BYTES = 128
+
 
 def start_paced_replay(
     source: Topic,
@@ -164,8 +172,8 @@ def start_console(
 ) -> StreamingQuery:
     """Print each batch's messages, or on request only its ``newest``, and its traffic.
 
-    Spark's console sink would gather the whole batch in one process first. ``log`` also keeps
-    the traffic figures.
+    Spark's console sink would gather any batch in one process first; :func:`print_messages` leaves
+    a large one to the executors' consoles. ``log`` also keeps the traffic figures.
     """
 
     def show(messages: DataFrame, commit: str) -> None:
@@ -185,17 +193,50 @@ def start_console(
 
 
 def print_messages(rows: DataFrame) -> None:
-    """Print every row in full, fetching one piece of bounded size at a time."""
-    _print_rows(rows.hint("rebalance").sortWithinPartitions("topic_partition", "topic_offset"))
+    """Print every row in full: here, or in the tasks that read them if they are over 16 MiB.
+
+    Spark puts what tasks print on their executor's standard error. That is this terminal in a local
+    session, and the executor's log on a cluster.
+    """
+    strings = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    count, size = rows.agg(F.count("*"), F.sum(sum(strings, F.lit(_LINE_BYTES)))).first()
+    if count and size > _GATHERED_BYTES:
+        print(f"{count} messages follow on the executors' standard error", file=sys.stderr)
+        _print_in_tasks(rows)
+    else:
+        _print_rows(rows.hint("rebalance").sortWithinPartitions("topic_partition", "topic_offset"))
 
 
 def _print_rows(rows: DataFrame) -> None:
-    """A line of JSON per row, which also keeps a sender's control characters off the terminal."""
-    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
+    for (line,) in _lines(rows).toLocalIterator():
         print(line)
 
 
+def _print_in_tasks(rows: DataFrame) -> None:
+    def lock(command: int) -> None:
+        """An executor's tasks share a pipe. Where it can be locked, their lines never mingle."""
+        with suppress(OSError):
+            os.lockf(sys.stdout.fileno(), command, 0)
+
+    def print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = b"\n".join([*batch["line"].cast(pa.binary()).to_pylist(), b""])
+            lock(os.F_LOCK)
+            try:
+                with open(sys.stdout.fileno(), "wb", closefd=False) as console:
+                    console.write(text)
+            finally:
+                lock(os.F_ULOCK)
+        return iter(())
+
+    _lines(rows).mapInArrow(print_lines, "line string").write.format("noop").mode("append").save()
+
+
+def _lines(rows: DataFrame) -> DataFrame:
+    """A line of JSON per row, which also keeps a sender's control characters off the terminal."""
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+
+
 def _total_traffic(traffic: DataFrame) -> DataFrame:
     return traffic.groupBy("topic_partition").agg(
         F.sum("messages").alias("messages"),

@@ -2,9 +2,12 @@
 
 import json
 import random
+import subprocess
+import sys
 import time
 from collections import Counter
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -137,3 +140,28 @@ def test_console_shows_every_message_and_partition(spark, folder, capsys, newest
     assert messages == [(number, texts[number]) for number in shown]
     assert [row["topic_partition"] for row in printed[-30:]] == list(range(30))
     assert sum(row["messages"] for row in printed[-30:]) == 100
+
+
+WATCHING = """
+import sys
+from skygauge.session import build_session
+from skygauge.streaming.relay import print_stream_to_console
+
+spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.log.level": "OFF"})
+print_stream_to_console(spark, sys.argv[1])
+spark.stop()
+"""
+
+
+def test_a_large_batch_is_printed_whole_by_its_tasks(folder):
+    texts = [f"é {number}\n" * 1000 for number in range(3000)]
+    sent = [message(number, text.encode()) for number, text in enumerate(texts)]
+    for part in range(4):
+        arrive(f"{folder}/weather_messages.parquet", sent[part::4])
+    command, root = [sys.executable, "-c", WATCHING, folder], Path(__file__).parents[1]
+    run = subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=300)
+
+    traffic = list(map(json.loads, run.stdout.splitlines()[1:]))
+    assert sum(row["messages"] for row in traffic) == len(texts)
+    printed = [json.loads(line) for line in run.stderr.splitlines() if line.startswith(b"{")]
+    assert sorted((row["message_id"], row["value"]) for row in printed) == list(enumerate(texts))
