@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skygauge.operators.messages import is_accepted
 from skygauge.schema import TOPIC_POSITION
-from skygauge.session import cached, work_folder
+from skygauge.session import work_folder
 from skygauge.sources.stores import AppendTable
 from skygauge.sources.topics import message_topic
 from skygauge.streaming.ingest import start_ingest
@@ -51,9 +51,10 @@ class LoggedLoad:
             "outcome": F.when(is_accepted(), "inserted").otherwise("error"),
             "date_text": F.when(is_accepted(), F.col("date_text")),
         }
-        with cached(checked):
-            self.table.store(checked, commit)
-            self.log.append(checked.withColumns(entry), commit)
+        # Each write streams the batch from the topic. A cache would hold all of a task's messages
+        # as one uncompressed block, many times the size of their files.
+        self.table.store(checked, commit)
+        self.log.append(checked.withColumns(entry), commit)
         if self.echo:
             print_messages(self.log.read(commit))
 

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -60,20 +61,26 @@ def plan(capsys):
 
 
 @pytest.fixture
-def shuffled_rows(spark):
-    """Runs a function and gives the number of rows that its Spark jobs shuffled."""
+def stage_total(spark):
+    """Runs a function and gives the sum of a metric over the stages of its Spark jobs."""
     context = spark.sparkContext._jsc.sc()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
 
-    def shuffled_rows(action) -> int:
+    def stage_total(metric, action) -> int:
         first_job = context.dagScheduler().numTotalJobs()
         action()
         context.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
         stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
+
+    return stage_total
+
 
-    return shuffled_rows
+@pytest.fixture
+def shuffled_rows(stage_total):
+    """Runs a function and gives the number of rows that its Spark jobs shuffled."""
+    return partial(stage_total, "shuffleWriteRecords")
 
 
 @pytest.fixture
