@@ -6,7 +6,12 @@ meet in *tiles* of bounded size, which return only the links that join two compo
 
 The first pass sends each text to one tile, with the lowest node it shares a bucket with. That
 joins a group of near copies in linear time, however large. The second pass takes the buckets that
-still hold several components and lets all their members meet, so no candidate is ever dropped.
+still hold several components and lets their members meet.
+
+Variants of one text that are too far apart to link would make that pass quadratic. So the nodes of
+*crowded* buckets go through an exact prefix filter. They meet the most typical text of their crowd
+in the first pass, and the few texts they share a rare shingle with in the second. Only those that
+may have yet other partners meet their whole buckets, so no link is ever dropped.
 """
 
 import math
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import frames, probminhash
+from skygauge.llm.prefix_filter import prefix_buckets
 from skygauge.llm.words import text_bytes
 from skygauge.session import StepTables
 
@@ -25,6 +31,11 @@ _TEXTS_PER_CHUNK = 512
 _NODES_PER_VISITOR = 32
 _ESTIMATE_DEVIATIONS = 4.5
 
+# A bucket with more nodes is crowded.
+_CROWD = 64
+# A shingle that brings together at most this share of a crowd is worth a tile of its own.
+_RARE_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -81,25 +92,33 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         members = _shared_buckets(nodes, similarity, steps)
         candidates = steps.write(nodes.join(members.select("node").distinct(), "node"))
         distinct = frames.first_of_each(frames.boxed(rows, digest=F.col("digest")), "digest")
-        texts = distinct.join(candidates, "digest").select("node", "signature", "document.text")
-        texts = steps.write(texts)
+        texts = distinct.join(candidates, "digest")
+        texts = steps.write(texts.select("node", "signature", "cost", "document.text"))
 
         def verified(seats: DataFrame) -> DataFrame:
-            tiles = steps.write(seats).join(texts, "node").groupBy("tile")
+            tiles = steps.write(seats).join(texts.drop("cost"), "node").groupBy("tile")
             links = tiles.applyInArrow(lambda tile: _links(tile, similarity), "a long, b long")
             return steps.write(links)
 
         def chunked(homes: DataFrame) -> DataFrame:
             return _chunked(homes.join(candidates.select("node", "cost"), "node"), steps)
 
-        first_links = verified(_seats_with_lowest_node(chunked(_lowest_neighbours(members))))
-        members = steps.write(frames.with_components(members.drop("lowest"), first_links))
-        members = steps.write(members.join(steps.write(_mixed_buckets(members)), "bucket"))
+        chunks = chunked(_lowest_neighbours(members))
+        crowd = steps.write(_crowd(members, chunks).join(texts.drop("signature"), "node"))
+        partners = _possible_partners(crowd, similarity, steps)
+        first_links = verified(_seats_with_homes(chunks.unionByName(_centres(partners))))
+
+        members = _with_partners(members, crowd, partners)
+        labelled = steps.write(frames.with_components(members, first_links))
+        mixed = steps.write(labelled.join(steps.write(_mixed_buckets(labelled)), "bucket"))
+        members = steps.write(_undecided(mixed))
         chunks = steps.write(chunked(_largest_neighbours(members)).select("node", "chunk"))
-        more_links = verified(_seats_with_strangers(members.join(chunks, "node"), steps))
+        seats = _seats_with_strangers(members.join(chunks, "node"), steps)
+        more_links = verified(seats.unionByName(_seats_by_rare_shingle(mixed)))
 
+        links = more_links.union(labelled.select("node", "component").distinct())
         named = nodes.select("node", "digest", "first_id")
-        classes = frames.with_leaders(named, first_links.union(more_links), steps).select(
+        classes = frames.with_leaders(named, links, steps).select(
             "digest",
             F.col("leader.first_id").alias("class_id"),
             (F.col("leader.digest") == F.col("digest")).alias("leads"),
@@ -138,7 +157,7 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity, steps: StepTables) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that holds several, with the ``lowest`` of them."""
+    """Each ``node`` of each ``bucket`` that holds ``n`` > 1, with the ``lowest`` of them."""
     width = 2 * similarity.band_size
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
@@ -146,7 +165,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity, steps: StepTables)
     )
     members = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
-    return steps.write(members.join(steps.write(buckets.where("n > 1").drop("n")), "bucket"))
+    return steps.write(members.join(steps.write(buckets.where("n > 1")), "bucket"))
 
 
 def _lowest_neighbours(members: DataFrame) -> DataFrame:
@@ -157,21 +176,73 @@ def _lowest_neighbours(members: DataFrame) -> DataFrame:
     return homes.select("node", F.posexplode(F.array_compact("homes")).alias("visit", "home"))
 
 
+def _crowd(members: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each node of a crowded bucket, with one of its chunks and the ``n`` of its fullest bucket."""
+    nodes = members.where(F.col("n") > _CROWD).groupBy("node").agg(F.max("n").alias("n"))
+    return nodes.join(chunks.groupBy("node").agg(F.min("chunk").alias("chunk")), "node")
+
+
+def _possible_partners(crowd: DataFrame, similarity: Similarity, steps: StepTables) -> DataFrame:
+    """The nodes of each prefix bucket, with its ``centre``: the one with the least own wording.
+
+    The bucket of a rare shingle has a ``tile``, the same as all others with the same nodes.
+    """
+    members = prefix_buckets(crowd, similarity.shingle_words, similarity.threshold, steps)
+    members = steps.write(members.join(crowd.drop("text"), "node"))
+    is_rare = (F.sum("cost") <= 2) & (F.count("*") <= _RARE_SHARE * F.max("n"))
+    buckets = members.groupBy("bucket").agg(
+        F.when(is_rare, F.bit_xor(F.xxhash64("node"))).alias("tile"),
+        F.max(F.struct("share", "node")).alias("centre"),
+    )
+    return members.join(steps.write(buckets), "bucket")
+
+
+def _centres(partners: DataFrame) -> DataFrame:
+    """The best centre of each chunk, as one more home of it."""
+    centres = partners.groupBy("chunk").agg(F.max("centre")["node"].alias("home"))
+    return centres.withColumn("node", F.col("home"))
+
+
+def _with_partners(members: DataFrame, crowd: DataFrame, partners: DataFrame) -> DataFrame:
+    """The members of both kinds of buckets, and whether the prefix filter has ``screened`` each."""
+    screened = crowd.selectExpr("node", "true AS screened")
+    by_band = members.selectExpr("node", "bucket", "false AS by_shingle")
+    by_shingle = partners.selectExpr("node", "bucket", "true AS by_shingle", "tile")
+    both = by_band.unionByName(by_shingle, allowMissingColumns=True)
+    return both.join(screened, "node", "left").fillna({"screened": False})
+
+
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components, and the ``size`` of the ``largest`` within each."""
     return (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_and("screened").alias("screened"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("components"),
             F.max("count").alias("size"),
             F.max_by("component", F.struct("count", "component")).alias("largest"),
+            F.bool_and("screened").alias("all_screened"),
         )
         .where("components > 1")
     )
 
 
+def _undecided(mixed: DataFrame) -> DataFrame:
+    """The members of band buckets for which the tiles of rare shingles may not be enough.
+
+    Those are the nodes that share a common prefix shingle with another component, and all nodes
+    of a bucket that reaches beyond the crowd.
+    """
+    unmet = mixed.where("by_shingle AND tile IS NULL").selectExpr("node", "true AS unmet")
+    return (
+        mixed.where("NOT by_shingle")
+        .join(unmet.distinct(), "node", "left")
+        .where("unmet OR NOT all_screened")
+        .select("bucket", "node", "component", "size", "largest")
+    )
+
+
 def _largest_neighbours(members: DataFrame) -> DataFrame:
     """One home for a large component and another for the nodes around it.
 
@@ -190,8 +261,8 @@ def _chunked(nodes: DataFrame, steps: StepTables) -> DataFrame:
     return nodes.join(homes, "home").select("node", "home", chunk.alias("chunk"))
 
 
-def _seats_with_lowest_node(chunks: DataFrame) -> DataFrame:
-    """A tile per chunk, which the node that is its home joins."""
+def _seats_with_homes(chunks: DataFrame) -> DataFrame:
+    """A tile per chunk, which the nodes that are its homes join."""
     seats = chunks.select(F.col("chunk").alias("tile"), F.explode(F.array("node", "home")))
     unlinked = {"component": F.col("node"), "side": F.lit(0)}
     return seats.toDF("tile", "node").distinct().withColumns(unlinked)
@@ -225,6 +296,12 @@ def _seats_with_strangers(members: DataFrame, steps: StepTables) -> DataFrame:
     )
 
 
+def _seats_by_rare_shingle(mixed: DataFrame) -> DataFrame:
+    tile = F.struct(F.col("tile").alias("col1"), F.col("tile").alias("col2"))
+    seats = mixed.where(F.isnotnull("tile")).select("tile", "node", "component").distinct()
+    return seats.withColumns({"tile": tile, "side": F.lit(0)})
+
+
 def _links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Verified links between a tile's opposite sides, enough to connect what can be connected.
 

@@ -1,14 +1,17 @@
 """ProbMinHash and near-duplicate classes, against their definitions."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
+from itertools import combinations
 
 import pytest
 
-from skygauge.llm import probminhash
+from skygauge.llm import near_dedup, probminhash
 from skygauge.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
+from skygauge.llm.prefix_filter import prefix_buckets
+from skygauge.session import StepTables
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, split, tuples
 
@@ -80,6 +83,45 @@ def test_classes_are_those_of_all_pairs(spark, small_batches, similarity):
     assert Counter(tuples(find_near_copies(documents(spark, rows), similarity), "*")) == expected
 
 
+def test_crowds_keep_the_classes_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_CROWD", 3)
+    rows, classes = corpus()
+    found = tuples(find_near_copies(documents(spark, rows)), "doc_id", "class_id")
+    assert Counter(found) == Counter((doc_id, own) for (doc_id, _), own in zip(rows, classes))
+
+
+def test_texts_that_reach_the_threshold_share_a_prefix_bucket(spark):
+    rng = random.Random(3)
+    texts = [
+        " ".join(prose(n % 2, rng.randrange(30, 40)) + prose(n, rng.randrange(4), 9) * (1 + n % 5))
+        for n in range(120)
+    ]
+    frame = documents(spark, enumerate(texts))
+    buckets = defaultdict(set)
+    with StepTables() as steps:
+        nodes = steps.write(frame.selectExpr("doc_id AS node", "doc_id % 7 AS chunk", "text"))
+        for node, bucket in tuples(prefix_buckets(nodes, 1, 0.8, steps), "node", "bucket"):
+            buckets[node].add(bucket)
+    bags, pairs = [weights(text, 1) for text in texts], list(combinations(range(120), 2))
+    linked = {(i, j) for i, j in pairs if probability_jaccard(bags[i], bags[j]) >= Fraction(4, 5)}
+    assert linked and linked <= {(i, j) for i, j in pairs if buckets[i] & buckets[j]} < set(pairs)
+
+
+def test_work_on_variants_of_one_text_grows_no_faster_than_their_number(spark, shuffled_rows):
+    def variant(number):
+        """Three changed words leave it linked to the original alone, and four to nothing."""
+        places = random.Random(number).sample(range(5, 145, 5), 3 + number % 2 if number else 0)
+        return " ".join(f"e{number}" if i in places else w for i, w in enumerate(prose(0, 150)))
+
+    def classify(count):
+        frame = documents(spark, [(number, variant(number)) for number in range(count)])
+        found = find_near_copies(frame, Similarity(chunk_bytes=16_000))
+        expected = [(number, number if number % 2 else 0) for number in range(count)]
+        assert sorted(tuples(found, "doc_id", "class_id")) == expected
+
+    assert shuffled_rows(lambda: classify(1200)) < 4.4 * shuffled_rows(lambda: classify(300))
+
+
 def test_one_row_of_each_class_stays(spark):
     rows, classes = corpus()
     frame = documents(spark, rows)
