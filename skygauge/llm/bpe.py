@@ -11,21 +11,23 @@ import re
 import struct
 import sys
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import pieces
-from skygauge.llm.arrays import offsets
+from skygauge.llm.arrays import offsets, runs
 from skygauge.llm.frames import ids_and_texts, map_batches
 
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_PIECE_BYTES = 32
 _REMEMBERED_PAIRS = 1 << 18
+_BYTES_AT_ONCE = 1 << 19
 
 _Work = Callable[["Codec", pa.RecordBatch], dict[str, pa.Array]]
 
@@ -78,18 +80,30 @@ def _with_codec(rows: DataFrame, tokenizer_file: str, work: _Work, columns: str)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     _check_supported(json.loads(definition))
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = rows.sparkSession.sparkContext.broadcast(_SharedTokenizer(definition))
 
     def work_on(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": batch["doc_id"], **work(_codec(shared.value), batch)})
+        results = work(shared.value.codec, batch)
+        # Arrow would keep what the batch has freed, where neither NumPy nor the JVM can use it.
+        pa.default_memory_pool().release_unused()
+        return pa.record_batch({"doc_id": batch["doc_id"], **results})
 
     return map_batches(rows, work_on, f"doc_id long, {columns}")
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> "Codec":
-    """One codec per worker process, so that what it remembers serves task after task."""
-    return Codec(definition)
+class _SharedTokenizer:
+    """A definition to broadcast, which owns the codec that each worker process builds from it.
+
+    A worker drops a broadcast at its first task that does not use it. So what the codec remembers
+    serves task after task of one job, and takes no memory from the jobs that follow.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def codec(self) -> "Codec":
+        return Codec(self._definition)
 
 
 class Codec:
@@ -130,24 +144,40 @@ class Codec:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first)).decode() or "(?!)")
         # The table of compatible pairs is filled as they turn up; all of it would be gigabytes.
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._piece_ids = _PieceMemo(self._encode_piece)
+        self._pairs: dict[int, bool] = {}
+        self._piece_ids: dict[bytes, bytes] = {}
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A piece is encoded once, however often it occurs."""
-        all_pieces, firsts = pieces.cut(texts.fill_null("").to_pylist(), self._specials)
-        numbered = all_pieces.dictionary_encode()
-        distinct = list(map(self._piece_ids.__getitem__, numbered.dictionary.to_pylist()))
-        packed = pa.array(distinct, pa.large_binary()).take(numbered.indices)
-        return pa.array(_concatenated(packed, firsts), pa.binary())
+        return _in_slices(self._encode_slice, texts, pa.binary())
 
     def decode_all(self, token_ids: pa.Array) -> pa.Array:
         """The text of each row of packed ids."""
+        return _in_slices(self._decode_slice, token_ids, pa.string())
+
+    def _encode_slice(self, texts: pa.Array) -> list[bytes]:
+        all_pieces, firsts = pieces.cut(texts.fill_null("").to_pylist(), self._specials)
+        numbered = all_pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = [self._piece_ids.get(piece) or self._learn_piece(piece) for piece in distinct]
+        packed = pa.array(ids, pa.large_binary()).take(numbered.indices)
+        return _concatenated(packed, firsts)
+
+    def _decode_slice(self, token_ids: pa.Array) -> list[str]:
         packed = token_ids.fill_null(b"").to_pylist()
         ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(self._table) - 1)
         firsts = offsets(np.array([len(row) // 4 for row in packed], np.int64))
         texts = _concatenated(self._table.take(ids), firsts)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return [text.decode(errors="replace") for text in texts]
+
+    def _learn_piece(self, piece: bytes) -> bytes:
+        """Encode a piece and remember it if it is short. Too many are forgotten all at once."""
+        packed = self._encode_piece(piece)
+        if len(self._piece_ids) >= _REMEMBERED_PIECES:
+            self._piece_ids.clear()
+        if len(piece) <= _REMEMBERED_PIECE_BYTES:
+            self._piece_ids[piece] = packed
+        return packed
 
     def _encode_piece(self, piece: bytes) -> bytes:
         if piece in self._special:
@@ -174,6 +204,15 @@ class Codec:
                 position += sizes[token]
             token = shorter[token]
 
+    def _compatible(self, left: int, right: int) -> bool:
+        pair = left * len(self._sizes) + right
+        apart = self._pairs.get(pair)
+        if apart is None:
+            if len(self._pairs) >= _REMEMBERED_PAIRS:
+                self._pairs.clear()
+            apart = self._pairs[pair] = self._stay_apart(left, right)
+        return apart
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge across the border of two tokens comes before those that build them.
 
@@ -193,19 +232,11 @@ class Codec:
         return False
 
 
-class _PieceMemo(dict[bytes, bytes]):
-    """Encodings of short pieces, forgotten all at once when there are too many."""
-
-    def __init__(self, encode_piece: Callable[[bytes], bytes]):
-        self._encode_piece = encode_piece
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = self._encode_piece(piece)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_PIECE_BYTES:
-            self[piece] = packed
-        return packed
+def _in_slices(work: Callable[[pa.Array], list], rows: pa.Array, kind: pa.DataType) -> pa.Array:
+    """``work`` on a few whole rows at a time, as it takes some thirty times their bytes."""
+    starts = offsets(pc.binary_length(rows).fill_null(0).to_numpy())[:-1]
+    slices = map(rows.slice, *runs(starts // _BYTES_AT_ONCE))
+    return pa.array([result for part in slices for result in work(part)], kind)
 
 
 def _concatenated(parts: pa.LargeBinaryArray, firsts: np.ndarray) -> list[bytes]:

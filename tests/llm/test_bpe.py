@@ -1,6 +1,8 @@
 """The backtracking encoder and the decoder, against the tokenizers library."""
 
+import gc
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from skygauge.llm import bpe
 from skygauge.llm.queries import tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, documents, tuples
+from tests.llm.corpora import ODD_TEXTS, documents, prose, tuples
 
 PARTS = [*"aeisrtlvdm'S01-=. \n\t\x1c\x85\xa0\u3000é٣"]
 PARTS += ["the", "ing", "'ll", "'re", "<|endoftext|>", "<|"]
@@ -69,6 +71,37 @@ def test_documents_survive_the_round_trip(spark, small_batches):
     assert sorted(tuples(bpe.decode(encoded, tokenizer_file()), "*"), key=str) == expected
 
 
+def test_workers_hold_no_codec_when_they_turn_to_another_job(spark):
+    def count_codecs(batches):
+        held = sum(type(thing) is bpe.Codec for thing in gc.get_objects())
+        return (pa.record_batch({"held": [held]}) for _ in batches)
+
+    texts = documents(spark, [(n, f"text {n}") for n in range(64)], partitions=8)
+    assert len(bpe.round_trip(texts, tokenizer_file()).collect()) == 64
+    later_tasks = spark.range(8, numPartitions=8).mapInArrow(count_codecs, "held long")
+    assert tuples(later_tasks, "held") == [(0,)] * 8
+
+
+def test_a_large_batch_takes_little_more_memory_than_a_small_one(codec):
+    def peak_bytes(n_texts):
+        texts = pa.array(["some plain words " * 240] * n_texts)
+        tracemalloc.start()
+        try:
+            assert codec.decode_all(codec.encode_all(texts)) == texts
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1000) < 2 * peak_bytes(125)
+
+
+def test_slices_and_forgetting_leave_the_ids_alone(codec, library, monkeypatch):
+    for bound in ("_BYTES_AT_ONCE", "_REMEMBERED_PIECES", "_REMEMBERED_PAIRS"):
+        monkeypatch.setattr(bpe, bound, 100)
+    texts = [" ".join(prose(n, n % 40)) for n in range(200)]
+    assert_same_ids(codec, library, [*texts, *filter(None, ODD_TEXTS), ""])
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xffb").cast("string"))
     assert tuples(bpe.round_trip(broken, tokenizer_file()), "text") == [("a\ufffdb",)]
