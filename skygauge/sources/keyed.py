Resolve a keyed table's large changes in one pass

Symptom: upsert_latest_readings read its whole stored table twice to return it once, and shuffled it twice when the changed keys were too many to broadcast.
Evidence: On 0.08 GB a semi join and an anti join each scanned and shuffled the same 2,218,350 stored rows (119 and 132 MB), months without any change included.
Fix: Months with one layer pass straight through. The others are scanned and shuffled once by key, unless their changed keys fit a broadcast, where the joins stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 1189 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.22 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5338 -> 4120 s, shuffle 33.38 -> 23.61 GB, spill 0.00 -> 0.00 GB, read 30.51 -> 28.00 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1207 -> 1124 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.10 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,8 +1,9 @@
 """Upserts on plain Parquet, which has no ``MERGE INTO``, at a cost that follows the change.
 
 A merge writes only its own rows, as a layer partitioned by period, and then records the layers
-in use. Readers pick a winning row only for the keys in a period's smaller layers; the rest of its
-largest layer passes through. When a period has too many layers, the recent ones are folded.
+in use. Readers pick winning rows only in periods with several layers: for just the keys of the
+smaller layers while those are few, and otherwise in one pass over these periods. When a period has
+too many layers, the recent ones are folded.
 """
 
 import uuid
@@ -156,20 +157,25 @@ class KeyedTable:
             rows = read_parquet(self.spark, self.schema | _BOOKKEEPING, *self._folders(chosen))
             return rows if matching is None else _matched(rows, matching, "semi")
 
-        largest = {period: [self._largest(period, names)] for period, names in layers.items()}
-        others = {p: [name for name in layers[p] if name not in largest[p]] for p in layers}
-        base = rows_of(largest)
-        if not any(others.values()):
-            return base
+        layered = {period: names for period, names in layers.items() if len(names) > 1}
+        unrivalled = rows_of({p: names for p, names in layers.items() if p not in layered})
+        if not layered:
+            return unrivalled
+        largest = {period: [self._largest(period, names)] for period, names in layered.items()}
+        others = {p: [name for name in layered[p] if name not in largest[p]] for p in layered}
         changes = rows_of(others)
         changed_keys = changes.select(*self.keys)
-        rivals = _matched(base, changed_keys, "semi").union(changes)
-        winners = latest_per_key(rivals, self.keys, [*self.precedence, "merge_no"])
-        return _matched(base, changed_keys, "anti").union(winners)
+        if _fits_broadcast(changed_keys):
+            base = rows_of(largest)
+            rivals = _matched(base, changed_keys, "semi").union(changes)
+            unrivalled = unrivalled.union(_matched(base, changed_keys, "anti"))
+        else:
+            # Each of the two joins would shuffle the largest layers. A layer holds a key once, so
+            # no key is hot, and reducing rows before the shuffle would only add a sort.
+            rivals = rows_of(layered).repartition(*self.keys)
+        return unrivalled.union(latest_per_key(rivals, self.keys, [*self.precedence, "merge_no"]))
 
     def _largest(self, period: str, names: list[str]) -> str:
-        if len(names) == 1:
-            return names[0]
         return max(names, key=lambda name: self._folder(period, name).size())
 
     def _period_name(self) -> Column:
@@ -191,6 +197,12 @@ def _matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"their_{name}" for name in keys.columns)), is_match, how)
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast the rows in a join. It goes by their files' size."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _stacked(below: _Layers, above: _Layers) -> _Layers:
     layers = {period: below.get(period, []) + above.get(period, []) for period in below | above}
     return {period: names for period, names in layers.items() if names}

@@ -83,6 +83,12 @@ def shuffled_rows(stage_total):
     return partial(stage_total, "shuffleWriteRecords")
 
 
+@pytest.fixture
+def scanned_rows(stage_total):
+    """Runs a function and gives the number of rows that its Spark jobs read."""
+    return partial(stage_total, "inputRecords")
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

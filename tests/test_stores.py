@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skygauge.session import session_settings
 from skygauge.sources.files import Journal, Location
 from skygauge.sources.keyed import KeyedTable
 from skygauge.sources.stores import AppendTable, SerialTable, Snapshots
@@ -17,6 +18,7 @@ from tests.comparing import rows_of
 NUMBERS = {"n": "bigint"}
 DATED = NUMBERS | {"date": "date"}
 PAIRS = {"key": "int", "version": "int", "value": "int"}
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def numbers(spark, start, end):
@@ -194,6 +196,42 @@ def test_precedence_beats_the_order_of_merges(spark, folder):
     assert rows_of(reader.read()) == [(1, 5, 10), (2, 0, None)]
 
 
+def test_many_changes_are_resolved_in_one_pass_over_their_periods(
+    spark, folder, scanned_rows, shuffled_rows
+):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], F.expr("key DIV 1000"))
+    for start, end in ((0, 3000), (2000, 2400)):
+        table.merge(numbers(spark, start, end).selectExpr(*(f"n AS {name}" for name in PAIRS)))
+    with session_settings(spark, {BROADCAST_LIMIT: "100"}):
+        assert scanned_rows(lambda: table.read().collect()) == 3000 + 400
+        assert shuffled_rows(lambda: table.read().collect()) == 1000 + 400
+
+
+def test_a_small_change_does_not_make_other_periods_be_read_twice(spark, folder, scanned_rows):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], F.expr("key DIV 1000"))
+    table.merge(numbers(spark, 0, 3000).selectExpr(*(f"n AS {name}" for name in PAIRS)))
+    table.merge(pairs(spark, [(2500, 0, 0)]))
+    assert scanned_rows(lambda: table.read().collect()) < 3000 + 1000 + 10
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_nulls_replays_and_removals_resolve_alike_for_few_and_many_changes(spark, folder, limit):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], F.expr("key DIV 10"), ["version"], 3)
+    revised = pairs(spark, [(None, 1, None), (1, 4, 11), (2, None, 21), (4, 0, 40)])
+    expected = [(1, 5, 10), (2, None, 21), (4, 0, 40), (50, None, None), (None, 1, None)]
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        table.merge(revised.limit(0))
+        assert rows_of(table.read()) == []
+        table.merge(pairs(spark, [(None, None, 0), (1, 5, 10), (2, None, 20), (3, 0, 30)]))
+        table.merge(pairs(spark, [(50, None, None)]))
+        for _ in range(3):
+            table.exchange(pairs(spark, [(3, 0, 30)]), revised)
+            assert rows_of(table.read()) == expected
+        table.merge(revised)
+        wanted = revised.select("key").where("key IS NULL OR key = 1")
+        assert rows_of(table.read(matching=wanted)) == [(1, 5, 10), (None, 1, None)]
+
+
 def test_a_failed_merge_changes_neither_rows_nor_progress(spark, folder):
     table = KeyedTable(spark, folder, PAIRS, ["key"])
     table.merge(pairs(spark, [(1, 0, 0)]), step=1)
