@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import month_of
@@ -185,27 +185,38 @@ class SerialTable(AppendTable):
     def last_id(self) -> int:
         """The highest id stored, or 0.
 
-        The journal has the highest id before the last commit, so only that commit is read. All
-        ids are read only after rows have brought their own.
+        The journal has the highest ids before and in the last commit. Rows are read only where it
+        lacks them, as in a table that was filled by other means.
         """
         latest = self._journal.latest()
         if not latest:
             return self._highest_id(self.read()) if self.folder.size() else 0
         if "commit" not in latest or not self.has(latest["commit"]):
             return latest["above"]
+        if "highest" in latest:
+            return max(latest["above"], latest["highest"])
         return max(latest["above"], self._highest_id(self.read(latest["commit"])))
 
     def merge_commits(self, small_bytes: int = SMALL_COMMIT_BYTES) -> None:
         self._journal.record(above=self.last_id())
         super().merge_commits(small_bytes)
 
+    def _drafted(self, rows: DataFrame, *partitioning: str) -> Location:
+        """A commit's write also finds its highest id, which is noted before it is published."""
+        begun, ids = self._journal.latest(), Observation()
+        if "commit" not in begun:
+            return super()._drafted(rows, *partitioning)
+        draft = super()._drafted(rows.observe(ids, self._highest()), *partitioning)
+        self._journal.record(**(begun | ids.get))
+        return draft
+
     def _generated_columns(self) -> Sequence[str]:
         return self.id_columns
 
     def _completed(self, rows: DataFrame, commit: str) -> DataFrame:
         if self.id_columns[0] in rows.columns:
-            if self._journal.latest():
-                self._journal.record()
+            if self._journal.latest() or not self.folder.size():
+                self._journal.record(commit=commit, above=self.last_id())
             return rows
         last_id = self.last_id()
         self._journal.record(commit=commit, above=last_id)
@@ -215,7 +226,10 @@ class SerialTable(AppendTable):
         return rows.coalesce(_ID_STRIDE).withColumns(ids)
 
     def _highest_id(self, rows: DataFrame) -> int:
-        return rows.select(F.greatest(F.max(self.id_columns[0]), F.lit(0))).first()[0]
+        return rows.select(self._highest()).first()[0]
+
+    def _highest(self) -> Column:
+        return F.greatest(F.max(self.id_columns[0]), F.lit(0)).alias("highest")
 
 
 class Snapshots:

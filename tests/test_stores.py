@@ -82,6 +82,49 @@ def test_generated_ids_stay_above_those_that_rows_brought(spark, folder):
     assert min(key for key, _ in rows_of(table.read("last"))) > 10**12
 
 
+def test_new_ids_are_found_without_reading_stored_rows(spark, folder, scanned_rows):
+    def table():
+        return SerialTable(spark, folder, {"id": "bigint"} | NUMBERS)
+
+    table().seed(numbers(spark, 0, 500).withColumn("id", F.col("n") * 2))
+    assert scanned_rows(lambda: table().append(numbers(spark, 0, 10), "first")) == 10
+    assert scanned_rows(lambda: table().append(numbers(spark, 0, 3), "second")) == 3
+    ids = [key for key, _ in rows_of(table().read())]
+    assert len(set(ids)) == 513 and table().last_id() == max(ids)
+
+
+@pytest.mark.parametrize(
+    ("own_ids", "highest"), [([], 0), ([None], 0), ([-3, None], 0), ([7, None, 7, 2], 7)]
+)
+def test_ids_go_on_after_missing_negative_and_repeated_ones(spark, folder, own_ids, highest):
+    table = SerialTable(spark, folder, {"id": "bigint"} | NUMBERS)
+    ids = F.explode(F.lit(own_ids).cast("array<bigint>")).alias("id")
+    table.seed(spark.range(1).select(ids))
+    table.append(numbers(spark, 0, 5).limit(0), "empty")
+    assert table.last_id() == highest
+    table.append(spark.sql("SELECT 0 AS n"), "next")
+    assert rows_of(table.read("next")) == [(highest + 1, 0)]
+
+
+def test_the_ids_of_an_unpublished_commit_do_not_count(spark, folder):
+    table, dying = (SerialTable(spark, folder, {"id": "bigint"} | NUMBERS) for _ in range(2))
+    table.seed(spark.range(5))
+    dying.publish = crash
+    with pytest.raises(RuntimeError, match="crash"):
+        dying.append(numbers(spark, 0, 9), "lost")
+    assert table.last_id() == 4
+
+
+@pytest.mark.parametrize("noted", [{}, {"commit": "old", "above": 0}])
+def test_ids_that_the_journal_lacks_are_read_from_the_rows(spark, folder, noted):
+    schema = {"id": "bigint"} | NUMBERS
+    AppendTable(spark, folder, schema).append(spark.sql("SELECT 90 AS id, 0 AS n"), "old")
+    Journal(Location(spark, folder) / "_ids").record(**noted)
+    table = SerialTable(spark, folder, schema)
+    table.append(spark.sql("SELECT 5 AS id, 0 AS n"), "lower")
+    assert table.last_id() == 90
+
+
 @pytest.mark.parametrize("limit", [0, 4, 10])
 def test_one_pass_sorts_rows_into_two_tables(spark, folder, limit):
     kept = AppendTable(spark, f"{folder}/kept", NUMBERS | {"small": "tinyint"})
