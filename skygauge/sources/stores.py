@@ -34,6 +34,7 @@ _ID_STRIDE = 1 << 14
 
 SMALL_COMMIT_BYTES = 1 << 30
 
+_SEED = "seed"
 _REPLACED = "_replaced"
 # How Spark spells null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -75,7 +76,7 @@ class AppendTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start from a copy of existing rows, once."""
-        self.append(self.with_empty_columns(rows), "seed")
+        self.append(self.with_empty_columns(rows), _SEED)
 
     def with_empty_columns(self, rows: DataFrame) -> DataFrame:
         """The rows with nulls in the table's columns that they lack and that it doesn't fill in."""
@@ -116,20 +117,20 @@ class AppendTable:
     def merge_commits(self, small_bytes: int = SMALL_COMMIT_BYTES) -> None:
         """Rewrite the commits below ``small_bytes`` as one, so that readers open fewer files.
 
+        The seed holds the table's history rather than a batch, and stays as it is.
+
         Readers switch over when the new commit is published. The old ones then move to
         ``_replaced``, and a merge that was interrupted there is finished by the next. Their names
         stay known, so a replayed batch is still skipped. A scan that is under way must be retried.
         """
         self._retire_replaced()
-        commits = self.folder.names("commit=")
+        commits = [name for name in self.folder.names("commit=") if name != _SEED]
         sizes = {name: commit_folder(self.folder, name).size() for name in commits}
         small = [name for name in commits if sizes[name] < small_bytes]
-        if len(small) < 2:
+        if len(small) < 2 or not any(sizes[name] for name in small):
             return
         reader = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", True)
         rows = reader.parquet(*(commit_folder(self.folder, name).path for name in small))
-        if rows.isEmpty():
-            return
         months = rows.withColumns(self._partitioning).hint("rebalance", *self._partitioning)
         draft, merged = self._drafted(months), new_commit("merged")
         merge_journal(self.folder).record(commit=merged, replaces=small)

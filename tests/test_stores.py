@@ -175,6 +175,35 @@ def test_an_interrupted_merge_leaves_each_row_once(spark, folder, monkeypatch, r
     assert table().read("next").first().id > max(row[0] for row in before)
 
 
+def test_a_merge_reads_the_batches_once_and_leaves_the_seed(spark, folder, scanned_rows):
+    table = AppendTable(spark, folder, DATED, by_month=True)
+    table.seed(numbers(spark, 0, 90).selectExpr("n", "date_from_unix_date(n) AS date"))
+    history = set(table.read().inputFiles())
+    batch = spark.sql("SELECT * FROM VALUES (1, DATE '1970-01-02'), (NULL, NULL) AS t(n, date)")
+    for commit in ("a", "b", "c"):
+        table.append(batch, commit)
+    before = rows_of(table.read())
+
+    assert scanned_rows(table.merge_commits) == 6
+    files = set(table.read().inputFiles())
+    assert history <= files and len(files - history) == 2
+    table.append(batch, "b")
+    assert rows_of(table.read()) == before
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+def test_merging_empty_batches_leaves_an_empty_table_that_knows_them(spark, folder, by_month):
+    table = AppendTable(spark, folder, DATED, by_month)
+    batch = spark.sql("SELECT 1 AS n, DATE '1970-01-02' AS date")
+    for commit in ("a", "b"):
+        table.append(batch.limit(0), commit)
+    table.merge_commits()
+    assert rows_of(table.read()) == rows_of(table.read("a")) == []
+    for commit in ("a", "b", "c"):
+        table.append(batch, commit)
+    assert table.read().count() == 1
+
+
 def test_a_snapshot_is_replaced_only_by_a_complete_one(spark, folder):
     snapshots = Snapshots(spark, f"{folder}/new")
     assert snapshots.read(NUMBERS).count() == 0
